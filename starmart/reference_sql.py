@@ -1,0 +1,15 @@
+"""Plain SQL statements of what the jobs return, for checking them on a second engine.
+
+Each package keeps them in its ``sql`` folder under the job's name. They are written for DuckDB,
+over views named after the ERP's tables.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def reference_sql(job: Callable) -> str | None:
+    """The SQL for a job, or ``None`` if its result is learned or estimated."""
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
