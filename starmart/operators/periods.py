@@ -61,6 +61,21 @@ def running_levels(
     return steps.select(*keys, F.col("_step").alias(step), *measures, *moves)
 
 
+def as_of(rows: DataFrame, states: DataFrame, key: str, step: str, name: str) -> DataFrame:
+    """Add to each row, as the struct ``name``, its key's latest state at or before its step.
+
+    ``states`` has one row per key and step. Both inputs are sorted into one timeline per key, so
+    ``rows`` should be totals per step rather than single events.
+    """
+    attributes = [column for column in states.columns if column not in (key, step)]
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        states.select(key, step, F.struct(*attributes).alias(name), F.lit(False).alias("_is_row")),
+        allowMissingColumns=True,
+    )
+    so_far = Window.partitionBy(key).orderBy(step, "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    return timeline.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_is_row").drop("_is_row")
+
+
 def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The pairs of a key's distinct periods that share a step, as structs ``first`` and ``second``.
 
