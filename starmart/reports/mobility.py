@@ -100,14 +100,15 @@ def hr_employment_spells(spark: SparkSession, source: str, day: date = REPORTING
 
 
 def new_year_staff(erp: Erp, through_year: int) -> DataFrame:
-    """One row per employee, department and ``year`` on whose 1 January they were in it."""
+    """One row per employee, department and ``year`` on whose 1 January they were in it, and ``since`` when."""
     first_year = F.year(F.date_sub("start_date", 1)) + 1
     last_year = F.least(F.year("end_date"), F.lit(through_year))
     return (
         assignments(erp)
         .where(first_year <= last_year)
-        .select("employee_id", "department_id", F.explode(F.sequence(first_year, last_year)).alias("year"))
-        .distinct()
+        .withColumn("year", F.explode(F.sequence(first_year, last_year)))
+        .groupBy("employee_id", "department_id", "year")
+        .agg(F.min("start_date").alias("since"), F.min("birth_date").alias("birth_date"))
     )
 
 

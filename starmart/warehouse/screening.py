@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_one_of, text_length
-from starmart.operators.constraints import reject_repeated_keys, reject_unknown, reject_where
+from starmart.operators.constraints import REASON, reject_repeated_keys, reject_unknown, reject_where
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
 
@@ -56,7 +56,7 @@ def bad_text(table: Table) -> dict[str, Column]:
 def screen(
     warehouse: Warehouse, table: Table, rows: DataFrame, *, find_repeats: bool = True, precedence: str | None = None
 ) -> DataFrame:
-    """Type the rows, give each the first rule it breaks, and fill in computed columns.
+    """Type the rows, give each the first rule it breaks, and fill in the computed columns of the others.
 
     Args:
         find_repeats: Look for rows that share a key. Rows that were just grouped by the key don't
@@ -71,4 +71,5 @@ def screen(
     for field in table.fields:
         if parent := field.references:
             checked = reject_unknown(checked, field.name, warehouse.read(parent), parent.key[0])
-    return checked.withColumns({field.name: field.computed() for field in table.fields if field.computed})
+    computed = {field.name: F.when(F.isnull(REASON), field.computed()) for field in table.fields if field.computed}
+    return checked.withColumns(computed)
