@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.learning.classifier import with_probability
+from starmart.learning.classifier import learn_probability
 from starmart.reports.mobility import new_year_staff
 from starmart.scratch import checkpoint
 from starmart.sources.erp import Erp
@@ -31,15 +31,10 @@ def department_exit_forecast(spark: SparkSession, source: str, year: int = 2014)
             (~F.lead("year").over(in_turn).eqNullSafe(F.col("year") + 1)).alias("exits"),
         )
     )
-    scored = with_probability(
-        staff.where(F.col("year") == year),
-        staff.where(F.col("year") < year),
-        "exits",
-        numbers=[],
-        categories=["department_id", "years_in_post", "age_group"],
-    )
-    return scored.groupBy("department_id").agg(
+    earlier, current = staff.where(F.col("year") < year), staff.where(F.col("year") == year)
+    probability = learn_probability(earlier, "exits", categories=["department_id", "years_in_post", "age_group"])
+    return current.groupBy("department_id").agg(
         F.count("*").alias("opening_count"),
         F.count_if("exits").alias("actual_exits"),
-        F.sum("probability").alias("expected_exits"),
+        F.sum(probability).alias("expected_exits"),
     )

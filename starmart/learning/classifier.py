@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.scratch import checkpoint
@@ -15,30 +14,39 @@ from starmart.scratch import checkpoint
 RIDGE = 1e-3
 
 
-def with_probability(
-    rows: DataFrame, examples: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str] = ()
-) -> DataFrame:
-    """Add to ``rows`` the ``probability`` of the boolean ``outcome``, as learned from ``examples``.
+def learn_probability(
+    examples: DataFrame, outcome: str, numbers: Sequence[str] = (), categories: Sequence[str] = ()
+) -> Column:
+    """Fit a model of the boolean ``outcome`` and return it as an expression over the same features.
 
     Equal examples are merged into one with a weight, so the fit's passes run over the distinct
     combinations of features. Numbers must not be null; null and unseen categories are scored too.
-    Without examples of both outcomes, every row gets the smoothed overall rate.
+    Without examples of both outcomes, the result is the smoothed overall rate.
+
+    An expression stays inside generated code. It also avoids shipping the fitted model to tasks,
+    which fails in Spark 4.1 once the session has used an ``Observation``, as every load does.
     """
-    cells = checkpoint(examples.groupBy(*numbers, *categories, F.col(outcome).cast("double").alias("_label")).count())
-    totals = dict(cells.groupBy("_label").sum("count").collect())
+    cells = checkpoint(examples.groupBy(*numbers, *categories, F.col(outcome).cast("double").alias("label")).count())
+    totals = dict(cells.groupBy("label").sum("count").collect())
     if len(totals) < 2:
-        return rows.withColumn("probability", F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2)))
+        return F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2))
 
-    labels = {f"_{name}_label": F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in categories}
-    indexes, flags = [f"_{name}_index" for name in categories], [f"_{name}_flags" for name in categories]
+    as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in categories}
+    indexes, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
     encoders = [
-        StringIndexer(inputCols=list(labels), outputCols=indexes, handleInvalid="keep"),
+        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
     ]
     stages = [
         *(encoders if categories else []),
-        VectorAssembler(inputCols=[*numbers, *flags], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="count", regParam=RIDGE, tol=1e-4),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4),
     ]
-    scored = Pipeline(stages=stages).fit(cells.withColumns(labels)).transform(rows.withColumns(labels))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    fitted = Pipeline(stages=stages).fit(cells.withColumns(as_text)).stages
+
+    weights = iter(fitted[-1].coefficients.toArray().tolist())
+    terms = [F.col(name) * next(weights) for name in numbers]
+    for name, levels in zip(categories, fitted[0].labelsArray if categories else []):
+        effects = F.map_from_arrays(F.lit(list(levels)), F.lit([next(weights) for _ in levels]))
+        terms.append(F.coalesce(F.try_element_at(effects, as_text[name]), F.lit(0.0)))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(fitted[-1].intercept))))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, days_between
-from starmart.learning.classifier import with_probability
+from starmart.learning.classifier import learn_probability
 from starmart.scratch import checkpoint
 from starmart.sources.entities import customer_activity
 from starmart.sources.erp import Erp
@@ -63,5 +63,5 @@ def customer_repurchase_scores(
     whole_years = -(-horizon_days // 365)
     examples = snapshot(horizon_days, in_season=False).unionByName(snapshot(365 * whole_years, in_season=True))
     features = ["in_season", *(name for name in examples.columns if name.startswith("log_"))]
-    scored = with_probability(snapshot(0, in_season=True), examples, "repurchased", features)
-    return scored.select("customer_id", "prior_orders", "recency_days", "repurchased", "probability")
+    probability = learn_probability(examples, "repurchased", features).alias("probability")
+    return snapshot(0, in_season=True).select("customer_id", "prior_orders", "recency_days", "repurchased", probability)

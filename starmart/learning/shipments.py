@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, days_between
-from starmart.learning.classifier import with_probability
+from starmart.learning.classifier import learn_probability
 from starmart.sources.entities import orders
 from starmart.sources.erp import Erp
 
@@ -30,11 +30,10 @@ def late_shipment_risk(spark: SparkSession, source: str, cutoff: date = date(201
         )
     )
     is_earlier = F.col("order_date") < date_literal(cutoff)
-    scored = with_probability(
-        shipped.where(~is_earlier),
+    probability = learn_probability(
         shipped.where(is_earlier),
         "shipped_late",
         numbers=["days_until_due", "log_lines"],
         categories=["territory_id", "month", "weekday"],
     )
-    return scored.select("sales_order_id", "line_count", "shipped_late", "probability")
+    return shipped.where(~is_earlier).select("sales_order_id", "line_count", "shipped_late", probability.alias("probability"))
