@@ -61,17 +61,20 @@ def reject_stored_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame) -
     return checked.drop(*parts, "_taken")
 
 
-def reject_unknown(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Reject rows whose non-null ``column`` is not a key of ``parent``.
+def known_flag(column: str) -> str:
+    """The name of the column that says whether a reference was found in its parent table."""
+    return f"known_{column}"
+
+
+def resolve_reference(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Look ``column`` up among the keys of ``parent``, noting the outcome in its ``known_flag``.
 
     Text takes on the parent's spelling, so that later joins to it can use plain equality.
     """
-    known = parent.select(comparable(parent, parent_key).alias("_key"), F.col(parent_key).alias("_parent"))
-    joined = lookup(rows.withColumn("_key", comparable(rows, column)), known, "_key")
-    checked = reject_where(joined, {f"unknown:{column}": F.isnotnull(column) & F.isnull("_parent")})
-    if is_text(rows, column):
-        checked = checked.withColumn(column, F.coalesce("_parent", column))
-    return checked.drop("_key", "_parent")
+    keys = parent.selectExpr(f"{parent_key} AS _parent")
+    joined = rows.join(keys, comparable(rows, column) == comparable(keys, "_parent"), "left")
+    respelt = {column: F.coalesce("_parent", column)} if is_text(rows, column) else {}
+    return joined.withColumns({known_flag(column): F.isnotnull("_parent"), **respelt}).drop("_parent")
 
 
 def _with_comparable_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.scratch import write_through
 
-_EDGES_PER_SHARD = 100_000
 _STEPS_PER_WRITE = 5
 
 
@@ -55,7 +54,7 @@ def _is_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1").alias("moves")).where("moves").isEmpty()
 
 
-def page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
+def page_rank(links: DataFrame, steps: int, damping: float = 0.85, edges_per_shard: int = 100_000) -> DataFrame:
     """``(node, degree, score)`` after a fixed number of steps over distinct, undirected links.
 
     A hub's edges are split into shards that each get a copy of its score, so no task has to send
@@ -68,8 +67,8 @@ def page_rank(links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     if not nodes:
         return scores
 
-    shards = F.ceil(F.col("degree") / _EDGES_PER_SHARD)
-    if top_degree > _EDGES_PER_SHARD:
+    shards = F.ceil(F.col("degree") / edges_per_shard)
+    if top_degree > edges_per_shard:
         shard = F.pmod(F.xxhash64("peer"), shards).alias("shard")
         edges = write_through(lookup(edges, degrees, "node").select("node", "peer", shard))
     else:

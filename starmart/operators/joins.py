@@ -13,14 +13,23 @@ def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how:
 
     Adaptive execution splits a hot key across tasks only when a join has its shuffles to itself.
     An ordinary join shares them with any aggregation or join on the same key next to it, and the
-    hot key then stays in one task. Null-safe keys are hashed differently, so this join never
-    shares. A side that Spark measures as small is still broadcast.
+    hot key then stays in one task. Null-safe keys are hashed differently, so this join shares only
+    with another lookup on the same key. A side that Spark measures as small is still broadcast.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(attributes.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Narrow ``stored`` to the range of ``key`` that ``rows`` span, ahead of joining the two.
+
+    Where ids rise over time, the filter lets a small batch skip most files of a large table.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
 def unmatched_rows(
     rows: DataFrame, stored: DataFrame, on: Sequence[str], null_safe: Collection[str] = ()
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Whole builds of the stars, from an empty warehouse to published views."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -21,7 +21,8 @@ from starmart.warehouse.views import publish_view, read_view
 
 log = logging.getLogger(__name__)
 
-VIEWS = {HR: HR_VIEW, SALES: SALES_VIEW}
+VIEWS = {SALES: SALES_VIEW, HR: HR_VIEW}
+STAGING_OF = {SALES: model.STAGING_SALES, HR: model.STAGING_HR}
 
 STAGING_LOADS = {
     model.STG_SALES: sales.stage_sales,
@@ -33,23 +34,20 @@ STAGING_LOADS = {
     model.STG_DEPARTMENT: hr.stage_department,
     model.STG_DEPARTMENT_HISTORY: hr.stage_department_history,
 }
-STAGED_AS = {
-    model.DIM_DATE: model.STG_DATE,
-    model.DIM_PRODUCT: model.STG_PRODUCT,
-    model.DIM_CUSTOMER: model.STG_CUSTOMER,
-    model.DIM_TERRITORY: model.STG_TERRITORY,
-    model.DIM_EMPLOYEE: model.STG_EMPLOYEE,
-    model.DIM_DEPARTMENT: model.STG_DEPARTMENT,
+DIMENSION_OF = {
+    model.STG_DATE: model.DIM_DATE,
+    model.STG_PRODUCT: model.DIM_PRODUCT,
+    model.STG_CUSTOMER: model.DIM_CUSTOMER,
+    model.STG_TERRITORY: model.DIM_TERRITORY,
+    model.STG_EMPLOYEE: model.DIM_EMPLOYEE,
+    model.STG_DEPARTMENT: model.DIM_DEPARTMENT,
 }
-TABLES = (*STAGING_LOADS, *STAGED_AS, model.FACT_SALES, model.FACT_EMPLOYEE_DEPARTMENT)
+TABLES = (*STAGING_LOADS, *DIMENSION_OF.values(), model.FACT_SALES, model.FACT_EMPLOYEE_DEPARTMENT)
 
-# A layer reads only the layers before it, so its loads can run side by side.
-LAYERS = ("staging", "dimensions", "facts")
 
-
-def load_staged_dimension(warehouse: Warehouse, dimension: Table) -> LoadRecord:
+def load_staged_dimension(warehouse: Warehouse, staged: Table) -> LoadRecord:
     """Fill a dimension from its staging table, whose load has already made the rows distinct."""
-    return insert(warehouse, dimension, warehouse.read(STAGED_AS[dimension]), unique=True)
+    return insert(warehouse, DIMENSION_OF[staged], warehouse.read(staged), unique=True)
 
 
 def build_staged(
@@ -58,47 +56,58 @@ def build_staged(
     subjects: Collection[str] = (HR, SALES),
     *,
     resume: bool = False,
-    through: str = "facts",
+    with_facts: bool = True,
     keep_going: bool = False,
     open_end: date = REPORTING_DATE,
     match_all_dates: bool = False,
 ) -> list[LoadRecord]:
     """Rebuild the warehouse through staging and publish its views. Returns the loads that ran.
 
+    A dimension waits only for its own staging table and a fact only for its own star, so the small
+    loads run while the order lines are being staged.
+
     Args:
         subjects: The stars to build: ``HR``, ``SALES`` or both.
         resume: Continue an interrupted build instead of resetting; committed loads are skipped.
-        through: The last of the ``LAYERS`` to load.
+        with_facts: If false, stop after the dimensions.
         keep_going: Log a refused load and carry on with the others, instead of raising.
         open_end: The day on which open assignments are taken to end.
         match_all_dates: Count each line once, under its own order's dates. See ``sales_facts``.
     """
     if unknown := set(subjects) - VIEWS.keys():
         raise ValueError(f"Unknown subjects: {sorted(unknown)}")
-    layers = [
-        {table: partial(stage, warehouse, erp) for table, stage in STAGING_LOADS.items()},
-        {table: partial(load_staged_dimension, warehouse, table) for table in STAGED_AS},
-        {
-            model.FACT_SALES: partial(sales.load_staged_sales, warehouse, match_all_dates),
-            model.FACT_EMPLOYEE_DEPARTMENT: partial(hr.load_staged_assignments, warehouse, open_end),
-        },
-    ][: LAYERS.index(through) + 1]
-    if not resume:
-        warehouse.reset()
-    tables = tables_of(subjects)
-    warehouse.create(*tables)
-
+    fact_loads = {
+        HR: partial(hr.load_staged_assignments, warehouse, open_end),
+        SALES: partial(sales.load_staged_sales, warehouse, match_all_dates),
+    }
     records = []
-    for layer in layers:
-        due = [load for table, load in layer.items() if table in tables and not warehouse.last_load(table).committed]
-        records += side_by_side(warehouse.spark, [partial(_tolerating_refusal, load) for load in due] if keep_going else due)
-    if through == LAYERS[-1]:
-        for subject in subjects:
+
+    def fill(table: Table, load: Callable[[], LoadRecord]) -> None:
+        warehouse.create(table)
+        if not warehouse.last_load(table).committed:
+            records.append(_tolerating_refusal(load) if keep_going else load())
+
+    def stage(staged: Table) -> None:
+        fill(staged, partial(STAGING_LOADS[staged], warehouse, erp))
+        if staged in DIMENSION_OF:
+            fill(DIMENSION_OF[staged], partial(load_staged_dimension, warehouse, staged))
+
+    def build_star(subject: str) -> None:
+        staging = [table for table in STAGING_LOADS if table.namespace == STAGING_OF[subject]]
+        side_by_side(warehouse.spark, [partial(stage, table) for table in staging])
+        if with_facts:
+            fill(VIEWS[subject].fact, fact_loads[subject])
             publish_view(warehouse, VIEWS[subject])
+
+    if not resume:
+        warehouse.reset()
+    side_by_side(warehouse.spark, [partial(build_star, subject) for subject in VIEWS if subject in subjects])
     return records
 
 
-def build_direct_hr(warehouse: Warehouse, erp: Erp, *, reset: bool = True, idempotent: bool = False) -> list[LoadRecord]:
+def build_direct_hr(
+    warehouse: Warehouse, erp: Erp, *, reset: bool = True, idempotent: bool = False
+) -> list[LoadRecord]:
     """Load the HR star straight from the ERP and publish its view.
 
     With ``reset=False`` this is an incremental run; see ``hr.load_assignments`` for ``idempotent``.
@@ -135,11 +144,6 @@ def build_direct_sales(
     return records
 
 
-def tables_of(subjects: Collection[str]) -> Sequence[Table]:
-    """The staging and star tables of the subjects, in the order they are loaded."""
-    return [table for table in TABLES if table.namespace.removeprefix("staging_") in subjects]
-
-
 def _tolerating_refusal(load: Callable[[], LoadRecord]) -> LoadRecord:
     try:
         return load()

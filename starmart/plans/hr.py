@@ -6,6 +6,7 @@ to any employee.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from starmart.plans.model import (
     STG_DEPARTMENT_HISTORY,
     STG_EMPLOYEE,
 )
-from starmart.sources.entities import assignments, staffed
+from starmart.session import side_by_side
+from starmart.sources.entities import staffed
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import insert, insert_new, replace
+from starmart.warehouse.screening import prescreen
 from starmart.warehouse.store import Warehouse
 
 ASSIGNMENT_KEY = ("employee_id", "department_id", "start_date")
@@ -51,10 +54,18 @@ def as_saved(history: DataFrame, open_end: date = REPORTING_DATE) -> DataFrame:
     return closed.withColumnRenamed("modified_date", "latest_modified_date")
 
 
+def prescreened_history(
+    warehouse: Warehouse, history: DataFrame, employees: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """History rows whose employee and department exist, each employee being looked up in the dimension once."""
+    people = prescreen(warehouse, FACT_EMPLOYEE_DEPARTMENT, employees.select("employee_id", "birth_date"))
+    return staffed(history, people, departments)
+
+
 def load_staged_assignments(warehouse: Warehouse, open_end: date = REPORTING_DATE) -> LoadRecord:
     """Fill the fact with the staged history rows whose employee and department were staged."""
-    history = staffed(*map(warehouse.read, (STG_DEPARTMENT_HISTORY, STG_EMPLOYEE, STG_DEPARTMENT)))
-    return insert(warehouse, FACT_EMPLOYEE_DEPARTMENT, as_saved(history, open_end))
+    staged = map(warehouse.read, (STG_DEPARTMENT_HISTORY, STG_EMPLOYEE, STG_DEPARTMENT))
+    return insert(warehouse, FACT_EMPLOYEE_DEPARTMENT, as_saved(prescreened_history(warehouse, *staged), open_end))
 
 
 def load_employees(warehouse: Warehouse, erp: Erp) -> LoadRecord:
@@ -67,13 +78,18 @@ def load_departments(warehouse: Warehouse, erp: Erp) -> LoadRecord:
     return insert_new(warehouse, DIM_DEPARTMENT, erp.departments)
 
 
+def load_dimensions(warehouse: Warehouse, erp: Erp) -> list[LoadRecord]:
+    """Run the employee and the department load side by side."""
+    return side_by_side(warehouse.spark, [partial(load, warehouse, erp) for load in (load_employees, load_departments)])
+
+
 def load_assignments(warehouse: Warehouse, erp: Erp, idempotent: bool = False) -> LoadRecord:
     """Append the assignments that match no stored fact, stated as of the latest employee change.
 
     The match includes the end date, and open ends are filled in only after it, so every run adds
     the open assignments again. ``idempotent`` matches without the end date and adds nothing twice.
     """
-    offered = assignments(erp)
+    offered = prescreened_history(warehouse, erp.history, erp.employees, erp.departments)
     if warehouse.last_load(FACT_EMPLOYEE_DEPARTMENT).partitions:
         match = ASSIGNMENT_KEY if idempotent else (*ASSIGNMENT_KEY, "end_date")
         stored = warehouse.read(FACT_EMPLOYEE_DEPARTMENT).select(*match).distinct()

@@ -110,7 +110,7 @@ def load_new_assignments(
     """The HR fact after two direct runs, the second of which adds the open assignments again."""
 
     def run(warehouse: Warehouse, seen: Erp) -> None:
-        side_by_side(spark, [partial(load, warehouse, seen) for load in (hr.load_employees, hr.load_departments)])
+        hr.load_dimensions(warehouse, seen)
         hr.load_assignments(warehouse, seen, idempotent)
 
     erp = Erp.from_folder(spark, source)

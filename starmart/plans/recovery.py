@@ -1,7 +1,6 @@
 """Loads that meet trouble: batches that are rolled back, and a build that is interrupted."""
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
 from starmart.functions.money import total_amount, total_quantity
+from starmart.operators.constraints import known_flag
 from starmart.plans import hr, model
 from starmart.plans.builds import build_staged
 from starmart.plans.model import FACT_EMPLOYEE_DEPARTMENT
-from starmart.session import side_by_side
-from starmart.sources.entities import assignments
 from starmart.sources.erp import Erp
 from starmart.warehouse.loads import LoadRefused, insert, replace
+from starmart.warehouse.screening import prescreen
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Field, Table
 
@@ -24,7 +23,12 @@ log = logging.getLogger(__name__)
 STG_ASSIGNMENT_BATCH = Table(
     model.STAGING_HR,
     "stg_assignment_batch",
-    (*model.STG_DEPARTMENT_HISTORY.fields, Field("birth_date", "date"), Field("batch_year", "int")),
+    (
+        *model.STG_DEPARTMENT_HISTORY.fields,
+        Field("birth_date", "date"),
+        *(Field(known_flag(column), "boolean") for column in FACT_EMPLOYEE_DEPARTMENT.references),
+        Field("batch_year", "int", computed=lambda: F.year("modified_date")),
+    ),
     partition_by="batch_year",
 )
 
@@ -45,15 +49,9 @@ def backfill_assignments(warehouse: Warehouse, erp: Erp) -> list[BatchOutcome]:
     In a strict warehouse a year with a bad row is rolled back, and later years still run. The
     history is joined once and staged by year, so that each batch reads only its own rows.
     """
-    by_year = assignments(erp).withColumn("batch_year", F.year("modified_date"))
-    staged, *_ = side_by_side(
-        warehouse.spark,
-        [
-            partial(replace, warehouse, STG_ASSIGNMENT_BATCH, by_year),
-            partial(hr.load_employees, warehouse, erp),
-            partial(hr.load_departments, warehouse, erp),
-        ],
-    )
+    hr.load_dimensions(warehouse, erp)
+    history = hr.prescreened_history(warehouse, erp.history, erp.employees, erp.departments)
+    staged = replace(warehouse, STG_ASSIGNMENT_BATCH, prescreen(warehouse, FACT_EMPLOYEE_DEPARTMENT, history))
     outcomes = []
     for year in sorted(staged.partitions, key=int):
         batch = hr.as_saved(warehouse.read(STG_ASSIGNMENT_BATCH, [year]))
@@ -100,7 +98,7 @@ def staged_sales_restart(spark: SparkSession, source: str) -> DataFrame:
     The second half shares nothing with the first but the files under the warehouse's root.
     """
     interrupted = Warehouse.scratch(spark)
-    build_staged(interrupted, Erp.from_folder(spark, source), [model.SALES], through="dimensions")
+    build_staged(interrupted, Erp.from_folder(spark, source), [model.SALES], with_facts=False)
     reopened = Warehouse(spark, interrupted.root, interrupted.name)
     build_staged(reopened, Erp.from_folder(spark, source), [model.SALES], resume=True)
     return sales_control_totals(reopened)

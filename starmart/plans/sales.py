@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import avg_money
 from starmart.functions.text import text_key
+from starmart.operators.constraints import known_flag
 from starmart.operators.grouping import distinct_rows
 from starmart.operators.joins import lookup, unmatched_rows
 from starmart.plans.model import (
@@ -24,11 +25,11 @@ from starmart.plans.model import (
     STG_SALES,
     STG_TERRITORY,
 )
-from starmart.sources.entities import named_customers, order_lines
+from starmart.sources.entities import named_customers, numbered_lines
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import insert, insert_new, replace
-from starmart.warehouse.screening import by_position
+from starmart.warehouse.screening import by_position, prescreen
 from starmart.warehouse.store import Warehouse
 
 
@@ -37,28 +38,34 @@ def date_triples(headers: DataFrame) -> DataFrame:
     return distinct_rows(headers.select(*DATE_TRIPLE))
 
 
-def numbered_lines(erp: Erp) -> DataFrame:
-    """Lines whose header and product exist, with the product's number."""
-    return order_lines(erp).join(erp.products.select("product_id", "product_number"), "product_id")
+def prescreened_lines(warehouse: Warehouse, erp: Erp) -> DataFrame:
+    """Lines whose header and product exist, ready for ``sales_facts``.
+
+    References are looked up once per header and per product, so no line is shuffled to check them.
+    """
+    headers = prescreen(warehouse, FACT_SALES, erp.headers.drop("modified_date"))
+    numbers = _with_comparable_number(erp.products.select("product_id", "product_number"))
+    return erp.lines.join(headers, "sales_order_id").join(prescreen(warehouse, FACT_SALES, numbers), "product_id")
 
 
-def sales_facts(lines: DataFrame, dim_date: DataFrame, match_all_dates: bool = False) -> DataFrame:
+def sales_facts(warehouse: Warehouse, lines: DataFrame, match_all_dates: bool = False) -> DataFrame:
     """Collapse lines to one row per territory, product number, customer and date key.
 
     The date key is looked up by order date alone, so a line counts under every date triple of its
     day and sales repeat. ``match_all_dates`` counts it once, under its own order's triple.
 
-    Lines are summed before the lookup multiplies them. Numbers come out in comparable form; the
-    load gives them the dimension's spelling and rounds ``line_total`` to money.
+    Equal product numbers must be spelt alike. Lines are summed, and the sums rounded and checked,
+    before the date lookup multiplies them.
     """
     dates = DATE_TRIPLE if match_all_dates else ("order_date",)
-    number = text_key("product_number").alias("product_number")
-    totals = lines.groupBy("territory_id", number, "customer_id", *dates).agg(
+    flags = [flag for flag in map(known_flag, FACT_SALES.references) if flag in lines.columns]
+    totals = lines.groupBy("territory_id", "product_number", "customer_id", *dates, *flags).agg(
         F.sum("order_qty").alias("order_qty"),
         avg_money("unit_price").alias("unit_price"),
         F.sum("line_total").alias("line_total"),
     )
-    return lookup(totals, dim_date.select("date_id", *dates), dates, "inner")
+    date_keys = warehouse.read(DIM_DATE).select("date_id", *dates)
+    return lookup(prescreen(warehouse, FACT_SALES, totals), date_keys, dates, "inner")
 
 
 def stage_product(warehouse: Warehouse, erp: Erp) -> LoadRecord:
@@ -83,12 +90,12 @@ def stage_date(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 
 def stage_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
     """Stage each line whose header, product and customer exist, with its amounts as money."""
-    return replace(warehouse, STG_SALES, _lines_of_known_customers(erp))
+    return replace(warehouse, STG_SALES, numbered_lines(_ordered_by(erp.customers.select("customer_id"), erp)))
 
 
 def load_staged_sales(warehouse: Warehouse, match_all_dates: bool = False) -> LoadRecord:
     """Fill the fact from the staged lines."""
-    facts = sales_facts(warehouse.read(STG_SALES), warehouse.read(DIM_DATE), match_all_dates)
+    facts = sales_facts(warehouse, _with_comparable_number(warehouse.read(STG_SALES)), match_all_dates)
     return insert(warehouse, FACT_SALES, facts, unique=True)
 
 
@@ -126,7 +133,8 @@ def load_dates(warehouse: Warehouse, erp: Erp, idempotent: bool = False) -> Load
 
 def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False) -> LoadRecord:
     """Append the facts whose key isn't stored yet. A late line for a stored key is not added."""
-    facts = sales_facts(_lines_of_known_customers(erp), warehouse.read(DIM_DATE), match_all_dates)
+    customers = prescreen(warehouse, FACT_SALES, erp.customers.select("customer_id"))
+    facts = sales_facts(warehouse, prescreened_lines(warehouse, _ordered_by(customers, erp)), match_all_dates)
     return insert_new(warehouse, FACT_SALES, facts, unique=True)
 
 
@@ -134,7 +142,10 @@ def _territories(erp: Erp) -> DataFrame:
     return by_position(erp.territories.drop("modified_date"), DIM_TERRITORY)
 
 
-def _lines_of_known_customers(erp: Erp) -> DataFrame:
-    # Testing the customer on headers rather than lines saves the larger table a shuffle.
-    headers = erp.headers.join(erp.customers, "customer_id", "left_semi")
-    return numbered_lines(erp.with_table("erp_order_header", headers))
+def _with_comparable_number(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("product_number", text_key("product_number"))
+
+
+def _ordered_by(customers: DataFrame, erp: Erp) -> Erp:
+    """The ERP with these customers' orders alone. Testing headers rather than lines saves the larger shuffle."""
+    return erp.with_table("erp_order_header", lookup(erp.headers, customers, "customer_id", "inner"))

@@ -8,8 +8,7 @@ from starmart.operators.constraints import first_that_applies
 from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup
 from starmart.plans import model
-from starmart.plans.sales import numbered_lines
-from starmart.sources.entities import as_first_edits, latest_edits, named_customers
+from starmart.sources.entities import as_first_edits, latest_edits, named_customers, numbered_lines
 from starmart.sources.erp import Erp
 from starmart.warehouse.table import Table
 

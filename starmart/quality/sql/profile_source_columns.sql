@@ -27,8 +27,10 @@ WITH cells (table_name, column_name, content) AS (
     SELECT 'erp_order_detail', * FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM erp_order_detail)
     UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(content) AS null_count,
+SELECT table_name, column_name, count(cells.table_name) AS row_count,
+       count(cells.table_name) - count(content) AS null_count,
        count(DISTINCT lower(rtrim(content, ' '))) AS distinct_count,
        CAST(max(length(rtrim(content, ' '))) FILTER (data_type = 'VARCHAR') AS INTEGER) AS max_length
-FROM cells JOIN information_schema.columns USING (table_name, column_name)
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE starts_with(table_name, 'erp_') AND NOT ends_with(table_name, '_update')
 GROUP BY ALL

@@ -67,7 +67,8 @@ def approx_heavy_products(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("lines"),
         )
     )
-    merged = sketches.agg(
+    # Combining no sketches is an error, so a constant key keeps an empty input from being aggregated.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})").alias("sketch"), F.sum("lines").alias("total_lines")
     )
     return (

@@ -9,3 +9,4 @@ SELECT CAST(grouping(group_name, gender, age_band) AS INTEGER) AS total_mask, gr
        count(DISTINCT employee_id) AS employee_count
 FROM staff
 GROUP BY CUBE (group_name, gender, age_band)
+HAVING count(*) > 0

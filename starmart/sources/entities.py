@@ -17,7 +17,7 @@ def assignments(erp: Erp) -> DataFrame:
 def staffed(history: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """``assignments`` over any copies of the three tables, such as the staged ones."""
     placed = history.join(departments, "department_id", "left_semi")
-    return lookup(placed, employees.select("employee_id", "job_title", "birth_date", "gender"), "employee_id", "inner")
+    return lookup(placed, employees.drop("modified_date"), "employee_id", "inner")
 
 
 def named_customers(erp: Erp) -> DataFrame:
@@ -35,6 +35,11 @@ def order_lines(erp: Erp, how: str = "inner") -> DataFrame:
     return joined.withColumn("arrived_at", F.greatest("modified_date", "arrived_at"))
 
 
+def numbered_lines(erp: Erp) -> DataFrame:
+    """Lines whose header and product exist, with the product's number."""
+    return order_lines(erp).join(erp.products.select("product_id", "product_number"), "product_id")
+
+
 def orders(erp: Erp, how: str = "inner") -> DataFrame:
     """Headers with the ``line_count``, ``quantity`` and ``revenue`` of their lines.
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import date_literal, fill_open_end
-from starmart.operators.constraints import REASON, reject_where
-from starmart.operators.joins import unmatched_rows
+from starmart.operators.constraints import REASON, known_flag, reject_where
+from starmart.operators.joins import unmatched_rows, within_id_range
 from starmart.plans import model
 from starmart.plans.model import FACT_EMPLOYEE_DEPARTMENT
 from starmart.scratch import checkpoint
 from starmart.sources.erp import EDIT_ORDER
 from starmart.streaming.sink import Batch, table_sink
 from starmart.warehouse.loads import insert, merge
+from starmart.warehouse.screening import prescreen
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import LOAD_RUN, Field, Table
 
@@ -38,7 +39,7 @@ def track_employees(warehouse: Warehouse, updates: DataFrame) -> DataStreamWrite
     """Keep each employee's latest state and number of edits, from edits that repeat and come out of order.
 
     A repeat may come at any distance, so the ids seen are kept in a table rather than in streaming
-    state that could never expire. Ids rise over time, so a batch's id range skips most of its files.
+    state that could never expire.
     """
     state = [field.name for field in _STATE]
 
@@ -48,8 +49,7 @@ def track_employees(warehouse: Warehouse, updates: DataFrame) -> DataStreamWrite
         return employees.agg(latest, F.sum("update_count").alias("update_count")).select("*", "latest.*")
 
     def load(batch: Batch) -> None:
-        lowest, highest = batch.rows.agg(F.min("update_id"), F.max("update_id")).first()
-        seen = warehouse.read(STG_SEEN_UPDATE).where(F.col("update_id").between(lowest, highest))
+        seen = within_id_range(warehouse.read(STG_SEEN_UPDATE), batch.rows, "update_id")
         unseen = checkpoint(unmatched_rows(batch.rows.distinct(), seen, ["update_id"]))
         if batch.is_new_to(EMPLOYEE_LATEST):
             counted = unseen.selectExpr("*", "1L AS update_count")
@@ -66,19 +66,18 @@ def append_assignments(
 
     Rows that can't be loaded go unchanged to the fact's rejects, in the same commit.
     """
+    has_employee, has_department = known_flag("employee_id"), known_flag("department_id")
+    violations = {
+        "no_employee": F.isnull(has_employee),
+        "no_department": ~F.col(has_department),
+        "no_start": F.isnull("start_date"),
+    }
+    end_date = fill_open_end("end_date", F.when(F.isnull(REASON), date_literal(open_end)))
 
     def load(batch: Batch) -> None:
-        employees = warehouse.read(model.DIM_EMPLOYEE).selectExpr("employee_id", "birth_date", "true AS has_employee")
-        departments = warehouse.read(model.DIM_DEPARTMENT).selectExpr("department_id", "true AS has_department")
-        checked = reject_where(
-            batch.rows.join(employees, "employee_id", "left").join(departments, "department_id", "left"),
-            {
-                "no_employee": F.isnull("has_employee"),
-                "no_department": F.isnull("has_department"),
-                "no_start": F.isnull("start_date"),
-            },
-        )
-        closed = checked.withColumn("end_date", fill_open_end("end_date", F.when(F.isnull(REASON), date_literal(open_end))))
+        people = warehouse.read(model.DIM_EMPLOYEE).selectExpr("employee_id", "birth_date", f"true AS {has_employee}")
+        offered = prescreen(warehouse, FACT_EMPLOYEE_DEPARTMENT, batch.rows.join(people, "employee_id", "left"))
+        closed = reject_where(offered, violations).withColumn("end_date", end_date)
         insert(warehouse, FACT_EMPLOYEE_DEPARTMENT, closed, marks=batch.marks)
 
     stated = history.withColumnRenamed("modified_date", "latest_modified_date")

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import month_of
 from starmart.functions.money import EXACT_AMOUNT, divide_money, to_money
+from starmart.operators.joins import within_id_range
 from starmart.plans import model
 from starmart.plans.sales import new_date_triples
-from starmart.scratch import checkpoint
+from starmart.scratch import write_through
 from starmart.streaming.sink import Batch, table_sink
-from starmart.warehouse.loads import insert, merge, overwriting, replace
+from starmart.warehouse.loads import insert, merge, overwriting, partition_values, replace
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import LOAD_RUN, Field, Table
 
@@ -38,7 +39,12 @@ _SUMS = (
 FACT_SALES_LIVE = Table(
     model.SALES,
     "fact_sales_live",
-    (*_ORDER, Field("product_id", "bigint"), *_SUMS, Field("order_month", "date", computed=lambda: month_of("order_date"))),
+    (
+        *_ORDER,
+        Field("product_id", "bigint"),
+        *_SUMS,
+        Field("order_month", "date", computed=lambda: month_of("order_date")),
+    ),
     partition_by="order_month",
 )
 LINES_WITHOUT_ORDER = Table(
@@ -76,16 +82,15 @@ def upsert_sales(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) ->
 
     ``headers`` is static. Lines that it lacks go to ``LINES_WITHOUT_ORDER``.
     """
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(field.name).cast(field.type).alias(field.name) for field in _SUMS]
-        return stored.unionByName(new).groupBy(*_GRAIN, "order_month").agg(*sums)
+    orders = headers.select("sales_order_id", *[field.name for field in _ORDER])
+    sums = [F.sum(field.name).cast(field.type).alias(field.name) for field in _SUMS]
 
     def load(batch: Batch) -> None:
-        rows = checkpoint(batch.rows)
+        nearby = within_id_range(orders, batch.rows, "sales_order_id")
+        placed = write_through(batch.rows.join(nearby, "sales_order_id", "left"))
         if batch.is_new_to(LINES_WITHOUT_ORDER):
-            insert(warehouse, LINES_WITHOUT_ORDER, rows.where("order_date IS NULL"), marks=batch.marks)
-        contributions = rows.where("order_date IS NOT NULL").selectExpr(
+            insert(warehouse, LINES_WITHOUT_ORDER, placed.where("order_date IS NULL"), marks=batch.marks)
+        contributions = placed.where("order_date IS NOT NULL").selectExpr(
             *_GRAIN,
             "1L AS line_count",
             "order_qty",
@@ -93,10 +98,12 @@ def upsert_sales(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) ->
             "unit_price AS price_sum",
             "line_total AS exact_total",
         )
-        merge(warehouse, FACT_SALES_LIVE, contributions, add_up, marks=batch.marks)
+        months = partition_values(contributions, month_of("order_date"))
+        stored = warehouse.read(FACT_SALES_LIVE, months).drop("order_month")
+        totals = stored.unionByName(contributions).groupBy(*_GRAIN).agg(*sums)
+        replace(warehouse, FACT_SALES_LIVE, totals, partitions=months, marks=batch.marks)
 
-    placed = lines.join(headers.select("sales_order_id", *[field.name for field in _ORDER]), "sales_order_id", "left")
-    return table_sink(warehouse, FACT_SALES_LIVE, placed, load)
+    return table_sink(warehouse, FACT_SALES_LIVE, lines, load)
 
 
 def live_sales(warehouse: Warehouse) -> DataFrame:
@@ -152,7 +159,9 @@ def pair_lines_with_orders(warehouse: Warehouse, headers: DataFrame, lines: Data
             insert(warehouse, STG_SEEN_HEADER, batch.rows.where("is_header"), marks=batch.marks)
         waiting = warehouse.read(STG_PAIRED_LINE, [str(_WAITING)]).select(*line_columns)
         unsettled = waiting.unionByName(batch.rows.where("NOT is_header").select(*line_columns))
-        staged = unsettled.join(warehouse.read(STG_SEEN_HEADER), "sales_order_id", "left").select(
+        # A waiting line can only be settled by a header of this batch, so the batch's ids bound the search.
+        nearby = within_id_range(warehouse.read(STG_SEEN_HEADER), batch.rows, "sales_order_id")
+        staged = unsettled.join(nearby, "sales_order_id", "left").select(
             *line_columns,
             F.coalesce(in_time, F.lit(False)).alias("paired"),
             *[F.when(in_time, F.col(field.name)).alias(field.name) for field in _ORDER],
@@ -160,8 +169,11 @@ def pair_lines_with_orders(warehouse: Warehouse, headers: DataFrame, lines: Data
         )
         replace(warehouse, STG_PAIRED_LINE, staged, partitions=[str(_WAITING), str(batch.number)], marks=batch.marks)
 
-    entered = headers.withColumnRenamed("modified_date", "entered_at").selectExpr(*STG_SEEN_HEADER.columns, "true AS is_header")
-    both = entered.unionByName(lines.selectExpr(*line_columns, "false AS is_header"), allowMissingColumns=True)
+    both = (
+        headers.withColumnRenamed("modified_date", "entered_at")
+        .selectExpr(*STG_SEEN_HEADER.columns, "true AS is_header")
+        .unionByName(lines.selectExpr(*line_columns, "false AS is_header"), allowMissingColumns=True)
+    )
     return table_sink(warehouse, STG_PAIRED_LINE, both, load)
 
 

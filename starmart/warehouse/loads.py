@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 Marks = Mapping[str, Any] | None
 
+# A task writes a file for every partition it has rows of. Beyond this many, a shuffle costs less than the files.
+_FILES_PER_TASK = 6
+
 
 class LoadRefused(Exception):
     """A strict warehouse met bad rows and left the table as it was.
@@ -89,7 +92,7 @@ def replace(
     replaced = {*before.partitions, *before.rejects} if partitions is None else partitions
     screened = screen(warehouse, table, rows, find_repeats=not unique, precedence=precedence)
     remaining = dataclasses.replace(before, rejects=_without(before.rejects, replaced))
-    return _store(warehouse, table, screened, remaining, marks, replaced, regroup=partitions is not None)
+    return _store(warehouse, table, screened, remaining, marks, replaced)
 
 
 def merge(
@@ -112,7 +115,7 @@ def merge(
     touched = partition_values(batch, F.col(table.partition_by)) if table.partition_by else [WHOLE]
     merged = combine(warehouse.read(table, touched), batch).select(*table.columns)
     everything = merged.unionByName(rejected_rows(screened), allowMissingColumns=True)
-    return _store(warehouse, table, everything, before, marks, touched, regroup=bool(table.partition_by))
+    return _store(warehouse, table, everything, before, marks, touched)
 
 
 def overwriting(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -152,11 +155,10 @@ def _store(
     before: LoadRecord,
     marks: Marks,
     replaced: Collection[str] = (),
-    regroup: bool = False,
 ) -> LoadRecord:
     if table.generated_key:
         screened = _with_generated_keys(screened, table, before.last_key)
-    if regroup:
+    if len(replaced) > _FILES_PER_TASK:
         # Few files per partition; unlike repartition, rebalance splits one that is too large for a task.
         screened = screened.hint("rebalance", table.partition_by)
     draft = warehouse.write(table, screened, before)
@@ -166,7 +168,7 @@ def _store(
     if refused:
         reasons = warehouse.rejected(table).where(F.col(LOAD_RUN) == record.run).groupBy(REASON).count()
         raise LoadRefused(record, dict(reasons.collect()))
-    log.info("%s, load %d: %d rows written, %d rejected", table.name, record.run, draft.accepted_rows, draft.rejected_rows)
+    log.info("%s, load %d: %d written, %d rejected", table.name, record.run, draft.accepted_rows, draft.rejected_rows)
     return record
 
 

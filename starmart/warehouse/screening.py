@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_one_of, text_length
-from starmart.operators.constraints import REASON, reject_repeated_keys, reject_unknown, reject_where
+from starmart.operators.constraints import REASON, known_flag, reject_repeated_keys, reject_where, resolve_reference
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
 
@@ -25,17 +25,29 @@ def by_position(rows: DataFrame, table: Table, columns: Sequence[str] | None = N
 def conform_types(rows: DataFrame, table: Table) -> DataFrame:
     """Convert values to their columns' types, rejecting rows with a value that doesn't convert."""
     offered = dict(rows.dtypes)
-    if absent := [field.name for field in table.supplied_fields if field.name not in offered]:
-        raise ValueError(f"The rows for {table.name} lack {', '.join(absent)}")
     converted = {
         field.name: F.col(field.name).try_cast(field.type)
         for field in table.supplied_fields
-        if offered[field.name] != field.type
+        if offered.get(field.name, field.type) != field.type
     }
     lost = {f"unconvertible:{name}": F.isnotnull(name) & value.isNull() for name, value in converted.items()}
     return reject_where(rows, lost).withColumns(converted) if converted else rows
 
 
+def prescreen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Convert, and look up in their parent tables, those of the table's columns that ``rows`` have so far.
+
+    ``screen`` does this for whatever is left. A load can do it earlier on a smaller input, such as
+    the products before they are joined to their lines, and carry the ``known_flag`` columns along.
+    """
+    rows = conform_types(rows, table)
+    present = rows.columns
+    for column, parent in table.references.items():
+        if column in present and known_flag(column) not in present:
+            rows = resolve_reference(rows, column, warehouse.read(parent), parent.key[0])
+    return rows
+
+
 def missing_values(table: Table) -> dict[str, Column]:
     """Violations by name: nulls in required columns and in the key."""
     needed = [field.name for field in table.supplied_fields if field.required or field.name in table.key]
@@ -53,6 +65,11 @@ def bad_text(table: Table) -> dict[str, Column]:
     return violations
 
 
+def unknown_references(table: Table) -> dict[str, Column]:
+    """Violations by name, over prescreened rows: non-null references that their parent table lacks."""
+    return {f"unknown:{name}": F.expr(f"{name} IS NOT NULL AND NOT {known_flag(name)}") for name in table.references}
+
+
 def screen(
     warehouse: Warehouse, table: Table, rows: DataFrame, *, find_repeats: bool = True, precedence: str | None = None
 ) -> DataFrame:
@@ -64,12 +81,15 @@ def screen(
         precedence: A unique column whose lowest value keeps a shared key. A strict warehouse
             doesn't choose: it counts every row of a shared key as bad.
     """
-    violations = missing_values(table) | (bad_text(table) if warehouse.check_text else {})
-    checked = reject_where(conform_types(rows, table), violations)
+    if absent := [field.name for field in table.supplied_fields if field.name not in rows.columns]:
+        raise ValueError(f"The rows for {table.name} lack {', '.join(absent)}")
+    violations = missing_values(table) | (bad_text(table) if warehouse.check_text else {}) | unknown_references(table)
+    checked = reject_where(prescreen(warehouse, table, rows), violations)
     if find_repeats and table.natural_key:
         checked = reject_repeated_keys(checked, table.natural_key, None if warehouse.strict else precedence)
-    for field in table.fields:
-        if parent := field.references:
-            checked = reject_unknown(checked, field.name, warehouse.read(parent), parent.key[0])
-    computed = {field.name: F.when(F.isnull(REASON), field.computed()) for field in table.fields if field.computed}
-    return checked.withColumns(computed)
+    computed = {
+        field.name: F.when(F.isnull(REASON), field.computed()).cast(field.type)
+        for field in table.fields
+        if field.computed
+    }
+    return checked.withColumns(computed) if computed else checked

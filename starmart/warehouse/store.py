@@ -4,8 +4,8 @@ A load writes its rows to a new folder that no reader knows of. One journal entr
 folders that make up the table, so readers see all of a load or none of it::
 
     <root>/build-000001/<namespace>/<table>/journal/run-00000001.json
-    <root>/build-000001/<namespace>/<table>/load-<id>/verdict=accepted/part=<partition>/
-    <root>/build-000001/<namespace>/<table>/load-<id>/verdict=rejected/part=<partition>/
+    <root>/build-000001/<namespace>/<table>/load-<id>/accepted=true/[part=<partition>/]
+    <root>/build-000001/<namespace>/<table>/load-<id>/accepted=false/[part=<partition>/]
 
 No file is ever changed or deleted. One writer per table is assumed.
 """
@@ -66,6 +66,7 @@ class Warehouse:
         self.root = self._files.absolute(root)
         self._build = self._last_build() or 1
         self._journals: dict[Table, Journal] = {}
+        self._namespaces: set[str] = set()
         self._in_catalog: dict[Table, dict[str, str]] = {}
         self._lock = threading.RLock()
 
@@ -86,9 +87,7 @@ class Warehouse:
         """Declare the tables and their namespaces in the catalog, with any rows they already hold."""
         for table in tables:
             if table not in self._in_catalog:
-                with self._lock:
-                    location = f"{self.root}/namespaces/{table.namespace}"
-                    catalog.create_namespace(self.spark, self._namespace(table.namespace), location)
+                self._create_namespace(table.namespace)
                 empty = f"{self.table_folder(table)}/empty"
                 self._files.make_folder(empty)
                 catalog.create_table(self.spark, self.qualified(table.namespace, table.name), table, empty)
@@ -131,34 +130,29 @@ class Warehouse:
 
     def write(self, table: Table, screened: DataFrame, based_on: LoadRecord) -> Draft:
         """Write accepted and rejected rows in one pass, counting them, without making them visible."""
-        load = f"load-{uuid.uuid4().hex}"
+        load, run = f"load-{uuid.uuid4().hex}", based_on.run + 1
+        # Partition values are written in the files as well, so any set of folders can be read as a table.
+        layout = {"accepted": f"{REASON} IS NULL"}
+        if table.partition_by in table.columns:
+            layout["part"] = table.partition_by
+        placement = [f"{value} AS {name}" for name, value in layout.items()]
         counts = Observation()
-        is_accepted = F.isnull(REASON)
+        metrics = ("count(*) AS offered", f"count({REASON}) AS rejected", f"max({table.generated_key or 0}) AS last_key")
         (
-            screened.select(*table.columns, F.lit(based_on.run + 1).alias(LOAD_RUN), REASON)
-            .observe(
-                counts,
-                F.count("*").alias("offered"),
-                F.count(REASON).alias("rejected"),
-                F.max(table.generated_key or F.lit(0)).alias("last_key"),
-            )
-            .withColumns(
-                {
-                    "verdict": F.when(is_accepted, "accepted").otherwise("rejected"),
-                    "part": F.col(table.partition_by) if table.partition_by else F.lit(WHOLE),
-                }
-            )
-            .write.partitionBy("verdict", "part")
+            screened.selectExpr(*table.columns, f"{run} AS {LOAD_RUN}", REASON, *placement)
+            .observe(counts, *map(F.expr, metrics))
+            .write.partitionBy(*layout)
             .parquet(f"{self.table_folder(table)}/{load}")
         )
         observed = counts.get
+        accepted, rejected = observed["offered"] - observed["rejected"], observed["rejected"]
         return Draft(
             based_on=based_on,
-            accepted_rows=observed["offered"] - observed["rejected"],
-            rejected_rows=observed["rejected"],
+            accepted_rows=accepted,
+            rejected_rows=rejected,
             last_key=max(based_on.last_key, observed["last_key"] or 0),
-            partitions=self._partitions_in(table, f"{load}/verdict=accepted"),
-            rejects=self._partitions_in(table, f"{load}/verdict=rejected"),
+            partitions=self._partitions_in(table, f"{load}/accepted=true", run) if accepted else {},
+            rejects=self._partitions_in(table, f"{load}/accepted=false", run) if rejected else {},
         )
 
     def commit(self, table: Table, record: LoadRecord) -> None:
@@ -184,6 +178,12 @@ class Warehouse:
     def _namespace(self, namespace: str) -> str:
         return f"{self.name}__{namespace}"
 
+    def _create_namespace(self, namespace: str) -> None:
+        with self._lock:
+            if namespace not in self._namespaces:
+                catalog.create_namespace(self.spark, self._namespace(namespace), f"{self.root}/namespaces/{namespace}")
+                self._namespaces.add(namespace)
+
     def _last_build(self) -> int:
         return max((int(name.removeprefix("build-")) for name in self._files.names_in(self.root, "build-")), default=0)
 
@@ -192,7 +192,9 @@ class Warehouse:
             self._journals[table] = Journal(self._files, self.journal_folder(table), table.name)
         return self._journals[table]
 
-    def _partitions_in(self, table: Table, folder: str) -> dict[str, str]:
+    def _partitions_in(self, table: Table, folder: str, run: int) -> dict[str, str]:
+        if table.partition_by not in table.columns:
+            return {str(run) if table.is_appended else WHOLE: folder}
         names = self._files.names_in(f"{self.table_folder(table)}/{folder}", "part=")
         return {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
 

@@ -70,6 +70,11 @@ class Table:
         """The fields that a load must bring: all but generated and computed ones."""
         return [field for field in self.fields if not field.computed and field.name != self.generated_key]
 
+    @property
+    def references(self) -> dict[str, Table]:
+        """The parent tables, by the column that refers to them."""
+        return {field.name: field.references for field in self.fields if field.references}
+
     @property
     def is_appended(self) -> bool:
         """Whether loads add to the table rather than rewrite it."""

@@ -25,8 +25,7 @@ class StarView:
     def dimensions(self) -> dict[str, Table]:
         """The joined dimensions, by the fact's column that refers to them."""
         used = {source.partition(".")[0] for source in self.columns.values()}
-        links = (field for field in self.fact.fields if field.references)
-        return {link.name: link.references for link in links if link.references.name in used}
+        return {column: parent for column, parent in self.fact.references.items() if parent.name in used}
 
 
 def publish_view(warehouse: Warehouse, view: StarView) -> None:

@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,16 @@ _SPARK_TYPE_OF = {"varchar": "string", "integer": "int", "timestamp": "timestamp
 
 LONG_AGO = "2010-01-01"
 
+# What the rows made by ``order``, ``line`` and ``assignment`` refer to.
+MASTER_DATA = {
+    "employee": [{"employee_id": 1, "birth_date": "1980-06-15", "modified_date": "2014-06-30 09:00"}],
+    "department": [{"department_id": 1, "name": "Sales"}, {"department_id": 2, "name": "Stores"}],
+    "product": [{"product_id": 1, "product_number": "AB-1"}, {"product_id": 2, "product_number": "AB-2"}],
+    "person": [{"person_id": 1}, {"person_id": 2}],
+    "customer": [{"customer_id": 1, "person_id": 1}, {"customer_id": 2, "person_id": 2}],
+    "territory": [{"territory_id": 1, "name": "North"}],
+}
+
 
 def local_session(folder: Path) -> SparkSession:
     """A local session that writes only under ``folder``, in a time zone far from UTC."""
@@ -37,7 +49,11 @@ def local_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
@@ -59,7 +75,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     for declaration in SCHEMAS[name].split(", "):
         column, kind = declaration.split()
         arrow_type, parse = _TYPES[kind]
-        columns[column] = pa.array([None if row.get(column) is None else parse(row[column]) for row in rows], arrow_type)
+        values = [None if row.get(column) is None else parse(row[column]) for row in rows]
+        columns[column] = pa.array(values, arrow_type)
     assert all(row.keys() <= columns.keys() for row in rows), f"unknown column in {name}"
     return pa.table(columns)
 
@@ -73,6 +90,21 @@ def write_erp(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def order(sales_order_id: int, order_date: str = "2013-01-01", **values: object) -> dict:
+    """An order header, unless stated otherwise of customer 1 in territory 1 and without further dates."""
+    return {"sales_order_id": sales_order_id, "customer_id": 1, "territory_id": 1, "order_date": order_date, **values}
+
+
+def line(sales_order_id: int, line_total: str | None = "1", **values: object) -> dict:
+    """An order line, unless stated otherwise for one unit of product 1."""
+    return {"sales_order_id": sales_order_id, "product_id": 1, "order_qty": 1, "line_total": line_total, **values}
+
+
+def assignment(start_date: str | None, end_date: str | None = None, **values: object) -> dict:
+    """A history row, unless stated otherwise of employee 1 in department 1."""
+    return {"employee_id": 1, "department_id": 1, "start_date": start_date, "end_date": end_date, **values}
+
+
 def duck(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the ERP's tables as views."""
     connection = duckdb.connect()
@@ -105,6 +137,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
     assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after the frame has been collected, as adaptive execution left it."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _close(got: object, wanted: object) -> bool:
     both_doubles = isinstance(got, float) and isinstance(wanted, float)
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) if both_doubles else got == wanted
