@@ -59,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     dates = argparse.ArgumentParser(add_help=False)
     dates.add_argument("--match-all-dates", action="store_true", help="count each line once, under its own dates")
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+
     parser = argparse.ArgumentParser(prog="starmart", description="Star-schema warehousing for ERP data.")
     commands = parser.add_subparsers(required=True)
 
@@ -73,11 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="start from an empty warehouse")
     load.add_argument("--idempotent", action="store_true", help="don't add open assignments or null dates again")
     command("refresh", _refresh, loading)
+    report = command("report", _report, target, output)
+    report.add_argument("subject", choices=[HR, SALES], help="the star to read")
+    report.add_argument("--current", action="store_true", help="read the fact that the refresh command maintains")
     command("status", _status, target)
     command("list", _list)
-    run = command("run", _run, source)
+    run = command("run", _run, source, output)
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from the list command")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     return parser
 
 
@@ -90,7 +95,9 @@ def _open(options: argparse.Namespace) -> tuple[Warehouse, Erp]:
 def _build(options: argparse.Namespace) -> None:
     """Rebuild the stars through staging."""
     warehouse, erp = _open(options)
-    builds.build_staged(warehouse, erp, options.subjects, resume=options.resume, match_all_dates=options.match_all_dates)
+    builds.build_staged(
+        warehouse, erp, options.subjects, resume=options.resume, match_all_dates=options.match_all_dates
+    )
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -113,6 +120,19 @@ def _refresh(options: argparse.Namespace) -> None:
         refresh.refresh_hr(warehouse, erp)
     if SALES in options.subjects:
         refresh.refresh_sales(warehouse, erp)
+    for subject in options.subjects:
+        publish_view(warehouse, refresh.CURRENT_VIEWS[subject])
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Read a star's flat view."""
+    warehouse = Warehouse(get_session(), options.warehouse, options.name)
+    view = (refresh.CURRENT_VIEWS if options.current else builds.VIEWS)[options.subject]
+    if not warehouse.last_load(view.fact).run:
+        raise SystemExit(f"{view.fact.name} has not been loaded in {options.warehouse}")
+    # A session without a persistent catalog starts out not knowing the view.
+    publish_view(warehouse, view)
+    _deliver(read_view(warehouse, view), options.output)
 
 
 def _status(options: argparse.Namespace) -> None:
@@ -132,8 +152,11 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a check, report or other job over the ERP."""
-    result = jobs()[options.job](get_session(), options.source)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(jobs()[options.job](get_session(), options.source), options.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)

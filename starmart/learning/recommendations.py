@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
-from starmart.operators.baskets import frequent_pairs, item_counts
+from starmart.operators.baskets import count_baskets, frequent_pairs, item_counts
 from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.scratch import write_through
-from starmart.sources.entities import order_lines
+from starmart.sources.entities import basket_members
 from starmart.sources.erp import Erp
 
 # A rule needs this many orders, and must raise a product's chance of being on an order by this much.
@@ -63,16 +63,16 @@ def product_recommendations(
 ) -> DataFrame:
     """For each customer who bought before ``cutoff``, the best products that they hadn't bought yet."""
     erp = Erp.from_folder(spark, source)
+    earlier = erp.headers.where(F.col("order_date") < date_literal(cutoff))
+    products = erp.products.selectExpr("product_id AS item")
     purchases = write_through(
-        order_lines(erp)
-        .where(F.col("order_date") < date_literal(cutoff))
-        .selectExpr("customer_id", "sales_order_id AS basket", "product_id AS item")
-        .distinct()
-        .join(erp.products.selectExpr("product_id AS item"), "item", "left_semi")
+        basket_members(erp.lines)
+        .join(earlier.selectExpr("sales_order_id AS basket", "customer_id"), "basket")
+        .join(products, "item", "left_semi")
     )
     members = purchases.select("basket", "item")
-    order_count = max(members.select("basket").distinct().count(), 1)
-    sales = erp.products.selectExpr("product_id AS item").join(item_counts(members), "item", "left").fillna({"baskets": 0})
+    order_count = max(count_baskets(members), 1)
+    sales = products.join(item_counts(members), "item", "left").fillna({"baskets": 0})
     ranked = number_rows(sales, "rank", [F.desc("baskets"), "item"])
     catalogue = write_through(ranked.withColumn("popularity", F.col("baskets") / order_count))
 
@@ -95,6 +95,7 @@ def product_recommendations(
         .groupBy("customer_id", "item")
         .agg(score.alias("score"))
         .join(owned, ["customer_id", "item"], "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("list_position"), F.col("item").alias("product_id"))
+        .withColumn("list_position", F.row_number().over(best_first))
         .where(F.col("list_position") <= length)
+        .selectExpr("customer_id", "list_position", "item AS product_id")
     )

@@ -36,4 +36,5 @@ def late_shipment_risk(spark: SparkSession, source: str, cutoff: date = date(201
         numbers=["days_until_due", "log_lines"],
         categories=["territory_id", "month", "weekday"],
     )
-    return shipped.where(~is_earlier).select("sales_order_id", "line_count", "shipped_late", probability.alias("probability"))
+    scored = shipped.where(~is_earlier).withColumn("probability", probability)
+    return scored.select("sales_order_id", "line_count", "shipped_late", "probability")

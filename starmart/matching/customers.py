@@ -147,7 +147,8 @@ def customer_fuzzy_matching(spark: SparkSession, source: str) -> DataFrame:
     )
     return (
         lookup(grouped, masters, "component")
-        .selectExpr("customer_id", "coalesce(master, customer_id) AS master_customer_id", "account_count", "person_count")
+        .withColumn("master_customer_id", F.coalesce("master", "customer_id"))
+        .select("customer_id", "master_customer_id", "account_count", "person_count")
         .fillna({"account_count": 1, "person_count": 0})
     )
 

@@ -15,6 +15,11 @@ CHUNK_SIZE = 256
 _MOST_DEFERRED = 16
 
 
+def count_baskets(members: DataFrame) -> int:
+    """The number of baskets."""
+    return members.select("basket").distinct().count()
+
+
 def item_counts(members: DataFrame) -> DataFrame:
     """``(item, baskets)``: in how many baskets each item is."""
     return members.groupBy("item").agg(F.count("*").alias("baskets"))
@@ -26,8 +31,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_size: int = CHUNK
     Items that are too rare themselves are pruned, and baskets of at most ``chunk_size`` items are
     counted where they lie. Larger ones are never gathered; see ``_counts_with_large_baskets``.
     """
-    members = lookup(members, item_counts(members).where(F.col("baskets") >= min_baskets), "item", "left_semi")
     large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
+    members = lookup(members, item_counts(members).where(F.col("baskets") >= min_baskets), "item", "left_semi")
     if large.isEmpty():
         counts = _summed(_pairs_within(_gathered(members, "basket")))
     else:

@@ -57,7 +57,7 @@ def reject_stored_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame) -
     """Reject rows whose key ``stored`` already holds."""
     keyed, parts = _with_comparable_key(rows, key)
     taken = _with_comparable_key(stored, key)[0].select(*parts, F.lit(True).alias("_taken"))
-    checked = reject_where(lookup(keyed, taken, parts), {f"already_stored:{','.join(key)}": F.col("_taken")})
+    checked = reject_where(keyed.join(taken, parts, "left"), {f"already_stored:{','.join(key)}": F.col("_taken")})
     return checked.drop(*parts, "_taken")
 
 

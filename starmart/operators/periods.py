@@ -57,8 +57,8 @@ def running_levels(
         .withColumn("_through", F.coalesce(F.lead(step).over(in_order) - 1, "_through"))
     )
     steps = levels.select("*", F.posexplode(F.sequence(step, "_through")).alias("_offset", "_step"))
-    moves = [F.when(F.col("_offset") == 0, F.col(f"{name}_change")).otherwise(0).alias(f"{name}_change") for name in measures]
-    return steps.select(*keys, F.col("_step").alias(step), *measures, *moves)
+    moves = [f"if(_offset = 0, {name}_change, 0) AS {name}_change" for name in measures]
+    return steps.selectExpr(*keys, f"_step AS {step}", *measures, *moves)
 
 
 def as_of(rows: DataFrame, states: DataFrame, key: str, step: str, name: str) -> DataFrame:
@@ -91,16 +91,24 @@ def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> Dat
     return firsts.join(seconds, [key, "_start"]).where("first < second").drop("_start")
 
 
-def versions(states: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:
+def versions(
+    states: DataFrame, key: str, time: str, attributes: Sequence[str], states_per_task: int = 100_000
+) -> DataFrame:
     """Reduce one row per key and time to the rows at which ``attributes`` changed.
 
     Adds ``version``, ``valid_from`` and ``valid_to``, which is null for the current version. Times
-    aren't bounded by the calendar, so a key's history is processed in blocks.
+    aren't bounded by the calendar, so if a key has more than ``states_per_task`` of them, histories
+    are cut into blocks instead of getting one window each.
     """
+    states = states.select(key, time, *attributes)
     content = F.struct([comparable(states, name).alias(name) for name in attributes])
-    blocks = in_blocks(states.select(key, time, *attributes), [key, time])
-    changed = with_previous(blocks, "_before", content, [key], time).where(~content.eqNullSafe(F.col("_before")))
-    numbered = with_running_totals(checkpoint(changed.drop("_before")), [key], [time], {"version": F.lit(1)})
-    return with_next(numbered, "valid_to", F.col(time), [key], time).select(
-        key, F.col("version").cast("int"), *attributes, F.col(time).alias("valid_from"), "valid_to"
-    )
+    is_change = ~content.eqNullSafe(F.col("_before"))
+    if states.groupBy(key).count().where(F.col("count") > states_per_task).isEmpty():
+        in_order = Window.partitionBy(key).orderBy(time)
+        changed = states.withColumn("_before", F.lag(content).over(in_order)).where(is_change)
+        dated = changed.withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead(time).over(in_order)})
+    else:
+        changed = with_previous(in_blocks(states, [key, time]), "_before", content, [key], time).where(is_change)
+        numbered = with_running_totals(checkpoint(changed.drop("_before")), [key], [time], {"version": F.lit(1)})
+        dated = with_next(checkpoint(numbered), "valid_to", F.col(time), [key], time)
+    return dated.select(key, F.col("version").cast("int"), *attributes, F.col(time).alias("valid_from"), "valid_to")

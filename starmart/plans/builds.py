@@ -22,7 +22,6 @@ from starmart.warehouse.views import publish_view, read_view
 log = logging.getLogger(__name__)
 
 VIEWS = {SALES: SALES_VIEW, HR: HR_VIEW}
-STAGING_OF = {SALES: model.STAGING_SALES, HR: model.STAGING_HR}
 
 STAGING_LOADS = {
     model.STG_SALES: sales.stage_sales,
@@ -42,7 +41,8 @@ DIMENSION_OF = {
     model.STG_EMPLOYEE: model.DIM_EMPLOYEE,
     model.STG_DEPARTMENT: model.DIM_DEPARTMENT,
 }
-TABLES = (*STAGING_LOADS, *DIMENSION_OF.values(), model.FACT_SALES, model.FACT_EMPLOYEE_DEPARTMENT)
+STAR_TABLES = (*DIMENSION_OF.values(), model.FACT_SALES, model.FACT_EMPLOYEE_DEPARTMENT)
+TABLES = (*STAGING_LOADS, *STAR_TABLES)
 
 
 def load_staged_dimension(warehouse: Warehouse, staged: Table) -> LoadRecord:
@@ -93,7 +93,7 @@ def build_staged(
             fill(DIMENSION_OF[staged], partial(load_staged_dimension, warehouse, staged))
 
     def build_star(subject: str) -> None:
-        staging = [table for table in STAGING_LOADS if table.namespace == STAGING_OF[subject]]
+        staging = [table for table in STAGING_LOADS if table.namespace == model.STAGING_OF[subject]]
         side_by_side(warehouse.spark, [partial(stage, table) for table in staging])
         if with_facts:
             fill(VIEWS[subject].fact, fact_loads[subject])

@@ -18,37 +18,50 @@ from starmart.warehouse.loads import insert, merge, overwriting
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import LOAD_RUN, Field, Table
 
-_PRODUCT_ATTRIBUTES = (Field("product_number", "string"), Field("name", "string"), Field("make_flag", "boolean"))
 
+@dataclasses.dataclass(frozen=True)
+class VersionedDimension:
+    """A dimension that keeps every version of its records, and the log of edits it is derived from.
+
+    Records are keyed by ``<entity>_id``. A change to any of the ``attributes`` opens a new version.
+    """
+
+    namespace: str
+    entity: str
+    attributes: tuple[Field, ...]
+
+    @property
+    def key(self) -> str:
+        """The column that identifies a record across its versions."""
+        return f"{self.entity}_id"
+
+    @property
+    def table(self) -> Table:
+        """One row per record and version, with the period in which it was valid."""
+        validity = (Field("valid_from", "timestamp_ntz"), Field("valid_to", "timestamp_ntz"))
+        fields = (Field(self.key, "bigint"), Field("version", "int"), *self.attributes, *validity)
+        return Table(self.namespace, f"dim_{self.entity}_version", fields, key=(self.key, "version"))
+
+    @property
+    def log(self) -> Table:
+        """Every edit seen so far, once."""
+        saved = Field("modified_date", "timestamp_ntz", required=True)
+        fields = (Field("update_id", "bigint"), Field(self.key, "bigint", required=True), *self.attributes, saved)
+        return Table(model.STAGING_OF[self.namespace], f"stg_{self.entity}_edit", fields, partition_by=LOAD_RUN)
+
+
+PRODUCT_VERSIONS = VersionedDimension(
+    model.SALES, "product", (Field("product_number", "string"), Field("name", "string"), Field("make_flag", "boolean"))
+)
+EMPLOYEE_VERSIONS = VersionedDimension(
+    model.HR, "employee", (Field("job_title", "string"), Field("birth_date", "date"), Field("gender", "string"))
+)
 DIM_EMPLOYEE_CURRENT = dataclasses.replace(
     model.DIM_EMPLOYEE,
     name="dim_employee_current",
     fields=(*model.DIM_EMPLOYEE.fields, Field("update_id", "bigint")),
     partition_by=None,
 )
-STG_PRODUCT_EDIT = Table(
-    model.STAGING_SALES,
-    "stg_product_edit",
-    (
-        Field("update_id", "bigint"),
-        Field("product_id", "bigint", required=True),
-        *_PRODUCT_ATTRIBUTES,
-        Field("modified_date", "timestamp_ntz", required=True),
-    ),
-    partition_by=LOAD_RUN,
-)
-DIM_PRODUCT_VERSION = Table(
-    model.SALES,
-    "dim_product_version",
-    (
-        Field("product_id", "bigint"),
-        Field("version", "int"),
-        *_PRODUCT_ATTRIBUTES,
-        Field("valid_from", "timestamp_ntz"),
-        Field("valid_to", "timestamp_ntz"),
-    ),
-    key=("product_id", "version"),
-)
 DIM_CUSTOMER_COMPLETE = Table(
     model.SALES,
     "dim_customer_complete",
@@ -75,20 +88,19 @@ def merge_employees(warehouse: Warehouse, edits: DataFrame) -> LoadRecord:
     )
 
 
-def merge_product_versions(warehouse: Warehouse, edits: DataFrame) -> LoadRecord:
-    """Work a batch of edits into the version history of the products it mentions.
+def merge_versions(warehouse: Warehouse, dimension: VersionedDimension, edits: DataFrame) -> LoadRecord:
+    """Work a batch of edits into the version history of the records it mentions.
 
     An edit that changed nothing opens a version after all if an older one turns up later, so all
-    edits are kept in a log, from which those products' versions are derived afresh.
+    edits are kept in a log, from which those records' versions are derived afresh.
     """
-    edit_key = ["product_id", "update_id"]
-    unseen = unmatched_rows(edits.distinct(), warehouse.read(STG_PRODUCT_EDIT), edit_key, null_safe=edit_key)
-    insert(warehouse, STG_PRODUCT_EDIT, unseen)
-    mentioned = edits.select("product_id").distinct()
-    logged = lookup(warehouse.read(STG_PRODUCT_EDIT), mentioned, "product_id", "left_semi")
-    states = top_row_per_key(logged, ["product_id", "modified_date"], ["update_id"])
-    history = versions(states, "product_id", "modified_date", [field.name for field in _PRODUCT_ATTRIBUTES])
-    return merge(warehouse, DIM_PRODUCT_VERSION, history, overwriting("product_id"))
+    key, edit_key = dimension.key, [dimension.key, "update_id"]
+    offered = edits.select(*dimension.log.columns).distinct()
+    insert(warehouse, dimension.log, unmatched_rows(offered, warehouse.read(dimension.log), edit_key, edit_key))
+    logged = lookup(warehouse.read(dimension.log), edits.select(key).distinct(), key, "left_semi")
+    states = top_row_per_key(logged, [key, "modified_date"], ["update_id"])
+    history = versions(states, key, "modified_date", [field.name for field in dimension.attributes])
+    return merge(warehouse, dimension.table, history, overwriting(key))
 
 
 def merge_customers(warehouse: Warehouse, erp: Erp) -> LoadRecord:
@@ -120,8 +132,16 @@ def dim_product_versions(spark: SparkSession, source: str) -> DataFrame:
     """Every version of each product, with the period in which it was valid."""
     erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
     for edits in (as_first_edits(erp.products), erp.product_updates):
-        merge_product_versions(warehouse, edits)
-    return warehouse.read(DIM_PRODUCT_VERSION)
+        merge_versions(warehouse, PRODUCT_VERSIONS, edits)
+    return warehouse.read(PRODUCT_VERSIONS.table)
+
+
+def dim_employee_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each employee, so that an assignment can be reported under the job title of its time."""
+    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    for edits in (as_first_edits(erp.employees), erp.employee_updates):
+        merge_versions(warehouse, EMPLOYEE_VERSIONS, edits)
+    return warehouse.read(EMPLOYEE_VERSIONS.table)
 
 
 def dim_customer_placeholders(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:

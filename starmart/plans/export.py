@@ -36,7 +36,7 @@ FLAT_SALES = Table(
     ),
     partition_by="order_year",
 )
-FLAT_SALES_VIEW = StarView("flat_sales_view", FLAT_SALES, {name: f"flat_sales.{name}" for name in FLAT_SALES.columns})
+FLAT_SALES_VIEW = StarView("flat_sales_view", FLAT_SALES, {name: f"fact.{name}" for name in FLAT_SALES.columns})
 
 
 def export_flat_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:

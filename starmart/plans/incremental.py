@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
-from starmart.plans import hr, model, sales
+from starmart.operators.grouping import union_all
+from starmart.plans import builds, hr, model, sales
 from starmart.session import side_by_side
 from starmart.sources.entities import latest_edits
 from starmart.sources.erp import Erp
@@ -137,6 +138,21 @@ def load_new_sales_facts(spark: SparkSession, source: str, cutover: date = CUTOV
     return facts.select(*keys, "order_qty", "unit_price", "line_total", LOAD_RUN)
 
 
+def direct_rerun_growth(spark: SparkSession, source: str) -> DataFrame:
+    """The rows that each star table gains when the direct builds run twice over an unchanged ERP.
+
+    A second run should add nothing. What it does add comes from open assignments and null dates.
+    """
+    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    stars = (builds.build_direct_sales, builds.build_direct_hr)
+    for _ in range(2):
+        side_by_side(spark, [partial(build, warehouse, erp, reset=False) for build in stars])
+    per_run = [f"count_if({LOAD_RUN} = 1) AS first_run_rows", f"count_if({LOAD_RUN} = 2) AS second_run_rows"]
+    return union_all(
+        warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", *per_run) for table in builds.STAR_TABLES
+    )
+
+
 def assignment_repeatable_keys(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """Every history row under a dense key that continues across loads and is the same on any cluster."""
     warehouse = Warehouse.scratch(spark)

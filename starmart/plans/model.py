@@ -8,6 +8,7 @@ from starmart.warehouse.table import LOAD_RUN, Field, Table
 from starmart.warehouse.views import StarView
 
 STAGING_HR, HR, STAGING_SALES, SALES = "staging_hr", "hr", "staging_sales", "sales"
+STAGING_OF = {HR: STAGING_HR, SALES: STAGING_SALES}
 
 # The day as of which HR reports are stated, and on which open assignments are taken to end.
 REPORTING_DATE = date(2014, 12, 26)
@@ -149,26 +150,26 @@ HR_VIEW = StarView(
     "hr_view",
     FACT_EMPLOYEE_DEPARTMENT,
     {
-        "fact_id": "fact_employee_department.fact_id",
-        "employee_id": "fact_employee_department.employee_id",
+        "fact_id": "fact.fact_id",
+        "employee_id": "fact.employee_id",
         "job_title": "dim_employee.job_title",
         "birth_date": "dim_employee.birth_date",
         "gender": "dim_employee.gender",
-        "department_id": "fact_employee_department.department_id",
+        "department_id": "fact.department_id",
         "department_name": "dim_department.name",
         "group_name": "dim_department.group_name",
-        "start_date": "fact_employee_department.start_date",
-        "end_date": "fact_employee_department.end_date",
-        "years_worked": "fact_employee_department.years_worked",
-        "age": "fact_employee_department.age",
-        "latest_modified_date": "fact_employee_department.latest_modified_date",
+        "start_date": "fact.start_date",
+        "end_date": "fact.end_date",
+        "years_worked": "fact.years_worked",
+        "age": "fact.age",
+        "latest_modified_date": "fact.latest_modified_date",
     },
 )
 SALES_VIEW = StarView(
     "sales_view",
     FACT_SALES,
     {
-        "territory_id": "fact_sales.territory_id",
+        "territory_id": "fact.territory_id",
         "territory_name": "dim_territory.name",
         "country": "dim_territory.country",
         "territory_group": "dim_territory.territory_group",
@@ -180,8 +181,8 @@ SALES_VIEW = StarView(
         "order_date": "dim_date.order_date",
         "due_date": "dim_date.due_date",
         "ship_date": "dim_date.ship_date",
-        "total_order_qty": "fact_sales.order_qty",
-        "total_sales": "fact_sales.line_total",
-        "unit_price": "fact_sales.unit_price",
+        "total_order_qty": "fact.order_qty",
+        "total_sales": "fact.line_total",
+        "unit_price": "fact.unit_price",
     },
 )

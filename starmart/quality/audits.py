@@ -1,18 +1,28 @@
-"""Audits for data that breaks no constraint but distorts the totals, and a profile of the sources."""
+"""Audits for data that breaks no constraint but distorts the totals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
-from starmart.functions.money import EXACT_AMOUNT
-from starmart.functions.text import comparable, is_text, text_key, text_length
+from starmart.functions.money import EXACT_AMOUNT, total_amount
+from starmart.functions.text import text_key
 from starmart.operators.grouping import union_all
+from starmart.operators.joins import lookup
 from starmart.operators.periods import overlapping_pairs
 from starmart.operators.sampling import stratified_sample
 from starmart.plans.hr import as_saved
-from starmart.sources.erp import SCHEMAS, Erp
+from starmart.sources.erp import Erp
 
-PROFILED_TABLES = tuple(name for name in SCHEMAS if not name.endswith("_update"))
+# A price is suspect if it is this many times above or below one that this many lines agree on.
+SUSPECT_FACTOR = 5
+MIN_AGREEING_LINES = 3
+
+# For each source table, the pairs of dates of which the second can't come before the first.
+DATE_SEQUENCES = {
+    "erp_employee": [("birth_date", "hire_date")],
+    "erp_department_history": [("hire_date", "start_date"), ("start_date", "end_date")],
+    "erp_order_header": [("order_date", "due_date"), ("order_date", "ship_date")],
+}
 
 
 def audit_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -79,24 +89,47 @@ def audit_order_sample(spark: SparkSession, source: str, fraction: float = 0.02,
     return sample.withColumnRenamed("stratum_size", "stratum_orders")
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Row, null and exact distinct counts and the longest text of each column, from a single scan."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_distinct(comparable(rows, name)).alias("distinct_count"),
-            (F.max(text_length(name)) if is_text(rows, name) else F.lit(None).cast("int")).alias("max_length"),
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))
+def audit_price_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """Unit prices far from the product's usual one, as after a slipped decimal point.
 
+    The usual price is the most frequent positive one, and the lowest if several are.
+    """
+    prices = (
+        Erp.from_folder(spark, source)
+        .lines.where("unit_price > 0")
+        .groupBy("product_id", "unit_price")
+        .agg(F.count("*").alias("line_count"), total_amount("line_total").alias("amount"))
+    )
+    usual = (
+        prices.where(F.col("line_count") >= MIN_AGREEING_LINES)
+        .groupBy("product_id")
+        .agg(F.min_by("unit_price", F.struct(-F.col("line_count"), "unit_price")).alias("usual_price"))
+    )
+    both = ("unit_price", "usual_price")
+    return lookup(prices, usual, "product_id", "inner").where(F.greatest(*both) >= F.least(*both) * SUSPECT_FACTOR)
 
-def profile_source_columns(spark: SparkSession, source: str) -> DataFrame:
-    """A profile of every source column, showing which keys and limits the warehouse can declare."""
+
+def audit_impossible_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Records with a date before one that it should follow, which makes ages, tenure or lead times negative."""
     erp = Erp.from_folder(spark, source)
-    return union_all(
-        profile_columns(erp.table(table)).select(F.lit(table).alias("table_name"), "*") for table in PROFILED_TABLES
+    careers = erp.history.join(erp.employees.select("employee_id", "hire_date"), "employee_id", "left")
+    dated = erp.with_table("erp_department_history", careers)
+
+    def reversals_in(table: str) -> DataFrame:
+        rows = dated.table(table)
+        gaps = [
+            F.struct(
+                F.lit(later).alias("column_name"),
+                F.lit(earlier).alias("should_follow"),
+                days_between(later, earlier).alias("days_early"),
+            )
+            for earlier, later in DATE_SEQUENCES[table]
+        ]
+        row_id = F.col(rows.columns[0]).alias("row_id")
+        return rows.select(F.lit(table).alias("table_name"), row_id, F.inline(F.array(gaps))).where("days_early > 0")
+
+    return (
+        union_all(map(reversals_in, DATE_SEQUENCES))
+        .groupBy("table_name", "column_name", "should_follow", "row_id")
+        .agg(F.count("*").alias("row_count"), F.max("days_early").alias("max_days_early"))
     )

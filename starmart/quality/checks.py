@@ -65,8 +65,8 @@ def check_product_keys(spark: SparkSession, source: str) -> DataFrame:
             "repeated": F.when(is_first, F.col("in_first")).otherwise(F.col("in_second")) > 1,
         }
     )
-    judged = lookup(products, shared, "number_key").select("product_id", "batch", "product_number", problem.alias("problem"))
-    return judged.dropna(subset=["problem"])
+    judged = lookup(products, shared, "number_key").withColumn("problem", problem)
+    return judged.dropna(subset=["problem"]).select("product_id", "batch", "product_number", "problem")
 
 
 def check_sales_grain(spark: SparkSession, source: str) -> DataFrame:
@@ -113,7 +113,7 @@ def check_required_values(spark: SparkSession, source: str) -> DataFrame:
     """The source rows that lack a required value, by table, column and the row's own id."""
     erp = Erp.from_folder(spark, source)
     gaps = union_all(
-        _identified(erp, table).where(F.isnull(column)).select("table_name", F.lit(column).alias("column_name"), "row_id")
+        _identified(erp, table).where(F.isnull(column)).selectExpr("table_name", f"'{column}' AS column_name", "row_id")
         for table, columns in REQUIRED_VALUES.items()
         for column in columns
     )
@@ -133,10 +133,15 @@ def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
 
     def too_long_in(table: str) -> DataFrame:
         measured = [
-            F.struct(F.lit(name).alias("column_name"), text_length(name).alias("text_length"), F.lit(limit).alias("max_length"))
+            F.struct(
+                F.lit(name).alias("column_name"),
+                text_length(name).alias("text_length"),
+                F.lit(limit).alias("max_length"),
+            )
             for name, limit in TEXT_LIMITS[table].items()
         ]
-        return _identified(erp, table).where(~text_fits(table)).select("table_name", "row_id", F.inline(F.array(measured)))
+        offenders = _identified(erp, table).where(~text_fits(table))
+        return offenders.select("table_name", "row_id", F.inline(F.array(measured)))
 
     values = union_all(map(too_long_in, TEXT_LIMITS)).where("text_length > max_length")
     return values.select("table_name", "column_name", "row_id", "text_length", "max_length")

@@ -1,5 +1,7 @@
 """Explains why the warehouse's totals differ from the ERP's, and its two routes from each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from starmart.sources.entities import assignments, latest_edits, order_lines, or
 from starmart.sources.erp import EDIT_ORDER, Erp
 
 SALES_GRAIN = ("territory_id", "product_id", "customer_id", "order_date")
-EMPLOYEE_ATTRIBUTES = ("job_title", "birth_date", "gender")
 
 
 def reconcile_sales_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -133,17 +134,16 @@ def reconcile_hr_variants(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def reconcile_employee_drift(spark: SparkSession, source: str) -> DataFrame:
-    """The employee attributes that have changed in the ERP but stay stale in an insert-only dimension."""
-    erp = Erp.from_folder(spark, source)
-    current = latest_edits(erp.employee_updates.select("employee_id", *EMPLOYEE_ATTRIBUTES, *EDIT_ORDER), "employee_id")
+def stale_attributes(originals: DataFrame, updates: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per record and attribute whose latest edit differs from the original, both shown as text."""
+    current = latest_edits(updates.select(key, *attributes, *EDIT_ORDER), key)
 
-    def attributes(rows: DataFrame, side: str) -> DataFrame:
+    def side(rows: DataFrame, label: str) -> DataFrame:
         forms = [
             F.struct(F.col(name).cast("string").alias("shown"), comparable(rows, name).alias("compared")).alias(name)
-            for name in EMPLOYEE_ATTRIBUTES
+            for name in attributes
         ]
-        return rows.select("employee_id", F.struct(forms).alias(side))
+        return rows.select(key, F.struct(forms).alias(label))
 
     comparisons = [
         F.struct(
@@ -152,7 +152,19 @@ def reconcile_employee_drift(spark: SparkSession, source: str) -> DataFrame:
             F.col(f"current.{name}.shown").alias("current_value"),
             F.equal_null(f"stored.{name}.compared", f"current.{name}.compared").alias("is_same"),
         )
-        for name in EMPLOYEE_ATTRIBUTES
+        for name in attributes
     ]
-    both = attributes(erp.employees, "stored").join(attributes(current, "current"), "employee_id")
-    return both.select("employee_id", F.inline(F.array(comparisons))).where("NOT is_same").drop("is_same")
+    both = side(originals, "stored").join(side(current, "current"), key)
+    return both.select(key, F.inline(F.array(comparisons))).where("NOT is_same").drop("is_same")
+
+
+def reconcile_employee_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The employee attributes that have changed in the ERP but stay stale in an insert-only dimension."""
+    erp = Erp.from_folder(spark, source)
+    return stale_attributes(erp.employees, erp.employee_updates, "employee_id", ["job_title", "birth_date", "gender"])
+
+
+def reconcile_product_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The product numbers, names and flags that have changed in the ERP since the first extract."""
+    erp = Erp.from_folder(spark, source)
+    return stale_attributes(erp.products, erp.product_updates, "product_id", ["product_number", "name", "make_flag"])

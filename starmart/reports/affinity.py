@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.baskets import frequent_pairs, frequent_sets, item_counts
+from starmart.operators.baskets import count_baskets, frequent_pairs, frequent_sets, item_counts
 from starmart.operators.graphs import page_rank
 from starmart.operators.joins import lookup
 from starmart.scratch import write_through
+from starmart.sources.entities import basket_members
 from starmart.sources.erp import Erp
 
 MIN_PAIR_ORDERS = 3
@@ -19,24 +20,19 @@ BUNDLE_RARITY = 2000
 MAX_BUNDLE_SIZE = 4
 
 
-def baskets_of(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The stored ``(basket, item)`` rows of order lines, and the number of baskets."""
-    members = write_through(lines.selectExpr("sales_order_id AS basket", "product_id AS item").distinct())
-    return members, members.select("basket").distinct().count()
-
-
 def product_pairs_bought_together(spark: SparkSession, source: str, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Pairs of products that share several orders. ``lift`` is how much more often than by chance."""
-    members, basket_count = baskets_of(Erp.from_folder(spark, source).lines)
+    members = _stored_members(spark, source)
     pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "pair_orders")
     for side in ("a", "b"):
         pairs = lookup(pairs, item_counts(members).toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    return pairs.withColumn("lift", F.expr("pair_orders / orders_a / orders_b") * basket_count)
+    return pairs.withColumn("lift", F.expr("pair_orders / orders_a / orders_b") * count_baskets(members))
 
 
 def frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
     """All bundles of two to four products that are frequently ordered together, with exact counts."""
-    members, basket_count = baskets_of(Erp.from_folder(spark, source).lines)
+    members = _stored_members(spark, source)
+    basket_count = count_baskets(members)
     min_orders = max(MIN_BUNDLE_ORDERS, math.ceil(basket_count / BUNDLE_RARITY))
     return frequent_sets(members, min_orders, MAX_BUNDLE_SIZE).select(
         F.col("items").alias("product_ids"),
@@ -50,6 +46,10 @@ def product_copurchase_rank(
     spark: SparkSession, source: str, min_orders: int = MIN_PAIR_ORDERS, steps: int = 20
 ) -> DataFrame:
     """Each product's PageRank in the network of products that share several orders."""
-    members, _ = baskets_of(Erp.from_folder(spark, source).lines)
+    members = _stored_members(spark, source)
     links = frequent_pairs(members, min_orders).selectExpr("item_a AS node", "item_b AS peer")
     return page_rank(links, steps).toDF("product_id", "neighbour_count", "score")
+
+
+def _stored_members(spark: SparkSession, source: str) -> DataFrame:
+    return write_through(basket_members(Erp.from_folder(spark, source).lines))

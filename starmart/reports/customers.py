@@ -29,12 +29,12 @@ def with_scores(rows: DataFrame, merits: dict[str, Column]) -> DataFrame:
         earns = [(F.col("merit") == name) & (scaled_rank >= step * everyone) for step in range(1, TOP_SCORE)]
         return F.array([F.min(F.when(condition, F.col("value"))) for condition in earns]).alias(name)
 
+    def score(name: str) -> Column:
+        reached = F.filter(f"borders.{name}", lambda border: merits[name] >= border)
+        return F.size(reached) + 1
+
     borders = ranked.agg(F.struct([borders_of(name) for name in merits])).scalar()
-    scores = {
-        name: sum((F.when(merit >= F.col(f"borders.{name}")[i], 1).otherwise(0) for i in range(TOP_SCORE - 1)), F.lit(1))
-        for name, merit in merits.items()
-    }
-    return rows.withColumn("borders", borders).withColumns(scores).drop("borders")
+    return rows.withColumn("borders", borders).withColumns({name: score(name) for name in merits}).drop("borders")
 
 
 def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:

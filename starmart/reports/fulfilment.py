@@ -63,8 +63,13 @@ def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
             (F.col("amount") * opened).cast(EXACT_AMOUNT).alias("open_amount"),
         )
 
-    life = F.array(change(F.col("order_date"), 1, 0), change(overdue_from, 0, overdue), change(F.col("ship_date"), -1, -overdue))
+    life = F.array(
+        change(F.col("order_date"), opened=1, fell_overdue=0),
+        change(overdue_from, opened=0, fell_overdue=overdue),
+        change(F.col("ship_date"), opened=-1, fell_overdue=-overdue),
+    )
+    changes = waiting.select("territory_id", F.inline(life))
     measures = ["open_orders", "overdue_orders", "open_amount"]
     last_day = erp.headers.agg(F.max("order_date")).scalar()
-    levels = running_levels(waiting.select("territory_id", F.inline(life)), ["territory_id"], "snapshot_date", measures, last_day)
+    levels = running_levels(changes, ["territory_id"], "snapshot_date", measures, last_day)
     return levels.where("open_orders > 0").select("territory_id", "snapshot_date", *measures)

@@ -21,16 +21,17 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """
     erp = Erp.from_folder(spark, source)
     sold = erp.lines.groupBy("product_id").agg(F.sum("line_total").alias("amount"))
-    catalogue = erp.products.join(sold, "product_id", "left").select("product_id", amount_or_zero("amount").alias("revenue"))
+    catalogue = erp.products.join(sold, "product_id", "left")
     ranking = [F.desc("revenue"), "product_id"]
-    blocks = in_blocks(catalogue, ranking)
+    blocks = in_blocks(catalogue.select("product_id", amount_or_zero("amount").alias("revenue")), ranking)
     earned = blocks.where("revenue > 0").agg(F.sum("revenue")).scalar()
     ahead = F.col("running_revenue") - F.col("revenue")
     abc_class = F.when(F.col("revenue") <= 0, "none")
     for name, percent in ABC_LIMITS.items():
         abc_class = abc_class.when(ahead * 100 < earned * percent, name)
     ranked = with_running_totals(blocks, [], ranking, {"sales_rank": F.lit(1), "running_revenue": "revenue"})
-    return ranked.select("product_id", "revenue", "sales_rank", "running_revenue", abc_class.otherwise("C").alias("abc_class"))
+    classed = ranked.withColumn("abc_class", abc_class.otherwise("C"))
+    return classed.select("product_id", "revenue", "sales_rank", "running_revenue", "abc_class")
 
 
 def product_price_realisation(spark: SparkSession, source: str) -> DataFrame:

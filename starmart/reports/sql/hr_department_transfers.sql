@@ -3,7 +3,9 @@ WITH posts AS (
     SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY start_date, department_id) AS step
     FROM (
         SELECT DISTINCT employee_id, department_id, start_date
-        FROM erp_department_history h JOIN erp_employee e USING (employee_id) JOIN erp_department d USING (department_id)
+        FROM erp_department_history h
+        JOIN erp_employee e USING (employee_id)
+        JOIN erp_department d USING (department_id)
         WHERE start_date IS NOT NULL
     )
 )

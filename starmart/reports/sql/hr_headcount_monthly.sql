@@ -1,6 +1,6 @@
 -- Distinct employees per department on the first of each month.
 WITH snapshots AS (
-    SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), DATE '2014-12-01', INTERVAL 1 MONTH)) AS DATE)
+    SELECT unnest(generate_series(date_trunc('month', min(start_date)), DATE '2014-12-01', INTERVAL 1 MONTH))::DATE
                AS snapshot_date
     FROM erp_department_history
 ), counts AS (

@@ -55,6 +55,11 @@ def orders(erp: Erp, how: str = "inner") -> DataFrame:
     return joined.fillna(0, ["line_count", "quantity"]).withColumn("revenue", amount_or_zero("revenue"))
 
 
+def basket_members(lines: DataFrame) -> DataFrame:
+    """Each order as a ``basket`` with one row per distinct product, its ``item``."""
+    return lines.selectExpr("sales_order_id AS basket", "product_id AS item").distinct()
+
+
 def customer_activity(erp: Erp) -> DataFrame:
     """Each ordering customer's ``recency_days``, ``order_count`` and ``revenue``.
 

@@ -139,7 +139,8 @@ def monitor_order_intake(warehouse: Warehouse, headers: DataFrame) -> DataStream
     changed = counts.withColumn("period_start", F.col("window.start").cast("date")).drop("window")
 
     def load(batch: Batch) -> None:
-        merge(warehouse, WEEKLY_ORDER_INTAKE, batch.rows, overwriting("territory_id", "period_start"), marks=batch.marks)
+        newest_counts = overwriting("territory_id", "period_start")
+        merge(warehouse, WEEKLY_ORDER_INTAKE, batch.rows, newest_counts, marks=batch.marks)
 
     return table_sink(warehouse, WEEKLY_ORDER_INTAKE, changed, load).outputMode("update")
 

@@ -32,7 +32,9 @@ class Batch:
         return self.warehouse.last_load(table).marks.get("batch", -1) < self.number
 
 
-def table_sink(warehouse: Warehouse, table: Table, stream: DataFrame, load: Callable[[Batch], object]) -> DataStreamWriter:
+def table_sink(
+    warehouse: Warehouse, table: Table, stream: DataFrame, load: Callable[[Batch], object]
+) -> DataStreamWriter:
     """A writer that passes each batch that ``table`` lacks to ``load``.
 
     A ``load`` that fills several tables must commit ``table`` last and ask ``is_new_to`` for the

@@ -69,11 +69,11 @@ def insert_new(
     table has rows. Otherwise they are rejected, so that they can be traced.
     """
     before = _start(warehouse, table, appending=True)
+    screened = screen(warehouse, table, rows, find_repeats=not unique, precedence=precedence)
     if before.partitions and warehouse.strict and len(table.key) == 1:
-        rows = rows_not_in(rows, warehouse.read(table), table.key[0])
+        screened = rows_not_in(screened, warehouse.read(table), table.key[0])
     elif before.partitions:
-        rows = unmatched_rows(rows, warehouse.read(table), table.key)
-    screened = screen(warehouse, table, rows, find_repeats=not unique, precedence=precedence)
+        screened = unmatched_rows(screened, warehouse.read(table), table.key)
     return _store(warehouse, table, screened, before, marks=None)
 
 

@@ -137,7 +137,11 @@ class Warehouse:
             layout["part"] = table.partition_by
         placement = [f"{value} AS {name}" for name, value in layout.items()]
         counts = Observation()
-        metrics = ("count(*) AS offered", f"count({REASON}) AS rejected", f"max({table.generated_key or 0}) AS last_key")
+        metrics = [
+            f"count_if({REASON} IS NULL) AS accepted",
+            f"count({REASON}) AS rejected",
+            f"max({table.generated_key or 0}) AS last_key",
+        ]
         (
             screened.selectExpr(*table.columns, f"{run} AS {LOAD_RUN}", REASON, *placement)
             .observe(counts, *map(F.expr, metrics))
@@ -145,7 +149,7 @@ class Warehouse:
             .parquet(f"{self.table_folder(table)}/{load}")
         )
         observed = counts.get
-        accepted, rejected = observed["offered"] - observed["rejected"], observed["rejected"]
+        accepted, rejected = observed["accepted"], observed["rejected"]
         return Draft(
             based_on=based_on,
             accepted_rows=accepted,

@@ -13,8 +13,8 @@ from starmart.warehouse.table import Table
 class StarView:
     """A fact left-joined to the dimensions it references, so that every fact row appears once.
 
-    ``columns`` maps each name in the view to its source, written ``table.column``. Dimensions that
-    supply no column aren't joined.
+    ``columns`` maps each name in the view to its source, written ``fact.column`` or
+    ``<dimension>.column``. Dimensions that supply no column aren't joined.
     """
 
     name: str
@@ -35,11 +35,11 @@ def publish_view(warehouse: Warehouse, view: StarView) -> None:
     clauses = [
         f"CREATE OR REPLACE VIEW {warehouse.qualified(fact.namespace, view.name)} AS",
         f"SELECT {', '.join(f'{source} AS {name}' for name, source in view.columns.items())}",
-        f"FROM {warehouse.qualified(fact.namespace, fact.name)}",
+        f"FROM {warehouse.qualified(fact.namespace, fact.name)} AS fact",
     ]
     for column, dimension in view.dimensions.items():
         name = warehouse.qualified(dimension.namespace, dimension.name)
-        clauses.append(f"LEFT JOIN {name} ON {fact.name}.{column} = {dimension.name}.{dimension.key[0]}")
+        clauses.append(f"LEFT JOIN {name} ON fact.{column} = {dimension.name}.{dimension.key[0]}")
         # With its size on record, a dimension is broadcast if it is small and shuffled if it isn't.
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
     spark.sql("\n".join(clauses))

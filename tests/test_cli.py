@@ -2,9 +2,8 @@
 
 import pytest
 
-from starmart import Warehouse
 from starmart.cli import main
-from starmart.plans import model, refresh
+from starmart.plans import model
 from tests.support import assignment, line, order, rows_of
 
 
@@ -31,9 +30,12 @@ def test_a_refused_load_fails_the_command(source, warehouse, target):
     assert warehouse.read(model.FACT_EMPLOYEE_DEPARTMENT).isEmpty()
 
 
-def test_refresh(spark, source, warehouse, target):
+def test_refresh_then_report(spark, source, target, tmp_path):
     assert main(["refresh", "--source", source, *target, "--subjects", "hr"]) == 0
-    assert rows_of(Warehouse(spark, warehouse.root).read(refresh.FACT_ASSIGNMENT_CURRENT), "is_open") == [(True,)]
+    assert main(["report", "hr", "--current", *target, "--output", str(tmp_path / "report")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "department_name", "is_open") == [("Sales", True)]
+    with pytest.raises(SystemExit, match="fact_sales has not been loaded"):
+        main(["report", "sales", *target])
 
 
 def test_list_and_run(spark, source, tmp_path, capsys):

@@ -65,8 +65,8 @@ class TestGrouping:
 
     def test_quantiles_of_a_histogram_are_exact(self, spark, generator):
         values = {size: sorted(generator.randint(-5, 5) for _ in range(size)) for size in (1, 2, 10, 57)}
-        rows = [(key, value) for key, some in values.items() for value in (*some, None)]
-        histogram = spark.createDataFrame([(*row, n) for row, n in Counter(rows).items()], "k int, v int, frequency int")
+        counts = Counter((key, value) for key, some in values.items() for value in (*some, None))
+        histogram = spark.createDataFrame([(*cell, n) for cell, n in counts.items()], "k int, v int, frequency int")
         found = grouping.histogram_quantiles(histogram, ["k"], "v", {"median": 50, "p90": 90})
         assert rows_of(found) == [(n, some[(n - 1) // 2], some[(9 * n - 1) // 10]) for n, some in values.items()]
 
@@ -108,9 +108,10 @@ class TestPeriods:
 
     def test_merged_periods_cover_each_step_once(self, spark, spans):
         covered = sorted({(key, step) for key, start, end in spans for step in range(start, end + 1)})
-        runs = [[cell for _, cell in run] for _, run in groupby(enumerate(covered), lambda x: (x[1][0], x[1][1] - x[0]))]
+        firsts = [(key, step) for key, step in covered if (key, step - 1) not in covered]
+        lasts = [step for key, step in covered if (key, step + 1) not in covered]
         merged = periods.merge_periods(spark.createDataFrame(spans * 2, "k int, s int, e int"), ["k"], "s", "e")
-        assert rows_of(merged, "k", "s", "e") == [(*run[0], run[-1][1]) for run in runs]
+        assert rows_of(merged, "k", "s", "e") == [(*first, last) for first, last in zip(firsts, lasts)]
 
     def test_overlapping_pairs(self, spark, spans):
         valid = sorted({span for span in spans if span[1] <= span[2]})
@@ -130,7 +131,8 @@ class TestPeriods:
         on = '{"flag":"on"}'
         assert rows_of(found) == [(1, 1, None), (1, 2, on), (1, 3, on), (1, 5, "{}"), (2, 5, None)]
 
-    def test_versions_of_a_long_history(self, spark, generator, configure):
+    @pytest.mark.parametrize("states_per_task", [10, 1000])
+    def test_versions_of_a_long_history(self, spark, generator, configure, states_per_task):
         configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
         names = [generator.choice(["a", "A ", "a", "b", None]) for _ in range(200)]
         states = [(1, time, name) for time, name in enumerate(names)]
@@ -138,7 +140,8 @@ class TestPeriods:
         ends = [time for _, time, _ in opening[1:]] + [None]
         expected = [(1, n, name, time, end) for n, ((_, time, name), end) in enumerate(zip(opening, ends), start=1)]
         frame = spark.createDataFrame([*states, (2, 7, None)], "key int, time int, name string")
-        assert rows_of(periods.versions(frame, "key", "time", ["name"])) == [*expected, (2, 1, None, 7, None)]
+        found = periods.versions(frame, "key", "time", ["name"], states_per_task)
+        assert rows_of(found) == [*expected, (2, 1, None, 7, None)]
 
 
 class TestSampling:

@@ -93,15 +93,15 @@ def test_a_late_edit_splits_a_product_version(warehouse, erp_of):
         return erp_of(product_update=[row]).product_updates
 
     def history():
-        versions = warehouse.read(dimensions.DIM_PRODUCT_VERSION)
+        versions = warehouse.read(dimensions.PRODUCT_VERSIONS.table)
         return rows_of(versions.selectExpr("version", "name", "year(valid_from)", "year(valid_to)"))
 
     first = as_first_edits(erp_of(product=[{"product_id": 1, "name": "Bell"}]).products)
     for edits in (first, edit(1, "BELL", 2013)):
-        dimensions.merge_product_versions(warehouse, edits)
+        dimensions.merge_versions(warehouse, dimensions.PRODUCT_VERSIONS, edits)
     assert history() == [(1, "Bell", 2010, None)]
     for _ in range(2):
-        dimensions.merge_product_versions(warehouse, edit(2, "Horn", 2012))
+        dimensions.merge_versions(warehouse, dimensions.PRODUCT_VERSIONS, edit(2, "Horn", 2012))
         assert history() == [(1, "Bell", 2010, 2012), (2, "Horn", 2012, 2013), (3, "BELL", 2013, None)]
 
 

@@ -39,7 +39,7 @@ STOCK = Table(
     "shop", "stock", (Field("item", "int"), Field("units", "int"), Field("shelf", "string")), ("item",), (), "shelf"
 )
 NOTE = Table("shop", "note", (Field("text", "string", limit=3),))
-SALE_VIEW = StarView("sale_view", SALE, {"units": "sale.units", "tone": "colour.tone"})
+SALE_VIEW = StarView("sale_view", SALE, {"units": "fact.units", "tone": "colour.tone"})
 
 
 @pytest.fixture
