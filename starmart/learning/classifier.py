@@ -1,10 +1,12 @@
 """Logistic regression over plain columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from starmart.scratch import checkpoint
 # Just enough to keep the coefficient of a rare category finite.
 RIDGE = 1e-3
 
+# A level needs one in this many examples to get a coefficient of its own, which bounds the model's size.
+MAX_LEVELS = 1000
+
 
 def learn_probability(
     examples: DataFrame, outcome: str, numbers: Sequence[str] = (), categories: Sequence[str] = ()
@@ -20,8 +25,8 @@ def learn_probability(
     """Fit a model of the boolean ``outcome`` and return it as an expression over the same features.
 
     Equal examples are merged into one with a weight, so the fit's passes run over the distinct
-    combinations of features. Numbers must not be null; null and unseen categories are scored too.
-    Without examples of both outcomes, the result is the smoothed overall rate.
+    combinations of features. Numbers must not be null; null is a level like any other, and rare and
+    unseen levels share one. Without examples of both outcomes, the result is the smoothed overall rate.
 
     An expression stays inside generated code. It also avoids shipping the fitted model to tasks,
     which fails in Spark 4.1 once the session has used an ``Observation``, as every load does.
@@ -32,21 +37,31 @@ def learn_probability(
         return F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2))
 
     as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in categories}
-    indexes, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
-    encoders = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
-    ]
+    levels = _common_levels(cells, as_text, min_examples=sum(totals.values()) / MAX_LEVELS)
+    indexes = {name: F.array_position(F.lit(values), as_text[name]).cast("int") for name, values in levels.items()}
+    flags = [f"{name}_flags" for name in levels]
     stages = [
-        *(encoders if categories else []),
+        *([OneHotEncoder(inputCols=list(levels), outputCols=flags, dropLast=False)] if levels else []),
         VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4),
     ]
-    fitted = Pipeline(stages=stages).fit(cells.withColumns(as_text)).stages
+    fitted = Pipeline(stages=stages).fit(cells.withColumns(indexes)).stages[-1]
 
-    weights = iter(fitted[-1].coefficients.toArray().tolist())
+    weights = iter(fitted.coefficients.toArray().tolist())
     terms = [F.col(name) * next(weights) for name in numbers]
-    for name, levels in zip(categories, fitted[0].labelsArray if categories else []):
-        effects = F.map_from_arrays(F.lit(list(levels)), F.lit([next(weights) for _ in levels]))
-        terms.append(F.coalesce(F.try_element_at(effects, as_text[name]), F.lit(0.0)))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(fitted[-1].intercept))))
+    terms += [F.lit(list(islice(weights, len(values) + 1)))[indexes[name]] for name, values in levels.items()]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept))))
+
+
+def _common_levels(cells: DataFrame, categories: Mapping[str, Column], min_examples: float) -> dict[str, list[str]]:
+    """The sorted levels that have enough examples, for each category that has any."""
+    if not categories:
+        return {}
+    common = (
+        cells.withColumns(categories)
+        .unpivot("count", list(categories), "category", "level")
+        .groupBy("category", "level")
+        .agg(F.sum("count").alias("examples"))
+        .where(F.col("examples") >= min_examples)
+    )
+    return {name: [row.level for row in rows] for name, rows in groupby(sorted(common.collect()), itemgetter(0))}

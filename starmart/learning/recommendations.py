@@ -7,13 +7,11 @@ the work follows the purchases and not customers times products.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.operators.baskets import count_baskets, frequent_pairs, item_counts
-from starmart.operators.grouping import union_all
-from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.scratch import write_through
 from starmart.sources.entities import basket_members
@@ -30,9 +28,19 @@ CUSTOMER_DAMPING = 2
 # How much a customer's own purchases count against general popularity.
 PERSONAL_WEIGHT = 3.0
 
+# Scores are whole numbers of these units, so that their sums don't depend on the order of adding.
+_UNITS = 1e15
+
 _RANKS_PER_TASK = 10_000
 
 
+def ranked_catalogue(products: DataFrame, members: DataFrame) -> DataFrame:
+    """Every ``item`` with its number of ``baskets``, its ``popularity`` as a share of all, and its ``rank``."""
+    sales = products.join(item_counts(members), "item", "left").fillna({"baskets": 0})
+    ranked = number_rows(sales, "rank", [F.desc("baskets"), "item"])
+    return ranked.withColumn("popularity", F.col("baskets") / max(count_baskets(members), 1))
+
+
 def association_rules(members: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The ``gain`` in the chance of ``item`` being on an order, given that ``bought`` is on it."""
     pairs = frequent_pairs(members, MIN_RULE_ORDERS).selectExpr(
@@ -47,15 +55,51 @@ def association_rules(members: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def bestsellers_for(customers: DataFrame, catalogue: DataFrame, length: int) -> DataFrame:
-    """For each customer, enough of the most popular products to leave ``length`` that they don't own."""
-    slices = customers.withColumn("last", F.col("owned") + length).selectExpr(
-        "customer_id", "last", f"explode(sequence(1L, last, {_RANKS_PER_TASK}L)) AS first"
-    )
+def customer_profiles(owned: DataFrame, catalogue: DataFrame, length: int) -> DataFrame:
+    """For each customer, the ``last`` rank down to which bestsellers are sure to fill their list.
+
+    That product's popularity is the ``bar``: nothing that scores below it can be on the list.
+    """
+    customers = owned.groupBy("customer_id").agg((F.count("*") + length).alias("last"), F.sum("times").alias("buys"))
+    bars = catalogue.selectExpr("rank AS last", "popularity AS bar")
+    return customers.join(bars, "last", "left").fillna({"bar": 0.0})
+
+
+def bestsellers_for(customers: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each customer with the catalogue down to their ``last`` rank. A long stretch is shared among tasks."""
+    slices = customers.selectExpr("*", f"explode(sequence(1L, last, {_RANKS_PER_TASK}L)) AS first")
     ranks = slices.repartition("customer_id", "first").selectExpr(
-        "customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_TASK} - 1, last))) AS rank"
+        "customer_id", "bar", f"explode(sequence(first, least(first + {_RANKS_PER_TASK} - 1, last))) AS rank"
+    )
+    return ranks.join(catalogue, "rank")
+
+
+def recommend(purchases: DataFrame, products: DataFrame, length: int) -> DataFrame:
+    """Each customer's best unbought ``products``, from stored, distinct ``(customer_id, basket, item)`` rows."""
+    members = purchases.select("basket", "item")
+    catalogue = write_through(ranked_catalogue(products, members))
+    owned = write_through(purchases.groupBy("customer_id", "item").agg(F.count("*").alias("times")))
+    customers = write_through(customer_profiles(owned, catalogue, length))
+    rules = write_through(association_rules(members, catalogue))
+
+    def scored(candidates: DataFrame, boost: Column) -> DataFrame:
+        parts = {"margin": F.col("popularity") - F.col("bar"), "boost": boost}
+        units = [(part * _UNITS).cast("bigint").alias(name) for name, part in parts.items()]
+        return candidates.select("customer_id", "item", *units)
+
+    suggested = owned.withColumnRenamed("item", "bought").join(customers, "customer_id").join(rules, "bought")
+    interest = PERSONAL_WEIGHT * F.col("times") / (F.col("buys") + CUSTOMER_DAMPING)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("above_bar"), "item")
+    return (
+        scored(suggested, interest * F.col("gain"))
+        .unionByName(scored(bestsellers_for(customers, catalogue), F.lit(0)))
+        .groupBy("customer_id", "item")
+        .agg((F.max("margin") + F.sum("boost")).alias("above_bar"))
+        .where("above_bar >= 0")
+        .join(owned, ["customer_id", "item"], "left_anti")
+        .select("customer_id", F.row_number().over(best_first).alias("list_position"), "item")
+        .where(F.col("list_position") <= length)
     )
-    return ranks.join(catalogue, "rank").select("customer_id", "item", "popularity")
 
 
 def product_recommendations(
@@ -65,37 +109,9 @@ def product_recommendations(
     erp = Erp.from_folder(spark, source)
     earlier = erp.headers.where(F.col("order_date") < date_literal(cutoff))
     products = erp.products.selectExpr("product_id AS item")
-    purchases = write_through(
+    purchases = (
         basket_members(erp.lines)
         .join(earlier.selectExpr("sales_order_id AS basket", "customer_id"), "basket")
         .join(products, "item", "left_semi")
     )
-    members = purchases.select("basket", "item")
-    order_count = max(count_baskets(members), 1)
-    sales = products.join(item_counts(members), "item", "left").fillna({"baskets": 0})
-    ranked = number_rows(sales, "rank", [F.desc("baskets"), "item"])
-    catalogue = write_through(ranked.withColumn("popularity", F.col("baskets") / order_count))
-
-    owned = purchases.groupBy("customer_id", "item").agg(F.count("*").alias("times"))
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("times").alias("all_times"))
-    interest = PERSONAL_WEIGHT * F.col("times") / (F.col("all_times") + CUSTOMER_DAMPING)
-    suggested = (
-        lookup(owned, customers, "customer_id")
-        .withColumnRenamed("item", "bought")
-        .join(association_rules(members, catalogue), "bought")
-        .select("customer_id", "item", "popularity", (interest * F.col("gain")).alias("boost"))
-    )
-    popular = bestsellers_for(customers, catalogue, length).withColumn("boost", F.lit(0.0))
-
-    # Rounding keeps the order in which the boosts were added from deciding between equal scores.
-    score = F.round(F.max("popularity") + F.sum("boost"), 12)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
-    return (
-        union_all([suggested, popular])
-        .groupBy("customer_id", "item")
-        .agg(score.alias("score"))
-        .join(owned, ["customer_id", "item"], "left_anti")
-        .withColumn("list_position", F.row_number().over(best_first))
-        .where(F.col("list_position") <= length)
-        .selectExpr("customer_id", "list_position", "item AS product_id")
-    )
+    return recommend(write_through(purchases), products, length).withColumnRenamed("item", "product_id")

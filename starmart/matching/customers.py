@@ -71,8 +71,13 @@ def misspelling_links(persons: DataFrame) -> DataFrame:
 
     forms = F.concat(F.array(_name_with()), with_a_letter_dropped("first"), with_a_letter_dropped("last"))
     areas = F.array(F.when(F.col("rare"), "anywhere"), F.when(F.col("rare_at_home"), F.col("home").cast("string")))
-    keyed = persons.withColumn("form", F.explode(forms)).select("person_id", "form", F.explode(areas).alias("area"))
-    return links_through_shared_keys(keyed.dropna(subset=["area"]), "person_id", ["form", "area"])
+    # There are dozens of forms per person, so they are stored as hashes, and Spark sees their real size.
+    keyed = (
+        persons.select("person_id", F.array_compact(areas).alias("areas"), F.explode(forms).alias("form"))
+        .withColumn("area", F.explode("areas"))
+        .select("person_id", F.xxhash64("form", "area").alias("meeting"))
+    )
+    return links_through_shared_keys(write_through(keyed), "person_id", ["meeting"])
 
 
 def shortening_links(persons: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_size: int = CHUNK
     counted where they lie. Larger ones are never gathered; see ``_counts_with_large_baskets``.
     """
     large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
-    members = lookup(members, item_counts(members).where(F.col("baskets") >= min_baskets), "item", "left_semi")
+    members = _only(members, item_counts(members).where(F.col("baskets") >= min_baskets))
     if large.isEmpty():
         counts = _summed(_pairs_within(_gathered(members, "basket")))
     else:
@@ -50,7 +50,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     pairs = frequent_pairs(members, min_baskets)
     levels = [write_through(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets"))]
     paired = levels[0].selectExpr("explode(array_append(prefix, item)) AS item").distinct()
-    gathered = _gathered(lookup(members, paired, "item", "left_semi"), "basket").where("size(items) > 2")
+    gathered = _gathered(_only(members, paired), "basket").where("size(items) > 2")
     branches = gathered.groupBy("items").agg(F.count("*").alias("baskets")).withColumn("prefix", F.slice("items", 1, 0))
     for _ in range(3, max_size + 1):
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
@@ -98,6 +98,10 @@ def _counts_with_large_baskets(sized: DataFrame, min_baskets: int, chunk_size: i
     return _summed(candidates.unionByName(probes.selectExpr("item_a", "item_b", "1L AS baskets")))
 
 
+def _only(members: DataFrame, items: DataFrame) -> DataFrame:
+    return members.join(write_through(items.select("item")), "item", "left_semi")
+
+
 def _gathered(members: DataFrame, *keys: str) -> DataFrame:
     return members.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
 

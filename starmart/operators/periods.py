@@ -77,16 +77,18 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, step: str, name: str) ->
 
 
 def overlapping_pairs(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """The pairs of a key's distinct periods that share a step, as structs ``first`` and ``second``.
+    """The pairs of a key's distinct periods of dates that share a day, as structs ``first`` and ``second``.
 
     The first is the smaller by start, end and then the other columns. Two periods overlap when the
     second starts inside the first, so each period is joined only to the starts that it covers, and
-    the work grows with the number of overlaps rather than with the square of a key's periods.
+    the work grows with the number of overlaps rather than with the square of a key's periods. It
+    finds those starts in one list per year, which holds at most 366.
     """
     period = F.struct(start, end, *[name for name in periods.columns if name not in (key, start, end)])
-    starts = periods.groupBy(key).agg(F.collect_set(start).alias("_starts"))
+    starts = periods.groupBy(key, F.year(start).alias("_year")).agg(F.collect_set(start).alias("_starts"))
+    by_year = periods.withColumn("_year", F.explode(F.sequence(F.year(start), F.year(end))))
     covered = F.explode(F.filter("_starts", lambda day: day.between(F.col(start), F.col(end))))
-    firsts = lookup(periods, starts, key, "inner").select(key, period.alias("first"), covered.alias("_start"))
+    firsts = lookup(by_year, starts, [key, "_year"]).select(key, period.alias("first"), covered.alias("_start"))
     seconds = periods.select(key, period.alias("second"), F.col(start).alias("_start"))
     return firsts.join(seconds, [key, "_start"]).where("first < second").drop("_start")
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.scratch import write_through
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 12
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, fraction: float, seed: int = 0) -> DataFrame:
@@ -34,7 +35,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, fraction
     )
     rank = F.col("_earlier") + F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_lot", key))
     return (
-        lookup(lots, lowest_buckets, [*strata, "_bucket"], "inner")
+        lookup(lots, write_through(lowest_buckets), [*strata, "_bucket"], "inner")
         .withColumn("_rank", rank)
         .where("_rank <= _quota")
         .select(*rows.columns, "stratum_size", (F.col("stratum_size") / F.col("_quota")).alias("weight"))

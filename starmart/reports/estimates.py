@@ -41,7 +41,9 @@ def approx_customer_reach(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per territory and year."""
-    quantiles = F.percentile_approx("revenue", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
+    sketched = F.percentile_approx("revenue", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
+    # The sketch holds doubles, whose rounding could put a very large value just outside the true range.
+    quantiles = F.transform(sketched, lambda value: F.least(F.greatest(value, F.min("revenue")), F.max("revenue")))
     return (
         orders(Erp.from_folder(spark, source))
         .groupBy("territory_id", F.year("order_date").alias("order_year"))

@@ -36,7 +36,8 @@ def write_through(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
     A checkpoint inherits the size estimate of the plan it replaces, which loops of joins inflate
-    without bound. Files have a measured size, so iterations cut their lineage this way.
+    without bound. Files have a measured size, so iterations cut their lineage this way. It also
+    lets a join broadcast a side that has turned out small, without shuffling the other side first.
     """
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)

@@ -57,7 +57,7 @@ def insert(
     screened = screen(warehouse, table, rows, find_repeats=not unique)
     if table.natural_key and before.partitions:
         screened = reject_stored_keys(screened, table.key, warehouse.read(table))
-    return _store(warehouse, table, screened, before, marks)
+    return _store(warehouse, table, _with_generated_keys(screened, table, before), before, marks)
 
 
 def insert_new(
@@ -68,6 +68,8 @@ def insert_new(
     A strict warehouse tests a single key as SQL's ``NOT IN`` does, passing over null keys once the
     table has rows. Otherwise they are rejected, so that they can be traced.
     """
+    if not table.natural_key:
+        raise ValueError(f"{table.name} has no key by which to tell new rows from stored ones")
     before = _start(warehouse, table, appending=True)
     screened = screen(warehouse, table, rows, find_repeats=not unique, precedence=precedence)
     if before.partitions and warehouse.strict and len(table.key) == 1:
@@ -92,7 +94,7 @@ def replace(
     replaced = {*before.partitions, *before.rejects} if partitions is None else partitions
     screened = screen(warehouse, table, rows, find_repeats=not unique, precedence=precedence)
     remaining = dataclasses.replace(before, rejects=_without(before.rejects, replaced))
-    return _store(warehouse, table, screened, remaining, marks, replaced)
+    return _store(warehouse, table, _with_generated_keys(screened, table, before), remaining, marks, replaced)
 
 
 def merge(
@@ -108,7 +110,9 @@ def merge(
     Keys may repeat in ``rows``; ``combine`` must return each once. Other partitions aren't read.
     """
     before = _start(warehouse, table, appending=False)
-    screened = checkpoint(screen(warehouse, table, rows, find_repeats=False))
+    screened = screen(warehouse, table, rows, find_repeats=False)
+    # The batch is read several times. Numbering it, which stored rows don't need, checkpoints it too.
+    screened = _with_generated_keys(screened, table, before) if table.generated_key else checkpoint(screened)
     if screened.isEmpty():
         return record_idle_run(warehouse, table, marks)
     batch = accepted_rows(screened).select(*table.columns)
@@ -156,8 +160,6 @@ def _store(
     marks: Marks,
     replaced: Collection[str] = (),
 ) -> LoadRecord:
-    if table.generated_key:
-        screened = _with_generated_keys(screened, table, before.last_key)
     if len(replaced) > _FILES_PER_TASK:
         # Few files per partition; unlike repartition, rebalance splits one that is too large for a task.
         screened = screened.hint("rebalance", table.partition_by)
@@ -172,13 +174,14 @@ def _store(
     return record
 
 
-def _with_generated_keys(screened: DataFrame, table: Table, after: int) -> DataFrame:
+def _with_generated_keys(screened: DataFrame, table: Table, before: LoadRecord) -> DataFrame:
     """Number the accepted rows that have no key yet. They sort first, so their numbers leave no gaps."""
-    key = table.generated_key
+    if not (key := table.generated_key):
+        return screened
     given = F.col(key) if key in screened.columns else F.lit(None).cast("bigint")
     is_new = F.isnull(REASON) & given.isNull()
     slim = screened.withColumns({key: given, "_skipped": ~is_new}).select(*table.columns, REASON, "_skipped")
-    numbered = number_rows(slim, "_number", ["_skipped", *table.numbered_by], after)
+    numbered = number_rows(slim, "_number", ["_skipped", *table.numbered_by], before.last_key)
     return numbered.withColumn(key, F.when(F.col("_skipped"), F.col(key)).otherwise(F.col("_number")))
 
 

@@ -43,11 +43,11 @@ MASTER_DATA = {
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A local session that writes only under ``folder``, in a time zone far from UTC."""
+    """A local session that writes only under ``folder``, retries a task once and is far from UTC."""
     spark = get_session(
         "starmart-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
@@ -115,9 +116,10 @@ class TestPeriods:
 
     def test_overlapping_pairs(self, spark, spans):
         valid = sorted({span for span in spans if span[1] <= span[2]})
-        pairs = periods.overlapping_pairs(spark.createDataFrame(valid, "k int, s int, e int"), "k", "s", "e")
-        expected = [(*a, *b[1:]) for a, b in combinations(valid, 2) if a[0] == b[0] and b[1] <= a[2]]
-        assert rows_of(pairs, "k", "first.*", "second.*") == expected
+        dated = [(key, *(date(2012, 12, 31) + timedelta(100 * step) for step in steps)) for key, *steps in valid]
+        pairs = periods.overlapping_pairs(spark.createDataFrame(dated, "k int, s date, e date"), "k", "s", "e")
+        expected = [(*a, *b[1:]) for a, b in combinations(dated, 2) if a[0] == b[0] and b[1] <= a[2]]
+        assert_same_rows(pairs.select("k", "first.*", "second.*").collect(), expected)
 
     def test_levels_hold_between_changes(self, spark):
         changes = spark.createDataFrame([(1, 2), (1, 1), (3, -3), (4, 1), (9, 5)], "step int, level int")
