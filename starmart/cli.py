@@ -1,19 +1,20 @@
-"""The command line: build or refresh a warehouse, or run any job by name."""
+"""The command line: build, refresh or read a warehouse, or run any job by name."""
 
 import argparse
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
-from importlib import import_module
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starmart import learning, matching, plans, quality, reports
+from starmart.jobs import defaults_of, jobs, parse_parameters
 from starmart.plans import builds, refresh
-from starmart.plans.model import HR, SALES
+from starmart.plans.model import HR, REPORTING_DATE, SALES
 from starmart.session import get_session
 from starmart.sources.erp import Erp
+from starmart.streaming import hr as hr_streams
+from starmart.streaming import sales as sales_streams
 from starmart.warehouse.inspection import load_history, reject_counts
 from starmart.warehouse.loads import LoadRefused
 from starmart.warehouse.store import Warehouse
@@ -21,18 +22,21 @@ from starmart.warehouse.views import publish_view, read_view
 
 log = logging.getLogger(__name__)
 
-_MAINTAINED_TABLES = (*builds.TABLES, refresh.FACT_ASSIGNMENT_CURRENT, refresh.FACT_SALES_CURRENT)
-
-
-def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's jobs by name: its public functions of ``(spark, source)``."""
-    found = {}
-    for package in (plans, quality, reports, matching, learning):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    found[name] = function
-    return found
+# Each takes the warehouse, the arriving tables and the ERP as it stands.
+_STREAMS = {
+    "assignments": lambda warehouse, new, erp: hr_streams.append_assignments(warehouse, new.history),
+    "employees": lambda warehouse, new, erp: hr_streams.track_employees(warehouse, new.employee_updates),
+    "dates": lambda warehouse, new, erp: sales_streams.grow_date_dimension(warehouse, new.headers),
+    "intake": lambda warehouse, new, erp: sales_streams.monitor_order_intake(warehouse, new.headers),
+    "pairs": lambda warehouse, new, erp: sales_streams.pair_lines_with_orders(warehouse, new.headers, new.lines),
+    "sales": lambda warehouse, new, erp: sales_streams.upsert_sales(warehouse, new.lines, erp.headers),
+}
+_MAINTAINED_TABLES = (
+    *builds.TABLES,
+    *(view.fact for view in refresh.CURRENT_VIEWS.values()),
+    *hr_streams.TABLES,
+    *sales_streams.TABLES,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -54,12 +58,12 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     target.add_argument("--name", default="warehouse", help="prefix of the warehouse's catalog namespaces")
-    loading = argparse.ArgumentParser(add_help=False, parents=[source, target])
+    writing = argparse.ArgumentParser(add_help=False, parents=[source, target])
+    writing.add_argument("--strict", action="store_true", help="refuse a whole load over one bad row")
+    loading = argparse.ArgumentParser(add_help=False, parents=[writing])
     loading.add_argument("--subjects", nargs="+", choices=[HR, SALES], default=[HR, SALES], help="the stars to load")
-    loading.add_argument("--strict", action="store_true", help="refuse a whole load over one bad row")
     dates = argparse.ArgumentParser(add_help=False)
     dates.add_argument("--match-all-dates", action="store_true", help="count each line once, under its own dates")
-
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
 
@@ -73,10 +77,15 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", _build, loading, dates)
     build.add_argument("--resume", action="store_true", help="continue an interrupted build")
+    build.add_argument("--open-end", type=date.fromisoformat, default=REPORTING_DATE, help="when open assignments end")
     load = command("load", _load, loading, dates)
     load.add_argument("--reset", action="store_true", help="start from an empty warehouse")
     load.add_argument("--idempotent", action="store_true", help="don't add open assignments or null dates again")
     command("refresh", _refresh, loading)
+    stream = command("stream", _stream, writing)
+    stream.add_argument("stream", choices=sorted(_STREAMS), help="what to keep current")
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per ERP table")
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes", instead of catching up')
     report = command("report", _report, target, output)
     report.add_argument("subject", choices=[HR, SALES], help="the star to read")
     report.add_argument("--current", action="store_true", help="read the fact that the refresh command maintains")
@@ -84,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     run = command("run", _run, source, output)
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from the list command")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     return parser
 
 
@@ -94,10 +104,13 @@ def _open(options: argparse.Namespace) -> tuple[Warehouse, Erp]:
 
 
 def _build(options: argparse.Namespace) -> None:
-    """Rebuild the stars through staging."""
-    warehouse, erp = _open(options)
+    """Empty the warehouse and rebuild the stars through staging."""
     builds.build_staged(
-        warehouse, erp, options.subjects, resume=options.resume, match_all_dates=options.match_all_dates
+        *_open(options),
+        options.subjects,
+        resume=options.resume,
+        open_end=options.open_end,
+        match_all_dates=options.match_all_dates,
     )
 
 
@@ -105,7 +118,7 @@ def _load(options: argparse.Namespace) -> None:
     """Add what is new to the stars, straight from the ERP."""
     warehouse, erp = _open(options)
     if options.reset:
-        warehouse.reset()
+        builds.start_afresh(warehouse, erp, options.subjects)
     if HR in options.subjects:
         builds.build_direct_hr(warehouse, erp, reset=False, idempotent=options.idempotent)
     if SALES in options.subjects:
@@ -117,14 +130,19 @@ def _load(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Bring the current facts up to date, merging late and changed rows."""
     warehouse, erp = _open(options)
-    if HR in options.subjects:
-        refresh.refresh_hr(warehouse, erp)
-    if SALES in options.subjects:
-        refresh.refresh_sales(warehouse, erp)
     for subject in options.subjects:
+        {HR: refresh.refresh_hr, SALES: refresh.refresh_sales}[subject](warehouse, erp)
         publish_view(warehouse, refresh.CURRENT_VIEWS[subject])
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Load the files that have arrived in an inbox, each exactly once."""
+    warehouse, erp = _open(options)
+    writer = _STREAMS[options.stream](warehouse, Erp.from_inbox(warehouse.spark, options.inbox), erp)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _report(options: argparse.Namespace) -> None:
     """Read a star's flat view."""
     warehouse = Warehouse(get_session(), options.warehouse, options.name)
@@ -132,13 +150,16 @@ def _report(options: argparse.Namespace) -> None:
     if not warehouse.last_load(view.fact).run:
         raise SystemExit(f"{view.fact.name} has not been loaded in {options.warehouse}")
     # A session without a persistent catalog starts out not knowing the view.
-    publish_view(warehouse, view)
+    if not warehouse.spark.catalog.tableExists(warehouse.qualified(view.fact.namespace, view.name)):
+        publish_view(warehouse, view)
     _deliver(read_view(warehouse, view), options.output)
 
 
 def _status(options: argparse.Namespace) -> None:
     """Show a warehouse's loads, its rejected rows, and the folders it no longer needs."""
     warehouse = Warehouse(get_session(), options.warehouse, options.name)
+    if not any(warehouse.last_load(table).run for table in _MAINTAINED_TABLES):
+        raise SystemExit(f"Nothing has been loaded in {options.warehouse}")
     for report in (load_history(warehouse, _MAINTAINED_TABLES), reject_counts(warehouse, _MAINTAINED_TABLES)):
         report.orderBy(report.columns[:2]).show(report.count(), truncate=False)
     for folder in warehouse.stale_folders(_MAINTAINED_TABLES):
@@ -146,14 +167,20 @@ def _status(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    """Name the jobs and say what each returns."""
+    """Name the jobs, with their parameters and what each returns."""
     for name, job in sorted(jobs().items()):
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        parameters = "".join(f" [{parameter}={default}]" for parameter, default in defaults_of(job).items())
+        print(f"{name}{parameters}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run a check, report or other job over the ERP."""
-    _deliver(jobs()[options.job](get_session(), options.source), options.output)
+    job = jobs()[options.job]
+    try:
+        parameters = parse_parameters(job, options.set)
+    except ValueError as error:
+        raise SystemExit(f"--set: {error}") from None
+    _deliver(job(get_session(), options.source, **parameters), options.output)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

@@ -22,6 +22,10 @@ from starmart.warehouse.views import publish_view, read_view
 log = logging.getLogger(__name__)
 
 VIEWS = {SALES: SALES_VIEW, HR: HR_VIEW}
+SOURCES = {
+    SALES: ("erp_product", "erp_person", "erp_customer", "erp_territory", "erp_order_header", "erp_order_detail"),
+    HR: ("erp_employee", "erp_department", "erp_department_history"),
+}
 
 STAGING_LOADS = {
     model.STG_SALES: sales.stage_sales,
@@ -45,6 +49,14 @@ STAR_TABLES = (*DIMENSION_OF.values(), model.FACT_SALES, model.FACT_EMPLOYEE_DEP
 TABLES = (*STAGING_LOADS, *STAR_TABLES)
 
 
+def start_afresh(warehouse: Warehouse, erp: Erp, subjects: Collection[str]) -> None:
+    """Empty the whole warehouse, but only once the subjects' sources have been found."""
+    for subject in subjects:
+        for name in SOURCES[subject]:
+            erp.table(name)
+    warehouse.reset()
+
+
 def load_staged_dimension(warehouse: Warehouse, staged: Table) -> LoadRecord:
     """Fill a dimension from its staging table, whose load has already made the rows distinct."""
     return insert(warehouse, DIMENSION_OF[staged], warehouse.read(staged), unique=True)
@@ -100,7 +112,7 @@ def build_staged(
             publish_view(warehouse, VIEWS[subject])
 
     if not resume:
-        warehouse.reset()
+        start_afresh(warehouse, erp, subjects)
     side_by_side(warehouse.spark, [partial(build_star, subject) for subject in VIEWS if subject in subjects])
     return records
 
@@ -113,7 +125,7 @@ def build_direct_hr(
     With ``reset=False`` this is an incremental run; see ``hr.load_assignments`` for ``idempotent``.
     """
     if reset:
-        warehouse.reset()
+        start_afresh(warehouse, erp, [HR])
     records = [
         hr.load_employees(warehouse, erp),
         hr.load_departments(warehouse, erp),
@@ -132,7 +144,7 @@ def build_direct_sales(
     ``sales.sales_facts`` for ``match_all_dates``, which needs each triple stored once and implies it.
     """
     if reset:
-        warehouse.reset()
+        start_afresh(warehouse, erp, [SALES])
     records = [
         sales.load_products(warehouse, erp),
         sales.load_customers(warehouse, erp),

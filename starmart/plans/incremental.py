@@ -105,11 +105,17 @@ def dim_date_repeatable_keys(spark: SparkSession, source: str, cutover: date = C
     return replay(Warehouse.scratch(spark), partial(sales.load_dates, idempotent=True), states, model.DIM_DATE)
 
 
-def load_new_assignments(
-    spark: SparkSession, source: str, cutover: date = CUTOVER, idempotent: bool = False
-) -> DataFrame:
+def load_new_assignments(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The HR fact after two direct runs, the second of which adds the open assignments again."""
+    return _replay_assignments(spark, source, cutover, idempotent=False)
+
+
+def load_assignments_once(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
+    """The HR fact after two idempotent runs, which never add a stored assignment again."""
+    return _replay_assignments(spark, source, cutover, idempotent=True)
 
+
+def _replay_assignments(spark: SparkSession, source: str, cutover: date, idempotent: bool) -> DataFrame:
     def run(warehouse: Warehouse, seen: Erp) -> None:
         hr.load_dimensions(warehouse, seen)
         hr.load_assignments(warehouse, seen, idempotent)
@@ -119,11 +125,6 @@ def load_new_assignments(
     return replay(Warehouse.scratch(spark, check_text=False), run, states, model.FACT_EMPLOYEE_DEPARTMENT)
 
 
-def load_assignments_once(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
-    """The HR fact after two idempotent runs, which never add a stored assignment again."""
-    return load_new_assignments(spark, source, cutover, idempotent=True)
-
-
 def load_new_sales_facts(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The sales fact after two direct runs, with the runs that added each fact and its date row."""
     erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# These affect speed only: every job returns the same rows under Spark's defaults.
+# These affect speed and housekeeping only: every job returns the same rows under Spark's defaults.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load writes accepted and rejected rows in one pass; open writers spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -77,6 +77,12 @@ class Erp:
         """Tables of a catalog namespace, such as a database attached through Spark's JDBC catalog."""
         return cls(lambda name: spark.table(f"{namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name])))
 
+    @classmethod
+    def from_inbox(cls, spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> Erp:
+        """Tables as streams of the Parquet files that land in ``<inbox>/<name>``."""
+        options = {"maxFilesPerTrigger": files_per_batch}
+        return cls(lambda name: spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{inbox}/{name}"))
+
     def table(self, name: str) -> DataFrame:
         """The named table. Its files are listed once, so that all loads of a run see the same rows."""
         if name not in self._tables:

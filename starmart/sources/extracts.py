@@ -1,4 +1,4 @@
-"""ERP tables that arrive as files: delimited text extracts, or Parquet deliveries to an inbox."""
+"""ERP tables that arrive as delimited text extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +20,3 @@ def read_text_extract(spark: SparkSession, folder: str, table: str, **options: s
     """
     strictly = {"mode": "FAILFAST", "enforceSchema": "false"}
     return spark.read.schema(SCHEMAS[table]).options(**{**TEXT_FORMAT, **options, **strictly}).csv(folder)
-
-
-def read_deliveries(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that land in ``inbox`` as rows of the named ERP table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

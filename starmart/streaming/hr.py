@@ -33,6 +33,7 @@ EMPLOYEE_LATEST = Table(
     key=("employee_id",),
 )
 STG_SEEN_UPDATE = Table(model.STAGING_HR, "stg_seen_update", (Field("update_id", "bigint"),), partition_by=LOAD_RUN)
+TABLES = (EMPLOYEE_LATEST, STG_SEEN_UPDATE)
 
 
 def track_employees(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:

@@ -75,6 +75,7 @@ STG_PAIRED_LINE = Table(
     (*_LINE, Field("paired", "boolean"), *_ORDER, Field("settled_in", "bigint")),
     partition_by="settled_in",
 )
+TABLES = (FACT_SALES_LIVE, LINES_WITHOUT_ORDER, WEEKLY_ORDER_INTAKE, STG_SEEN_HEADER, STG_PAIRED_LINE)
 
 
 def upsert_sales(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataStreamWriter:

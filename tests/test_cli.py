@@ -1,10 +1,12 @@
 """The command line, run inside the tests' session."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.cli import main
 from starmart.plans import model
-from tests.support import assignment, line, order, rows_of
+from starmart.streaming.sales import live_sales
+from tests.support import arrow_table, assignment, line, order, rows_of
 
 
 @pytest.fixture
@@ -38,6 +40,22 @@ def test_refresh_then_report(spark, source, target, tmp_path):
         main(["report", "sales", *target])
 
 
+def test_a_stream_loads_each_file_once(source, warehouse, target, tmp_path):
+    (tmp_path / "erp_order_detail").mkdir()
+    pq.write_table(arrow_table("erp_order_detail", [line(1), line(1)]), tmp_path / "erp_order_detail" / "new.parquet")
+    for _ in range(2):
+        assert main(["stream", "sales", "--inbox", str(tmp_path), "--source", source, *target]) == 0
+    assert rows_of(live_sales(warehouse), "line_count") == [(2,)]
+
+
+def test_a_job_takes_parameters(spark, source, tmp_path):
+    command = ["run", "hr_roster_as_of", "--source", source, "--output", str(tmp_path / "roster")]
+    with pytest.raises(SystemExit, match="takes day"):
+        main([*command, "--set", "date=2012-01-01"])
+    assert main([*command, "--set", "day=2012-01-01"]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "roster")), "years_in_post") == [("2.0",)]
+
+
 def test_list_and_run(spark, source, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "check_foreign_keys: The ids" in capsys.readouterr().out

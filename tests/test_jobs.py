@@ -4,8 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starmart.cli import jobs
-from starmart.reference_sql import reference_sql
+from starmart.jobs import jobs, sql_for
 from tests.support import assert_matches_sql, plan_of, sample_data
 
 JOBS = jobs()
@@ -34,7 +33,7 @@ def check_job(spark, name, source):
     if name in WITHOUT_SQL:
         result.collect()
     else:
-        assert_matches_sql(result, reference_sql(JOBS[name]), source)
+        assert_matches_sql(result, sql_for(JOBS[name]), source)
 
 
 @pytest.fixture(scope="module")
@@ -57,4 +56,4 @@ def test_job(checks, name, tables):
 
 
 def test_only_estimates_and_models_go_without_sql():
-    assert {name for name, job in JOBS.items() if reference_sql(job) is None} == WITHOUT_SQL
+    assert {name for name, job in JOBS.items() if sql_for(job) is None} == WITHOUT_SQL

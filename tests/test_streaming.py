@@ -7,10 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart import Warehouse
+from starmart import Erp, Warehouse
 from starmart.plans import model
 from starmart.plans.hr import load_dimensions
-from starmart.sources.extracts import read_deliveries
 from starmart.streaming import hr, sales
 from tests.support import arrow_table, assignment, line, order, rows_of
 
@@ -28,12 +27,13 @@ def deliver(spark, warehouse, tmp_path):
     """Drops files in the inboxes and runs a job over them: once to crash, and once more to recover."""
 
     def run(job, **tables):
+        tables = {f"erp_{name}": rows for name, rows in tables.items()}
         for name, rows in tables.items():
             (tmp_path / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(f"erp_{name}", rows), tmp_path / name / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{uuid.uuid4().hex}.parquet")
 
         def drain(kind):
-            streams = [read_deliveries(spark, str(tmp_path / name), f"erp_{name}") for name in tables]
+            streams = map(Erp.from_inbox(spark, str(tmp_path)).table, tables)
             writer = job(kind(spark, warehouse.root, warehouse.name), *streams)
             writer.trigger(availableNow=True).start().awaitTermination()
 
