@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", required=True, help="folder of the ERP's Parquet tables")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    target.add_argument("--name", default="warehouse", help="prefix of the warehouse's catalog namespaces")
+    target.add_argument("--name", help="prefix of its catalog namespaces; by default the folder's name")
     writing = argparse.ArgumentParser(add_help=False, parents=[source, target])
     writing.add_argument("--strict", action="store_true", help="refuse a whole load over one bad row")
     loading = argparse.ArgumentParser(add_help=False, parents=[writing])

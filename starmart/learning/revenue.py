@@ -9,6 +9,7 @@ from starmart.scratch import checkpoint
 from starmart.sources.erp import Erp
 
 CELL = ["territory_id", "month"]
+TREND_YEARS = 5
 
 
 def territory_revenue_forecast(spark: SparkSession, source: str, year: int = 2014) -> DataFrame:
@@ -49,16 +50,17 @@ def territory_revenue_forecast(spark: SparkSession, source: str, year: int = 201
 def _projections(revenue: DataFrame, cells: DataFrame, year: int) -> DataFrame:
     """For ``year``, from earlier ones: the ``base`` forecast, and what ``own_trend`` and ``own_season`` would add."""
     past = revenue.where(F.col("year") < year).withColumn("revenue", F.col("revenue").cast("double"))
-    # A first year that starts after January would look like steep growth, so it counts only if it is the only one.
-    first_whole = past.agg(F.min(F.expr("year + if(month = 1, 0, 1)"))).first()[0] or year
-    years = range(min(first_whole, year - 1), year)
+    # A year without trade in every month would distort the trend, so it counts only if there is no other.
+    whole = past.groupBy("year").agg(F.count_distinct("month").alias("months")).where("months = 12")
+    years = sorted(row.year for row in whole.collect())[-TREND_YEARS:] or [year - 1]
 
     # A straight line through the yearly totals, extended by a year, is a weighted sum of them.
     middle = sum(years) / len(years)
     slope = (year - middle) / (sum((each - middle) ** 2 for each in years) or 1)
     line_weight = 1 / len(years) + (F.col("year") - middle) * slope
     recency_weight = F.pow(2, F.col("year") - year)
-    sums = past.where(F.col("year") >= years[0]).groupBy(CELL).agg(
+    learned = past.where(F.col("year").isin(years))
+    sums = learned.groupBy(CELL).agg(
         F.sum("revenue").alias("total"),
         F.sum(F.col("revenue") * line_weight).alias("extended"),
         F.sum(F.col("revenue") * recency_weight).alias("recent"),

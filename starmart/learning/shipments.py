@@ -24,7 +24,7 @@ def late_shipment_risk(spark: SparkSession, source: str, cutoff: date = date(201
                 "shipped_late": F.col("ship_date") > F.col("due_date"),
                 "month": F.month("order_date"),
                 "weekday": F.weekday("order_date"),
-                "days_until_due": days_between("order_date", "due_date"),
+                "log_days_until_due": F.log1p(F.greatest(days_between("order_date", "due_date"), F.lit(0))),
                 "log_lines": F.log1p("line_count"),
             }
         )
@@ -33,7 +33,7 @@ def late_shipment_risk(spark: SparkSession, source: str, cutoff: date = date(201
     probability = learn_probability(
         shipped.where(is_earlier),
         "shipped_late",
-        numbers=["days_until_due", "log_lines"],
+        numbers=["log_days_until_due", "log_lines"],
         categories=["territory_id", "month", "weekday"],
     )
     scored = shipped.where(~is_earlier).withColumn("probability", probability)

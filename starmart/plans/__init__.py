@@ -1,5 +1,6 @@
 """The HR and sales stars: their tables, and the jobs that build and maintain them.
 
 Loads take a ``Warehouse`` and an ``Erp``. Functions of ``(spark, source)`` run a whole job from
-the ERP folder ``source`` into a scratch warehouse and return what it stored.
+the ERP folder ``source`` and return what it stored, in a scratch warehouse unless they are given
+a ``location``.
 """

@@ -62,8 +62,8 @@ def export_flat_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
     return record
 
 
-def sales_flat_export(spark: SparkSession, source: str) -> DataFrame:
+def sales_flat_export(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export every order line with all its descriptive attributes, and read it from the view."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, location)
     export_flat_sales(warehouse, Erp.from_folder(spark, source))
     return read_view(warehouse, FLAT_SALES_VIEW)

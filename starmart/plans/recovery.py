@@ -12,6 +12,7 @@ from starmart.operators.constraints import known_flag
 from starmart.plans import hr, model
 from starmart.plans.builds import build_staged
 from starmart.plans.model import FACT_EMPLOYEE_DEPARTMENT
+from starmart.sources.entities import assignments
 from starmart.sources.erp import Erp
 from starmart.warehouse.loads import LoadRefused, insert, replace
 from starmart.warehouse.screening import prescreen
@@ -50,8 +51,7 @@ def backfill_assignments(warehouse: Warehouse, erp: Erp) -> list[BatchOutcome]:
     history is joined once and staged by year, so that each batch reads only its own rows.
     """
     hr.load_dimensions(warehouse, erp)
-    history = hr.prescreened_history(warehouse, erp.history, erp.employees, erp.departments)
-    staged = replace(warehouse, STG_ASSIGNMENT_BATCH, prescreen(warehouse, FACT_EMPLOYEE_DEPARTMENT, history))
+    staged = replace(warehouse, STG_ASSIGNMENT_BATCH, prescreen(warehouse, FACT_EMPLOYEE_DEPARTMENT, assignments(erp)))
     outcomes = []
     for year in sorted(staged.partitions, key=int):
         batch = hr.as_saved(warehouse.read(STG_ASSIGNMENT_BATCH, [year]))

@@ -45,7 +45,9 @@ def prescreened_lines(warehouse: Warehouse, erp: Erp) -> DataFrame:
     """
     headers = prescreen(warehouse, FACT_SALES, erp.headers.drop("modified_date"))
     numbers = _with_comparable_number(erp.products.select("product_id", "product_number"))
-    return erp.lines.join(headers, "sales_order_id").join(prescreen(warehouse, FACT_SALES, numbers), "product_id")
+    # Spark overestimates the joined headers, and without the hint could broadcast the lines instead.
+    ordered = erp.lines.join(headers.hint("merge"), "sales_order_id")
+    return ordered.join(prescreen(warehouse, FACT_SALES, numbers), "product_id")
 
 
 def sales_facts(warehouse: Warehouse, lines: DataFrame, match_all_dates: bool = False) -> DataFrame:
@@ -90,7 +92,7 @@ def stage_date(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 
 def stage_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
     """Stage each line whose header, product and customer exist, with its amounts as money."""
-    return replace(warehouse, STG_SALES, numbered_lines(_ordered_by(erp.customers.select("customer_id"), erp)))
+    return replace(warehouse, STG_SALES, numbered_lines(_of_existing_customers(erp)))
 
 
 def load_staged_sales(warehouse: Warehouse, match_all_dates: bool = False) -> LoadRecord:
@@ -133,8 +135,7 @@ def load_dates(warehouse: Warehouse, erp: Erp, idempotent: bool = False) -> Load
 
 def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False) -> LoadRecord:
     """Append the facts whose key isn't stored yet. A late line for a stored key is not added."""
-    customers = prescreen(warehouse, FACT_SALES, erp.customers.select("customer_id"))
-    facts = sales_facts(warehouse, prescreened_lines(warehouse, _ordered_by(customers, erp)), match_all_dates)
+    facts = sales_facts(warehouse, prescreened_lines(warehouse, _of_existing_customers(erp)), match_all_dates)
     return insert_new(warehouse, FACT_SALES, facts, unique=True)
 
 
@@ -146,6 +147,6 @@ def _with_comparable_number(rows: DataFrame) -> DataFrame:
     return rows.withColumn("product_number", text_key("product_number"))
 
 
-def _ordered_by(customers: DataFrame, erp: Erp) -> Erp:
-    """The ERP with these customers' orders alone. Testing headers rather than lines saves the larger shuffle."""
-    return erp.with_table("erp_order_header", lookup(erp.headers, customers, "customer_id", "inner"))
+def _of_existing_customers(erp: Erp) -> Erp:
+    """The ERP without the orders of unknown customers. Testing headers rather than lines saves the larger shuffle."""
+    return erp.with_table("erp_order_header", lookup(erp.headers, erp.customers, "customer_id", "left_semi"))

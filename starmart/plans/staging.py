@@ -37,37 +37,37 @@ def stage_line_extract(warehouse: Warehouse, folder: str, **text_options: str) -
     return warehouse.read(STG_ORDER_LINE)
 
 
-def stage_employees(spark: SparkSession, source: str) -> DataFrame:
+def stage_employees(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Stage the employees whose text fits the warehouse's columns; no value is ever cut short."""
-    return _staged(spark, source, model.STG_EMPLOYEE)
+    return _staged(spark, source, location, model.STG_EMPLOYEE)
 
 
-def stage_assignments(spark: SparkSession, source: str) -> DataFrame:
+def stage_assignments(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Stage the assignment history as it is, repeats and open ends included."""
-    return _staged(spark, source, model.STG_DEPARTMENT_HISTORY)
+    return _staged(spark, source, location, model.STG_DEPARTMENT_HISTORY)
 
 
-def stage_products(spark: SparkSession, source: str) -> DataFrame:
+def stage_products(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Stage one product per number, whatever the number's case or padding."""
-    return _staged(spark, source, model.STG_PRODUCT)
+    return _staged(spark, source, location, model.STG_PRODUCT)
 
 
-def stage_customers(spark: SparkSession, source: str) -> DataFrame:
+def stage_customers(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Stage the customers that have a person whose title and names fit."""
-    return _staged(spark, source, model.STG_CUSTOMER)
+    return _staged(spark, source, location, model.STG_CUSTOMER)
 
 
-def stage_dates(spark: SparkSession, source: str) -> DataFrame:
+def stage_dates(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Stage each combination of order, due and ship date once."""
-    return _staged(spark, source, model.STG_DATE)
+    return _staged(spark, source, location, model.STG_DATE)
 
 
-def stage_sales_lines(spark: SparkSession, source: str) -> DataFrame:
+def stage_sales_lines(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Stage each order line with its territory, product number, customer, order date and amounts."""
-    return _staged(spark, source, model.STG_SALES).drop("due_date", "ship_date")
+    return _staged(spark, source, location, model.STG_SALES).drop("due_date", "ship_date")
 
 
-def _staged(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+def _staged(spark: SparkSession, source: str, location: str | None, table: Table) -> DataFrame:
+    warehouse = Warehouse.at(spark, location)
     STAGING_LOADS[table](warehouse, Erp.from_folder(spark, source))
     return warehouse.read(table)

@@ -4,6 +4,7 @@ All tables are external, so dropping one never removes a file.
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,17 +14,24 @@ from starmart.warehouse.table import Table
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    """Create the namespace unless it exists."""
+def claim_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    """Create the namespace at ``location``. One that exists at another location is someone else's."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+    found = spark.catalog.getDatabase(namespace).locationUri
+    if location not in (found, unquote(found)):
+        raise ValueError(f"The namespace {namespace} belongs to {found}; give this warehouse another name")
 
 
-def empty_namespaces(spark: SparkSession, prefix: str) -> None:
-    """Drop every table and view of the namespaces whose names start with ``prefix``."""
-    for (namespace,) in spark.sql(f"SHOW SCHEMAS LIKE '{prefix}*'").collect():
-        for entry in spark.sql(f"SHOW TABLES IN {namespace}").collect():
-            if not entry.isTemporary:
-                _drop(spark, f"{namespace}.{entry.tableName}")
+def namespaces(spark: SparkSession, prefix: str) -> list[str]:
+    """The namespaces whose names start with ``prefix``."""
+    return [namespace for (namespace,) in spark.sql(f"SHOW SCHEMAS LIKE '{prefix}*'").collect()]
+
+
+def empty_namespace(spark: SparkSession, namespace: str) -> None:
+    """Drop every table and view of the namespace. It stays itself, since dropping it would delete its folder."""
+    for entry in spark.sql(f"SHOW TABLES IN {namespace}").collect():
+        if not entry.isTemporary:
+            _drop(spark, f"{namespace}.{entry.tableName}")
 
 
 def create_table(spark: SparkSession, name: str, table: Table, empty_folder: str) -> None:

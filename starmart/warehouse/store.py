@@ -32,6 +32,8 @@ from starmart.warehouse.table import LOAD_RUN, Table
 # The only partition of a table that is rewritten whole.
 WHOLE = "whole"
 
+_WORD = "[a-z0-9]+"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -49,21 +51,22 @@ class Warehouse:
     """The tables and views under ``root``, known to the catalog as ``<name>__<namespace>.<table>``.
 
     Args:
+        name: By default, that of the root folder.
         strict: Refuse a whole load over one bad row, instead of setting the row aside.
         check_text: Enforce length limits and code lists. Keys and references are always enforced.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str = "warehouse", *, strict: bool = False, check_text: bool = True
+        self, spark: SparkSession, root: str, name: str | None = None, *, strict: bool = False, check_text: bool = True
     ):
-        if not re.fullmatch(r"[a-z][a-z0-9]*(_[a-z0-9]+)*", name):
-            raise ValueError(f"A warehouse name is lower-case words joined by single underscores, not {name!r}")
         self.spark = spark
-        self.name = name
         self.strict = strict
         self.check_text = check_text
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
+        self.name = name or "_".join(re.findall(_WORD, self.root.rpartition("/")[2].lower()))
+        if not re.fullmatch(f"{_WORD}(_{_WORD})*", self.name):
+            raise ValueError(f"A warehouse name is lower-case words joined by single underscores, not {self.name!r}")
         self._build = self._last_build() or 1
         self._journals: dict[Table, Journal] = {}
         self._namespaces: set[str] = set()
@@ -73,11 +76,19 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, **rules: bool) -> Warehouse:
         """A new, empty warehouse with a name of its own in the cluster's shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}", **rules)
+        return cls(spark, new_folder(spark, "scratch"), **rules)
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None, **rules: bool) -> Warehouse:
+        """The warehouse at ``location``, or a scratch one if none is given."""
+        return cls(spark, location, **rules) if location else cls.scratch(spark, **rules)
 
     def reset(self) -> None:
         """Drop this warehouse's tables and views, and start an empty build beside the earlier ones."""
-        catalog.empty_namespaces(self.spark, self._namespace(""))
+        prefix = self._namespace("")
+        for namespace in catalog.namespaces(self.spark, prefix):
+            self._claim_namespace(namespace.removeprefix(prefix))
+            catalog.empty_namespace(self.spark, namespace)
         self._build = self._last_build() + 1
         self._files.make_folder(self.folder)
         self._journals.clear()
@@ -87,7 +98,7 @@ class Warehouse:
         """Declare the tables and their namespaces in the catalog, with any rows they already hold."""
         for table in tables:
             if table not in self._in_catalog:
-                self._create_namespace(table.namespace)
+                self._claim_namespace(table.namespace)
                 empty = f"{self.table_folder(table)}/empty"
                 self._files.make_folder(empty)
                 catalog.create_table(self.spark, self.qualified(table.namespace, table.name), table, empty)
@@ -182,10 +193,10 @@ class Warehouse:
     def _namespace(self, namespace: str) -> str:
         return f"{self.name}__{namespace}"
 
-    def _create_namespace(self, namespace: str) -> None:
+    def _claim_namespace(self, namespace: str) -> None:
         with self._lock:
             if namespace not in self._namespaces:
-                catalog.create_namespace(self.spark, self._namespace(namespace), f"{self.root}/namespaces/{namespace}")
+                catalog.claim_namespace(self.spark, self._namespace(namespace), f"{self.root}/namespaces/{namespace}")
                 self._namespaces.add(namespace)
 
     def _last_build(self) -> int:

@@ -3,10 +3,8 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -138,10 +136,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The physical plan as text; after the frame has been collected, as adaptive execution left it."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    """The physical plan as text. ``explain`` only prints it, which threads can't capture safely."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _close(got: object, wanted: object) -> bool:

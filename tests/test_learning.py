@@ -112,7 +112,8 @@ def test_exit_forecast_beats_the_overall_rate(spark, source_of, pick):
 
 def test_revenue_forecast_follows_trend_and_seasons(spark, source_of, pick):
     territories = [{"territory_id": number} for number in (1, 2, 3)]
-    headers, lines = [order(-1, territory_id=None)], [line(-1, "1000000"), line(0, None)]
+    headers = [order(-1, territory_id=None), order(-2, "1900-01-01")]
+    lines = [line(-1, "1000000"), line(-2), line(2, None)]
     for territory in (1, 2):
         for day in (day for day in DAYS if day.day == 28):
             revenue = 1000 * territory * (day.year - 2008) * (2 if day.month > 10 else 1) * pick.uniform(0.97, 1.03)

@@ -205,6 +205,15 @@ def test_a_reset_empties_this_warehouse_only_and_deletes_no_file(spark, tmp_path
     assert stored(one, SALE) == [(1, None, 4, 2)]
 
 
+def test_a_namesake_cannot_take_over_or_reset_a_warehouse(spark, tmp_path, rows_for):
+    first, namesake = (Warehouse(spark, str(tmp_path / parent / "Shop-DWH")) for parent in ("live", "trial"))
+    replace(first, NOTE, rows_for(NOTE, ("old",)))
+    for intrusion in (namesake.reset, lambda: namesake.create(NOTE)):
+        with pytest.raises(ValueError, match="shop_dwh__shop belongs to"):
+            intrusion()
+    assert stored(first, NOTE) == [("old",)]
+
+
 def test_misuse_is_reported_before_anything_runs(spark, warehouse, rows_for):
     with pytest.raises(ValueError, match="no column size"):
         Table("shop", "shoe", NOTE.fields, key=("size",))
