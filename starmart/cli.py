@@ -6,15 +6,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import defaults_of, jobs, parse_parameters
 from starmart.plans import builds, refresh
 from starmart.plans.model import HR, REPORTING_DATE, SALES
-from starmart.session import get_session
+from starmart.session import get_session, size_shuffles
 from starmart.sources.erp import Erp
 from starmart.streaming import hr as hr_streams
 from starmart.streaming import sales as sales_streams
+from starmart.warehouse.files import Files
 from starmart.warehouse.inspection import load_history, reject_counts
 from starmart.warehouse.loads import LoadRefused
 from starmart.warehouse.store import Warehouse
@@ -97,8 +98,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open(options: argparse.Namespace) -> tuple[Warehouse, Erp]:
+def _session_for(source: str) -> SparkSession:
     spark = get_session()
+    files = Files(spark, source)
+    if not files.exists(source):
+        raise SystemExit(f"--source: there is no folder {source}")
+    size_shuffles(spark, files.total_size(source))
+    return spark
+
+
+def _open(options: argparse.Namespace) -> tuple[Warehouse, Erp]:
+    spark = _session_for(options.source)
     warehouse = Warehouse(spark, options.warehouse, options.name, strict=options.strict)
     return warehouse, Erp.from_folder(spark, options.source)
 
@@ -137,8 +147,11 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Load the files that have arrived in an inbox, each exactly once."""
-    warehouse, erp = _open(options)
-    writer = _STREAMS[options.stream](warehouse, Erp.from_inbox(warehouse.spark, options.inbox), erp)
+    # A batch is far smaller than the source, so the shuffles keep their configured size.
+    spark = get_session()
+    warehouse = Warehouse(spark, options.warehouse, options.name, strict=options.strict)
+    arriving, erp = Erp.from_inbox(spark, options.inbox), Erp.from_folder(spark, options.source)
+    writer = _STREAMS[options.stream](warehouse, arriving, erp)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -180,7 +193,7 @@ def _run(options: argparse.Namespace) -> None:
         parameters = parse_parameters(job, options.set)
     except ValueError as error:
         raise SystemExit(f"--set: {error}") from None
-    _deliver(job(get_session(), options.source, **parameters), options.output)
+    _deliver(job(_session_for(options.source), options.source, **parameters), options.output)
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

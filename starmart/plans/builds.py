@@ -141,7 +141,7 @@ def build_direct_sales(
     """Load the sales star straight from the ERP and publish its view.
 
     With ``reset=False`` this is an incremental run; see ``sales.load_dates`` for ``idempotent`` and
-    ``sales.sales_facts`` for ``match_all_dates``, which needs each triple stored once and implies it.
+    ``sales.sales_facts`` for ``match_all_dates``.
     """
     if reset:
         start_afresh(warehouse, erp, [SALES])
@@ -149,7 +149,7 @@ def build_direct_sales(
         sales.load_products(warehouse, erp),
         sales.load_customers(warehouse, erp),
         sales.load_territories(warehouse, erp),
-        sales.load_dates(warehouse, erp, idempotent or match_all_dates),
+        sales.load_dates(warehouse, erp, idempotent),
         sales.load_sales(warehouse, erp, match_all_dates),
     ]
     publish_view(warehouse, SALES_VIEW)

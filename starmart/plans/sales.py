@@ -67,6 +67,9 @@ def sales_facts(warehouse: Warehouse, lines: DataFrame, match_all_dates: bool =
         F.sum("line_total").alias("line_total"),
     )
     date_keys = warehouse.read(DIM_DATE).select("date_id", *dates)
+    if match_all_dates:
+        # Plain loads may have stored a triple more than once.
+        date_keys = date_keys.groupBy(*dates).agg(F.min("date_id").alias("date_id"))
     return lookup(prescreen(warehouse, FACT_SALES, totals), date_keys, dates, "inner")
 
 

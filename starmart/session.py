@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark otherwise reports average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash a shuffled side instead of sorting both, when each of its partitions is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load writes accepted and rejected rows in one pass; open writers spare it a sort.
@@ -24,12 +26,24 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rows take several times their Parquet size in a task's memory.
+_SOURCE_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_PARTITIONS = 200_000
+
 
 def get_session(app_name: str = "starmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit the source. Adaptive execution merges small ones again."""
+    setting = "spark.sql.shuffle.partitions"
+    needed = min(source_bytes // _SOURCE_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if needed > int(spark.conf.get(setting)):
+        spark.conf.set(setting, str(needed))
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs together, so that a small one never leaves the cluster idle.
 

@@ -3,66 +3,113 @@
 All tables are external, so dropping one never removes a file.
 """
 
+import threading
 from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from starmart.warehouse.table import Table
-
-# The folder name that Spark gives to the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def claim_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    """Create the namespace at ``location``. One that exists at another location is someone else's."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
-    found = spark.catalog.getDatabase(namespace).locationUri
-    if location not in (found, unquote(found)):
-        raise ValueError(f"The namespace {namespace} belongs to {found}; give this warehouse another name")
-
-
-def namespaces(spark: SparkSession, prefix: str) -> list[str]:
-    """The namespaces whose names start with ``prefix``."""
-    return [namespace for (namespace,) in spark.sql(f"SHOW SCHEMAS LIKE '{prefix}*'").collect()]
-
-
-def empty_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop every table and view of the namespace. It stays itself, since dropping it would delete its folder."""
-    for entry in spark.sql(f"SHOW TABLES IN {namespace}").collect():
-        if not entry.isTemporary:
-            _drop(spark, f"{namespace}.{entry.tableName}")
-
-
-def create_table(spark: SparkSession, name: str, table: Table, empty_folder: str) -> None:
-    """Declare an empty table, in place of any earlier entry of that name."""
-    if spark.catalog.tableExists(name):
-        _drop(spark, name)
-    layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet {layout} LOCATION {_quoted(empty_folder)}")
-
-
-def repoint(spark: SparkSession, name: str, table: Table, old: Mapping[str, str], new: Mapping[str, str]) -> None:
-    """Move the table from its ``old`` partition folders to the ``new`` ones."""
+from starmart.warehouse.journal import Journal, LoadRecord
+from starmart.warehouse.table import NULL_PARTITION, WHOLE, Table
+
+# The table property that says which journal entry the catalog shows.
+_SHOWN_RUN = "starmart.run"
+
+
+class Catalog:
+    """The namespaces ``<name>__*`` of the warehouse at ``root``."""
+
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self._spark = spark
+        self._prefix = f"{name}__"
+        self._root = root
+        self._claimed: set[str] = set()
+        self._shown: dict[Table, LoadRecord] = {}
+        self._lock = threading.Lock()
+
+    def qualified(self, namespace: str, name: str) -> str:
+        """The catalog's name for a table or view."""
+        return f"{self._prefix}{namespace}.{name}"
+
+    def show(self, table: Table, folder: str, journal: Journal) -> None:
+        """Point the table at the files of its latest load, declaring it first if need be."""
+        name = self.qualified(table.namespace, table.name)
+        identity = {"starmart.folder": folder, "starmart.columns": table.schema}
+        shown, latest = self._shown.get(table) or self._declare(table, identity, journal), journal.latest()
+        if shown.partitions != latest.partitions:
+            old, new = (self._locations(table, folder, record) for record in (shown, latest))
+            properties = identity | {_SHOWN_RUN: str(latest.run)}
+            listed = ", ".join(f"'{key}' = {_quoted(value)}" for key, value in properties.items())
+            for change in (*_moves(table, old, new), f"SET TBLPROPERTIES ({listed})"):
+                self._spark.sql(f"ALTER TABLE {name} {change}")
+        self._shown[table] = latest
+
+    def clear(self) -> None:
+        """Drop every table and view. The namespaces stay, since dropping one would delete its folder."""
+        for (schema,) in self._spark.sql(f"SHOW SCHEMAS LIKE '{self._prefix}*'").collect():
+            self._claim(schema.removeprefix(self._prefix))
+            for entry in self._spark.sql(f"SHOW TABLES IN {schema}").collect():
+                if not entry.isTemporary:
+                    self._drop(f"{schema}.{entry.tableName}")
+        self._shown.clear()
+
+    def _claim(self, namespace: str) -> None:
+        """Create the namespace. One that exists at another location is someone else's."""
+        schema, location = self._prefix + namespace, self._empty_folder(namespace)
+        with self._lock:
+            if namespace not in self._claimed:
+                self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(location)}")
+                found = self._spark.catalog.getDatabase(schema).locationUri
+                if location not in (found, unquote(found)):
+                    raise ValueError(f"The namespace {schema} belongs to {found}; give this warehouse another name")
+                self._claimed.add(namespace)
+
+    def _declare(self, table: Table, identity: Mapping[str, str], journal: Journal) -> LoadRecord:
+        """Make sure that the catalog has the table, and return the load it shows.
+
+        An entry from an earlier run is kept if it still fits, so that SQL readers never miss the table.
+        """
+        self._claim(table.namespace)
+        name = self.qualified(table.namespace, table.name)
+        if self._spark.catalog.tableExists(name):
+            found = dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if identity.items() <= found.items() and int(found[_SHOWN_RUN]) <= journal.latest().run:
+                return journal.entry(int(found[_SHOWN_RUN]))
+            self._drop(name)
+        layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        location = _quoted(self._empty_folder(table.namespace))
+        self._spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet {layout} LOCATION {location}")
+        return LoadRecord(table.name)
+
+    def _drop(self, name: str) -> None:
+        kind = self._spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"The warehouse didn't make the managed table {name}; dropping it would delete its data")
+        self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+    def _locations(self, table: Table, folder: str, record: LoadRecord) -> dict[str, str]:
+        locations = {value: f"{folder}/{path}" for value, path in record.partitions.items()}
+        return locations if locations or table.partition_by else {WHOLE: self._empty_folder(table.namespace)}
+
+    def _empty_folder(self, namespace: str) -> str:
+        """The namespace's own folder. No rows are kept in it, so tables without any can point there."""
+        return f"{self._root}/namespaces/{namespace}"
+
+
+def _moves(table: Table, old: Mapping[str, str], new: Mapping[str, str]) -> list[str]:
+    """The ``ALTER TABLE`` clauses that lead from one set of partition folders to another. Safe to repeat."""
 
     def partition(value: str) -> str:
         literal = "NULL" if value == NULL_PARTITION else _quoted(value)
         return f"PARTITION ({table.partition_by} = {literal})" if table.partition_by else ""
 
+    changed = [value for value in new.keys() & old.keys() if new[value] != old[value]]
+    clauses = [f"{partition(value)} SET LOCATION {_quoted(new[value])}" for value in changed]
     if added := [f"{partition(value)} LOCATION {_quoted(new[value])}" for value in new.keys() - old.keys()]:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    for value in new.keys() & old.keys():
-        if new[value] != old[value]:
-            spark.sql(f"ALTER TABLE {name} {partition(value)} SET LOCATION {_quoted(new[value])}")
+        clauses.append(f"ADD IF NOT EXISTS {' '.join(added)}")
     if dropped := [partition(value) for value in old.keys() - new.keys()]:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(dropped)}")
-
-
-def _drop(spark: SparkSession, name: str) -> None:
-    kind = spark.catalog.getTable(name).tableType
-    if kind == "MANAGED":
-        raise ValueError(f"{name} is a managed table that the warehouse didn't make; dropping it would delete its data")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        clauses.append(f"DROP IF EXISTS {', '.join(dropped)}")
+    return clauses
 
 
 def _quoted(text: str) -> str:

@@ -27,6 +27,10 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def total_size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(folder))

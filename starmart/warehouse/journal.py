@@ -1,6 +1,7 @@
 """The durable record of a table's loads. Adding an entry is what commits a load."""
 
 import json
+import threading
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -43,21 +44,25 @@ class Journal:
     def __init__(self, files: Files, folder: str, table_name: str):
         self._files = files
         self._folder = folder
+        self._lock = threading.Lock()
         entries = files.names_in(folder, "run-")
-        self._latest = self._read(len(entries)) if entries else LoadRecord(table_name)
+        self._latest = self.entry(len(entries)) if entries else LoadRecord(table_name)
 
     def latest(self) -> LoadRecord:
         """The last entry, including those that another process has added meanwhile."""
-        while self._files.exists(self._path(self._latest.run + 1)):
-            self._latest = self._read(self._latest.run + 1)
-        return self._latest
+        with self._lock:
+            while self._files.exists(self._path(self._latest.run + 1)):
+                self._latest = self.entry(self._latest.run + 1)
+            return self._latest
 
     def add(self, record: LoadRecord) -> None:
         """Commit ``record``. Raises ``FileExistsError`` if another load took its number first."""
-        self._files.create_text(self._path(record.run), json.dumps(asdict(record)))
-        self._latest = record
+        with self._lock:
+            self._files.create_text(self._path(record.run), json.dumps(asdict(record)))
+            self._latest = record
 
-    def _read(self, run: int) -> LoadRecord:
+    def entry(self, run: int) -> LoadRecord:
+        """The entry of one load."""
         return LoadRecord(**json.loads(self._files.read_text(self._path(run))))
 
     def _path(self, run: int) -> str:

@@ -17,11 +17,10 @@ from starmart.operators.constraints import REASON, accepted_rows, reject_stored_
 from starmart.operators.joins import rows_not_in, unmatched_rows
 from starmart.operators.ordering import number_rows
 from starmart.scratch import checkpoint
-from starmart.warehouse.catalog import NULL_PARTITION
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.screening import screen
-from starmart.warehouse.store import WHOLE, Draft, Warehouse
-from starmart.warehouse.table import LOAD_RUN, Table
+from starmart.warehouse.store import Draft, Warehouse
+from starmart.warehouse.table import LOAD_RUN, NULL_PARTITION, WHOLE, Table
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,6 @@ No file is ever changed or deleted. One writer per table is assumed.
 from __future__ import annotations
 
 import re
-import threading
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
@@ -24,13 +23,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.constraints import REASON
 from starmart.scratch import new_folder
-from starmart.warehouse import catalog
+from starmart.warehouse.catalog import Catalog
 from starmart.warehouse.files import Files
 from starmart.warehouse.journal import Journal, LoadRecord
-from starmart.warehouse.table import LOAD_RUN, Table
-
-# The only partition of a table that is rewritten whole.
-WHOLE = "whole"
+from starmart.warehouse.table import LOAD_RUN, WHOLE, Table
 
 _WORD = "[a-z0-9]+"
 
@@ -69,9 +65,7 @@ class Warehouse:
             raise ValueError(f"A warehouse name is lower-case words joined by single underscores, not {self.name!r}")
         self._build = self._last_build() or 1
         self._journals: dict[Table, Journal] = {}
-        self._namespaces: set[str] = set()
-        self._in_catalog: dict[Table, dict[str, str]] = {}
-        self._lock = threading.RLock()
+        self._catalog = Catalog(spark, self.name, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, **rules: bool) -> Warehouse:
@@ -85,25 +79,15 @@ class Warehouse:
 
     def reset(self) -> None:
         """Drop this warehouse's tables and views, and start an empty build beside the earlier ones."""
-        prefix = self._namespace("")
-        for namespace in catalog.namespaces(self.spark, prefix):
-            self._claim_namespace(namespace.removeprefix(prefix))
-            catalog.empty_namespace(self.spark, namespace)
+        self._catalog.clear()
         self._build = self._last_build() + 1
         self._files.make_folder(self.folder)
         self._journals.clear()
-        self._in_catalog.clear()
 
     def create(self, *tables: Table) -> None:
         """Declare the tables and their namespaces in the catalog, with any rows they already hold."""
         for table in tables:
-            if table not in self._in_catalog:
-                self._claim_namespace(table.namespace)
-                empty = f"{self.table_folder(table)}/empty"
-                self._files.make_folder(empty)
-                catalog.create_table(self.spark, self.qualified(table.namespace, table.name), table, empty)
-                self._in_catalog[table] = self._locations(table, {})
-            self._update_catalog(table)
+            self._catalog.show(table, self.table_folder(table), self._journal(table))
 
     @property
     def folder(self) -> str:
@@ -120,12 +104,11 @@ class Warehouse:
 
     def qualified(self, namespace: str, name: str) -> str:
         """The catalog's name for a table or view."""
-        return f"{self._namespace(namespace)}.{name}"
+        return self._catalog.qualified(namespace, name)
 
     def last_load(self, table: Table) -> LoadRecord:
         """The table's latest journal entry."""
-        with self._lock:
-            return self._journal(table).latest()
+        return self._journal(table).latest()
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later loads don't affect the result."""
@@ -172,8 +155,7 @@ class Warehouse:
 
     def commit(self, table: Table, record: LoadRecord) -> None:
         """Publish a load: first to the journal, which decides, then to the catalog."""
-        with self._lock:
-            self._journal(table).add(record)
+        self._journal(table).add(record)
         self.create(table)
 
     def stale_folders(self, tables: Iterable[Table]) -> list[str]:
@@ -190,21 +172,12 @@ class Warehouse:
             stale += [f"{folder}/{load}" for load in self._files.names_in(folder, "load-") if load not in live]
         return stale
 
-    def _namespace(self, namespace: str) -> str:
-        return f"{self.name}__{namespace}"
-
-    def _claim_namespace(self, namespace: str) -> None:
-        with self._lock:
-            if namespace not in self._namespaces:
-                catalog.claim_namespace(self.spark, self._namespace(namespace), f"{self.root}/namespaces/{namespace}")
-                self._namespaces.add(namespace)
-
     def _last_build(self) -> int:
         return max((int(name.removeprefix("build-")) for name in self._files.names_in(self.root, "build-")), default=0)
 
     def _journal(self, table: Table) -> Journal:
         if table not in self._journals:
-            self._journals[table] = Journal(self._files, self.journal_folder(table), table.name)
+            self._journals.setdefault(table, Journal(self._files, self.journal_folder(table), table.name))
         return self._journals[table]
 
     def _partitions_in(self, table: Table, folder: str, run: int) -> dict[str, str]:
@@ -215,14 +188,3 @@ class Warehouse:
 
     def _read_folders(self, table: Table, folders: Iterable[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.table_folder(table)}/{name}" for name in folders])
-
-    def _locations(self, table: Table, partitions: dict[str, str]) -> dict[str, str]:
-        # An unpartitioned catalog table must point somewhere even when it has no rows.
-        folders = partitions if table.partition_by else {WHOLE: "empty", **partitions}
-        return {value: f"{self.table_folder(table)}/{folder}" for value, folder in folders.items()}
-
-    def _update_catalog(self, table: Table) -> None:
-        locations = self._locations(table, self.last_load(table).partitions)
-        name = self.qualified(table.namespace, table.name)
-        catalog.repoint(self.spark, name, table, self._in_catalog.pop(table), locations)
-        self._in_catalog[table] = locations

@@ -9,6 +9,10 @@ from pyspark.sql import Column
 
 LOAD_RUN = "load_run"
 
+# The name of the only partition of a table that is rewritten whole, and Spark's for the partition of nulls.
+WHOLE = "whole"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Field:

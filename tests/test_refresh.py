@@ -1,6 +1,6 @@
 """Refreshes and changing dimensions end where a single run would, and rewrite no more than they must."""
 
-from starmart.plans import dimensions, export, model, refresh
+from starmart.plans import dimensions, export, model, refresh, sales
 from starmart.sources.entities import as_first_edits
 from starmart.warehouse.views import read_view
 from tests.support import MASTER_DATA, assignment, line, order, rows_of
@@ -41,6 +41,14 @@ def test_late_lines_and_shipments_rewrite_only_their_months(warehouse, erp_of):
     assert rewritten(second, refresh.refresh_sales(warehouse, erp)) == set()
 
 
+def test_a_line_counts_once_though_plain_loads_stored_its_dates_twice(warehouse, erp_of):
+    erp = erp_of(order_header=[order(1)], order_detail=[line(1)])
+    for _ in range(2):
+        sales.load_dates(warehouse, erp)
+    refresh.refresh_sales(warehouse, erp)
+    assert current_sales(warehouse) == [("2013-01-01", None, 1)]
+
+
 def test_a_line_delivered_after_newer_ones_is_not_missed(warehouse, erp_of):
     headers, lines = [order(1), order(2, "2013-02-01")], [line(1, modified_date=LATER)]
     for seen in (lines, [*lines, line(2)]):

@@ -17,6 +17,7 @@ from starmart.plans.incremental import NUMBERED_HISTORY
 from starmart.plans.model import STG_DEPARTMENT_HISTORY
 from starmart.reports.products import product_abc_classes
 from starmart.reports.territories import sales_monthly_trend, top_products_by_territory
+from starmart.session import size_shuffles
 from starmart.warehouse.loads import insert, replace
 from starmart.warehouse.screening import by_position
 from tests.support import plan_of, rows_of
@@ -88,6 +89,13 @@ def test_tasks_that_die_halfway_change_neither_rows_nor_counts(spark, warehouse,
     assert (record.accepted_rows, *counts.first()) == (ROWS,) * 4
 
 
+@pytest.mark.parametrize(("source_bytes", "partitions"), [(2**20, "8"), (2**40, "16384"), (2**50, "200000")])
+def test_shuffles_grow_with_the_source(spark, configure, source_bytes, partitions):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    size_shuffles(spark, source_bytes)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_scans_read_only_the_columns_they_need(spark, odd_source):
     read = scans(sales_monthly_trend(spark, odd_source), "ReadSchema")
     assert set(re.findall(r"(\w+):", read)) == {"sales_order_id", "line_total", "territory_id", "order_date"}

@@ -1,6 +1,7 @@
 """Loads check their rows, commit whole or not at all, and show up in the catalog."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -50,6 +51,18 @@ def rows_for(spark):
     return make
 
 
+def failing_on(spark, words):
+    """A context in which the session's SQL statements fail if they contain the words."""
+    run = spark.sql
+
+    def guarded(statement):
+        if words in statement:
+            raise ConnectionError("the metastore went away")
+        return run(statement)
+
+    return patch.object(spark, "sql", guarded)
+
+
 def in_catalog(warehouse, table):
     return rows_of(warehouse.spark.table(warehouse.qualified(table.namespace, table.name)), *table.columns)
 
@@ -181,14 +194,25 @@ def test_a_view_keeps_every_fact_and_follows_later_loads(warehouse, rows_for):
     assert rows_of(read_view(warehouse, SALE_VIEW)) == [(1, "warm"), (2, None)]
 
 
-def test_a_reopened_warehouse_carries_on(spark, tmp_path, rows_for):
+def test_a_reopened_warehouse_carries_on_without_dropping_its_tables(spark, tmp_path, rows_for):
     root = str(tmp_path / "with space")
     insert(Warehouse(spark, root, "reopened"), SALE, rows_for(SALE, (None, 2)))
     reopened = Warehouse(spark, root, "reopened")
-    insert(reopened, SALE, rows_for(SALE, (None, 4)))
+    with failing_on(spark, "DROP TABLE"):
+        insert(reopened, SALE, rows_for(SALE, (None, 4)))
     assert stored(reopened, SALE) == [(1, None, 2, 1), (2, None, 4, 2)]
 
 
+@pytest.mark.parametrize("step", ["SET LOCATION", "DROP IF EXISTS", "SET TBLPROPERTIES"])
+def test_a_catalog_left_behind_by_a_crash_catches_up(spark, warehouse, rows_for, step):
+    replace(warehouse, STOCK, rows_for(STOCK, (1, 1, "top"), (2, 1, "low")))
+    with failing_on(spark, step), pytest.raises(ConnectionError):
+        replace(warehouse, STOCK, rows_for(STOCK, (1, 2, "top"), (3, 2, "new")))
+    reopened = Warehouse(spark, warehouse.root)
+    reopened.create(STOCK)
+    assert stored(reopened, STOCK) == [(1, 2, "top"), (3, 2, "new")]
+
+
 def test_a_reset_empties_this_warehouse_only_and_deletes_no_file(spark, tmp_path, rows_for):
     one, other = Warehouse(spark, str(tmp_path / "one"), "mart"), Warehouse(spark, str(tmp_path / "two"), "mart_two")
     for warehouse in (one, other):
