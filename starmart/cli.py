@@ -17,7 +17,7 @@ from starmart.streaming import hr as hr_streams
 from starmart.streaming import sales as sales_streams
 from starmart.warehouse.files import Files
 from starmart.warehouse.inspection import load_history, reject_counts
-from starmart.warehouse.loads import LoadRefused
+from starmart.warehouse.loads import LoadRefused, compact
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.views import publish_view, read_view
 
@@ -38,6 +38,7 @@ _MAINTAINED_TABLES = (
     *hr_streams.TABLES,
     *sales_streams.TABLES,
 )
+_APPENDED_TABLES = {table.name: table for table in _MAINTAINED_TABLES if table.is_appended}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -91,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("subject", choices=[HR, SALES], help="the star to read")
     report.add_argument("--current", action="store_true", help="read the fact that the refresh command maintains")
     command("status", _status, target)
+    compaction = command("compact", _compact, target)
+    compaction.add_argument("table", choices=sorted(_APPENDED_TABLES), help="a table that no load is writing to")
     command("list", _list)
     run = command("run", _run, source, output)
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from the list command")
@@ -179,6 +182,11 @@ def _status(options: argparse.Namespace) -> None:
         print(f"stale: {folder}")
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the many small loads of an appended table into one."""
+    compact(Warehouse(get_session(), options.warehouse, options.name), _APPENDED_TABLES[options.table])
+
+
 def _list(options: argparse.Namespace) -> None:
     """Name the jobs, with their parameters and what each returns."""
     for name, job in sorted(jobs().items()):

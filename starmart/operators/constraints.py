@@ -17,7 +17,10 @@ REASON = "reject_reason"
 
 def first_that_applies(cases: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null."""
-    return F.coalesce(*[F.when(condition, name) for name, condition in cases.items()], F.lit(None).cast("string"))
+    first = None
+    for name, condition in cases.items():
+        first = F.when(condition, name) if first is None else first.when(condition, name)
+    return F.lit(None).cast("string") if first is None else first
 
 
 def reject_where(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:

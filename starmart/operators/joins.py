@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how:
     with another lookup on the same key. A side that Spark measures as small is still broadcast.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(attributes.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load writes accepted and rejected rows in one pass; open writers spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # A build generates more classes than the default cache holds, so repeated loads would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

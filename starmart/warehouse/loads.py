@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import REASON, accepted_rows, reject_stored_keys, rejected_rows
+from starmart.operators.constraints import REASON, accepted_rows, reject_stored_keys, reject_where, rejected_rows
 from starmart.operators.joins import rows_not_in, unmatched_rows
 from starmart.operators.ordering import number_rows
 from starmart.scratch import checkpoint
@@ -130,6 +130,16 @@ def overwriting(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return combine
 
 
+def compact(warehouse: Warehouse, table: Table) -> LoadRecord:
+    """Rewrite the many small loads of an appended table, such as a stream's, as one.
+
+    Rows and keys stay as they are, but ``load_run`` becomes that of the compaction.
+    """
+    before = _start(warehouse, table, appending=True)
+    accepted = reject_where(warehouse.read(table), {})
+    return _store(warehouse, table, accepted, before, marks=None, replaced=before.partitions)
+
+
 def record_idle_run(warehouse: Warehouse, table: Table, marks: Marks = None) -> LoadRecord:
     """Note a run that found nothing to do, without starting a Spark job."""
     before = warehouse.last_load(table)

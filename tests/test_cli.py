@@ -5,7 +5,7 @@ import pytest
 
 from starmart.cli import main
 from starmart.plans import model
-from starmart.streaming.sales import live_sales
+from starmart.streaming.sales import LINES_WITHOUT_ORDER, live_sales
 from tests.support import arrow_table, assignment, line, order, rows_of
 
 
@@ -42,10 +42,13 @@ def test_refresh_then_report(spark, source, target, tmp_path):
 
 def test_a_stream_loads_each_file_once(source, warehouse, target, tmp_path):
     (tmp_path / "erp_order_detail").mkdir()
-    pq.write_table(arrow_table("erp_order_detail", [line(1), line(1)]), tmp_path / "erp_order_detail" / "new.parquet")
+    arrived = arrow_table("erp_order_detail", [line(1), line(1), line(9)])
+    pq.write_table(arrived, tmp_path / "erp_order_detail" / "new.parquet")
     for _ in range(2):
         assert main(["stream", "sales", "--inbox", str(tmp_path), "--source", source, *target]) == 0
     assert rows_of(live_sales(warehouse), "line_count") == [(2,)]
+    assert main(["compact", "lines_without_order", *target]) == 0
+    assert rows_of(warehouse.read(LINES_WITHOUT_ORDER), "sales_order_id", "load_run") == [(9, 2)]
 
 
 def test_a_job_takes_parameters(spark, source, tmp_path):

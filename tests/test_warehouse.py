@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart import LoadRefused, Warehouse
 from starmart.operators.constraints import REASON
 from starmart.warehouse.inspection import load_history, reject_counts
-from starmart.warehouse.loads import insert, insert_new, merge, overwriting, replace
+from starmart.warehouse.loads import compact, insert, insert_new, merge, overwriting, replace
 from starmart.warehouse.screening import by_position
 from starmart.warehouse.table import LOAD_RUN, Field, Table
 from starmart.warehouse.views import StarView, publish_view, read_view
@@ -140,6 +140,16 @@ def test_generated_keys_continue_without_gaps(warehouse, rows_for):
     assert rows_of(warehouse.rejected(SALE), REASON) == [("missing:units",), ("unknown:code",)]
 
 
+def test_compaction_keeps_rows_keys_rejects_and_marks(warehouse, rows_for):
+    for batch in range(2):
+        insert(warehouse, SALE, rows_for(SALE, (None, 8 - 2 * batch), (None, None)), marks={"batch": batch})
+    record = compact(warehouse, SALE)
+    assert (list(record.partitions), record.marks) == (["3"], {"batch": 1})
+    insert(warehouse, SALE, rows_for(SALE, (None, 2)))
+    assert stored(warehouse, SALE) == [(1, None, 8, 4), (2, None, 6, 3), (3, None, 2, 1)]
+    assert warehouse.rejected(SALE).count() == 2
+
+
 def test_values_are_converted_or_rejected(spark, warehouse):
     offered = spark.createDataFrame([("6",), ("six",), ("3000000000",)], "text string")
     insert(warehouse, SALE, by_position(offered, SALE, ["units"]))
