@@ -4,7 +4,7 @@ import pytest
 
 from starmart import Erp, Warehouse
 from tests.odd_erp import odd_tables
-from tests.support import MASTER_DATA, local_session, write_erp
+from tests.support import MASTER_DATA, local_session, rows_of, write_erp
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,12 @@ def erp_of(spark, source_of):
     return lambda **tables: Erp.from_folder(spark, source_of(**tables))
 
 
+@pytest.fixture(scope="session")
+def report(spark, source_of):
+    """Runs a job over the given tables and returns the listed SQL expressions of its rows."""
+    return lambda job, columns, **tables: rows_of(job(spark, source_of(**tables)).selectExpr(*columns))
+
+
 @pytest.fixture(scope="session")
 def odd_source(source_of):
     return source_of(**odd_tables())
