@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graphs import connected_components, links_through_shared_keys
+from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup
 from starmart.scratch import write_through
 from starmart.sources.erp import Erp
 
 NAME = ("first", "middle", "last")
+MISSPELT_PARTS = ("first", "last")
 
 # Below these lengths a changed letter usually makes another name, and a prefix fits too many.
 MIN_MISSPELT_LENGTH = 5
 MIN_PREFIX_LENGTH = 3
 
-# A name counts as evidence while fewer strangers than this are expected to bear it by chance.
-MAX_NAMESAKES = 0.25
+# A match counts while fewer strangers than this are expected to give it by chance. If one person in
+# twenty is entered twice, it is then more likely than not the same person.
+MAX_STRANGERS = 0.05
 
 # Latin letters with accents, and the plain letters that they are built on.
 _BASE_LETTERS = {
@@ -37,47 +40,51 @@ def plain_name(name: str) -> Column:
     return F.coalesce(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
-def with_distinctiveness(persons: DataFrame) -> DataFrame:
-    """Say whether each name is too rare for coincidence: ``rare`` anywhere, ``rare_at_home`` in the territory.
+def slips(name: str) -> Column:
+    """What is left of a name when one letter is dropped.
+
+    A missing, extra, wrong or swapped letter is undone by dropping at most one letter on each side.
+    """
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: F.overlay(name, F.lit(""), at, F.lit(1)))
+    return F.when(F.length(name) >= MIN_MISSPELT_LENGTH, F.array_distinct(shorter)).otherwise(F.array())
+
+
+def with_coincidences(persons: DataFrame) -> DataFrame:
+    """Add how many strangers are expected to have the same name, ``namesakes``, or one a slip away, ``lookalikes``.
 
     The chance of a name is the product of its parts' shares among everyone but the two persons
-    being compared. Common names and placeholders are thus never matched on the name alone.
+    being compared. Common names and placeholders are thus never matched on the name alone, and the
+    more persons there are, the rarer a name has to be.
     """
     everyone = max(persons.count(), 1)
     counted = persons
     for part in (*NAME, "home"):
-        shares = persons.groupBy(part).agg(((F.count("*") - 2) / everyone).alias(f"{part}_share"))
-        counted = lookup(counted, shares.where(f"{part}_share > 0"), part).fillna({f"{part}_share": 0.0})
-    namesakes = F.expr("first_share * middle_share * last_share") * everyone
-    return counted.select(
+        counts = persons.groupBy(part).agg(F.count("*").alias("same"))
+        if part in MISSPELT_PARTS:
+            counts = _with_similar(counts, part)
+        shares = [f"greatest({kind} - 2, 0) / {everyone} AS {kind}_{part}" for kind in counts.columns[1:]]
+        counted = lookup(counted, counts.selectExpr(part, *shares), part)
+    return counted.selectExpr(
         *persons.columns,
-        (namesakes < MAX_NAMESAKES).alias("rare"),
-        (F.isnotnull("home") & (namesakes * F.col("home_share") < MAX_NAMESAKES)).alias("rare_at_home"),
+        "same_home",
+        f"{everyone} * same_first * same_middle * same_last AS namesakes",
+        f"{everyone} * same_middle * (similar_first * same_last + same_first * similar_last) AS lookalikes",
     )
 
 
 def misspelling_links(persons: DataFrame) -> DataFrame:
-    """Links between persons whose names are equal but for one slip in the first or the last name.
-
-    A missing, extra, wrong or swapped letter is undone by dropping at most one letter on each side.
-    """
-
-    def with_a_letter_dropped(part: str) -> Column:
-        def form(position: Column) -> Column:
-            return _name_with(**{part: F.overlay(part, F.lit(""), position, F.lit(1))})
+    """Links between persons whose names are equal, or equal but for one slip in the first or the last name."""
 
-        forms = F.transform(F.sequence(F.lit(1), F.length(part)), form)
-        return F.when(F.length(part) >= MIN_MISSPELT_LENGTH, forms).otherwise(F.array())
+    def meetings(forms: DataFrame, strangers: str) -> DataFrame:
+        anywhere, at_home = _is_evidence(strangers)
+        areas = F.array(F.when(anywhere, "anywhere"), F.when(at_home, F.col("home").cast("string")))
+        placed = forms.withColumn("area", F.explode(areas)).dropna(subset=["area"])
+        return placed.select("person_id", F.xxhash64(_name_with(), "area").alias("meeting"))
 
-    forms = F.concat(F.array(_name_with()), with_a_letter_dropped("first"), with_a_letter_dropped("last"))
-    areas = F.array(F.when(F.col("rare"), "anywhere"), F.when(F.col("rare_at_home"), F.col("home").cast("string")))
+    misspelt = [meetings(persons.withColumn(part, F.explode(slips(part))), "lookalikes") for part in MISSPELT_PARTS]
     # There are dozens of forms per person, so they are stored as hashes, and Spark sees their real size.
-    keyed = (
-        persons.select("person_id", F.array_compact(areas).alias("areas"), F.explode(forms).alias("form"))
-        .withColumn("area", F.explode("areas"))
-        .select("person_id", F.xxhash64("form", "area").alias("meeting"))
-    )
-    return links_through_shared_keys(write_through(keyed), "person_id", ["meeting"])
+    stored = write_through(union_all([meetings(persons, "namesakes"), *misspelt]))
+    return links_through_shared_keys(stored, "person_id", ["meeting"])
 
 
 def shortening_links(persons: DataFrame) -> DataFrame:
@@ -108,10 +115,11 @@ def shortening_links(persons: DataFrame) -> DataFrame:
     # "Ann M. Lee" doesn't make "Ann Lee" ambiguous if both are short for "Ann Marie Lee".
     longest = lookup(in_use, in_use.selectExpr("form AS full_form").distinct(), "full_form", "left_anti")
     readings = longest.groupBy("form").agg(F.count("*").alias("readings"), F.any_value("target").alias("target"))
-    same_home = F.col("rare_at_home") & F.array_contains("target.homes", F.col("home"))
+    anywhere, at_home = _is_evidence("namesakes")
+    are_neighbours = at_home & F.array_contains("target.homes", F.col("home"))
     return (
         lookup(named, readings.where("readings = 1"), "form", "inner")
-        .where(same_home | (F.col("rare") & ~F.col("target.says_little")))
+        .where(are_neighbours | (anywhere & ~F.col("target.says_little")))
         .selectExpr("person_id AS node", "target.peer")
     )
 
@@ -134,7 +142,7 @@ def customer_fuzzy_matching(spark: SparkSession, source: str) -> DataFrame:
         lookup(erp.customers.join(activity, "customer_id", "left"), names, "person_id").fillna({"orders": 0})
     )
     named = accounts.where("first <> '' AND last <> ''").groupBy("person_id", *NAME).agg(_home_by("orders", "home"))
-    persons = write_through(with_distinctiveness(write_through(named)))
+    persons = write_through(with_coincidences(write_through(named)))
     groups = connected_components(misspelling_links(persons).unionByName(shortening_links(persons)))
 
     has_person = F.isnotnull("first")
@@ -158,6 +166,19 @@ def customer_fuzzy_matching(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _with_similar(counts: DataFrame, part: str) -> DataFrame:
+    """To the number of persons with the ``same`` name, add that of those with a ``similar`` one, them included."""
+    forms = counts.withColumn("form", F.explode(F.array_append(slips(part), F.col(part))))
+    crowds = forms.groupBy("form").agg(F.sum("same").alias("crowd"))
+    return lookup(forms, crowds, "form").groupBy(part, "same").agg(F.expr("same + sum(crowd - same) AS similar"))
+
+
+def _is_evidence(strangers: str) -> tuple[Column, Column]:
+    """Whether so few strangers are expected that a match counts anywhere, and whether it does in the territory."""
+    expected = F.col(strangers)
+    return expected < MAX_STRANGERS, F.isnotnull("home") & (expected * F.col("same_home") < MAX_STRANGERS)
+
+
 def _name_with(**changed: Column) -> Column:
     """The whole name as one text, with some of its parts replaced."""
     return F.concat_ws(" ", *[changed.get(part, part) for part in NAME])

@@ -26,6 +26,7 @@ STRANGERS = {
     "an initial elsewhere": [("Gunhilde", None, "Sarrazeen", 1), ("G.", None, "Sarrazeen", 2)],
     "an ambiguous short name": [(first, None, "Ulvestrand", 1) for first in ("Christabel", "Christoffer", "Chris")],
     "no names": [(None, None, None, 1), (None, None, None, 1), ("", None, "-", 1), ("", None, "-", 1)],
+    "names among many look-alikes": [("Alex", None, f"Berg{letter}son", 1) for letter in ascii_lowercase],
     "a very common name": [("Alex", None, "Sample", 1)] * 200,
 }
 CASES = SAME_PERSON | STRANGERS
