@@ -1,5 +1,5 @@
 """Segments, scores and forecasts learned from the ERP's history.
 
 Each prediction learns only from what was known on its cutoff date, and is returned beside what
-then happened, so that it can be judged.
+then happened, so that its accuracy can be measured.
 """

@@ -95,9 +95,8 @@ def shortening_links(persons: DataFrame) -> DataFrame:
     """
     prefixes = F.transform(F.sequence(F.lit(1), F.length("first")), lambda letters: F.left("first", letters))
     middles = F.array_distinct(F.array("middle", F.left("middle", F.lit(1)), F.lit("")))
-    says_little = (F.length("short_first") < F.least(F.length("first"), F.lit(MIN_PREFIX_LENGTH))) | F.expr(
-        "short_middle = '' AND middle <> ''"
-    )
+    is_initial = F.length("short_first") < F.least(F.length("first"), F.lit(MIN_PREFIX_LENGTH))
+    says_little = is_initial | F.expr("short_middle = '' AND middle <> ''")
     short_forms = (
         persons.groupBy(*NAME)
         .agg(F.min("person_id").alias("peer"), F.collect_set("home").alias("homes"))
@@ -169,7 +168,8 @@ def customer_fuzzy_matching(spark: SparkSession, source: str) -> DataFrame:
 def _with_similar(counts: DataFrame, part: str) -> DataFrame:
     """To the number of persons with the ``same`` name, add that of those with a ``similar`` one, them included."""
     forms = counts.withColumn("form", F.explode(F.array_append(slips(part), F.col(part))))
-    crowds = forms.groupBy("form").agg(F.sum("same").alias("crowd"))
+    # Spark's size estimate ignores the explosion, so without the hint it could broadcast far too much.
+    crowds = forms.groupBy("form").agg(F.sum("same").alias("crowd")).hint("merge")
     return lookup(forms, crowds, "form").groupBy(part, "same").agg(F.expr("same + sum(crowd - same) AS similar"))
 
 

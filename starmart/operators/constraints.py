@@ -52,7 +52,11 @@ def reject_repeated_keys(rows: DataFrame, key: Sequence[str], precedence: str |
         claimants = accepted_rows(keyed) if REASON in keyed.columns else keyed
         claims = claimants.groupBy(*parts).agg(F.count("*").alias("_claims"), F.min(precedence).alias("_winner"))
         loses = F.col(precedence) != F.col("_winner")
-    contested = lookup(keyed, claims.where("_claims > 1"), parts)
+    repeated = claims.where("_claims > 1")
+    # Keys seldom repeat. Finding that out from the key columns alone spares the whole rows a shuffle.
+    if repeated.isEmpty():
+        return reject_where(rows, {})
+    contested = lookup(keyed, repeated, parts)
     return reject_where(contested, {f"repeated:{','.join(key)}": loses}).drop(*parts, "_claims", "_winner")
 
 

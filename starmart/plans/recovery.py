@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_of
 from starmart.functions.money import total_amount, total_quantity
 from starmart.operators.constraints import known_flag
+from starmart.operators.grouping import union_all
 from starmart.plans import hr, model
 from starmart.plans.builds import build_staged
 from starmart.plans.model import FACT_EMPLOYEE_DEPARTMENT
 from starmart.sources.entities import assignments
 from starmart.sources.erp import Erp
+from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import LoadRefused, insert, replace
 from starmart.warehouse.screening import prescreen
 from starmart.warehouse.store import Warehouse
@@ -35,13 +37,11 @@ STG_ASSIGNMENT_BATCH = Table(
 
 
 class BatchOutcome(NamedTuple):
-    """What became of one year's batch, and how many rows the fact held afterwards."""
+    """What became of one year's batch, and the stored fact as it stood afterwards."""
 
-    batch_year: int
-    offered_rows: int
-    bad_rows: int
-    committed: bool
-    fact_rows: int
+    year: int
+    record: LoadRecord
+    fact: DataFrame
 
 
 def backfill_assignments(warehouse: Warehouse, erp: Erp) -> list[BatchOutcome]:
@@ -60,8 +60,7 @@ def backfill_assignments(warehouse: Warehouse, erp: Erp) -> list[BatchOutcome]:
         except LoadRefused as refusal:
             log.warning("Assignments saved in %s were rolled back. %s", year, refusal)
             record = refusal.record
-        stored = warehouse.read(FACT_EMPLOYEE_DEPARTMENT).count()
-        outcomes.append(BatchOutcome(int(year), record.offered_rows, record.rejected_rows, record.committed, stored))
+        outcomes.append(BatchOutcome(int(year), record, warehouse.read(FACT_EMPLOYEE_DEPARTMENT)))
     return outcomes
 
 
@@ -87,9 +86,18 @@ def sales_control_totals(warehouse: Warehouse) -> DataFrame:
 def assignment_load_rollback(spark: SparkSession, source: str) -> DataFrame:
     """Backfill the HR fact year by year, rolling back any year with a bad row, and report each batch."""
     warehouse = Warehouse.scratch(spark, strict=True, check_text=False)
-    outcomes = backfill_assignments(warehouse, Erp.from_folder(spark, source))
+    reports = [
+        fact.selectExpr(
+            f"{year} AS batch_year",
+            f"{record.offered_rows}L AS offered_rows",
+            f"{record.rejected_rows}L AS bad_rows",
+            f"{record.committed} AS committed",
+            "count(*) AS fact_rows",
+        )
+        for year, record, fact in backfill_assignments(warehouse, Erp.from_folder(spark, source))
+    ]
     schema = "batch_year int, offered_rows bigint, bad_rows bigint, committed boolean, fact_rows bigint"
-    return spark.createDataFrame(outcomes, schema)
+    return union_all(reports) if reports else spark.createDataFrame([], schema)
 
 
 def staged_sales_restart(spark: SparkSession, source: str) -> DataFrame:

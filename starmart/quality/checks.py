@@ -65,8 +65,8 @@ def check_product_keys(spark: SparkSession, source: str) -> DataFrame:
             "repeated": F.when(is_first, F.col("in_first")).otherwise(F.col("in_second")) > 1,
         }
     )
-    judged = lookup(products, shared, "number_key").withColumn("problem", problem)
-    return judged.dropna(subset=["problem"]).select("product_id", "batch", "product_number", "problem")
+    checked = lookup(products, shared, "number_key").withColumn("problem", problem)
+    return checked.dropna(subset=["problem"]).select("product_id", "batch", "product_number", "problem")
 
 
 def check_sales_grain(spark: SparkSession, source: str) -> DataFrame:
