@@ -14,6 +14,9 @@ from starmart.scratch import write_through
 CHUNK_SIZE = 256
 _MOST_DEFERRED = 16
 
+# Probing for a pair costs about this many times as much as forming one.
+_PROBING_COST = 4
+
 
 def count_baskets(members: DataFrame) -> int:
     """The number of baskets."""
@@ -29,15 +32,22 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_size: int = CHUNK
     """``(item_a, item_b, baskets)`` for the pairs, lower item first, in at least ``min_baskets`` baskets.
 
     Items that are too rare themselves are pruned, and baskets of at most ``chunk_size`` items are
-    counted where they lie. Larger ones are never gathered; see ``_counts_with_large_baskets``.
+    counted where they lie. Larger ones are never gathered: they are cut into chunks, and if their
+    pairs would outnumber all others by far, most of those are never formed.
     """
-    large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > chunk_size)
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > chunk_size
+    work = dict(sizes.groupBy(F.when(is_large, "large").otherwise("small")).agg(F.sum(F.pow("size", 2))).collect())
     members = _only(members, item_counts(members).where(F.col("baskets") >= min_baskets))
-    if large.isEmpty():
-        counts = _summed(_pairs_within(_gathered(members, "basket")))
+    if "large" not in work:
+        pairs = _pairs_within(_gathered(members, "basket"))
     else:
-        counts = _counts_with_large_baskets(write_through(lookup(members, large, "basket")), min_baskets, chunk_size)
-    return counts.where(F.col("baskets") >= min_baskets)
+        sized = write_through(members.join(write_through(sizes.where(is_large)), "basket", "left"))
+        if work["large"] > _PROBING_COST * work.get("small", 0):
+            pairs = _pairs_by_probing(sized, min_baskets, chunk_size)
+        else:
+            pairs = _pairs_by_chunk(sized, chunk_size)
+    return _summed(pairs).where(F.col("baskets") >= min_baskets)
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -64,27 +74,31 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     return union_all(levels).selectExpr("array_append(prefix, item) AS items", "baskets")
 
 
-def _counts_with_large_baskets(sized: DataFrame, min_baskets: int, chunk_size: int) -> DataFrame:
-    """Exact counts of all pairs that can be frequent, when the rows of some baskets have a large ``size``.
+def _pairs_by_chunk(sized: DataFrame, chunk_size: int) -> DataFrame:
+    """The pairs of each basket. One that has a ``size`` is large, and each pair of its chunks is separate work."""
+    chunked = (
+        sized.where("size IS NOT NULL")
+        .withColumn("chunks", F.ceil(F.col("size") / chunk_size))
+        .withColumn("chunk", F.pmod(F.xxhash64("item"), "chunks"))
+    )
+    chunks = _gathered(chunked, "basket", "chunk", "chunks")
+    small = _gathered(sized.where("size IS NULL"), "basket")
+    return union_all([_pairs_within(small), _pairs_within(chunks), _pairs_across(chunks)])
+
+
+def _pairs_by_probing(sized: DataFrame, min_baskets: int, chunk_size: int) -> DataFrame:
+    """Like ``_pairs_by_chunk``, but only for the pairs that can be frequent.
 
     This is prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Each
     item defers its few largest baskets, fewer than ``min_baskets``, so a frequent pair still shows
-    in a smaller one. Deferred baskets are then only probed for the pairs that did show. What
-    remains of a large basket is cut into chunks, and each pair of chunks is a separate piece of work.
+    in a smaller one. Deferred baskets are then only probed for the pairs that did show.
     """
     deferrable = min(min_baskets - 1, _MOST_DEFERRED)
     in_large = sized.where("size IS NOT NULL")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     deferred = in_large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= deferrable)
-
-    chunked = (
-        in_large.join(deferred, ["basket", "item"], "left_anti")
-        .withColumn("chunks", F.ceil(F.col("size") / chunk_size))
-        .withColumn("chunk", F.pmod(F.xxhash64("item"), "chunks"))
-    )
-    chunks = _gathered(chunked, "basket", "chunk", "chunks")
-    small = _gathered(sized.where("size IS NULL"), "basket")
-    shown = _summed(union_all([_pairs_within(small), _pairs_within(chunks), _pairs_across(chunks)]))
+    counted = sized.where("size IS NULL").unionByName(in_large.join(deferred, ["basket", "item"], "left_anti"))
+    shown = _summed(_pairs_by_chunk(counted, chunk_size))
     candidates = write_through(shown.where(F.col("baskets") >= min_baskets - deferrable))
 
     deferred_of = deferred.groupBy("item").agg(F.collect_list("basket").alias("deferred"))
@@ -95,7 +109,7 @@ def _counts_with_large_baskets(sized: DataFrame, min_baskets: int, chunk_size: i
     probes = probes.select("item_a", "item_b", F.explode(either).alias("basket"))
     for item in ("item_a", "item_b"):
         probes = probes.join(in_large.withColumnRenamed("item", item), ["basket", item], "left_semi")
-    return _summed(candidates.unionByName(probes.selectExpr("item_a", "item_b", "1L AS baskets")))
+    return candidates.unionByName(probes.selectExpr("item_a", "item_b", "1L AS baskets"))
 
 
 def _only(members: DataFrame, items: DataFrame) -> DataFrame:
@@ -126,7 +140,7 @@ def _pairs_across(chunks: DataFrame) -> DataFrame:
     highs = chunks.selectExpr("basket", "explode(sequence(0L, chunk)) AS low", "chunk AS high", "items AS highs")
     # Tiles are few bytes but much work, so they are spread by count rather than coalesced by size.
     tasks = chunks.sparkSession.sparkContext.defaultParallelism
-    tiles = lows.where("low < high").join(highs, tile).repartition(tasks, *tile)
+    tiles = lows.where("low < high").join(highs.hint("merge"), tile).repartition(tasks, *tile)
     pairs = tiles.selectExpr("explode(lows) AS one", "highs").selectExpr("one", "explode(highs) AS other")
     return pairs.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "1L AS baskets")
 

@@ -9,7 +9,7 @@ from starmart.functions.text import comparable
 
 
 def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``attributes``, which has one row per key. Null matches null.
+    """Join ``rows`` to ``attributes``, which has one row per key, or a few. Null matches null.
 
     Adaptive execution splits a hot key across tasks only when a join has its shuffles to itself.
     An ordinary join shares them with any aggregation or join on the same key next to it, and the

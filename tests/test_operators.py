@@ -176,7 +176,7 @@ class TestBaskets:
         rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
         return spark.createDataFrame(rows, "basket bigint, item bigint")
 
-    @pytest.mark.parametrize(("min_baskets", "chunk_size"), [(3, 256), (1, 4), (3, 4), (5, 2)])
+    @pytest.mark.parametrize(("min_baskets", "chunk_size"), [(3, 256), (3, 30), (1, 4), (3, 4), (5, 2)])
     def test_pairs_are_exact_however_baskets_are_cut(self, members, contents, min_baskets, chunk_size):
         counts = Counter(pair for items in contents for pair in combinations(items, 2))
         expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_baskets)
