@@ -131,6 +131,7 @@ def monitor_order_intake(warehouse: Warehouse, headers: DataFrame) -> DataStream
     """Keep order counts per territory for the seven-day period that starts on each day.
 
     The state holds one row per territory and day, so it stays small without ever closing a period.
+    Spark spreads it over the shuffle partitions of the first run for good, so start with few.
     """
     period = F.window(F.col("order_date").cast("timestamp_ntz"), f"{INTAKE_DAYS} days", "1 day")
     counts = headers.groupBy("territory_id", period).agg(
