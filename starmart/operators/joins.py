@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import comparable
 
+BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``attributes``, which has one row per key, or a few. Null matches null.
@@ -21,6 +23,14 @@ def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how:
     return rows.join(attributes.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_few(narrow_rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count stored rows of a fixed, small width, and have them broadcast only if there are at most ``limit``.
+
+    Beyond the limit they are returned as they are, and a join with them shuffles.
+    """
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= limit else narrow_rows
+
+
 def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Narrow ``stored`` to the range of ``key`` that ``rows`` span, ahead of joining the two.
 

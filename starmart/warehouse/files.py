@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and keeps small text files through Hadoop's file system API. Never deletes."""
+    """Lists folders and keeps small files through Hadoop's file system API. Never deletes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -43,12 +43,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear with all its content at once; fail if the name is taken."""
         draft = self._path(self._path(path).getParent(), f"draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):

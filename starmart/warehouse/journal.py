@@ -58,7 +58,7 @@ class Journal:
     def add(self, record: LoadRecord) -> None:
         """Commit ``record``. Raises ``FileExistsError`` if another load took its number first."""
         with self._lock:
-            self._files.create_text(self._path(record.run), json.dumps(asdict(record)))
+            self._files.create(self._path(record.run), json.dumps(asdict(record)).encode())
             self._latest = record
 
     def entry(self, run: int) -> LoadRecord:
