@@ -23,12 +23,12 @@ def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how:
     return rows.join(attributes.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_few(narrow_rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count stored rows of a fixed, small width, and have them broadcast only if there are at most ``limit``.
+def broadcast_if_few(rows: DataFrame, counting: DataFrame | None = None) -> DataFrame:
+    """Have stored, narrow rows broadcast only if a count finds few; otherwise a join with them shuffles.
 
-    Beyond the limit they are returned as they are, and a join with them shuffles.
+    Rows that gather lists have no fixed width, so pass the lists' elements as ``counting``.
     """
-    return F.broadcast(narrow_rows) if narrow_rows.count() <= limit else narrow_rows
+    return F.broadcast(rows) if (rows if counting is None else counting).count() <= BROADCAST_ROWS else rows
 
 
 def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
