@@ -6,6 +6,7 @@ quality, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embeddin
 """
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,21 @@ from pyspark.sql import functions as F
 from starmart.llm.decontamination import find_benchmark_passages
 from starmart.llm.dedup.minhash import Likeness
 from starmart.llm.dedup.near_duplicates import group_near_duplicates
+from starmart.llm.fitting import is_held_out
+from starmart.llm.html.extraction import general_model
 from starmart.llm.packing import pack_documents
+from starmart.llm.pii.replacement import replace_personal_data
+from starmart.llm.quality import fit_quality
 from starmart.llm.search import quantised, top_matches
+from starmart.llm.secrets.examples import typical_findings
+from starmart.llm.secrets.scan import fit_secret_forest, scan_for_secrets
 from starmart.llm.sharding import assign_shards
+from starmart.llm.toxicity import fit_toxicity
 from starmart.scratch import write_through
 
 END_OF_DOCUMENT = 1
+LEAST_QUALITY = 0.3
+SURROGATE_KEY_SETTING = "spark.starmart.surrogates.secret"
 
 _VOCABULARY = "word_bpe_49k.json"
 _ROW_OVERHEAD_BYTES = 16
@@ -29,11 +39,29 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out fifth."""
+    return read_table(spark, source, "labels").where(~is_held_out())
+
+
 def default_tokenizer() -> str:
     """The usual vocabulary file, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], _VOCABULARY)
 
 
+def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every text with look-alikes in place of its personal data, and where they stand.
+
+    The key is the session's setting ``SURROGATE_KEY_SETTING``, which Spark hides from its logs.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so anyone can test guesses at the real values", stacklevel=2)
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(documents, (key or "public key for trial runs").encode())
+    return replaced.withColumn("n_surrogates", F.size("surrogates"))
+
+
 def packed_pieces(spark: SparkSession, source: str, capacity: int = 4096, tokenizer_file: str = "") -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     return pack_documents(
@@ -52,6 +80,23 @@ def near_duplicate_groups(
     return group_near_duplicates(read_table(spark, source, "documents"), Likeness(shingle_words, threshold))
 
 
+def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.5) -> DataFrame:
+    """How likely each document is toxic, learned from the labels outside the held-out fifth."""
+    documents = read_table(spark, source, "documents")
+    return _predictions(fit_toxicity(documents, training_labels(spark, source)).score(documents), threshold)
+
+
+def quality_scores(spark: SparkSession, source: str, threshold: float = LEAST_QUALITY) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels outside the held-out fifth."""
+    documents = read_table(spark, source, "documents")
+    return _predictions(fit_quality(documents, training_labels(spark, source)).score(documents), threshold)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def balanced_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
     """A manifest that deals the documents into shards of nearly equal bytes, equal texts together.
 
@@ -75,6 +120,19 @@ def nearest_embeddings(spark: SparkSession, source: str, k: int = 5, query_every
     return top_matches(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page as plain text, without menus, adverts, comments and the like."""
+    extracted = general_model().extract(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def redacted_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Every text with its credentials masked, and where they stood. A document's ``source`` serves as its path."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text", "source")
+    scanned = scan_for_secrets(documents, fit_secret_forest(typical_findings(spark)), path="source")
+    return scanned.select("doc_id", "text", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")
+
+
 def benchmark_overlap(spark: SparkSession, source: str, window: int = 10) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and a digest of the items they are from."""
     documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
