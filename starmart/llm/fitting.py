@@ -104,17 +104,19 @@ def logistic_regression(features: np.ndarray, targets: np.ndarray, weights: np.n
 
 @dataclass(frozen=True)
 class Calibration:
-    """Platt scaling: turns a model's raw value into the probability of the label."""
+    """Platt scaling: turns a model's raw value per text, or a row of a few, into the probability of the label."""
 
-    slope: float
-    intercept: float
+    coefficients: np.ndarray
 
     @classmethod
-    def fit(cls, values: np.ndarray, labels: np.ndarray) -> "Calibration":
+    def fit(cls, values: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> "Calibration":
         """Targets stop short of 0 and 1 by one imagined counterexample, so separable classes give a finite slope."""
         targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
-        ones = np.ones(len(values))
-        return cls(*logistic_regression(np.column_stack([values, ones]), targets, ones, penalty=1e-3))
+        return cls(logistic_regression(_with_intercept(values), targets, np.ones(len(values)), penalty))
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        return logistic(self.slope * values.astype(float) + self.intercept)
+        return logistic((_with_intercept(values) * self.coefficients).sum(axis=1))
+
+
+def _with_intercept(values: np.ndarray) -> np.ndarray:
+    return np.column_stack([values, np.ones(len(values))])

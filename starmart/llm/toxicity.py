@@ -1,9 +1,10 @@
 """Toxicity scores from a string-kernel support vector machine that sees through gaps and inserted characters.
 
-A sentence, or any longer text, is as toxic as its worst word, so one insult isn't diluted by a long
-document. Labels are given for sentences or texts, not words, which makes training a multiple-instance
-problem (Andrews et al., 2002): all words of clean texts are negative, and each toxic text contributes
-the word that currently explains it best. Scoring is one pass without a shuffle.
+The machine gives every word a margin, and a sentence or longer text is scored from its worst words, so
+insults aren't averaged away in a long document. Labels are given for sentences or texts, not words,
+which makes training a multiple-instance problem (Andrews et al., 2002): the words of clean texts are
+negative, and each toxic text contributes the word that currently explains it best, its witness.
+Scoring is one pass without a shuffle.
 """
 
 import random
@@ -24,8 +25,10 @@ from starmart.llm.string_kernel import LONGEST_WORD, KernelMachine, Spellings
 from starmart.llm.tasks import per_text
 from starmart.llm.words import WordMemo
 
-# The margin of a clean word. Lower ones say no more, and texts without words get it too.
-_CLEAN = -1.0
+# The margins of a clearly clean and a clearly toxic word; those beyond say no more.
+_CLEAN, _TOXIC = -1.0, 1.0
+# From this share of a text's words on, toxic ones are no accident.
+_DENSE = 0.01
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 800
 _DISGUISES_PER_WORD = 6
@@ -39,7 +42,7 @@ _MAY_BE_SPACED_OUT = r" \pL[ .*_-]{1,3}\pL[ .*_-]"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine for words, and the calibration of a text's greatest margin."""
+    """A fitted machine for words, and the calibration of their margins into a text's score."""
 
     machine: KernelMachine = field(compare=False)
     calibration: Calibration = field(compare=False)
@@ -53,8 +56,7 @@ class ToxicityModel:
         """
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins, counts = _memo_for(self).for_words_of(_close_gaps(texts))
-            return pa.array(self.calibration(greatest_of_each(margins.to_numpy(), counts, _CLEAN)))
+            return pa.array(self.calibration(_evidence(texts, _memo_for(self))))
 
         score = per_text(documents.sparkSession, toxicity, "double", slice_bytes=_SLICE_BYTES)
         return documents.withColumn("score", score)
@@ -76,8 +78,21 @@ def fit_toxicity(
     examples = _Examples(texts, is_toxic)
     learnable = examples.in_toxic.any() and examples.in_clean.any()
     machine = _fit_machine(examples, landmarks) if learnable else KernelMachine.constant(_CLEAN)
-    greatest = examples.greatest_per_text(np.maximum(machine.margins(examples.spellings), _CLEAN))
-    return ToxicityModel(machine, Calibration.fit(greatest, is_toxic))
+    evidence = _evidence(texts, _margins_of_tokens(machine))
+    return ToxicityModel(machine, Calibration.fit(evidence, is_toxic, penalty=0.05))
+
+
+def _evidence(texts: pa.Array, margins_of_tokens: WordMemo) -> np.ndarray:
+    """Per text: the margins of its two worst words, and how densely toxic words occur."""
+    margins, counts = margins_of_tokens.for_words_of(_close_gaps(texts))
+    margins = margins.to_numpy()
+    notable = np.flatnonzero(margins > _CLEAN)
+    text, margins = np.searchsorted(np.cumsum(counts), notable, "right"), margins[notable]
+    worst = np.full((len(texts), 2), _CLEAN)
+    rank = spread(np.bincount(text, minlength=len(texts)))[1]
+    worst[text[rank < 2], rank[rank < 2]] = margins[np.lexsort((-margins, text))][rank < 2]
+    share = np.bincount(text, np.clip(margins + 0.5, 0, 1), len(texts)) / np.maximum(counts, 1)
+    return np.column_stack([worst, np.minimum(share / _DENSE, 1)])
 
 
 def _close_gaps(texts: pa.Array) -> pa.Array:
@@ -103,11 +118,16 @@ def _readings(token: str) -> list[str]:
 
 @lru_cache(maxsize=1)
 def _memo_for(model: ToxicityModel) -> WordMemo:
+    """One memo per process, so that successive tasks share it."""
+    return _margins_of_tokens(model.machine)
+
+
+def _margins_of_tokens(machine: KernelMachine) -> WordMemo:
     def greatest_margins(tokens: list[str]) -> pa.Array:
         readings = [_readings(token) for token in tokens]
-        margins = model.machine.margins(Spellings([word for words in readings for word in words]))
+        margins = machine.margins(Spellings([word for words in readings for word in words]))
         counts = np.fromiter(map(len, readings), np.int64)
-        return pa.array(greatest_of_each(np.maximum(margins, _CLEAN), counts, _CLEAN))
+        return pa.array(greatest_of_each(np.clip(margins, _CLEAN, _TOXIC), counts, _CLEAN))
 
     return WordMemo(greatest_margins)
 
@@ -128,12 +148,10 @@ class _Examples:
         self.in_toxic = np.bincount(self._word[self._is_toxic], minlength=len(numbers))
         self.in_clean = np.bincount(self._word[~self._is_toxic], minlength=len(numbers))
 
-    def greatest_per_text(self, of_word: np.ndarray) -> np.ndarray:
-        return greatest_of_each(of_word[self._word], self._counts, _CLEAN)
-
     def witness_counts(self, of_word: np.ndarray) -> np.ndarray:
         """Of how many toxic texts each word has the greatest value."""
-        leads = of_word[self._word] == np.repeat(self.greatest_per_text(of_word), self._counts)
+        values = of_word[self._word]
+        leads = values == np.repeat(greatest_of_each(values, self._counts, 0), self._counts)
         return np.bincount(self._word[leads & self._is_toxic], minlength=len(self.words))
 
     def first_suspicion(self) -> np.ndarray:
