@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import as_lists
 from starmart.llm.fitting import bounded_sample
 from starmart.llm.html.layouts import labelled_pages
-from starmart.llm.html.outline import BOILERPLATE_HINTS, HINTS, ROOT, TEXT, Outline
+from starmart.llm.html.outline import BOILERPLATE_HINTS, CONTENT_HINT, HINTS, LAYOUT_HINTS, ROOT, TEXT, Outline
 from starmart.llm.random_fields import RandomField, Trees, levels_of
 from starmart.llm.tasks import per_text, readable
 
@@ -84,7 +84,7 @@ def fit_main_text(pages: DataFrame, max_examples: int = 1000, max_bytes: int = 1
 @cache
 def general_model() -> MainTextModel:
     """A model for use without labelled pages of one's own, trained on the library's catalogue of layouts."""
-    return _fit(*zip(*labelled_pages(400, seed=0)))
+    return _fit(*zip(*labelled_pages(500, seed=0)))
 
 
 def _fit(pages: Sequence[str], main_texts: Sequence[str]) -> MainTextModel:
@@ -96,7 +96,7 @@ def _fit(pages: Sequence[str], main_texts: Sequence[str]) -> MainTextModel:
     holds_all = (right > 0) & (right == sums.of_page(right)) & (outline.chars == 0)
     is_frame = (sums.below(holds_all) > holds_all) | (outline.depth == 0) & (right == 0)
     states = np.select([is_frame, right > 0], [FRAME, CONTENT], BOILERPLATE)
-    return MainTextModel(RandomField.fit(trees, states, states=3, edge_kinds=_EDGE_KINDS, penalty=0.3, steps=120))
+    return MainTextModel(RandomField.fit(trees, states, states=3, edge_kinds=_EDGE_KINDS, penalty=0.2, steps=120))
 
 
 class _Sums:
@@ -135,17 +135,18 @@ def _trees_of(outline: Outline) -> Trees:
     group = np.array([_GROUP_OF_TAG.get(tag, 0) for tag in outline.tags], np.int64)
     is_a = {name: group == number for number, name in enumerate(_TAG_GROUPS)}
     chars, own_prose = sums.below(outline.chars), outline.chars - outline.link_chars
-    link_share = sums.below(outline.link_chars) / np.maximum(chars, 1)
     prose = sums.below(own_prose)
 
-    # A name like "has-sidebar" on a wrapper of the title and much of the prose doesn't mark boilerplate.
-    named = (outline.hints & BOILERPLATE_HINTS > 0) | is_a["aside"] | is_a["form"] | is_a["header"]
-    holds_title = sums.below(is_a["title"]) > 0
-    wraps = (sums.below(is_a["main"]) > 0) | holds_title & (prose > sums.of_page(prose) / 3)
-    is_article = is_a["article"] & (sums.above(named & ~wraps) == 0)
-    heads_article = holds_title & (sums.above(is_article | is_a["main"] | (outline.hints == 1)) > 0)
-    marked = named & ~wraps & ~heads_article
+    # Forms and elements named after the layout may be boilerplate, or may wrap the article or its title.
+    surely_marked = (outline.hints & BOILERPLATE_HINTS & ~LAYOUT_HINTS > 0) | is_a["aside"]
+    named = (outline.hints & LAYOUT_HINTS > 0) | is_a["form"] | is_a["header"]
+    holds_title = (sums.below(is_a["title"]) > 0) & ~surely_marked
+    claims_content = is_a["article"] | is_a["main"] | (outline.hints == CONTENT_HINT)
+    wraps = (sums.below(is_a["main"]) > 0) | (chars == sums.of_page(chars)) & ~surely_marked
+    wraps |= holds_title & ((sums.below(claims_content) > 0) | (prose > sums.of_page(prose) / 2)) & ~is_a["header"]
+    marked = (surely_marked | named & ~(holds_title & (sums.above(claims_content) > 0))) & ~wraps
     unmarked = sums.above(marked) == 0
+    is_article = is_a["article"] & unmarked
 
     # The densest element has the most unmarked prose in its own text and paragraphs.
     flows = is_a["paragraph"] | is_a["title"] | is_a["heading"] | is_a["item"]
@@ -155,18 +156,26 @@ def _trees_of(outline: Outline) -> Trees:
     free_prose, titles = sums.below(own_prose * unmarked), is_a["title"] & unmarked
     titles_so_far = np.cumsum(titles) - sums.of_page(np.cumsum(titles))
 
+    # Links give away a menu, but a single paragraph or table cell may well be nothing else.
+    blocks = sums.below(is_a["text"])
+    link_share = sums.below(outline.link_chars) / np.maximum(chars, 1)
+    link_share[flows | is_a["text"] | is_a["table"] & (blocks == 1)] = 0
+
     features = [
         np.ones(len(parent)),
         *is_a.values(),
         *[(outline.hints >> bit & 1) * (marked | (bit == 0)) for bit in range(len(HINTS))],
         marked,
         np.log1p(chars) / 8,
-        np.log1p(chars / np.maximum(sums.below(is_a["text"]), 1)) / 6,
+        np.log1p(chars / np.maximum(blocks, 1)) / 6,
         chars == 0,
-        link_share * ~(flows | is_a["text"]),
-        (link_share > 0.6) * ~(flows | is_a["text"]),
+        link_share,
+        link_share > 0.6,
         free_prose / np.maximum(sums.of_page(free_prose), 1),
         densest,
+        is_article,
+        claims_content & unmarked & (sums.below(densest) > 0),
+        sums.of_page(free_prose) == 0,
         sums.below(densest) > densest,
         sums.apart_from(densest),
         sums.below(titles) > 0,

@@ -27,14 +27,15 @@ class _Page:
 
     def draw(self) -> tuple[str, str]:
         above = self._some_of(0.55, self._notice, self._header, self._menu, self._advert)
-        article = self._article() if self._happens(0.96) else ""
+        # Where the markup tells nothing, a page without an article can't be told from one with a short article.
+        article = "" if self._happens(0.05 * self._named) else self._article()
         centre = self._some_of(0.2, self._menu) + article + self._some_of(0.3, self._comments, self._teasers, self._form)
         columns = [self._wrap(centre, "main" if self._happens(self._semantic) else "div", 0.55)]
         columns.insert(self._chance.randrange(2), self._some_of(0.5, self._sidebar))
         if self._happens(0.1):
             middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
         else:
-            middle = self._wrap("".join(columns), self._pick("div", 'div id="content"', 'div class="has-sidebar"'), 0.4)
+            middle = self._wrap("".join(columns), self._pick("div", "div", 'div id="content"'), 0.4)
         page = above + middle + self._some_of(0.15, self._advert, self._notice) + self._some_of(0.9, self._footer)
         return self._wrap(page, self._pick("div", "div", "form"), 0.3), "\n".join(self._main_blocks)
 

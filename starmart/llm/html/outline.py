@@ -24,7 +24,9 @@ HINTS = {
     "extra": "login newsletter popular recommended related search share sharing signup social subscribe tags teaser",
 }
 _HINT_OF_WORD = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
-BOILERPLATE_HINTS = (1 << len(HINTS)) - 2
+CONTENT_HINT = _HINT_OF_WORD["content"]
+LAYOUT_HINTS = _HINT_OF_WORD["menu"] | _HINT_OF_WORD["header"] | _HINT_OF_WORD["sidebar"]
+BOILERPLATE_HINTS = (1 << len(HINTS)) - 1 - CONTENT_HINT
 
 # Element names by their part in the HTML standard.
 _INLINE = frozenset(
@@ -53,6 +55,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as "has-sidebar" or "tag-cookies" describe a state or a topic, not what the element is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -151,6 +155,7 @@ class _PageReader:
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """An element's hints as bits, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = _NAME_PART.findall(_MODIFIER.sub("", names))
     hints = sum({_HINT_OF_WORD.get(word.lower(), 0) for word in words})
     return hints, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
