@@ -47,7 +47,7 @@ def confirmed_links(texts: DataFrame, members: DataFrame, likeness: Likeness, bl
     parts = write_through(parts.withColumn("part", F.coalesce("part", "doc_id")).drop("blocks"))
     crowd = write_through(texts.join(broadcast_if_few(parts), "doc_id"))
     tiles = _tiles_across_parts(write_through(_able_to_cross(crowd, likeness)))
-    tiled = crowd.select("doc_id", "text").join(tiles, "doc_id").withColumn("tile", F.explode("tiles"))
+    tiled = crowd.join(tiles, "doc_id").withColumn("tile", F.explode("tiles"))
     return links.union(_links_within_tiles(tiled, likeness))
 
 
