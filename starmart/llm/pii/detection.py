@@ -26,7 +26,7 @@ _HEX = "[0-9a-fA-F]{1,4}"
 _PATTERNS = [
     ("email", "@", r"(?<![\w.%+-])([\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})"),
     ("iban", r"[A-Z]{2}\d\d", r"(?a)\b([A-Z]{2}\d\d ?[A-Z\d]{4} ?\d{4}(?: ?[A-Z\d]{4}){1,5}(?: ?\d{1,3})?)\b"),
-    ("card", r"\d{4}[ -]?\d{4}", r"(?a)(?<![\w+-])([2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5}))(?!-?\w)"),
+    ("card", r"\d{4}[ -]?\d{4}", r"(?a)(?<![\w+-])(\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5}))(?!-?\w)"),
     ("ssn", r"\d-\d\d-\d", r"(?a)(?<![\w-])(\d{3}-\d\d-\d{4})(?!-?\w)"),
     ("ipv4", r"\d\.\d+\.\d", rf"(?a)(?<!\w)(?<!\d\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)"),
     ("ipv6", rf":{_HEX}:", rf"(?<![\w:])((?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}})(?![\w:])"),
