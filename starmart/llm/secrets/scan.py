@@ -45,8 +45,14 @@ def scan_for_secrets(documents: DataFrame, forest: Forest, path: str | None = No
     has_candidates = F.size("values") > 0
     rows = rows.withColumn("gaps", F.when(has_candidates, F.split("text", CANDIDATE)).otherwise(F.array(F.lit(""))))
     gaps, scores = F.col("gaps"), F.col("scores")
-    measured = F.transform("values", lambda value, n: features(value, gaps[n], gaps[n + 1], F.col("path")))
-    rows = rows.withColumn("features", measured).withColumn("scores", forest.probabilities("features"))
+
+    def measure(value: Column, n: Column) -> Column:
+        # The word before a candidate may be one itself, as in "Authorization: Bearer ...".
+        before = F.concat_ws("", F.get("values", n - 1), gaps[n])
+        return features(value, before, gaps[n + 1], F.col("path"))
+
+    rows = rows.withColumn("features", F.transform("values", measure))
+    rows = rows.withColumn("scores", forest.probabilities("features"))
 
     masked = F.transform("values", lambda value, n: F.when(scores[n] >= threshold, MASK).otherwise(value))
     redacted = F.array_join(F.zip_with(gaps, masked, lambda gap, value: F.concat_ws("", gap, value)), "")
