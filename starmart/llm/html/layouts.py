@@ -26,6 +26,9 @@ class _Page:
         self._main_blocks: list[str] = []
 
     def draw(self) -> tuple[str, str]:
+        if self._happens(0.06):
+            fragment = self._article() if self._happens(0.3) else self._wrap(self._content(self._pick(1, 50)), "p", 0.4)
+            return fragment, "\n".join(self._main_blocks)
         above = self._some_of(0.55, self._notice, self._header, self._menu, self._advert)
         # Where the markup tells nothing, a page without an article can't be told from one with a short article.
         article = "" if self._happens(0.05 * self._named) else self._article()

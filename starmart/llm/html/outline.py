@@ -117,14 +117,14 @@ class _PageReader:
             return
         hints, is_hidden = _read_attributes(attributes)
         self._in_link |= tag == "a"
-        if is_hidden or tag in _NOT_RENDERED:
+        while tag not in _INLINE and tag not in _NOT_RENDERED and self._open[-1][0] in _ENDS.get(tag, ("p",)):
+            self._end(self._open[-1][0])
+        if is_hidden or tag in _NOT_RENDERED or not self._open[-1][2]:
             if not attributes.endswith("/"):
                 self._push(tag, self._open[-1][1], False)
         elif tag not in _INLINE or hints & BOILERPLATE_HINTS:
-            while tag not in _INLINE and self._open[-1][0] in _ENDS.get(tag, ("p",)):
-                self._end(self._open[-1][0])
             self._end_run()
-            self._push(tag, self._add_node(tag, "", hints, 0), self._open[-1][2])
+            self._push(tag, self._add_node(tag, "", hints, 0), True)
 
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"
