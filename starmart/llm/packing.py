@@ -163,7 +163,8 @@ def _merge_bins(bins: DataFrame, capacity: int, bins_per_task: int) -> DataFrame
         opener, shift, fill = best_fit(items["fill"].to_numpy(), capacity)
         with_room = np.flatnonzero((shift == 0) & (fill < capacity))
         handed_up = np.zeros(len(ids), bool)
-        handed_up[with_room[np.argsort(fill[with_room], kind="stable")[: len(ids) // FAN_IN]]] = True
+        emptiest = np.argsort(fill[with_room], kind="stable")[: math.ceil(len(ids) / FAN_IN)]
+        handed_up[with_room[emptiest]] = True
         return pa.table({"sequence_id": ids, "target": ids[opener], "shift": shift, "fill": fill, "up": handed_up})
 
     tasks = max(1, math.ceil(bins.count() / bins_per_task))
