@@ -106,7 +106,7 @@ def product_recommendations(
     spark: SparkSession, source: str, cutoff: date = date(2014, 7, 1), length: int = 10
 ) -> DataFrame:
     """For each customer who bought before ``cutoff``, the best products that they hadn't bought yet."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     earlier = erp.headers.where(F.col("order_date") < date_literal(cutoff))
     products = erp.products.selectExpr("product_id AS item")
     purchases = (

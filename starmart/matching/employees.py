@@ -17,7 +17,7 @@ def employee_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     Records belong together if a chain of shared national ids or logins connects them. Blank values
     connect nothing.
     """
-    employees = Erp.from_folder(spark, source).employees
+    employees = Erp.at(spark, source).employees
     identifiers = (
         employees.select("employee_id", *[text_key(name).alias(name) for name in IDENTIFIERS])
         .unpivot("employee_id", list(IDENTIFIERS), "kind", "identifier")

@@ -65,5 +65,5 @@ def export_flat_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 def sales_flat_export(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export every order line with all its descriptive attributes, and read it from the view."""
     warehouse = Warehouse.at(spark, location)
-    export_flat_sales(warehouse, Erp.from_folder(spark, source))
+    export_flat_sales(warehouse, Erp.at(spark, source))
     return read_view(warehouse, FLAT_SALES_VIEW)

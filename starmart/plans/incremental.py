@@ -52,21 +52,21 @@ def split_at(rows: DataFrame, cutover: date) -> tuple[DataFrame, DataFrame]:
 
 def load_new_departments(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The department dimension after two insert-only runs, with the run that added each row."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, "erp_department"), erp]
     return replay(Warehouse.scratch(spark), hr.load_departments, states, model.DIM_DEPARTMENT)
 
 
 def load_new_territories(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The territory dimension after two insert-only runs, with the run that added each row."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, "erp_territory"), erp]
     return replay(Warehouse.scratch(spark), sales.load_territories, states, model.DIM_TERRITORY)
 
 
 def load_new_customers(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The customer dimension after two insert-only runs. An account waits until its person is saved."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, "erp_customer", "erp_person"), erp]
     return replay(Warehouse.scratch(spark), sales.load_customers, states, model.DIM_CUSTOMER)
 
@@ -76,7 +76,7 @@ def load_new_employees(spark: SparkSession, source: str) -> DataFrame:
 
     Edits of stored employees are ignored, but one that repairs a rejected employee lets them in.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     edited = erp.with_table("erp_employee", latest_edits(erp.employee_updates, "employee_id"))
     return replay(Warehouse.scratch(spark), hr.load_employees, [erp, edited], model.DIM_EMPLOYEE)
 
@@ -86,21 +86,21 @@ def load_new_products(spark: SparkSession, source: str) -> DataFrame:
 
     The key is the product number, so a renumbered product gains a second row.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     edited = erp.with_table("erp_product", latest_edits(erp.product_updates, "product_id"))
     return replay(Warehouse.scratch(spark), sales.load_products, [erp, edited], model.DIM_PRODUCT)
 
 
 def load_new_dates(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The date dimension after two plain runs, which store triples with a null date twice."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, *ORDER_TABLES), erp]
     return replay(Warehouse.scratch(spark), sales.load_dates, states, model.DIM_DATE)
 
 
 def dim_date_repeatable_keys(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The date dimension after three idempotent runs: each triple once, under a reproducible key."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, *ORDER_TABLES), erp, erp]
     return replay(Warehouse.scratch(spark), partial(sales.load_dates, idempotent=True), states, model.DIM_DATE)
 
@@ -120,14 +120,14 @@ def _replay_assignments(spark: SparkSession, source: str, cutover: date, idempot
         hr.load_dimensions(warehouse, seen)
         hr.load_assignments(warehouse, seen, idempotent)
 
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, "erp_employee", "erp_department_history"), erp]
     return replay(Warehouse.scratch(spark, check_text=False), run, states, model.FACT_EMPLOYEE_DEPARTMENT)
 
 
 def load_new_sales_facts(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The sales fact after two direct runs, with the runs that added each fact and its date row."""
-    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    erp, warehouse = Erp.at(spark, source), Warehouse.scratch(spark)
     master_data = (sales.load_products, sales.load_customers, sales.load_territories)
     side_by_side(spark, [partial(load, warehouse, erp) for load in master_data])
     for seen in (erp.saved_before(cutover, *ORDER_TABLES), erp):
@@ -144,7 +144,7 @@ def direct_rerun_growth(spark: SparkSession, source: str) -> DataFrame:
 
     A second run should add nothing. What it does add comes from open assignments and null dates.
     """
-    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    erp, warehouse = Erp.at(spark, source), Warehouse.scratch(spark)
     stars = (builds.build_direct_sales, builds.build_direct_hr)
     for _ in range(2):
         side_by_side(spark, [partial(build, warehouse, erp, reset=False) for build in stars])
@@ -157,6 +157,6 @@ def direct_rerun_growth(spark: SparkSession, source: str) -> DataFrame:
 def assignment_repeatable_keys(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """Every history row under a dense key that continues across loads and is the same on any cluster."""
     warehouse = Warehouse.scratch(spark)
-    for batch in split_at(Erp.from_folder(spark, source).history, cutover):
+    for batch in split_at(Erp.at(spark, source).history, cutover):
         insert(warehouse, NUMBERED_HISTORY, batch)
     return warehouse.read(NUMBERED_HISTORY)

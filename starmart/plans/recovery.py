@@ -94,7 +94,7 @@ def assignment_load_rollback(spark: SparkSession, source: str) -> DataFrame:
             f"{record.committed} AS committed",
             "count(*) AS fact_rows",
         )
-        for year, record, fact in backfill_assignments(warehouse, Erp.from_folder(spark, source))
+        for year, record, fact in backfill_assignments(warehouse, Erp.at(spark, source))
     ]
     schema = "batch_year int, offered_rows bigint, bad_rows bigint, committed boolean, fact_rows bigint"
     return union_all(reports) if reports else spark.createDataFrame([], schema)
@@ -106,7 +106,7 @@ def staged_sales_restart(spark: SparkSession, source: str) -> DataFrame:
     The second half shares nothing with the first but the files under the warehouse's root.
     """
     interrupted = Warehouse.scratch(spark)
-    build_staged(interrupted, Erp.from_folder(spark, source), [model.SALES], with_facts=False)
+    build_staged(interrupted, Erp.at(spark, source), [model.SALES], with_facts=False)
     reopened = Warehouse(spark, interrupted.root, interrupted.name)
-    build_staged(reopened, Erp.from_folder(spark, source), [model.SALES], resume=True)
+    build_staged(reopened, Erp.at(spark, source), [model.SALES], resume=True)
     return sales_control_totals(reopened)

@@ -69,5 +69,5 @@ def stage_sales_lines(spark: SparkSession, source: str, location: str | None = N
 
 def _staged(spark: SparkSession, source: str, location: str | None, table: Table) -> DataFrame:
     warehouse = Warehouse.at(spark, location)
-    STAGING_LOADS[table](warehouse, Erp.from_folder(spark, source))
+    STAGING_LOADS[table](warehouse, Erp.at(spark, source))
     return warehouse.read(table)

@@ -27,7 +27,7 @@ DATE_SEQUENCES = {
 
 def audit_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Order lines that occur more than once, and what the surplus copies add to quantity and sales."""
-    lines = Erp.from_folder(spark, source).lines
+    lines = Erp.at(spark, source).lines
     surplus = F.col("copies") - 1
     return (
         lines.groupBy(*lines.columns)
@@ -45,7 +45,7 @@ def audit_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
 def audit_assignment_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of one employee's assignments that share days, which summed tenure counts twice."""
     periods = (
-        as_saved(Erp.from_folder(spark, source).history)
+        as_saved(Erp.at(spark, source).history)
         .where("department_id IS NOT NULL AND start_date <= end_date")
         .select("employee_id", "department_id", "start_date", "end_date")
         .distinct()
@@ -62,7 +62,7 @@ def audit_assignment_overlaps(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_customer_name_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Full names that several customers share once case and trailing spaces are ignored."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     lowest_id = F.min("first_customer_id").alias("first_customer_id")
     customer_count = F.sum("customer_count").alias("customer_count")
     accounts = erp.customers.groupBy("person_id").agg(
@@ -82,7 +82,7 @@ def audit_customer_name_duplicates(spark: SparkSession, source: str) -> DataFram
 
 def audit_order_sample(spark: SparkSession, source: str, fraction: float = 0.02, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each territory's orders in each year, with weights for extrapolating."""
-    headers = Erp.from_folder(spark, source).headers.select(
+    headers = Erp.at(spark, source).headers.select(
         "sales_order_id", "territory_id", F.year("order_date").alias("order_year"), "customer_id", "order_date"
     )
     sample = stratified_sample(headers, ["territory_id", "order_year"], "sales_order_id", fraction, seed)
@@ -95,7 +95,7 @@ def audit_price_outliers(spark: SparkSession, source: str) -> DataFrame:
     The usual price is the most frequent positive one, and the lowest if several are.
     """
     prices = (
-        Erp.from_folder(spark, source)
+        Erp.at(spark, source)
         .lines.where("unit_price > 0")
         .groupBy("product_id", "unit_price")
         .agg(F.count("*").alias("line_count"), total_amount("line_total").alias("amount"))
@@ -111,7 +111,7 @@ def audit_price_outliers(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_impossible_dates(spark: SparkSession, source: str) -> DataFrame:
     """Records with a date before one that it should follow, which makes ages, tenure or lead times negative."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     careers = erp.history.join(erp.employees.select("employee_id", "hire_date"), "employee_id", "left")
     dated = erp.with_table("erp_department_history", careers)
 

@@ -45,7 +45,7 @@ def check_product_keys(spark: SparkSession, source: str) -> DataFrame:
 
     Batch 1 is the first extract; batch 2 is the latest state of products known only from updates.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     additions = latest_edits(erp.product_updates.drop("name", "make_flag"), "product_id")
     batches = (erp.products, additions.join(erp.products, "product_id", "left_anti"))
     products = union_all(
@@ -73,7 +73,7 @@ def check_sales_grain(spark: SparkSession, source: str) -> DataFrame:
     """The sales keys that have a null column or several lines, which is why the fact aggregates."""
     has_null = F.isnull("territory_id") | F.isnull("product_key")
     return (
-        numbered_lines(Erp.from_folder(spark, source))
+        numbered_lines(Erp.at(spark, source))
         .groupBy("territory_id", text_key("product_number").alias("product_key"), "customer_id", "order_date")
         .agg(F.count("*").alias("line_count"), F.count_distinct("sales_order_id").alias("order_count"))
         .withColumn("problem", first_that_applies({"null_key": has_null, "repeated": F.col("line_count") > 1}))
@@ -92,7 +92,7 @@ def missing_ids(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """The ids that history rows, lines and headers refer to but that no dimension would hold."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     links = [
         ("erp_department_history", "employee_id", erp.employees),
         ("erp_department_history", "department_id", erp.departments),
@@ -111,7 +111,7 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def check_required_values(spark: SparkSession, source: str) -> DataFrame:
     """The source rows that lack a required value, by table, column and the row's own id."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     gaps = union_all(
         _identified(erp, table).where(F.isnull(column)).selectExpr("table_name", f"'{column}' AS column_name", "row_id")
         for table, columns in REQUIRED_VALUES.items()
@@ -122,14 +122,14 @@ def check_required_values(spark: SparkSession, source: str) -> DataFrame:
 
 def check_gender_codes(spark: SparkSession, source: str) -> DataFrame:
     """The employee rows, first or updated, whose gender the dimension would refuse."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     rows = as_first_edits(erp.employees).unionByName(erp.employee_updates)
     return rows.where(~is_one_of("gender", model.GENDER_CODES)).select("employee_id", "update_id", "gender").distinct()
 
 
 def check_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Every source text that is too long for its warehouse column, found in one scan per table."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
 
     def too_long_in(table: str) -> DataFrame:
         measured = [

@@ -30,7 +30,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def profile_source_columns(spark: SparkSession, source: str) -> DataFrame:
     """A profile of every source column, showing which keys and limits the warehouse can declare."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     return union_all(
         profile_columns(erp.table(table)).select(F.lit(table).alias("table_name"), "*") for table in PROFILED_TABLES
     )
@@ -43,7 +43,7 @@ def profile_arrival_delays(spark: SparkSession, source: str) -> DataFrame:
     """
     after_close = F.col("arrived_at").cast("date") > F.last_day("order_date")
     histogram = (
-        order_lines(Erp.from_folder(spark, source))
+        order_lines(Erp.at(spark, source))
         .groupBy(month_of("order_date").alias("order_month"), days_between("order_date", "arrived_at").alias("days"))
         .agg(F.count("*").alias("frequency"), F.sum(F.when(after_close, F.col("line_total"))).alias("missed"))
     )

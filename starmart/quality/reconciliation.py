@@ -20,7 +20,7 @@ SALES_GRAIN = ("territory_id", "product_id", "customer_id", "order_date")
 
 def reconcile_sales_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every order line and its amount by month of entry: loaded, or lost for the first reason that applies."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     numbered = erp.products.withColumn("number_key", text_key("product_number"))
     loadable = numbered.where(F.isnotnull("number_key") & text_fits("erp_product")).select("number_key").distinct()
     products = lookup(numbered, loadable.withColumn("loadable", F.lit(True)), "number_key").select(
@@ -63,7 +63,7 @@ def reconcile_sales_lines(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_date_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Per order date, how far looking up the date key by order date alone inflates sales."""
     per_triple = (
-        orders(Erp.from_folder(spark, source), "left")
+        orders(Erp.at(spark, source), "left")
         .groupBy(*DATE_TRIPLE)
         .agg(F.sum("line_count").alias("lines"), F.sum("revenue").alias("amount"))
     )
@@ -79,7 +79,7 @@ def reconcile_date_fanout(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_money_rounding(spark: SparkSession, source: str) -> DataFrame:
     """The sales totals that differ because staging rounds each line and the direct load rounds the sum."""
     return (
-        order_lines(Erp.from_folder(spark, source))
+        order_lines(Erp.at(spark, source))
         .where(F.isnotnull("line_total"))
         .groupBy(*SALES_GRAIN)
         .agg(
@@ -95,7 +95,7 @@ def reconcile_money_rounding(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_late_lines(spark: SparkSession, source: str) -> DataFrame:
     """The sales that a nightly insert-only load loses, because lines arrive after their key was stored."""
     arrivals = (
-        order_lines(Erp.from_folder(spark, source))
+        order_lines(Erp.at(spark, source))
         .groupBy(*SALES_GRAIN, F.to_date("arrived_at").alias("arrival"))
         .agg(F.count("*").alias("lines"), F.sum("order_qty").alias("quantity"), F.sum("line_total").alias("amount"))
     )
@@ -114,7 +114,7 @@ def reconcile_late_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def reconcile_hr_variants(spark: SparkSession, source: str) -> DataFrame:
     """Per department, how tenure and age differ between the staged and the direct HR fact."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     staged_years = tenure_years("start_date", fill_open_end("end_date", date_literal(REPORTING_DATE)))
     direct_years = tenure_years("start_date", fill_open_end("end_date", "latest_change"))
     staged_age = calendar_years_between("birth_date", "modified_date")
@@ -160,11 +160,11 @@ def stale_attributes(originals: DataFrame, updates: DataFrame, key: str, attribu
 
 def reconcile_employee_drift(spark: SparkSession, source: str) -> DataFrame:
     """The employee attributes that have changed in the ERP but stay stale in an insert-only dimension."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     return stale_attributes(erp.employees, erp.employee_updates, "employee_id", ["job_title", "birth_date", "gender"])
 
 
 def reconcile_product_drift(spark: SparkSession, source: str) -> DataFrame:
     """The product numbers, names and flags that have changed in the ERP since the first extract."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     return stale_attributes(erp.products, erp.product_updates, "product_id", ["product_number", "name", "make_flag"])

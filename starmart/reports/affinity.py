@@ -52,4 +52,4 @@ def product_copurchase_rank(
 
 
 def _stored_members(spark: SparkSession, source: str) -> DataFrame:
-    return write_through(basket_members(Erp.from_folder(spark, source).lines))
+    return write_through(basket_members(Erp.at(spark, source).lines))

@@ -44,13 +44,13 @@ def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
         "frequency_score": F.col("order_count"),
         "revenue_score": F.col("revenue"),
     }
-    return with_scores(checkpoint(customer_activity(Erp.from_folder(spark, source))), merits)
+    return with_scores(checkpoint(customer_activity(Erp.at(spark, source))), merits)
 
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """For each month's new customers, how many order in each later month and for how much."""
     active_months = (
-        orders(Erp.from_folder(spark, source), "left")
+        orders(Erp.at(spark, source), "left")
         .groupBy("customer_id", month_number("order_date").alias("month"))
         .agg(F.sum("revenue").alias("amount"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))

@@ -26,7 +26,7 @@ def approx_customer_reach(spark: SparkSession, source: str) -> DataFrame:
     Buyers can't be added across months or territories, but their sketches can be merged.
     """
     cells = (
-        Erp.from_folder(spark, source)
+        Erp.at(spark, source)
         .headers.groupBy("territory_id", F.trunc("order_date", "month").alias("order_month"))
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers"))
     )
@@ -45,7 +45,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     # The sketch holds doubles, whose rounding could put a very large value just outside the true range.
     quantiles = F.transform(sketched, lambda value: F.least(F.greatest(value, F.min("revenue")), F.max("revenue")))
     return (
-        orders(Erp.from_folder(spark, source))
+        orders(Erp.at(spark, source))
         .groupBy("territory_id", F.year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("order_count"),
@@ -61,7 +61,7 @@ def approx_heavy_products(spark: SparkSession, source: str) -> DataFrame:
     that no task has to read all of them.
     """
     sketches = (
-        Erp.from_folder(spark, source)
+        Erp.at(spark, source)
         .lines.select("product_id", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("merger"))
         .groupBy("merger")
         .agg(

@@ -25,7 +25,7 @@ def shipping_punctuality(spark: SparkSession, source: str) -> DataFrame:
         "late_count": F.col("ship_date") > F.col("due_date"),
     }
     histogram = (
-        Erp.from_folder(spark, source)
+        Erp.at(spark, source)
         .headers.withColumn("order_month", month_of("order_date"))
         .groupBy(*keys, F.when(days >= 0, days).alias("lead_days"))
         .agg(F.count("*").alias("frequency"), *[F.count_if(flag).alias(name) for name, flag in flags.items()])
@@ -44,7 +44,7 @@ def shipping_punctuality(spark: SparkSession, source: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     """For each territory and day up to the last order: the unshipped orders, the overdue ones and their value."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     waiting = (
         orders(erp, "left")
         .where("ship_date IS NULL OR ship_date > order_date")

@@ -37,12 +37,12 @@ def monthly_headcount(erp: Erp, keys: Sequence[str], day: date, through: date |
 
 def hr_headcount_monthly(spark: SparkSession, source: str, day: date = REPORTING_DATE) -> DataFrame:
     """Each department's headcount on the first of every month up to the day, and its change."""
-    return monthly_headcount(Erp.from_folder(spark, source), ["department_id"], day, through=day)
+    return monthly_headcount(Erp.at(spark, source), ["department_id"], day, through=day)
 
 
 def revenue_per_head_monthly(spark: SparkSession, source: str, day: date = REPORTING_DATE) -> DataFrame:
     """Each order month's revenue against the number of people employed on its first day."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     months = orders(erp, "left").groupBy(month_of("order_date").alias("order_month"))
     staff = monthly_headcount(erp, [], day, through=None).selectExpr("snapshot_date AS order_month", "headcount")
     return (
@@ -60,7 +60,7 @@ def hr_department_transfers(spark: SparkSession, source: str) -> DataFrame:
     """
     career = Window.partitionBy("employee_id").orderBy("start_date", "department_id")
     steps = (
-        assignments(Erp.from_folder(spark, source))
+        assignments(Erp.at(spark, source))
         .where(F.isnotnull("start_date"))
         .select("employee_id", "department_id", "start_date")
         .distinct()
@@ -85,7 +85,7 @@ def hr_department_transfers(spark: SparkSession, source: str) -> DataFrame:
 
 def hr_employment_spells(spark: SparkSession, source: str, day: date = REPORTING_DATE) -> DataFrame:
     """Each employee's assignments merged into unbroken spells of service, so that no day counts twice."""
-    periods = as_saved(Erp.from_folder(spark, source).history, day).where("start_date <= end_date")
+    periods = as_saved(Erp.at(spark, source).history, day).where("start_date <= end_date")
     numbered = number_spells(periods, ["employee_id"], "start_date", "end_date").drop("end_date")
     return (
         lookup(periods, numbered, ["employee_id", "start_date"], "inner")
@@ -115,7 +115,7 @@ def new_year_staff(erp: Erp, through_year: int) -> DataFrame:
 def hr_yearly_turnover(spark: SparkSession, source: str, day: date = REPORTING_DATE) -> DataFrame:
     """Per department and year, who stayed, moved elsewhere, left or joined from one 1 January to the next."""
     presence = (
-        new_year_staff(Erp.from_folder(spark, source), day.year + 1)
+        new_year_staff(Erp.at(spark, source), day.year + 1)
         .selectExpr("employee_id", "department_id", "stack(2, year, true, year - 1, false) AS (report_year, opens)")
         .where(F.col("report_year") <= day.year)
         .groupBy("employee_id", "department_id", "report_year")

@@ -19,7 +19,7 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
 
     Products without positive revenue are in class ``none``.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     sold = erp.lines.groupBy("product_id").agg(F.sum("line_total").alias("amount"))
     catalogue = erp.products.join(sold, "product_id", "left")
     ranking = [F.desc("revenue"), "product_id"]
@@ -38,7 +38,7 @@ def product_price_realisation(spark: SparkSession, source: str) -> DataFrame:
     """Per product and year, the fact's unweighted mean price beside the weighted one and the rebates given."""
     gross = F.sum(F.col("order_qty") * F.col("unit_price")).cast(EXACT_AMOUNT)
     return (
-        order_lines(Erp.from_folder(spark, source))
+        order_lines(Erp.at(spark, source))
         .where("order_qty > 0 AND unit_price IS NOT NULL AND line_total IS NOT NULL")
         .groupBy("product_id", F.year("order_date").alias("order_year"))
         .agg(
@@ -60,7 +60,7 @@ def product_rolling_demand(spark: SparkSession, source: str) -> DataFrame:
     by_day = Window.partitionBy("product_id").orderBy("day_number")
     trailing = by_day.rangeBetween(1 - DEMAND_DAYS, 0)
     return (
-        order_lines(Erp.from_folder(spark, source))
+        order_lines(Erp.at(spark, source))
         .groupBy("product_id", "order_date")
         .agg(total_quantity("order_qty").alias("quantity"))
         .withColumn("day_number", F.unix_date("order_date"))

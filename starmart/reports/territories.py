@@ -16,7 +16,7 @@ HIERARCHY = ("territory_group", "country", "territory_id")
 
 def sales_territory_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Yearly sales with subtotals by group, country and territory; ``depth`` counts the levels kept."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     territories = erp.territories.select(
         "territory_id",
         text_key("territory_group").alias("territory_group"),
@@ -51,7 +51,7 @@ def sales_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     this_year = Window.partitionBy("territory_id", F.year("order_month")).orderBy("order_month")
     a_year_ago = Window.partitionBy("territory_id").orderBy(month_number("order_month")).rangeBetween(-12, -12)
     return (
-        monthly_revenue(Erp.from_folder(spark, source))
+        monthly_revenue(Erp.at(spark, source))
         .withColumn("prior_year_revenue", F.max("revenue").over(a_year_ago))
         .select(
             "territory_id",
@@ -69,7 +69,7 @@ def top_products_by_territory(spark: SparkSession, source: str, top: int = 10) -
 
     Spark keeps only each task's own ``top`` per group before it shuffles for the ranking.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     ranking = Window.partitionBy("territory_id", "order_year").orderBy(F.desc("revenue"), "product_id")
     return (
         order_lines(erp)
@@ -92,7 +92,7 @@ def top_products_by_territory(spark: SparkSession, source: str, top: int = 10) -
 
 def make_or_buy_as_ordered(spark: SparkSession, source: str) -> DataFrame:
     """Quarterly revenue per territory from made and bought products, by the flag on the day of the order."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     daily = (
         order_lines(erp)
         .groupBy("product_id", "order_date", "territory_id")

@@ -22,7 +22,7 @@ def in_post_on(day: Column) -> Column:
 
 def hr_roster_as_of(spark: SparkSession, source: str, day: date = REPORTING_DATE) -> DataFrame:
     """Each employee in post on the day, in the department they joined last, with time in post and age."""
-    erp, on = Erp.from_folder(spark, source), date_literal(day)
+    erp, on = Erp.at(spark, source), date_literal(day)
     posts = erp.history.where(in_post_on(on)).join(erp.departments, "department_id", "left_semi")
     # Inverting the bits ranks the lowest id highest, and unlike negating it can't overflow.
     preference = ["start_date", F.bitwise_not("department_id")]
@@ -47,7 +47,7 @@ def hr_age_gender_cube(spark: SparkSession, source: str, day: date = REPORTING_D
 
     ``total_mask`` adds 4 if the group is summed over, 2 for gender and 1 for the age band.
     """
-    erp, on = Erp.from_folder(spark, source), date_literal(day)
+    erp, on = Erp.at(spark, source), date_literal(day)
     age = calendar_years_between("birth_date", on)
     staff = (
         assignments(erp)
@@ -70,7 +70,7 @@ def hr_age_gender_cube(spark: SparkSession, source: str, day: date = REPORTING_D
 def hr_job_title_mix(spark: SparkSession, source: str) -> DataFrame:
     """Staff numbers and gender mix per job title, shown in the title's most frequent spelling."""
     spellings = (
-        Erp.from_folder(spark, source)
+        Erp.at(spark, source)
         .employees.groupBy("job_title")
         .agg(
             F.count("*").alias("employees"),
@@ -89,7 +89,7 @@ def hr_job_title_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def hr_tenure_by_department(spark: SparkSession, source: str, day: date = REPORTING_DATE) -> DataFrame:
     """How long assignments last in each department: mean, exact median and 90th percentile."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     started = assignments(erp).where(F.isnotnull("start_date"))
     years = tenure_years("start_date", fill_open_end("end_date", date_literal(day)))
     histogram = started.groupBy("department_id", years.alias("years")).agg(

@@ -43,6 +43,8 @@ SCHEMAS = {name: f"{columns}, modified_date timestamp_ntz" for name, columns in
 # Orders the edits of one record: by when they were saved, then by when they were delivered.
 EDIT_ORDER = ("modified_date", "update_id")
 
+CATALOG_PREFIX = "catalog:"
+
 
 def _source(name: str) -> property:
     return property(lambda erp: erp.table(name), doc=f"The rows of ``{name}``.")
@@ -75,7 +77,19 @@ class Erp:
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Erp:
         """Tables of a catalog namespace, such as a database attached through Spark's JDBC catalog."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name])))
+
+        def read(name: str) -> DataFrame:
+            spark.catalog.refreshTable(f"{namespace}.{name}")
+            return spark.table(f"{namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+
+        return cls(read)
+
+    @classmethod
+    def at(cls, spark: SparkSession, source: str) -> Erp:
+        """The tables in a folder, or in a namespace that is written ``catalog:<namespace>``."""
+        if source.startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, source.removeprefix(CATALOG_PREFIX))
+        return cls.from_folder(spark, source)
 
     @classmethod
     def from_inbox(cls, spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> Erp:

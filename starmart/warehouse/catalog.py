@@ -39,7 +39,7 @@ class Catalog:
         if shown.partitions != latest.partitions:
             old, new = (self._locations(table, folder, record) for record in (shown, latest))
             properties = identity | {_SHOWN_RUN: str(latest.run)}
-            listed = ", ".join(f"'{key}' = {_quoted(value)}" for key, value in properties.items())
+            listed = ", ".join(f"'{key}' = {quoted(value)}" for key, value in properties.items())
             for change in (*_moves(table, old, new), f"SET TBLPROPERTIES ({listed})"):
                 self._spark.sql(f"ALTER TABLE {name} {change}")
         self._shown[table] = latest
@@ -58,7 +58,7 @@ class Catalog:
         schema, location = self._prefix + namespace, self._empty_folder(namespace)
         with self._lock:
             if namespace not in self._claimed:
-                self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(location)}")
+                self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quoted(location)}")
                 found = self._spark.catalog.getDatabase(schema).locationUri
                 if location not in (found, unquote(found)):
                     raise ValueError(f"The namespace {schema} belongs to {found}; give this warehouse another name")
@@ -77,7 +77,7 @@ class Catalog:
                 return journal.entry(int(found[_SHOWN_RUN]))
             self._drop(name)
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        location = _quoted(self._empty_folder(table.namespace))
+        location = quoted(self._empty_folder(table.namespace))
         self._spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet {layout} LOCATION {location}")
         return LoadRecord(table.name)
 
@@ -100,17 +100,18 @@ def _moves(table: Table, old: Mapping[str, str], new: Mapping[str, str]) -> list
     """The ``ALTER TABLE`` clauses that lead from one set of partition folders to another. Safe to repeat."""
 
     def partition(value: str) -> str:
-        literal = "NULL" if value == NULL_PARTITION else _quoted(value)
+        literal = "NULL" if value == NULL_PARTITION else quoted(value)
         return f"PARTITION ({table.partition_by} = {literal})" if table.partition_by else ""
 
     changed = [value for value in new.keys() & old.keys() if new[value] != old[value]]
-    clauses = [f"{partition(value)} SET LOCATION {_quoted(new[value])}" for value in changed]
-    if added := [f"{partition(value)} LOCATION {_quoted(new[value])}" for value in new.keys() - old.keys()]:
+    clauses = [f"{partition(value)} SET LOCATION {quoted(new[value])}" for value in changed]
+    if added := [f"{partition(value)} LOCATION {quoted(new[value])}" for value in new.keys() - old.keys()]:
         clauses.append(f"ADD IF NOT EXISTS {' '.join(added)}")
     if dropped := [partition(value) for value in old.keys() - new.keys()]:
         clauses.append(f"DROP IF EXISTS {', '.join(dropped)}")
     return clauses
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """The text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
