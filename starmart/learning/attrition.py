@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.learning.classifier import learn_probability
+from starmart.learning.classifier import fit_classifier
 from starmart.reports.mobility import new_year_staff
 from starmart.scratch import checkpoint
 from starmart.sources.erp import Erp
@@ -23,7 +23,7 @@ def department_exit_forecast(spark: SparkSession, source: str, year: int = 2014)
     in_turn = Window.partitionBy("employee_id", "department_id").orderBy("year")
     age = F.col("year") - F.year("birth_date")
     staff = checkpoint(
-        new_year_staff(Erp.from_folder(spark, source), year + 1).select(
+        new_year_staff(Erp.at(spark, source), year + 1).select(
             "department_id",
             "year",
             F.least(F.col("year") - F.year("since"), F.lit(LONG_SERVICE_YEARS)).alias("years_in_post"),
@@ -32,9 +32,10 @@ def department_exit_forecast(spark: SparkSession, source: str, year: int = 2014)
         )
     )
     earlier, current = staff.where(F.col("year") < year), staff.where(F.col("year") == year)
-    probability = learn_probability(earlier, "exits", categories=["department_id", "years_in_post", "age_group"])
-    return current.groupBy("department_id").agg(
+    model = fit_classifier(earlier, "exits", categories=["department_id", "years_in_post", "age_group"])
+    scored = model.score(current)
+    return scored.groupBy("department_id").agg(
         F.count("*").alias("opening_count"),
         F.count_if("exits").alias("actual_exits"),
-        F.sum(probability).alias("expected_exits"),
+        F.sum("probability").alias("expected_exits"),
     )

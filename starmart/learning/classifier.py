@@ -1,67 +1,72 @@
-"""Logistic regression over plain columns."""
+"""Logistic regression over plain columns, with categories of any number of levels."""
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.scratch import checkpoint
+from starmart.operators.joins import lookup
+from starmart.scratch import write_through
 
-# Just enough to keep the coefficient of a rare category finite.
+# Just enough to keep the coefficients finite when the outcomes can be separated.
 RIDGE = 1e-3
 
-# A level needs one in this many examples to get a coefficient of its own, which bounds the model's size.
-MAX_LEVELS = 1000
+# A level's rate is smoothed as if it had this many more examples, at the overall rate.
+PRIOR_EXAMPLES = 20
 
 
-def learn_probability(
-    examples: DataFrame, outcome: str, numbers: Sequence[str] = (), categories: Sequence[str] = ()
-) -> Column:
-    """Fit a model of the boolean ``outcome`` and return it as an expression over the same features.
-
-    Equal examples are merged into one with a weight, so the fit's passes run over the distinct
-    combinations of features. Numbers must not be null; null is a level like any other, and rare and
-    unseen levels share one. Without examples of both outcomes, the result is the smoothed overall rate.
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model: a table of levels for each category, and an expression over them and the numbers.
 
     An expression stays inside generated code. It also avoids shipping the fitted model to tasks,
     which fails in Spark 4.1 once the session has used an ``Observation``, as every load does.
     """
-    cells = checkpoint(examples.groupBy(*numbers, *categories, F.col(outcome).cast("double").alias("label")).count())
+
+    levels: Mapping[str, DataFrame]
+    probability: Column
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of the outcome. An unseen level counts as an average one."""
+        return _with_leanings(rows, self.levels).select(*rows.columns, self.probability.alias("probability"))
+
+
+def fit_classifier(
+    examples: DataFrame, outcome: str, numbers: Sequence[str] = (), categories: Sequence[str] = ()
+) -> Classifier:
+    """Fit a model of the boolean ``outcome``.
+
+    Equal examples are merged into one with a weight, so the fit's passes run over the distinct
+    combinations of features. A category enters as its level's *leaning*: how far the smoothed log odds
+    of that level lie from the overall ones. Every level keeps its own, null too. Numbers must not be
+    null. Without examples of both outcomes, the probability is the smoothed overall rate.
+    """
+    label = F.col(outcome).cast("double").alias("label")
+    cells = write_through(examples.groupBy(*numbers, *categories, label).count())
     totals = dict(cells.groupBy("label").sum("count").collect())
+    overall = (totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2)
     if len(totals) < 2:
-        return F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2))
-
-    as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in categories}
-    levels = _common_levels(cells, as_text, min_examples=sum(totals.values()) / MAX_LEVELS)
-    indexes = {name: F.array_position(F.lit(values), as_text[name]).cast("int") for name, values in levels.items()}
-    flags = [f"{name}_flags" for name in levels]
-    stages = [
-        *([OneHotEncoder(inputCols=list(levels), outputCols=flags, dropLast=False)] if levels else []),
-        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4),
-    ]
-    fitted = Pipeline(stages=stages).fit(cells.withColumns(indexes)).stages[-1]
-
-    weights = iter(fitted.coefficients.toArray().tolist())
-    terms = [F.col(name) * next(weights) for name in numbers]
-    terms += [F.lit(list(islice(weights, len(values) + 1)))[indexes[name]] for name, values in levels.items()]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept))))
-
-
-def _common_levels(cells: DataFrame, categories: Mapping[str, Column], min_examples: float) -> dict[str, list[str]]:
-    """The sorted levels that have enough examples, for each category that has any."""
-    if not categories:
-        return {}
-    common = (
-        cells.withColumns(categories)
-        .unpivot("count", list(categories), "category", "level")
-        .groupBy("category", "level")
-        .agg(F.sum("count").alias("examples"))
-        .where(F.col("examples") >= min_examples)
-    )
-    return {name: [row.level for row in rows] for name, rows in groupby(sorted(common.collect()), itemgetter(0))}
+        return Classifier({}, F.lit(overall))
+
+    rate = (F.sum(F.col("label") * F.col("count")) + PRIOR_EXAMPLES * overall) / (F.sum("count") + PRIOR_EXAMPLES)
+    leaning = F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
+    levels = {name: write_through(cells.groupBy(name).agg(leaning.alias(_leaning_of(name)))) for name in categories}
+    features = [*numbers, *map(_leaning_of, categories)]
+    training = VectorAssembler(inputCols=features, outputCol="features").transform(_with_leanings(cells, levels))
+    fitted = LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4).fit(training)
+    terms = [F.col(name) * weight for name, weight in zip(features, fitted.coefficients.toArray().tolist())]
+    return Classifier(levels, 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept)))))
+
+
+def _leaning_of(category: str) -> str:
+    return f"{category}_leaning"
+
+
+def _with_leanings(rows: DataFrame, levels: Mapping[str, DataFrame]) -> DataFrame:
+    for name, table in levels.items():
+        rows = lookup(rows, table, name).fillna({_leaning_of(name): 0.0})
+    return rows

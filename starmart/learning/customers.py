@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, days_between
-from starmart.learning.classifier import learn_probability
+from starmart.learning.classifier import fit_classifier
 from starmart.scratch import checkpoint
 from starmart.sources.entities import customer_activity
 from starmart.sources.erp import Erp
@@ -20,7 +20,7 @@ RECENT_DAYS = (90, 180, 365)
 
 def customer_segments(spark: SparkSession, source: str, segments: int = 6, seed: int = 0) -> DataFrame:
     """Every ordering customer in a k-means segment of standardised log recency, order count and revenue."""
-    customers = checkpoint(customer_activity(Erp.from_folder(spark, source)))
+    customers = checkpoint(customer_activity(Erp.at(spark, source)))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "order_count", "revenue")]
     moments = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     scaled = [(value - mean) / spread for value, (mean, spread) in zip(logs, moments) if spread]
@@ -54,7 +54,7 @@ def customer_repurchase_scores(
     The model learns from two earlier days whose outcome was known by ``day``: the latest such day,
     and the latest at the same time of year, which tells it how the season shifts the odds.
     """
-    headers = Erp.from_folder(spark, source).headers
+    headers = Erp.at(spark, source).headers
 
     def snapshot(days_back: int, in_season: bool) -> DataFrame:
         histories = order_histories(headers, day - timedelta(days_back), horizon_days)
@@ -63,5 +63,5 @@ def customer_repurchase_scores(
     whole_years = -(-horizon_days // 365)
     examples = snapshot(horizon_days, in_season=False).unionByName(snapshot(365 * whole_years, in_season=True))
     features = ["in_season", *(name for name in examples.columns if name.startswith("log_"))]
-    probability = learn_probability(examples, "repurchased", features).alias("probability")
-    return snapshot(0, in_season=True).select("customer_id", "prior_orders", "recency_days", "repurchased", probability)
+    scored = fit_classifier(examples, "repurchased", features).score(snapshot(0, in_season=True))
+    return scored.select("customer_id", "prior_orders", "recency_days", "repurchased", "probability")

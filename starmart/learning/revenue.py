@@ -1,5 +1,7 @@
 """Next year's revenue per territory and month."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from starmart.scratch import checkpoint
 from starmart.sources.erp import Erp
 
 CELL = ["territory_id", "month"]
-TREND_YEARS = 5
+
+# Every earlier year counts, at this part of the weight of the year after it.
+YEARLY_DISCOUNT = 0.5
 
 
 def territory_revenue_forecast(spark: SparkSession, source: str, year: int = 2014) -> DataFrame:
@@ -19,7 +23,7 @@ def territory_revenue_forecast(spark: SparkSession, source: str, year: int = 201
     and seasons are partly noise, so they count only as far as they would have helped to forecast
     the last known year.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     cells = erp.territories.selectExpr("territory_id", "explode(sequence(1, 12)) AS month")
     revenue = checkpoint(
         monthly_revenue(erp)
@@ -50,32 +54,37 @@ def territory_revenue_forecast(spark: SparkSession, source: str, year: int = 201
 def _projections(revenue: DataFrame, cells: DataFrame, year: int) -> DataFrame:
     """For ``year``, from earlier ones: the ``base`` forecast, and what ``own_trend`` and ``own_season`` would add."""
     past = revenue.where(F.col("year") < year).withColumn("revenue", F.col("revenue").cast("double"))
-    # A year without trade in every month would distort the trend, so it counts only if there is no other.
-    whole = past.groupBy("year").agg(F.count_distinct("month").alias("months")).where("months = 12")
-    years = sorted(row.year for row in whole.collect())[-TREND_YEARS:] or [year - 1]
-
-    # A straight line through the yearly totals, extended by a year, is a weighted sum of them.
-    middle = sum(years) / len(years)
-    slope = (year - middle) / (sum((each - middle) ** 2 for each in years) or 1)
-    line_weight = 1 / len(years) + (F.col("year") - middle) * slope
-    recency_weight = F.pow(2, F.col("year") - year)
-    learned = past.where(F.col("year").isin(years))
-    sums = learned.groupBy(CELL).agg(
-        F.sum("revenue").alias("total"),
-        F.sum(F.col("revenue") * line_weight).alias("extended"),
-        F.sum(F.col("revenue") * recency_weight).alias("recent"),
+    traded = F.make_date("year", "month", F.lit(1))
+    first, last = (day or date(year - 1, 12, 1) for day in past.agg(F.min(traded), F.max(traded)).first())
+    # Each calendar month is followed through all years of the trading span. One without trade counts as 0.
+    ages = [
+        [last.year - each for each in range(first.year, last.year + 1) if first <= date(each, month, 1) <= last]
+        for month in range(1, 13)
+    ]
+    of_month = F.lit([_line_terms(of_month, last.year - year) for of_month in ages])[F.col("month") - 1]
+    age = last.year - F.col("year")
+    discounted = F.col("revenue") * F.pow(YEARLY_DISCOUNT, age)
+    sums = past.groupBy(CELL).agg(
+        F.sum(discounted * of_month[0]).alias("usual"),
+        F.sum(discounted * (of_month[1] + of_month[2] * age)).alias("extended"),
     )
 
     # There are twelve rows per territory by now, however many orders there were.
     def summed(name: str, *per: str) -> Column:
         return F.sum(name).over(Window.partitionBy(*per))
 
-    level = summed("extended") * F.try_divide(summed("recent", "territory_id"), summed("recent"))
-    season = F.try_divide(summed("total", "month"), summed("total"))
-    own_season = F.coalesce(F.try_divide("total", summed("total", "territory_id")), season)
+    def or_average(name: str) -> Column:
+        """With under a year of trade, the months not seen yet are taken to be average ones."""
+        is_seen = F.lit([bool(of_month) for of_month in ages])[F.col("month") - 1]
+        return F.when(is_seen, F.col(name)).otherwise(summed(name, "territory_id") / sum(map(bool, ages)))
+
+    level = summed("extended") * F.try_divide(summed("usual", "territory_id"), summed("usual"))
+    season = F.try_divide(summed("usual", "month"), summed("usual"))
+    own_season = F.coalesce(F.try_divide("usual", summed("usual", "territory_id")), season)
     return (
         cells.join(sums, CELL, "left")
-        .fillna(0.0, ["total", "extended", "recent"])
+        .fillna(0.0, ["usual", "extended"])
+        .select(*CELL, *[or_average(name).alias(name) for name in ("usual", "extended")])
         .select(
             *CELL,
             (level * season).alias("base"),
@@ -85,6 +94,19 @@ def _projections(revenue: DataFrame, cells: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _line_terms(ages: list[int], target_age: int) -> list[float]:
+    """``[m, a, b]`` for values of these ages in years, each already discounted.
+
+    Their weighted mean is the sum of the values times ``m``. The weighted straight line through them,
+    extended to ``target_age``, is the sum of the values times ``a + b * age``.
+    """
+    total = sum(YEARLY_DISCOUNT**age for age in ages) or 1.0
+    middle = sum(YEARLY_DISCOUNT**age * age for age in ages) / total
+    spread = sum(YEARLY_DISCOUNT**age * (age - middle) ** 2 for age in ages)
+    slope = (target_age - middle) / spread if len(ages) > 1 else 0.0
+    return [1 / total, 1 / total - slope * middle, slope]
+
+
 def _best_weight(term: str) -> Column:
     """Aggregate: the weight from 0 to 1 on ``term`` that best explains the base's errors, scaled by size."""
     error = F.coalesce(F.col("actual").cast("double"), F.lit(0.0)) - F.col("base")

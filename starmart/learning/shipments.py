@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, days_between
-from starmart.learning.classifier import learn_probability
+from starmart.learning.classifier import fit_classifier
 from starmart.sources.entities import orders
 from starmart.sources.erp import Erp
 
@@ -17,7 +17,7 @@ def late_shipment_risk(spark: SparkSession, source: str, cutoff: date = date(201
     It is learned from earlier orders, using only what an order shows when it is placed.
     """
     shipped = (
-        orders(Erp.from_folder(spark, source), "left")
+        orders(Erp.at(spark, source), "left")
         .where("due_date IS NOT NULL AND ship_date IS NOT NULL")
         .withColumns(
             {
@@ -30,11 +30,10 @@ def late_shipment_risk(spark: SparkSession, source: str, cutoff: date = date(201
         )
     )
     is_earlier = F.col("order_date") < date_literal(cutoff)
-    probability = learn_probability(
+    model = fit_classifier(
         shipped.where(is_earlier),
         "shipped_late",
         numbers=["log_days_until_due", "log_lines"],
         categories=["territory_id", "month", "weekday"],
     )
-    scored = shipped.where(~is_earlier).withColumn("probability", probability)
-    return scored.select("sales_order_id", "line_count", "shipped_late", "probability")
+    return model.score(shipped.where(~is_earlier)).select("sales_order_id", "line_count", "shipped_late", "probability")

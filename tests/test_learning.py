@@ -6,14 +6,16 @@ from collections import defaultdict
 from datetime import date, timedelta
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from starmart.learning.attrition import department_exit_forecast
+from starmart.learning.classifier import fit_classifier
 from starmart.learning.customers import customer_repurchase_scores, customer_segments
 from starmart.learning.recommendations import product_recommendations
 from starmart.learning.revenue import territory_revenue_forecast
 from starmart.learning.shipments import late_shipment_risk
-from tests.support import assignment, line, order, rows_of
+from tests.support import assignment, duck, line, order, rows_of, sample_data
 
 DAYS = [date(2011, 1, 1) + timedelta(offset) for offset in range(4 * 365)]
 
@@ -158,3 +160,94 @@ def test_recommendations_complete_what_a_customer_collects(spark, source_of, pic
     }
     assert mean(product in lists[customer][:3] for customer, product in wanted.items()) > 0.9
     assert lists_from([header for header in headers if header["order_date"] < "2014-07-01"]) == lists
+
+
+@pytest.fixture
+def forecast_total(spark, source_of):
+    """The forecast for all of 2014, from revenue by (year, month)."""
+
+    def forecast(revenue):
+        headers = [order(number, str(date(*month, 1))) for number, month in enumerate(revenue)]
+        lines = [line(number, str(amount)) for number, amount in enumerate(revenue.values())]
+        return sum(estimates(territory_revenue_forecast(spark, source_of(order_header=headers, order_detail=lines))))
+
+    return forecast
+
+
+def test_every_year_influences_the_forecast(forecast_total):
+    steady = {(year, month): 100 for year in range(2006, 2014) for month in range(1, 13)}
+    assert forecast_total(steady) == pytest.approx(1200)
+    assert 1100 < forecast_total(steady | {(2006, month): 200 for month in range(1, 13)}) < 1199
+
+
+def test_a_month_without_trade_counts_as_zero_and_its_year_stays(forecast_total):
+    revenue = {(year, month): 1000 if year == 2013 else 100 for year in (2011, 2012, 2013) for month in range(1, 13)}
+    with_zero = forecast_total(revenue | {(2013, 8): 0})
+    assert 0.9 < with_zero / forecast_total(revenue) < 0.95
+    del revenue[2013, 8]
+    assert forecast_total(revenue) == pytest.approx(with_zero)
+
+
+def test_under_a_year_of_trade_is_extended_to_all_months(forecast_total):
+    assert forecast_total({(2013, 11): 100, (2013, 12): 300}) == pytest.approx(2400)
+
+
+def test_each_of_very_many_levels_gets_its_own_rate(spark):
+    examples = spark.range(110_000).selectExpr("id % 1100 AS department", "(id < 11000) = (id % 2 = 0) AS exits")
+    model = fit_classifier(examples, "exits", categories=["department"])
+    rates = estimates(model.score(spark.range(1101).toDF("department")), "department")
+    assert rates == pytest.approx([0.1, 0.9] * 550 + [0.5], abs=0.02)
+
+
+class TestAccuracyOnTheLargestSample:
+    @pytest.fixture
+    def source(self):
+        return sample_data("sf0.1")
+
+    def test_segments(self, spark, source):
+        rows = np.array(rows_of(customer_segments(spark, source)), float)
+        features, segments = np.log1p(rows[:, 1:4].clip(0)), rows[:, 4].astype(int)
+        features = (features - features.mean(axis=0)) / features.std(axis=0)
+        means = np.array([features[segments == segment].mean(axis=0) for segment in range(6)])
+        assert ((features - means[segments]) ** 2).sum() <= 0.4 * (features**2).sum()
+        assert (((features[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments).mean() >= 0.95
+
+    def test_repurchases(self, spark, source):
+        scored = rows_of(customer_repurchase_scores(spark, source), "repurchased", "probability")
+        assert area_under_curve(scored) >= 0.8
+        assert calibration_gap(scored) <= 0.1
+
+    def test_late_shipments(self, spark, source):
+        scored = rows_of(late_shipment_risk(spark, source), "shipped_late", "probability")
+        assert area_under_curve(scored) >= 0.65
+        assert calibration_gap(scored) <= 0.06
+
+    def test_exits_beat_the_true_overall_rate(self, spark, source):
+        _, staff, actual, expected = np.array(rows_of(department_exit_forecast(spark, source))).T
+        assert abs(expected - actual).sum() < abs(staff * actual.sum() / staff.sum() - actual).sum()
+
+    def test_revenue_beats_the_year_before(self, spark, source):
+        forecast = territory_revenue_forecast(spark, source)
+        actual, prior, expected = np.array(rows_of(forecast, *forecast.columns[2:]), float).T
+        assert abs(expected - actual).sum() < abs(prior - actual).sum()
+
+    def test_recommendations_beat_the_bestsellers(self, spark, source):
+        database = duck(source)
+        database.register("recommended", product_recommendations(spark, source).toArrow())
+        hits, bestseller_hits = database.sql("""
+            WITH bought AS (
+                SELECT customer_id, product_id, min(order_date) < DATE '2014-07-01' AS is_earlier
+                FROM erp_order_detail JOIN erp_order_header USING (sales_order_id) JOIN erp_product USING (product_id)
+                GROUP BY ALL
+            ), ranked AS (
+                SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) AS place
+                FROM bought WHERE is_earlier GROUP BY product_id
+            ), offered AS (
+                SELECT is_earlier, place - count_if(is_earlier) OVER (PARTITION BY customer_id ORDER BY place) AS place
+                FROM bought JOIN ranked USING (product_id)
+                WHERE customer_id IN (SELECT customer_id FROM recommended)
+            )
+            SELECT (SELECT count(*) FROM recommended JOIN bought USING (customer_id, product_id) WHERE NOT is_earlier),
+                   (SELECT count(*) FROM offered WHERE NOT is_earlier AND place <= 10)
+        """).fetchall()[0]
+        assert hits > bestseller_hits > 0
