@@ -5,6 +5,7 @@ and persons who meet in a form are linked.
 """
 
 import unicodedata
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starmart.operators.graphs import connected_components, links_through_shared
 from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup
 from starmart.scratch import write_through
+from starmart.session import side_by_side
 from starmart.sources.erp import Erp
 
 NAME = ("first", "middle", "last")
@@ -22,7 +24,7 @@ MISSPELT_PARTS = ("first", "last")
 MIN_MISSPELT_LENGTH = 5
 MIN_PREFIX_LENGTH = 3
 
-# A match counts while fewer strangers than this are expected to give it by chance. If one person in
+# A match is merged while fewer strangers than this are expected to give it by chance. If one person in
 # twenty is entered twice, it is then more likely than not the same person.
 MAX_STRANGERS = 0.05
 
@@ -53,8 +55,7 @@ def with_coincidences(persons: DataFrame) -> DataFrame:
     """Add how many strangers are expected to have the same name, ``namesakes``, or one a slip away, ``lookalikes``.
 
     The chance of a name is the product of its parts' shares among everyone but the two persons
-    being compared. Common names and placeholders are thus never matched on the name alone, and the
-    more persons there are, the rarer a name has to be.
+    being compared. The more persons there are, the rarer a name has to be to prove anything.
     """
     everyone = max(persons.count(), 1)
     counted = persons
@@ -128,8 +129,13 @@ def customer_fuzzy_matching(spark: SparkSession, source: str) -> DataFrame:
 
     The master is the account with the most orders, then the lowest id. ``account_count`` and
     ``person_count`` give the size of the group. An account without a person stays alone.
+
+    Only matches that strangers are unlikely to give by chance are merged, but every match is reported.
+    ``candidate_group_id`` is the lowest account of all whose names match, however common the name
+    and however large the table. Where that group is wider than the master's, ``is_ambiguous`` asks
+    for a review, and ``expected_strangers`` tells how many persons would match by chance.
     """
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     activity = (
         erp.headers.groupBy("customer_id", "territory_id")
         .count()
@@ -142,29 +148,36 @@ def customer_fuzzy_matching(spark: SparkSession, source: str) -> DataFrame:
     )
     named = accounts.where("first <> '' AND last <> ''").groupBy("person_id", *NAME).agg(_home_by("orders", "home"))
     persons = write_through(with_coincidences(write_through(named)))
-    groups = connected_components(misspelling_links(persons).unionByName(shortening_links(persons)))
-
-    has_person = F.isnotnull("first")
-    grouped = lookup(accounts, groups.toDF("person_id", "component"), "person_id").withColumns(
-        {"component": F.when(has_person, F.coalesce("component", "person_id"))}
+    unquestioned = persons.withColumns({"namesakes": F.lit(0), "lookalikes": F.lit(0)})
+    merged, matched = side_by_side(spark, [partial(_groups, persons), partial(_groups, unquestioned)])
+
+    grouped = lookup(accounts, persons.selectExpr("person_id", "lookalikes AS expected_strangers"), "person_id")
+    for name, groups in {"merged": merged, "matched": matched}.items():
+        grouped = lookup(grouped, groups.toDF("person_id", name), "person_id")
+        grouped = grouped.withColumn(name, F.when(F.isnotnull("first"), F.coalesce(name, "person_id")))
+    grouped = write_through(grouped)
+    with_person = grouped.dropna(subset=["merged"])
+    masters = with_person.groupBy("merged").agg(
+        F.min_by("customer_id", F.struct(-F.col("orders"), "customer_id")).alias("master"),
+        F.count("*").alias("accounts"),
+        F.count_distinct("person_id").alias("persons"),
     )
-    masters = (
-        grouped.where(has_person)
-        .groupBy("component")
-        .agg(
-            F.min_by("customer_id", F.struct(-F.col("orders"), "customer_id")).alias("master"),
-            F.count("*").alias("account_count"),
-            F.count_distinct("person_id").alias("person_count"),
-        )
-    )
-    return (
-        lookup(grouped, masters, "component")
-        .withColumn("master_customer_id", F.coalesce("master", "customer_id"))
-        .select("customer_id", "master_customer_id", "account_count", "person_count")
-        .fillna({"account_count": 1, "person_count": 0})
+    candidates = with_person.groupBy("matched").agg(F.min("customer_id").alias("lowest"), F.count("*").alias("matches"))
+    return lookup(lookup(grouped, masters, "merged"), candidates, "matched").selectExpr(
+        "customer_id",
+        "coalesce(master, customer_id) AS master_customer_id",
+        "coalesce(accounts, 1) AS account_count",
+        "coalesce(persons, 0) AS person_count",
+        "coalesce(lowest, customer_id) AS candidate_group_id",
+        "coalesce(matches > accounts, false) AS is_ambiguous",
+        "expected_strangers",
     )
 
 
+def _groups(persons: DataFrame) -> DataFrame:
+    return connected_components(misspelling_links(persons).unionByName(shortening_links(persons)))
+
+
 def _with_similar(counts: DataFrame, part: str) -> DataFrame:
     """To the number of persons with the ``same`` name, add that of those with a ``similar`` one, them included."""
     forms = counts.withColumn("form", F.explode(F.array_append(slips(part), F.col(part))))

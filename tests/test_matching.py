@@ -67,7 +67,18 @@ def test_strangers_stay_apart(masters, case):
 def test_the_busiest_account_of_a_person_is_the_master(spark, source_of):
     customers = [{"customer_id": n, "person_id": person} for n, person in enumerate([1, 1, None, None, 9, 9])]
     matched = customer_fuzzy_matching(spark, source_of(customer=customers, order_header=[order(1)]))
-    assert rows_of(matched) == [(0, 1, 2, 1), (1, 1, 2, 1), *[(n, n, 1, 0) for n in (2, 3, 4, 5)]]
+    assert rows_of(matched, *matched.columns[:4]) == [(0, 1, 2, 1), (1, 1, 2, 1), *[(n, n, 1, 0) for n in (2, 3, 4, 5)]]
+
+
+@pytest.mark.parametrize(("scale", "is_ambiguous"), [(1, False), (100, True)])
+def test_a_planted_pair_is_reported_however_large_the_crowd(spark, source_of, scale, is_ambiguous):
+    crowd = [("Marisolde", "Okafor"), ("Thorvald", "Tennquist"), ("Ildefons", "Tenquist")] + [("Alex", "Sample")] * 97
+    names = [("Marisolde", "Tennquist"), ("Marisolde", "Tenquist"), *crowd * scale]
+    persons = [{"person_id": n, "first_name": first, "last_name": last} for n, (first, last) in enumerate(names)]
+    customers = [{"customer_id": n, "person_id": n} for n in range(len(names))]
+    matched = customer_fuzzy_matching(spark, source_of(person=persons, customer=customers))
+    pair = rows_of(matched.where("candidate_group_id = 0"), "customer_id", "master_customer_id", "is_ambiguous")
+    assert pair == [(0, 0, is_ambiguous), (1, int(is_ambiguous), is_ambiguous)]
 
 
 def test_staff_records_are_chained_through_either_identifier(spark, source_of):
