@@ -1,6 +1,8 @@
 """ERP tables that arrive as delimited text extracts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from starmart.sources.erp import SCHEMAS
 
@@ -19,4 +21,15 @@ def read_text_extract(spark: SparkSession, folder: str, table: str, **options: s
     or a header that names other columns fails the job instead of turning into nulls.
     """
     strictly = {"mode": "FAILFAST", "enforceSchema": "false"}
-    return spark.read.schema(SCHEMAS[table]).options(**{**TEXT_FORMAT, **options, **strictly}).csv(folder)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    # Spark's reader drops commas from decimals even when strict, and would take 12,50 for 1250.
+    amounts = [field for field in declared if isinstance(field.dataType, DecimalType)]
+    schema = StructType([StructField(field.name, StringType()) if field in amounts else field for field in declared])
+    rows = spark.read.schema(schema).options(**{**TEXT_FORMAT, **options, **strictly}).csv(folder)
+    return rows.withColumns({field.name: _converted_or_failing(field) for field in amounts})
+
+
+def _converted_or_failing(field: StructField) -> Column:
+    text, kind = F.col(field.name), field.dataType
+    complaint = F.concat(F.lit(f"Malformed amount: {field.name} must be a {kind.simpleString()}, not "), text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), F.raise_error(complaint)))

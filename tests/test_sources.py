@@ -44,6 +44,14 @@ def test_a_corrupt_extract_fails_and_changes_nothing(warehouse, extract_of, line
     assert warehouse.read(STG_ORDER_LINE).isEmpty()
 
 
+@pytest.mark.parametrize("amount", ["12,50", "1.234,56", "1,,2", "1e30", "twelve"])
+def test_a_malformed_amount_fails_and_changes_nothing(warehouse, extract_of, amount):
+    before = rows_of(stage_line_extract(warehouse, extract_of(HEADER, GOOD_LINE)))
+    with pytest.raises(Exception, match="Malformed amount: line_total"):
+        stage_line_extract(warehouse, extract_of(HEADER, GOOD_LINE.replace("1.00005", amount)))
+    assert rows_of(warehouse.read(STG_ORDER_LINE)) == before
+
+
 def test_catalog_tables_are_read_with_the_declared_types(spark):
     spark.sql("CREATE SCHEMA operations")
     spark.sql(
@@ -59,7 +67,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in write_through(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
