@@ -13,6 +13,7 @@ from starmart.functions.text import comparable, is_text
 from starmart.operators.joins import lookup
 
 REASON = "reject_reason"
+REPEATED = "repeated:"
 
 
 def first_that_applies(cases: Mapping[str, Column]) -> Column:
@@ -57,7 +58,7 @@ def reject_repeated_keys(rows: DataFrame, key: Sequence[str], precedence: str |
     if repeated.isEmpty():
         return reject_where(rows, {})
     contested = lookup(keyed, repeated, parts)
-    return reject_where(contested, {f"repeated:{','.join(key)}": loses}).drop(*parts, "_claims", "_winner")
+    return reject_where(contested, {REPEATED + ",".join(key): loses}).drop(*parts, "_claims", "_winner")
 
 
 def reject_stored_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:

@@ -15,6 +15,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's hashes skip nulls, so each value comes with a mark for being null."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}` IS NULL, `{name}`' for name in columns)})")
+
+
 def top_row_per_key(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[ColumnOrName]) -> DataFrame:
     """For each key, the row with the greatest ``rank_by``; null ranks lowest."""
     values = [name for name in rows.columns if name not in keys]

@@ -2,13 +2,16 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import comparable
 
 BROADCAST_ROWS = 500_000
 
+_ID_RANGE_BITS = 16
+_ID_RANGES = 4096
+
 
 def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``attributes``, which has one row per key, or a few. Null matches null.
@@ -31,6 +34,11 @@ def broadcast_if_few(rows: DataFrame, counting: DataFrame | None = None) -> Data
     return F.broadcast(rows) if (rows if counting is None else counting).count() <= BROADCAST_ROWS else rows
 
 
+def id_range(key: str) -> Column:
+    """A partition for runs of consecutive ids. The numbers wrap around, so sparse ids can't make too many."""
+    return F.pmod(F.shiftright(key, _ID_RANGE_BITS), F.lit(_ID_RANGES))
+
+
 def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Narrow ``stored`` to the range of ``key`` that ``rows`` span, ahead of joining the two.
 
@@ -41,15 +49,15 @@ def within_id_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def unmatched_rows(
-    rows: DataFrame, stored: DataFrame, on: Sequence[str], null_safe: Collection[str] = ()
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], null_safe: Collection[str] = (), only: Column | None = None
 ) -> DataFrame:
     """The rows that equal no stored row on all of ``on``, like SQL's ``NOT EXISTS``.
 
     Text compares by the warehouse's rule. Null matches null in the ``null_safe`` columns and
-    nothing in the others.
+    nothing in the others. If ``only`` is given, rows for which it isn't true pass untested.
     """
     stored_keys = stored.select([comparable(stored, name).alias(f"_stored_{name}") for name in on])
-    matches = []
+    matches = [] if only is None else [only]
     for name in on:
         offered, held = comparable(rows, name), F.col(f"_stored_{name}")
         matches.append(offered.eqNullSafe(held) if name in null_safe else offered == held)

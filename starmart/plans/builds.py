@@ -150,7 +150,7 @@ def build_direct_sales(
         sales.load_customers(warehouse, erp),
         sales.load_territories(warehouse, erp),
         sales.load_dates(warehouse, erp, idempotent),
-        sales.load_sales(warehouse, erp, match_all_dates),
+        sales.load_sales(warehouse, erp, match_all_dates, track_changes=not reset),
     ]
     publish_view(warehouse, SALES_VIEW)
     return records
@@ -167,21 +167,21 @@ def _tolerating_refusal(load: Callable[[], LoadRecord]) -> LoadRecord:
 def staged_warehouse_build(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Rebuild staging, both stars and both views, and count the rows stored in each table."""
     warehouse = Warehouse.at(spark, location)
-    build_staged(warehouse, Erp.from_folder(spark, source))
+    build_staged(warehouse, Erp.at(spark, source))
     return row_counts(warehouse, TABLES)
 
 
 def staged_build_rejects(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Rebuild the warehouse and count the rows that each table set aside, by reason."""
     warehouse = Warehouse.at(spark, location)
-    build_staged(warehouse, Erp.from_folder(spark, source))
+    build_staged(warehouse, Erp.at(spark, source))
     return reject_counts(warehouse, TABLES)
 
 
 def staged_build_all_or_nothing(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Rebuild under the rule that one bad row refuses its whole load, and report every load's outcome."""
     warehouse = Warehouse.at(spark, location, strict=True)
-    build_staged(warehouse, Erp.from_folder(spark, source), keep_going=True)
+    build_staged(warehouse, Erp.at(spark, source), keep_going=True)
     return load_history(warehouse, TABLES).select(
         "table_name",
         "offered_rows",
@@ -193,33 +193,33 @@ def staged_build_all_or_nothing(spark: SparkSession, source: str, location: str
 def staged_hr_star(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Build the HR star through staging and report each assignment with tenure and age."""
     warehouse = Warehouse.at(spark, location)
-    build_staged(warehouse, Erp.from_folder(spark, source), [HR])
+    build_staged(warehouse, Erp.at(spark, source), [HR])
     return read_view(warehouse, HR_VIEW)
 
 
 def staged_sales_star(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Build the sales star through staging and report sales by territory, product, customer and dates."""
     warehouse = Warehouse.at(spark, location)
-    build_staged(warehouse, Erp.from_folder(spark, source), [SALES])
+    build_staged(warehouse, Erp.at(spark, source), [SALES])
     return read_view(warehouse, SALES_VIEW)
 
 
 def staged_sales_star_own_dates(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """The staged sales report with each line counted once, under its own order's dates."""
     warehouse = Warehouse.at(spark, location)
-    build_staged(warehouse, Erp.from_folder(spark, source), [SALES], match_all_dates=True)
+    build_staged(warehouse, Erp.at(spark, source), [SALES], match_all_dates=True)
     return read_view(warehouse, SALES_VIEW)
 
 
 def direct_hr_star(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Build the HR star without staging and report each assignment as of the latest employee change."""
     warehouse = Warehouse.at(spark, location)
-    build_direct_hr(warehouse, Erp.from_folder(spark, source))
+    build_direct_hr(warehouse, Erp.at(spark, source))
     return read_view(warehouse, HR_VIEW)
 
 
 def direct_sales_star(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Build the sales star without staging and report sales by territory, product, customer and dates."""
     warehouse = Warehouse.at(spark, location)
-    build_direct_sales(warehouse, Erp.from_folder(spark, source))
+    build_direct_sales(warehouse, Erp.at(spark, source))
     return read_view(warehouse, SALES_VIEW)

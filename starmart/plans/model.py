@@ -144,6 +144,7 @@ FACT_SALES = Table(
     ),
     key=("territory_id", "product_number", "customer_id", "date_id"),
     partition_by=LOAD_RUN,
+    sorted_by=("date_id",),
 )
 
 HR_VIEW = StarView(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import avg_money
 from starmart.functions.text import text_key
-from starmart.operators.constraints import known_flag
+from starmart.operators.constraints import REASON, accepted_rows, known_flag
 from starmart.operators.grouping import distinct_rows
-from starmart.operators.joins import lookup, unmatched_rows
+from starmart.operators.joins import broadcast_if_few, lookup, unmatched_rows, within_id_range
+from starmart.plans import changes
 from starmart.plans.model import (
     DATE_TRIPLE,
     DIM_CUSTOMER,
@@ -29,8 +30,9 @@ from starmart.sources.entities import named_customers, numbered_lines
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import insert, insert_new, replace
-from starmart.warehouse.screening import by_position, prescreen
+from starmart.warehouse.screening import by_position, prescreen, screen
 from starmart.warehouse.store import Warehouse
+from starmart.warehouse.table import Table
 
 
 def date_triples(headers: DataFrame) -> DataFrame:
@@ -38,15 +40,16 @@ def date_triples(headers: DataFrame) -> DataFrame:
     return distinct_rows(headers.select(*DATE_TRIPLE))
 
 
-def prescreened_lines(warehouse: Warehouse, erp: Erp) -> DataFrame:
+def prescreened_lines(warehouse: Warehouse, erp: Erp, is_whole: bool = True) -> DataFrame:
     """Lines whose header and product exist, ready for ``sales_facts``.
 
     References are looked up once per header and per product, so no line is shuffled to check them.
+    Unless the ERP ``is_whole``, its headers may be few enough to spare the lines any shuffle.
     """
     headers = prescreen(warehouse, FACT_SALES, erp.headers.drop("modified_date"))
     numbers = _with_comparable_number(erp.products.select("product_id", "product_number"))
     # Spark overestimates the joined headers, and without the hint could broadcast the lines instead.
-    ordered = erp.lines.join(headers.hint("merge"), "sales_order_id")
+    ordered = erp.lines.join(headers.hint("merge") if is_whole else headers, "sales_order_id")
     return ordered.join(prescreen(warehouse, FACT_SALES, numbers), "product_id")
 
 
@@ -101,7 +104,7 @@ def stage_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 def load_staged_sales(warehouse: Warehouse, match_all_dates: bool = False) -> LoadRecord:
     """Fill the fact from the staged lines."""
     facts = sales_facts(warehouse, _with_comparable_number(warehouse.read(STG_SALES)), match_all_dates)
-    return insert(warehouse, FACT_SALES, facts, unique=True)
+    return insert(warehouse, FACT_SALES, facts, unique=True, marks={"census": None})
 
 
 def load_products(warehouse: Warehouse, erp: Erp) -> LoadRecord:
@@ -136,10 +139,65 @@ def load_dates(warehouse: Warehouse, erp: Erp, idempotent: bool = False) -> Load
     return insert(warehouse, DIM_DATE, new_date_triples(warehouse, erp.headers, idempotent))
 
 
-def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False) -> LoadRecord:
-    """Append the facts whose key isn't stored yet. A late line for a stored key is not added."""
-    facts = sales_facts(warehouse, prescreened_lines(warehouse, _of_existing_customers(erp)), match_all_dates)
-    return insert_new(warehouse, FACT_SALES, facts, unique=True)
+def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False, track_changes: bool = True) -> LoadRecord:
+    """Append the facts whose key isn't stored yet. A late line for a stored key is not added.
+
+    A run remembers a census of the ERP, so that the next one works on two kinds of day only. Facts under
+    a new date key can't be stored yet and are compared with nothing. Under older keys, only days whose
+    orders, lines or dimension rows have changed can gain a fact, and only they meet their stored facts.
+    Without ``track_changes`` no census is taken, and this run and the next compare all of history.
+    """
+
+    def facts_of(orders: Erp) -> DataFrame:
+        # One row per customer says both that they exist and whether they are loaded, so headers are joined once.
+        customers = prescreen(warehouse, FACT_SALES, erp.customers.select("customer_id"))
+        known = orders.with_table("erp_order_header", lookup(orders.headers, customers, "customer_id", "inner"))
+        return sales_facts(warehouse, prescreened_lines(warehouse, known, is_whole=orders is erp), match_all_dates)
+
+    if not track_changes:
+        return insert_new(warehouse, FACT_SALES, facts_of(erp), unique=True, marks={"census": None})
+    then = warehouse.last_load(FACT_SALES).marks
+    now = {
+        "census": changes.take_census(erp, "headers", "lines", "products", "customers"),
+        "dimension_loads": dimension_loads(warehouse),
+        "last_date_id": warehouse.last_load(DIM_DATE).last_key,
+        "match_all_dates": match_all_dates,
+    }
+    if not then.get("census") or then["match_all_dates"] != match_all_dates:
+        return insert_new(warehouse, FACT_SALES, facts_of(erp), unique=True, marks=now)
+
+    changed = changes.changed_order_dates(erp, now["census"], then["census"])
+    if now["dimension_loads"] != then["dimension_loads"]:
+        changed |= dates_of_loadable_rejects(warehouse, FACT_SALES)
+    dates, is_new_key = warehouse.read(DIM_DATE), F.col("date_id") > then["last_date_id"]
+    reopened = dates.where(~is_new_key & changes.is_listed("order_date", changed))
+    return insert_new(
+        warehouse,
+        FACT_SALES,
+        facts_of(changes.only_days(erp, changes.order_dates(reopened))).where(~is_new_key),
+        unique=True,
+        among=_stored_under(warehouse, reopened.select("date_id")),
+        surely_new=facts_of(changes.only_days(erp, changes.order_dates(dates.where(is_new_key)))).where(is_new_key),
+        marks=now,
+    )
+
+
+def dimension_loads(warehouse: Warehouse) -> list[int]:
+    """The last load that gave rows to the product, the customer and the territory dimension."""
+    dimensions = (DIM_PRODUCT, DIM_CUSTOMER, DIM_TERRITORY)
+    return [max(map(int, warehouse.last_load(dimension).partitions), default=0) for dimension in dimensions]
+
+
+def dates_of_loadable_rejects(warehouse: Warehouse, fact: Table) -> set[str]:
+    """The order dates of those rejected facts whose missing dimension rows have arrived since."""
+    loadable = accepted_rows(screen(warehouse, fact, warehouse.rejected(fact).drop(REASON), find_repeats=False))
+    return changes.order_dates(warehouse.read(DIM_DATE).join(loadable.select("date_id").distinct(), "date_id"))
+
+
+def _stored_under(warehouse: Warehouse, date_keys: DataFrame) -> DataFrame:
+    """The stored facts with these date keys. The fact's files are sorted by them, so the scan skips most others."""
+    nearby = within_id_range(warehouse.read(FACT_SALES), date_keys, "date_id")
+    return nearby.join(broadcast_if_few(date_keys), "date_id", "left_semi")
 
 
 def _territories(erp: Erp) -> DataFrame:

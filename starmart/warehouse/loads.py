@@ -7,27 +7,38 @@ it has processed can't get out of step with the data.
 
 import dataclasses
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import REASON, accepted_rows, reject_stored_keys, reject_where, rejected_rows
-from starmart.operators.joins import rows_not_in, unmatched_rows
+from starmart.operators.constraints import (
+    REASON,
+    REPEATED,
+    accepted_rows,
+    reject_stored_keys,
+    reject_where,
+    rejected_rows,
+)
+from starmart.operators.grouping import row_hash
+from starmart.operators.joins import broadcast_if_few, lookup, rows_not_in, unmatched_rows
 from starmart.operators.ordering import number_rows
 from starmart.scratch import checkpoint
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.screening import screen
 from starmart.warehouse.store import Draft, Warehouse
-from starmart.warehouse.table import LOAD_RUN, NULL_PARTITION, WHOLE, Table
+from starmart.warehouse.table import LOAD_RUN, NULL_PARTITION, OFFER_HASH, Table
 
 log = logging.getLogger(__name__)
 
 Marks = Mapping[str, Any] | None
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # A task writes a file for every partition it has rows of. Beyond this many, a shuffle costs less than the files.
 _FILES_PER_TASK = 6
+# Adaptive execution sizes tasks by bytes alone. It isn't trusted with more partitions than one task should write.
+_FILES_IN_A_ROW = 100
 
 
 class LoadRefused(Exception):
@@ -59,23 +70,54 @@ def insert(
     return _store(warehouse, table, _with_generated_keys(screened, table, before), before, marks)
 
 
+def insert_or_hold(warehouse: Warehouse, table: Table, rows: DataFrame, *, marks: Marks = None) -> LoadRecord:
+    """Append to a table without a key. ``rows`` must include its earlier rejects, whose place the new ones take."""
+    before = dataclasses.replace(_start(warehouse, table, appending=True), rejects={})
+    if table.key or warehouse.strict:
+        raise ValueError("Rows can be held only for a table without a key, in a warehouse that isn't strict")
+    return _store(warehouse, table, screen(warehouse, table, rows), before, marks)
+
+
 def insert_new(
-    warehouse: Warehouse, table: Table, rows: DataFrame, *, unique: bool = False, precedence: str | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    *,
+    unique: bool = False,
+    precedence: str | None = None,
+    among: DataFrame | None = None,
+    surely_new: DataFrame | None = None,
+    marks: Marks = None,
 ) -> LoadRecord:
     """Append the rows whose key isn't stored yet. Stored rows never change.
 
-    A strict warehouse tests a single key as SQL's ``NOT IN`` does, passing over null keys once the
-    table has rows. Otherwise they are rejected, so that they can be traced.
+    A bad row is set aside once, whether or not its key is stored. A strict warehouse instead passes
+    over it if its key is stored, and tests a single key as SQL's ``NOT IN`` does, passing over null
+    keys once the table has rows.
+
+    Args:
+        among: The stored rows that ``rows`` can meet, if the caller can rule out the others.
+        surely_new: Further rows, whose keys the caller knows to be in neither the table nor ``rows``.
     """
     if not table.natural_key:
         raise ValueError(f"{table.name} has no key by which to tell new rows from stored ones")
     before = _start(warehouse, table, appending=True)
-    screened = screen(warehouse, table, rows, find_repeats=not unique, precedence=precedence)
-    if before.partitions and warehouse.strict and len(table.key) == 1:
-        screened = rows_not_in(screened, warehouse.read(table), table.key[0])
-    elif before.partitions:
-        screened = unmatched_rows(screened, warehouse.read(table), table.key)
-    return _store(warehouse, table, screened, before, marks=None)
+
+    def checked(offered: DataFrame) -> DataFrame:
+        return screen(warehouse, table, _with_offer_hash(offered), find_repeats=not unique, precedence=precedence)
+
+    screened = checked(rows)
+    if before.partitions:
+        stored = warehouse.read(table) if among is None else among
+        if warehouse.strict and len(table.key) == 1:
+            screened = rows_not_in(screened, stored, table.key[0])
+        else:
+            is_sound = F.isnull(REASON) | F.col(REASON).startswith(REPEATED)
+            screened = unmatched_rows(screened, stored, table.key, only=None if warehouse.strict else is_sound)
+    screened = _without_stored_rejects(warehouse, table, screened)
+    if surely_new is not None:
+        screened = screened.unionByName(checked(surely_new))
+    return _store(warehouse, table, screened, before, marks)
 
 
 def replace(
@@ -96,32 +138,30 @@ def replace(
     return _store(warehouse, table, _with_generated_keys(screened, table, before), remaining, marks, replaced)
 
 
-def merge(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    *,
-    marks: Marks = None,
-) -> LoadRecord:
+def merge(warehouse: Warehouse, table: Table, rows: DataFrame, combine: Combine, *, marks: Marks = None) -> LoadRecord:
     """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, accepted rows)``.
 
-    Keys may repeat in ``rows``; ``combine`` must return each once. Other partitions aren't read.
+    Keys may repeat in ``rows``; ``combine`` must return each once. Other partitions aren't read, but
+    an appended table is rewritten whole, as one load. A bad row that is offered again is set aside once.
     """
-    before = _start(warehouse, table, appending=False)
-    screened = screen(warehouse, table, rows, find_repeats=False)
+    before = _start(warehouse, table, appending=table.is_appended)
+    screened = screen(warehouse, table, _with_offer_hash(rows), find_repeats=False)
+    screened = _without_stored_rejects(warehouse, table, screened)
     # The batch is read several times. Numbering it, which stored rows don't need, checkpoints it too.
     screened = _with_generated_keys(screened, table, before) if table.generated_key else checkpoint(screened)
     if screened.isEmpty():
         return record_idle_run(warehouse, table, marks)
     batch = accepted_rows(screened).select(*table.columns)
-    touched = partition_values(batch, F.col(table.partition_by)) if table.partition_by else [WHOLE]
-    merged = combine(warehouse.read(table, touched), batch).select(*table.columns)
+    if table.partition_by in table.columns:
+        touched = partition_values(batch, F.col(table.partition_by))
+    else:
+        touched = list(before.partitions)
+    merged = combine(warehouse.read(table, touched).select(*table.columns), batch).select(*table.columns)
     everything = merged.unionByName(rejected_rows(screened), allowMissingColumns=True)
     return _store(warehouse, table, everything, before, marks, touched)
 
 
-def overwriting(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def overwriting(*key: str) -> Combine:
     """A ``combine`` for ``merge``: a batch's rows take the place of all stored rows with their key."""
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -130,6 +170,17 @@ def overwriting(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return combine
 
 
+def regrouping(key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> Combine:
+    """A ``combine`` for ``merge``: only the stored rows whose key a batch has are aggregated with it."""
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        keys = broadcast_if_few(batch.select(*key))
+        regrouped = aggregate(lookup(stored, keys, key, "left_semi").unionByName(batch))
+        return lookup(stored, keys, key, "left_anti").unionByName(regrouped.select(*stored.columns))
+
+    return combine
+
+
 def compact(warehouse: Warehouse, table: Table) -> LoadRecord:
     """Rewrite the many small loads of an appended table, such as a stream's, as one.
 
@@ -161,6 +212,18 @@ def _start(warehouse: Warehouse, table: Table, appending: bool) -> LoadRecord:
     return warehouse.last_load(table)
 
 
+def _with_offer_hash(rows: DataFrame) -> DataFrame:
+    """Cover all offered columns, so that an edit counts as a new row even if the table keeps nothing that differs."""
+    return rows.withColumn(OFFER_HASH, row_hash(sorted(rows.columns)))
+
+
+def _without_stored_rejects(warehouse: Warehouse, table: Table, screened: DataFrame) -> DataFrame:
+    """Drop the rows that an earlier load has set aside for the same reason."""
+    if warehouse.strict or not warehouse.last_load(table).rejects:
+        return screened
+    return unmatched_rows(screened, warehouse.rejected_offers(table), [OFFER_HASH, REASON])
+
+
 def _store(
     warehouse: Warehouse,
     table: Table,
@@ -169,9 +232,8 @@ def _store(
     marks: Marks,
     replaced: Collection[str] = (),
 ) -> LoadRecord:
-    if len(replaced) > _FILES_PER_TASK:
-        # Few files per partition; unlike repartition, rebalance splits one that is too large for a task.
-        screened = screened.hint("rebalance", table.partition_by)
+    if len(replaced) > _FILES_PER_TASK and not table.is_appended:
+        screened = _gathered_by_partition(screened, table, len(replaced))
     draft = warehouse.write(table, screened, before)
     refused = warehouse.strict and draft.rejected_rows > 0
     record = _noted(draft) if refused else _applied(draft, replaced, marks)
@@ -183,13 +245,22 @@ def _store(
     return record
 
 
+def _gathered_by_partition(rows: DataFrame, table: Table, partitions: int) -> DataFrame:
+    """Arrange for few files per partition. Unlike a plain repartition, either way splits one too large for a task."""
+    if partitions <= _FILES_IN_A_ROW:
+        return rows.hint("rebalance", table.partition_by)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, table.partition_by, row_hash(table.columns))
+
+
 def _with_generated_keys(screened: DataFrame, table: Table, before: LoadRecord) -> DataFrame:
     """Number the accepted rows that have no key yet. They sort first, so their numbers leave no gaps."""
     if not (key := table.generated_key):
         return screened
     given = F.col(key) if key in screened.columns else F.lit(None).cast("bigint")
     is_new = F.isnull(REASON) & given.isNull()
-    slim = screened.withColumns({key: given, "_skipped": ~is_new}).select(*table.columns, REASON, "_skipped")
+    notes = [name for name in (REASON, OFFER_HASH) if name in screened.columns]
+    slim = screened.withColumns({key: given, "_skipped": ~is_new}).select(*table.columns, *notes, "_skipped")
     numbered = number_rows(slim, "_number", ["_skipped", *table.numbered_by], before.last_key)
     return numbered.withColumn(key, F.when(F.col("_skipped"), F.col(key)).otherwise(F.col("_number")))
 

@@ -26,7 +26,7 @@ from starmart.scratch import new_folder
 from starmart.warehouse.catalog import Catalog
 from starmart.warehouse.files import Files
 from starmart.warehouse.journal import Journal, LoadRecord
-from starmart.warehouse.table import LOAD_RUN, WHOLE, Table
+from starmart.warehouse.table import LOAD_RUN, OFFER_HASH, WHOLE, Table
 
 _WORD = "[a-z0-9]+"
 
@@ -118,9 +118,12 @@ class Warehouse:
 
     def rejected(self, table: Table) -> DataFrame:
         """The rows set aside from the table, with their ``load_run`` and ``reject_reason``."""
-        folders = [folder for folders in self.last_load(table).rejects.values() for folder in folders]
         schema = table.schema if table.is_appended else f"{table.schema}, {LOAD_RUN} int"
-        return self._read_folders(table, folders, f"{schema}, {REASON} string")
+        return self._read_rejects(table, f"{schema}, {REASON} string")
+
+    def rejected_offers(self, table: Table) -> DataFrame:
+        """The ``offer_hash`` and ``reject_reason`` of the rows set aside from the table."""
+        return self._read_rejects(table, f"{OFFER_HASH} bigint, {REASON} string")
 
     def write(self, table: Table, screened: DataFrame, based_on: LoadRecord) -> Draft:
         """Write accepted and rejected rows in one pass, counting them, without making them visible."""
@@ -136,12 +139,12 @@ class Warehouse:
             f"count({REASON}) AS rejected",
             f"max({table.generated_key or 0}) AS last_key",
         ]
-        (
-            screened.selectExpr(*table.columns, f"{run} AS {LOAD_RUN}", REASON, *placement)
-            .observe(counts, *map(F.expr, metrics))
-            .write.partitionBy(*layout)
-            .parquet(f"{self.table_folder(table)}/{load}")
-        )
+        hashed = [f"if({REASON} IS NULL, NULL, {OFFER_HASH}) AS {OFFER_HASH}"] if OFFER_HASH in screened.columns else []
+        rows = screened.selectExpr(*table.columns, f"{run} AS {LOAD_RUN}", REASON, *hashed, *placement)
+        rows = rows.observe(counts, *map(F.expr, metrics))
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*layout, *table.sorted_by)
+        rows.write.partitionBy(*layout).parquet(f"{self.table_folder(table)}/{load}")
         observed = counts.get
         accepted, rejected = observed["accepted"], observed["rejected"]
         return Draft(
@@ -186,5 +189,9 @@ class Warehouse:
         names = self._files.names_in(f"{self.table_folder(table)}/{folder}", "part=")
         return {unquote(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
 
+    def _read_rejects(self, table: Table, schema: str) -> DataFrame:
+        folders = [folder for folders in self.last_load(table).rejects.values() for folder in folders]
+        return self._read_folders(table, folders, schema)
+
     def _read_folders(self, table: Table, folders: Iterable[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.table_folder(table)}/{name}" for name in folders])

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 
 LOAD_RUN = "load_run"
+# Stored with a rejected row: a hash of the row as it was offered, by which a later load recognises it.
+OFFER_HASH = "offer_hash"
 
 # The name of the only partition of a table that is rewritten whole, and Spark's for the partition of nulls.
 WHOLE = "whole"
@@ -38,6 +40,7 @@ class Table:
         partition_by: ``LOAD_RUN`` for a table that loads append to, each row being marked with
             the number of its load; one of the table's columns for a table that is rewritten a
             partition at a time; ``None`` for a table that is always rewritten whole.
+        sorted_by: The order of the rows in each file, so that a filter on it skips most of the file.
     """
 
     namespace: str
@@ -46,10 +49,11 @@ class Table:
     key: tuple[str, ...] = ()
     numbered_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        undeclared = {*self.key, *self.numbered_by, self.partition_by} - {*self.columns, LOAD_RUN, None}
-        if undeclared:
+        named = {*self.key, *self.numbered_by, self.partition_by, *self.sorted_by}
+        if undeclared := named - {*self.columns, LOAD_RUN, None}:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(undeclared))}")
         if self.numbered_by and len(self.key) != 1:
             raise ValueError(f"{self.name} needs a single key column to generate")

@@ -2,18 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.session import get_session
 from starmart.sources.erp import SCHEMAS
+from starmart.warehouse.journal import LoadRecord
 
 _TYPES = {
     "bigint": (pa.int64(), int),
@@ -138,6 +141,29 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(spark: SparkSession, inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every frame that any thread writes as Parquet or checkpoints, before it runs."""
+    frames = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frames.checkpoint
+
+    def watched_write(writer: DataFrameWriter, *arguments: object) -> None:
+        inspect(writer._df)
+        write(writer, *arguments)
+
+    def watched_checkpoint(frame: DataFrame) -> DataFrame:
+        inspect(frame)
+        return checkpoint(frame)
+
+    with patch.object(DataFrameWriter, "parquet", watched_write), patch.object(frames, "checkpoint", watched_checkpoint):
+        yield
+
+
+def rewritten(before: LoadRecord, after: LoadRecord) -> set[str]:
+    """The partitions whose files differ between two journal entries."""
+    return {value for value, _ in before.partitions.items() ^ after.partitions.items()}
+
+
 def _close(got: object, wanted: object) -> bool:
     both_doubles = isinstance(got, float) and isinstance(wanted, float)
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) if both_doubles else got == wanted

@@ -1,18 +1,15 @@
 """Refreshes and changing dimensions end where a single run would, and rewrite no more than they must."""
 
-from starmart.plans import dimensions, export, model, refresh, sales
+import pytest
+
+from starmart.plans import dimensions, export, model, refresh, restatement, sales
 from starmart.sources.entities import as_first_edits
 from starmart.warehouse.views import read_view
-from tests.support import MASTER_DATA, assignment, line, order, rows_of
+from tests.support import MASTER_DATA, assignment, line, order, rewritten, rows_of
 
 LATER = "2014-05-01"
 
 
-def rewritten(before, after):
-    """The partitions whose files differ between two journal entries."""
-    return {value for value, _ in before.partitions.items() ^ after.partitions.items()}
-
-
 def current_sales(warehouse):
     facts = warehouse.read(refresh.FACT_SALES_CURRENT).join(warehouse.read(model.DIM_DATE), "date_id")
     return rows_of(facts, "order_date", "ship_date", "order_qty")
@@ -83,6 +80,62 @@ def test_the_summary_counts_a_line_when_its_header_arrives(warehouse, erp_of):
     assert rewritten(first, second) == {"2013-02-01"}
 
 
+@pytest.mark.parametrize(
+    ("corrected", "revenue"),
+    [
+        ([line(1, "10", modified_date="2010-01-01 18:00"), line(1, "100")], [("2013-01-01", 110)]),
+        ([line(1, "10"), line(1, "10")], [("2013-01-01", 20)]),
+        ([line(1, "100"), line(2, "100", modified_date=LATER)], [("2013-01-01", 100), ("2013-02-01", 100)]),
+        ([], []),
+    ],
+    ids=["later that day", "both of two equal lines", "moved to another order", "deleted"],
+)
+def test_corrected_lines_are_picked_up(warehouse, erp_of, corrected, revenue):
+    for lines in ([line(1, "100")] * 2, corrected):
+        erp = erp_of(order_header=[order(1), order(2, "2013-02-01")], order_detail=lines)
+        refresh.refresh_sales(warehouse, erp)
+        refresh.refresh_month_summary(warehouse, erp)
+    assert rows_of(warehouse.read(refresh.FACT_SALES_CURRENT).selectExpr("order_month", "int(line_total)")) == revenue
+    assert rows_of(warehouse.read(refresh.PRODUCT_MONTH_SUMMARY).selectExpr("order_month", "int(revenue)")) == revenue
+
+
+def test_a_repeated_refresh_leaves_all_rows_and_rejects_alone(warehouse, erp_of):
+    erp = erp_of(
+        product=[*MASTER_DATA["product"], {"product_id": 3}, {"product_id": 4, "product_number": "ab-1"}],
+        person=[{"person_id": 1}, {"person_id": 2, "title": "Far too long a title"}],
+        territory=[*MASTER_DATA["territory"], {"territory_id": 2, "name": "x" * 51}],
+        order_header=[order(1), order(2, customer_id=2)],
+        order_detail=[line(1), line(2)],
+    )
+    tables = [refresh.FACT_SALES_CURRENT, *refresh.FACT_SALES_CURRENT.references.values()]
+
+    def refreshed():
+        refresh.refresh_sales(warehouse, erp)
+        return [(rows_of(warehouse.read(table)), rows_of(warehouse.rejected(table))) for table in tables]
+
+    first = refreshed()
+    assert [len(rejects) for _, rejects in first] == [1, 1, 2, 1, 0]
+    assert refreshed() == first
+
+
+def test_a_restatement_lists_each_change_once_even_after_a_crash(warehouse, erp_of, monkeypatch):
+    headers, lines = [order(month, f"2013-0{month}-01") for month in (1, 2, 3)], [line(1), line(2, "5"), line(3, None)]
+    restatement.restate_sales(warehouse, erp_of(order_header=headers, order_detail=lines))
+    headers[1]["ship_date"], lines[2]["line_total"] = "2013-02-08", "-7"
+    erp = erp_of(order_header=headers, order_detail=lines)
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(refresh.SalesRefresh, "commit", lambda *_: 1 / 0)
+        restatement.restate_sales(warehouse, erp)
+
+    def listed():
+        changed = restatement.restated_facts(warehouse, restatement.restate_sales(warehouse, erp).run)
+        return rows_of(changed, "change_type", "ship_date", "line_total")
+
+    assert listed() == [("delete", None, "5.0000"), ("insert", "2013-02-08", "5.0000"), ("update", None, "-7.0000")]
+    assert listed() == []
+    assert warehouse.read(restatement.FACT_SALES_CHANGE).count() == 3
+
+
 def test_old_and_invalid_edits_do_not_overwrite_an_employee(warehouse, erp_of):
     edits = [
         {"update_id": 1, "job_title": "Buyer", "modified_date": LATER},

@@ -12,7 +12,7 @@ from starmart.operators.baskets import frequent_pairs
 from starmart.operators.joins import lookup, within_id_range
 from starmart.operators.ordering import number_rows
 from starmart.operators.periods import overlapping_pairs
-from starmart.plans import changes
+from starmart.plans import changes, refresh, sales
 from starmart.plans.incremental import NUMBERED_HISTORY
 from starmart.plans.model import STG_DEPARTMENT_HISTORY
 from starmart.reports.products import product_abc_classes
@@ -20,7 +20,7 @@ from starmart.reports.territories import sales_monthly_trend, top_products_by_te
 from starmart.session import size_shuffles
 from starmart.warehouse.loads import insert, replace
 from starmart.warehouse.screening import by_position
-from tests.support import plan_of, rows_of
+from tests.support import line, order, plan_of, rows_of, watching_writes
 
 ROWS = 60_000
 
@@ -113,6 +113,32 @@ def test_incremental_filters_reach_the_scan(spark, odd_source):
         assert pushed in scans(rows, "PushedFilters")
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_refresh_of_one_month_shuffles_no_lines_of_others(warehouse, erp_of, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(changes, "BROADCAST_ROWS", broadcast_rows)
+    headers = [order(number, f"2013-0{number // 10}-01") for number in (10, 11, 20, 21, 30)]
+    lines = [line(header["sales_order_id"]) for header in headers]
+    refresh.refresh_sales(warehouse, erp_of(order_header=headers, order_detail=lines))
+    erp = erp_of(order_header=headers, order_detail=[*lines, line(21, modified_date="2014-01-01")])
+    pushed = scans(refresh.prepare_sales_refresh(warehouse, erp).facts, "PushedFilters")
+    assert "GreaterThanOrEqual(sales_order_id,20), LessThanOrEqual(sales_order_id,21)" in pushed
+    february = changes.only_months(erp, ["2013-02-01"]).lines
+    assert rows_of(february, "sales_order_id") == [(20,), (21,), (21,)]
+    assert "Exchange hashpartitioning" not in plan_of(february)
+
+
+def test_the_direct_load_shuffles_headers_by_customer_once(spark, cluster_like, warehouse, erp_of):
+    erp, plans = erp_of(order_header=[order(1)], order_detail=[line(1)]), []
+    sales.load_customers(warehouse, erp)
+    with watching_writes(spark, lambda frame: plans.append(plan_of(frame))):
+        sales.load_sales(warehouse, erp)
+    operators = plans[-1].splitlines()
+    indents = [len(re.match(r"[ :+-]*", operator)[0]) for operator in operators]
+    scan = next(number for number, operator in enumerate(operators) if "erp_order_header" in operator)
+    above = [operators[number] for number in range(scan) if indents[number] < min(indents[number + 1 : scan + 1])]
+    assert len(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?customer_id", " ".join(above))) == 1
+
+
 def test_rankings_never_sort_a_whole_group_in_one_task(spark, odd_source):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_products_by_territory(spark, odd_source)))
     windows = [row for row in plan_of(product_abc_classes(spark, odd_source)).splitlines() if " Window " in row]
