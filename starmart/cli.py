@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import defaults_of, jobs, parse_parameters
-from starmart.plans import builds, refresh
+from starmart.plans import builds, dimensions, refresh, restatement
 from starmart.plans.model import HR, REPORTING_DATE, SALES
+from starmart.plans.named_loads import LOADS, run_load
 from starmart.session import get_session, size_shuffles
-from starmart.sources.erp import Erp
+from starmart.sources.erp import CATALOG_PREFIX, Erp
 from starmart.streaming import hr as hr_streams
 from starmart.streaming import sales as sales_streams
 from starmart.warehouse.files import Files
@@ -23,21 +24,27 @@ from starmart.warehouse.views import publish_view, read_view
 
 log = logging.getLogger(__name__)
 
-# Each takes the warehouse, the arriving tables and the ERP as it stands.
+# Each takes the warehouse, the arriving tables and a way to open the ERP as it then stands.
 _STREAMS = {
     "assignments": lambda warehouse, new, erp: hr_streams.append_assignments(warehouse, new.history),
     "employees": lambda warehouse, new, erp: hr_streams.track_employees(warehouse, new.employee_updates),
     "dates": lambda warehouse, new, erp: sales_streams.grow_date_dimension(warehouse, new.headers),
     "intake": lambda warehouse, new, erp: sales_streams.monitor_order_intake(warehouse, new.headers),
     "pairs": lambda warehouse, new, erp: sales_streams.pair_lines_with_orders(warehouse, new.headers, new.lines),
-    "sales": lambda warehouse, new, erp: sales_streams.upsert_sales(warehouse, new.lines, erp.headers),
+    "sales": lambda warehouse, new, erp: sales_streams.upsert_sales(warehouse, new.lines, lambda: erp().headers),
 }
-_MAINTAINED_TABLES = (
-    *builds.TABLES,
-    *(view.fact for view in refresh.CURRENT_VIEWS.values()),
-    *hr_streams.TABLES,
-    *sales_streams.TABLES,
-)
+_MAINTAINED_TABLES = dict.fromkeys(
+    [
+        *builds.TABLES,
+        *(view.fact for view in refresh.CURRENT_VIEWS.values()),
+        *(load.target for load in LOADS.values()),
+        dimensions.EMPLOYEE_VERSIONS.log,
+        dimensions.PRODUCT_VERSIONS.log,
+        restatement.FACT_SALES_CHANGE,
+        *hr_streams.TABLES,
+        *sales_streams.TABLES,
+    ]
+).keys()
 _APPENDED_TABLES = {table.name: table for table in _MAINTAINED_TABLES if table.is_appended}
 
 
@@ -56,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder of the ERP's Parquet tables")
+    source.add_argument("--source", required=True, help="folder of the ERP's Parquet tables, or catalog:NAMESPACE")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     target.add_argument("--name", help="prefix of its catalog namespaces; by default the folder's name")
@@ -84,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="start from an empty warehouse")
     load.add_argument("--idempotent", action="store_true", help="don't add open assignments or null dates again")
     command("refresh", _refresh, loading)
+    command("apply", _apply, writing).add_argument("load", choices=list(LOADS), help="the load or merge to run")
     stream = command("stream", _stream, writing)
     stream.add_argument("stream", choices=sorted(_STREAMS), help="what to keep current")
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per ERP table")
@@ -103,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session_for(source: str) -> SparkSession:
     spark = get_session()
+    if source.startswith(CATALOG_PREFIX):
+        return spark
     files = Files(spark, source)
     if not files.exists(source):
         raise SystemExit(f"--source: there is no folder {source}")
@@ -113,18 +123,22 @@ def _session_for(source: str) -> SparkSession:
 def _open(options: argparse.Namespace) -> tuple[Warehouse, Erp]:
     spark = _session_for(options.source)
     warehouse = Warehouse(spark, options.warehouse, options.name, strict=options.strict)
-    return warehouse, Erp.from_folder(spark, options.source)
+    return warehouse, Erp.at(spark, options.source)
 
 
 def _build(options: argparse.Namespace) -> None:
     """Empty the warehouse and rebuild the stars through staging."""
+    warehouse, erp = _open(options)
     builds.build_staged(
-        *_open(options),
+        warehouse,
+        erp,
         options.subjects,
         resume=options.resume,
         open_end=options.open_end,
         match_all_dates=options.match_all_dates,
     )
+    for subject in options.subjects:
+        publish_view(warehouse, builds.VIEWS[subject].ignoring_case)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -138,6 +152,8 @@ def _load(options: argparse.Namespace) -> None:
         builds.build_direct_sales(
             warehouse, erp, reset=False, idempotent=options.idempotent, match_all_dates=options.match_all_dates
         )
+    for subject in options.subjects:
+        publish_view(warehouse, builds.VIEWS[subject].ignoring_case)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -145,7 +161,14 @@ def _refresh(options: argparse.Namespace) -> None:
     warehouse, erp = _open(options)
     for subject in options.subjects:
         {HR: refresh.refresh_hr, SALES: refresh.refresh_sales}[subject](warehouse, erp)
-        publish_view(warehouse, refresh.CURRENT_VIEWS[subject])
+        for view in (refresh.CURRENT_VIEWS[subject], refresh.CURRENT_VIEWS[subject].ignoring_case):
+            publish_view(warehouse, view)
+
+
+def _apply(options: argparse.Namespace) -> None:
+    """Run one load or merge by name, leaving the other tables as they are."""
+    spark = _session_for(options.source)
+    run_load(spark, options.load, options.source, options.warehouse, name=options.name, strict=options.strict)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -153,8 +176,8 @@ def _stream(options: argparse.Namespace) -> None:
     # A batch is far smaller than the source, so the shuffles keep their configured size.
     spark = get_session()
     warehouse = Warehouse(spark, options.warehouse, options.name, strict=options.strict)
-    arriving, erp = Erp.from_inbox(spark, options.inbox), Erp.from_folder(spark, options.source)
-    writer = _STREAMS[options.stream](warehouse, arriving, erp)
+    arriving = Erp.from_inbox(spark, options.inbox)
+    writer = _STREAMS[options.stream](warehouse, arriving, lambda: Erp.at(spark, options.source))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 

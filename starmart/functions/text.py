@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType
 
 from starmart.functions import ColumnOrName
 
+# Spark's name for the same rule.
+COLLATION = "UTF8_LCASE_RTRIM"
+
 
 def text_key(text: ColumnOrName) -> Column:
     """The form in which equal texts are identical.

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.constraints import accepted_rows, rejected_rows
 from starmart.operators.grouping import top_row_per_key
 from starmart.operators.joins import lookup, unmatched_rows
 from starmart.operators.periods import versions
@@ -15,6 +16,7 @@ from starmart.sources.entities import as_first_edits, latest_edits, named_custom
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import insert, merge, overwriting
+from starmart.warehouse.screening import screen
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import LOAD_RUN, Field, Table
 
@@ -88,6 +90,21 @@ def merge_employees(warehouse: Warehouse, edits: DataFrame) -> LoadRecord:
     )
 
 
+def update_star_employees(warehouse: Warehouse, edits: DataFrame) -> LoadRecord:
+    """Like ``merge_employees``, but on the star's own dimension, so that its facts and view follow.
+
+    That table doesn't record which edit a row came from, so an edit beats a stored row saved at the same time.
+    """
+    screened = screen(warehouse, model.DIM_EMPLOYEE, edits, find_repeats=False)
+    latest = latest_edits(accepted_rows(screened), "employee_id")
+
+    def newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return latest_edits(as_first_edits(stored).unionByName(batch.withColumn("update_id", F.lit(0))), "employee_id")
+
+    offered = rejected_rows(screened).distinct().unionByName(latest, allowMissingColumns=True)
+    return merge(warehouse, model.DIM_EMPLOYEE, offered, newer)
+
+
 def merge_versions(warehouse: Warehouse, dimension: VersionedDimension, edits: DataFrame) -> LoadRecord:
     """Work a batch of edits into the version history of the records it mentions.
 
@@ -122,7 +139,7 @@ def merge_customers(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 
 def dim_employee_upsert(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """Each employee's current attributes, after merging the first extract and two batches of edits."""
-    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    erp, warehouse = Erp.at(spark, source), Warehouse.scratch(spark)
     for edits in (as_first_edits(erp.employees), *split_at(erp.employee_updates, cutover)):
         merge_employees(warehouse, edits)
     return warehouse.read(DIM_EMPLOYEE_CURRENT)
@@ -130,7 +147,7 @@ def dim_employee_upsert(spark: SparkSession, source: str, cutover: date = CUTOVE
 
 def dim_product_versions(spark: SparkSession, source: str) -> DataFrame:
     """Every version of each product, with the period in which it was valid."""
-    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    erp, warehouse = Erp.at(spark, source), Warehouse.scratch(spark)
     for edits in (as_first_edits(erp.products), erp.product_updates):
         merge_versions(warehouse, PRODUCT_VERSIONS, edits)
     return warehouse.read(PRODUCT_VERSIONS.table)
@@ -138,7 +155,7 @@ def dim_product_versions(spark: SparkSession, source: str) -> DataFrame:
 
 def dim_employee_versions(spark: SparkSession, source: str) -> DataFrame:
     """Every version of each employee, so that an assignment can be reported under the job title of its time."""
-    erp, warehouse = Erp.from_folder(spark, source), Warehouse.scratch(spark)
+    erp, warehouse = Erp.at(spark, source), Warehouse.scratch(spark)
     for edits in (as_first_edits(erp.employees), erp.employee_updates):
         merge_versions(warehouse, EMPLOYEE_VERSIONS, edits)
     return warehouse.read(EMPLOYEE_VERSIONS.table)
@@ -146,6 +163,6 @@ def dim_employee_versions(spark: SparkSession, source: str) -> DataFrame:
 
 def dim_customer_placeholders(spark: SparkSession, source: str, cutover: date = CUTOVER) -> DataFrame:
     """The customer dimension with placeholders for late-arriving persons, after two runs."""
-    erp = Erp.from_folder(spark, source)
+    erp = Erp.at(spark, source)
     states = [erp.saved_before(cutover, "erp_customer", "erp_person", "erp_order_header"), erp]
     return replay(Warehouse.scratch(spark), merge_customers, states, DIM_CUSTOMER_COMPLETE)

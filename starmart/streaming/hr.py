@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import date_literal, fill_open_end
 from starmart.operators.constraints import REASON, known_flag, reject_where
-from starmart.operators.joins import unmatched_rows, within_id_range
+from starmart.operators.joins import id_range, unmatched_rows, within_id_range
 from starmart.plans import model
 from starmart.plans.model import FACT_EMPLOYEE_DEPARTMENT
 from starmart.scratch import checkpoint
 from starmart.sources.erp import EDIT_ORDER
 from starmart.streaming.sink import Batch, table_sink
-from starmart.warehouse.loads import insert, merge
+from starmart.warehouse.loads import insert, merge, regrouping
 from starmart.warehouse.screening import prescreen
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import LOAD_RUN, Field, Table
@@ -29,8 +29,14 @@ _STATE = (
 EMPLOYEE_LATEST = Table(
     model.HR,
     "employee_latest",
-    (Field("employee_id", "bigint"), *_STATE, Field("update_count", "bigint")),
+    (
+        Field("employee_id", "bigint"),
+        *_STATE,
+        Field("update_count", "bigint"),
+        Field("id_range", "int", computed=lambda: id_range("employee_id")),
+    ),
     key=("employee_id",),
+    partition_by="id_range",
 )
 STG_SEEN_UPDATE = Table(model.STAGING_HR, "stg_seen_update", (Field("update_id", "bigint"),), partition_by=LOAD_RUN)
 TABLES = (EMPLOYEE_LATEST, STG_SEEN_UPDATE)
@@ -40,12 +46,12 @@ def track_employees(warehouse: Warehouse, updates: DataFrame) -> DataStreamWrite
     """Keep each employee's latest state and number of edits, from edits that repeat and come out of order.
 
     A repeat may come at any distance, so the ids seen are kept in a table rather than in streaming
-    state that could never expire.
+    state that could never expire. A batch rewrites its ranges of ids and regroups its own employees.
     """
     state = [field.name for field in _STATE]
 
-    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        employees = stored.unionByName(new).groupBy("employee_id")
+    def keep_latest(states: DataFrame) -> DataFrame:
+        employees = states.groupBy("employee_id", "id_range")
         latest = F.max_by(F.struct(*state), F.struct(*EDIT_ORDER)).alias("latest")
         return employees.agg(latest, F.sum("update_count").alias("update_count")).select("*", "latest.*")
 
@@ -54,12 +60,17 @@ def track_employees(warehouse: Warehouse, updates: DataFrame) -> DataStreamWrite
         unseen = checkpoint(unmatched_rows(batch.rows.distinct(), seen, ["update_id"]))
         if batch.is_new_to(EMPLOYEE_LATEST):
             counted = unseen.selectExpr("*", "1L AS update_count")
-            merge(warehouse, EMPLOYEE_LATEST, counted, keep_latest, marks=batch.marks)
+            merge(warehouse, EMPLOYEE_LATEST, counted, regrouping(["employee_id"], keep_latest), marks=batch.marks)
         insert(warehouse, STG_SEEN_UPDATE, unseen, marks=batch.marks)
 
     return table_sink(warehouse, STG_SEEN_UPDATE, updates.select("employee_id", *state), load)
 
 
+def latest_employees(warehouse: Warehouse) -> DataFrame:
+    """Each streamed employee's latest state and number of edits."""
+    return warehouse.read(EMPLOYEE_LATEST).drop("id_range")
+
+
 def append_assignments(
     warehouse: Warehouse, history: DataFrame, open_end: date = model.REPORTING_DATE
 ) -> DataStreamWriter:

@@ -1,17 +1,18 @@
 """Streams of orders and order lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.dates import month_of
 from starmart.functions.money import EXACT_AMOUNT, divide_money, to_money
-from starmart.operators.joins import within_id_range
+from starmart.operators.joins import id_range, within_id_range
 from starmart.plans import model
 from starmart.plans.sales import new_date_triples
 from starmart.scratch import write_through
 from starmart.streaming.sink import Batch, table_sink
-from starmart.warehouse.loads import insert, merge, overwriting, partition_values, replace
+from starmart.warehouse.loads import insert, merge, overwriting, partition_values, regrouping, replace
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import LOAD_RUN, Field, Table
 
@@ -37,15 +38,7 @@ _SUMS = (
     Field("exact_total", EXACT_AMOUNT),
 )
 FACT_SALES_LIVE = Table(
-    model.SALES,
-    "fact_sales_live",
-    (
-        *_ORDER,
-        Field("product_id", "bigint"),
-        *_SUMS,
-        Field("order_month", "date", computed=lambda: month_of("order_date")),
-    ),
-    partition_by="order_month",
+    model.SALES, "fact_sales_live", (*_ORDER, Field("product_id", "bigint"), *_SUMS), partition_by="order_date"
 )
 LINES_WITHOUT_ORDER = Table(
     model.STAGING_SALES, "lines_without_order", (*_LINE, Field("unit_price", "decimal(19,4)")), partition_by=LOAD_RUN
@@ -67,8 +60,8 @@ STG_SEEN_HEADER = Table(
     partition_by=LOAD_RUN,
 )
 
-# A line is filed under the batch in which its header was found, or as waiting until then.
-_WAITING = -1
+# A line is filed under the batch in which its header was found. Until then it waits under a negative
+# number, that of its range of order ids, so that a batch rewrites only the ranges it has a part in.
 STG_PAIRED_LINE = Table(
     model.STAGING_SALES,
     "stg_paired_line",
@@ -78,15 +71,17 @@ STG_PAIRED_LINE = Table(
 TABLES = (FACT_SALES_LIVE, LINES_WITHOUT_ORDER, WEEKLY_ORDER_INTAKE, STG_SEEN_HEADER, STG_PAIRED_LINE)
 
 
-def upsert_sales(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataStreamWriter:
-    """Add a stream of lines to the live sales fact, rewriting only the months that a batch touches.
+def upsert_sales(warehouse: Warehouse, lines: DataFrame, read_headers: Callable[[], DataFrame]) -> DataStreamWriter:
+    """Add a stream of lines to the live sales fact. A batch rewrites its order dates and regroups its own keys.
 
-    ``headers`` is static. Lines that it lacks go to ``LINES_WITHOUT_ORDER``.
+    The headers are read afresh for each batch. Lines that they lack go to ``LINES_WITHOUT_ORDER``.
     """
-    orders = headers.select("sales_order_id", *[field.name for field in _ORDER])
-    sums = [F.sum(field.name).cast(field.type).alias(field.name) for field in _SUMS]
+
+    def add_up(facts: DataFrame) -> DataFrame:
+        return facts.groupBy(*_GRAIN).agg(*[F.sum(field.name).cast(field.type).alias(field.name) for field in _SUMS])
 
     def load(batch: Batch) -> None:
+        orders = read_headers().select("sales_order_id", *[field.name for field in _ORDER])
         nearby = within_id_range(orders, batch.rows, "sales_order_id")
         placed = write_through(batch.rows.join(nearby, "sales_order_id", "left"))
         if batch.is_new_to(LINES_WITHOUT_ORDER):
@@ -99,10 +94,7 @@ def upsert_sales(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) ->
             "unit_price AS price_sum",
             "line_total AS exact_total",
         )
-        months = partition_values(contributions, month_of("order_date"))
-        stored = warehouse.read(FACT_SALES_LIVE, months).drop("order_month")
-        totals = stored.unionByName(contributions).groupBy(*_GRAIN).agg(*sums)
-        replace(warehouse, FACT_SALES_LIVE, totals, partitions=months, marks=batch.marks)
+        merge(warehouse, FACT_SALES_LIVE, add_up(contributions), regrouping(_GRAIN, add_up), marks=batch.marks)
 
     return table_sink(warehouse, FACT_SALES_LIVE, lines, load)
 
@@ -156,11 +148,13 @@ def pair_lines_with_orders(warehouse: Warehouse, headers: DataFrame, lines: Data
     tolerance = F.expr(f"INTERVAL {PAIRING_HOURS} HOURS")
     in_time = F.col("modified_date").between(F.col("entered_at") - tolerance, F.col("entered_at") + tolerance)
     line_columns = [field.name for field in _LINE]
+    queue = -1 - id_range("sales_order_id")
 
     def load(batch: Batch) -> None:
         if batch.is_new_to(STG_SEEN_HEADER):
             insert(warehouse, STG_SEEN_HEADER, batch.rows.where("is_header"), marks=batch.marks)
-        waiting = warehouse.read(STG_PAIRED_LINE, [str(_WAITING)]).select(*line_columns)
+        queues = partition_values(batch.rows, queue)
+        waiting = warehouse.read(STG_PAIRED_LINE, queues).select(*line_columns)
         unsettled = waiting.unionByName(batch.rows.where("NOT is_header").select(*line_columns))
         # A waiting line can only be settled by a header of this batch, so the batch's ids bound the search.
         nearby = within_id_range(warehouse.read(STG_SEEN_HEADER), batch.rows, "sales_order_id")
@@ -168,9 +162,9 @@ def pair_lines_with_orders(warehouse: Warehouse, headers: DataFrame, lines: Data
             *line_columns,
             F.coalesce(in_time, F.lit(False)).alias("paired"),
             *[F.when(in_time, F.col(field.name)).alias(field.name) for field in _ORDER],
-            F.when(F.isnull("entered_at"), _WAITING).otherwise(batch.number).cast("bigint").alias("settled_in"),
+            F.when(F.isnull("entered_at"), queue).otherwise(batch.number).cast("bigint").alias("settled_in"),
         )
-        replace(warehouse, STG_PAIRED_LINE, staged, partitions=[str(_WAITING), str(batch.number)], marks=batch.marks)
+        replace(warehouse, STG_PAIRED_LINE, staged, partitions=[*queues, str(batch.number)], marks=batch.marks)
 
     both = (
         headers.withColumnRenamed("modified_date", "entered_at")

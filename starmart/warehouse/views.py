@@ -1,10 +1,11 @@
 """Flat views over a fact and its dimensions."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.text import COLLATION
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
 
@@ -20,6 +21,22 @@ class StarView:
     name: str
     fact: Table
     columns: Mapping[str, str]
+    is_collated: bool = False
+
+    @property
+    def ignoring_case(self) -> "StarView":
+        """The twin ``<name>_nocase``, on which plain SQL compares text as the warehouse does.
+
+        Its rows are the same. Spark can't hash collated text, so joins and groups on it are slower.
+        """
+        return replace(self, name=f"{self.name}_nocase", is_collated=True)
+
+    @property
+    def text_columns(self) -> list[str]:
+        """The view's columns that hold text."""
+        tables = {"fact": self.fact} | {dimension.name: dimension for dimension in self.dimensions.values()}
+        texts = {f"{name}.{field.name}" for name in tables for field in tables[name].fields if field.type == "string"}
+        return [column for column, source in self.columns.items() if source in texts]
 
     @property
     def dimensions(self) -> dict[str, Table]:
@@ -32,9 +49,10 @@ def publish_view(warehouse: Warehouse, view: StarView) -> None:
     """Create or replace the view in the catalog. It follows the tables through later loads."""
     spark, fact = warehouse.spark, view.fact
     warehouse.create(fact, *view.dimensions.values())
+    collated = {name: f"{view.columns[name]} COLLATE {COLLATION}" for name in view.text_columns if view.is_collated}
     clauses = [
         f"CREATE OR REPLACE VIEW {warehouse.qualified(fact.namespace, view.name)} AS",
-        f"SELECT {', '.join(f'{source} AS {name}' for name, source in view.columns.items())}",
+        f"SELECT {', '.join(f'{source} AS {name}' for name, source in (dict(view.columns) | collated).items())}",
         f"FROM {warehouse.qualified(fact.namespace, fact.name)} AS fact",
     ]
     for column, dimension in view.dimensions.items():

@@ -2,9 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from starmart.cli import main
 from starmart.plans import model
+from starmart.plans.named_loads import LOADS
+from starmart.sources.attach import attach_folder
 from starmart.streaming.sales import LINES_WITHOUT_ORDER, live_sales
 from tests.support import arrow_table, assignment, line, order, rows_of
 
@@ -64,3 +67,57 @@ def test_list_and_run(spark, source, tmp_path, capsys):
     assert "check_foreign_keys: The ids" in capsys.readouterr().out
     assert main(["run", "check_foreign_keys", "--source", source, "--output", str(tmp_path / "result")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("erp_order_detail", "sales_order_id", 9, 1)]
+
+
+def test_a_running_stream_sees_orders_that_arrive_after_its_start(warehouse, target, tmp_path, monkeypatch):
+    def arrive(number):
+        rows = {"erp/erp_order_header.parquet": order(number), "erp_order_detail": line(number)}
+        for folder, row in rows.items():
+            (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table((tmp_path / folder).stem, [row]), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / folder / f"{number}.parquet")
+
+    def two_batches(query):
+        query.processAllAvailable()
+        arrive(2)
+        query.processAllAvailable()
+        query.stop()
+
+    arrive(1)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", two_batches)
+    folders = ["--inbox", str(tmp_path), "--source", str(tmp_path / "erp")]
+    assert main(["stream", "sales", *folders, *target, "--every", "1 second"]) == 0
+    assert rows_of(live_sales(warehouse), "line_count") == [(2,)]
+
+
+@pytest.mark.parametrize("from_catalog", [False, True])
+def test_single_loads_run_repeatedly_on_a_kept_warehouse(spark, source_of, warehouse, target, from_catalog):
+    edits = [
+        {"update_id": 1, "employee_id": 1, "job_title": "Buyer", "modified_date": "2014-07-01"},
+        {"update_id": 2, "employee_id": 1, "job_title": "Chief", "modified_date": "2014-08-01", "gender": "X"},
+        {"update_id": 3, "employee_id": 2, "job_title": "Clerk"},
+    ]
+    source = source_of(employee_update=edits)
+    if from_catalog:
+        source = attach_folder(spark, source, f"{warehouse.name}_erp")
+    for load in ["employees", "employee_updates"] * 2:
+        assert main(["apply", load, "--source", source, *target]) == 0
+    assert rows_of(warehouse.read(model.DIM_EMPLOYEE), "employee_id", "job_title") == [(1, "Buyer"), (2, "Clerk")]
+    assert rows_of(warehouse.rejected(model.DIM_EMPLOYEE), "job_title") == [("Chief",)]
+    assert warehouse.last_load(model.DIM_DEPARTMENT).run == 0
+
+
+def test_every_named_load_fills_its_table(source, warehouse, target):
+    for name, load in LOADS.items():
+        assert main(["apply", name, "--source", source, *target]) == 0
+        assert warehouse.last_load(load.target).partitions, name
+
+
+def test_plain_sql_ignores_case_on_the_twin_view(spark, source_of, warehouse, target):
+    territories = [{"territory_id": n, "country_region_code": code} for n, code in enumerate(["DE", "de ", " DE", "DÉ"])]
+    orders = {"order_header": [order(n, territory_id=n) for n in range(4)], "order_detail": [line(n) for n in range(4)]}
+    assert main(["build", "--source", source_of(territory=territories, **orders), *target, "--subjects", "sales"]) == 0
+    view = f"{warehouse.name}__sales.sales_view"
+    assert rows_of(spark.sql(f"SELECT count(*) FROM {view}_nocase GROUP BY country")) == [(1,), (1,), (2,)]
+    assert rows_of(spark.sql(f"SELECT country FROM {view}_nocase WHERE country = 'De'")) == [("DE",), ("de ",)]
+    assert dict(spark.table(view).dtypes)["country"] == "string"

@@ -11,7 +11,7 @@ from starmart import Erp, Warehouse
 from starmart.plans import model
 from starmart.plans.hr import load_dimensions
 from starmart.streaming import hr, sales
-from tests.support import arrow_table, assignment, line, order, rows_of
+from tests.support import arrow_table, assignment, line, order, rewritten, rows_of
 
 
 class CrashingWarehouse(Warehouse):
@@ -45,7 +45,7 @@ def deliver(spark, warehouse, tmp_path):
 
 
 def test_late_lines_are_added_to_their_fact(warehouse, erp_of, deliver):
-    job = partial(sales.upsert_sales, headers=erp_of(order_header=[order(1, territory_id=None)]).headers)
+    job = partial(sales.upsert_sales, read_headers=lambda: erp_of(order_header=[order(1, territory_id=None)]).headers)
     deliver(job, order_detail=[line(1, "1.00005", unit_price="1"), line(9), line(1, None, product_id=2)])
     deliver(job, order_detail=[line(1, "1.00005", unit_price="2"), line(1, None, unit_price="2"), line(9)])
     facts = rows_of(sales.live_sales(warehouse), "product_id", "line_count", "unit_price", "line_total")
@@ -96,3 +96,33 @@ def test_every_assignment_is_loaded_or_set_aside(warehouse, erp_of, deliver):
         *[("loaded", "2014-12-26", "5.0", 30)] * 2,
         *[(reason, None, None, None) for reason in ("no_department", "no_employee", "no_start")],
     ]
+
+
+FAR_APART = [1, 100_000, 200_000]
+
+
+def test_a_small_batch_of_lines_rewrites_only_its_order_date(warehouse, erp_of, deliver):
+    headers = erp_of(order_header=[order(day, f"2013-01-0{day}") for day in (1, 2, 3)]).headers
+    job = partial(sales.upsert_sales, read_headers=lambda: headers)
+    deliver(job, order_detail=[line(1), line(2), line(2, product_id=2), line(3)])
+    before = warehouse.last_load(sales.FACT_SALES_LIVE)
+    deliver(job, order_detail=[line(2)])
+    assert rewritten(before, warehouse.last_load(sales.FACT_SALES_LIVE)) == {"2013-01-02"}
+    assert rows_of(sales.live_sales(warehouse), "line_count") == [(1,), (1,), (1,), (2,)]
+
+
+def test_a_small_batch_of_edits_rewrites_only_its_range_of_employees(warehouse, deliver):
+    deliver(hr.track_employees, employee_update=[{"update_id": each, "employee_id": each} for each in FAR_APART])
+    before = warehouse.last_load(hr.EMPLOYEE_LATEST)
+    deliver(hr.track_employees, employee_update=[{"update_id": 2, "employee_id": FAR_APART[1]}])
+    assert len(rewritten(before, warehouse.last_load(hr.EMPLOYEE_LATEST))) == 1 < len(before.partitions)
+    assert rows_of(hr.latest_employees(warehouse), "employee_id", "update_count") == list(zip(FAR_APART, [1, 2, 1]))
+
+
+def test_a_header_rewrites_only_the_waiting_lines_of_its_range(warehouse, deliver):
+    deliver(sales.pair_lines_with_orders, order_header=[], order_detail=[line(each) for each in FAR_APART])
+    before = warehouse.last_load(sales.STG_PAIRED_LINE)
+    deliver(sales.pair_lines_with_orders, order_header=[order(FAR_APART[1])], order_detail=[])
+    assert len(before.partitions.keys() - rewritten(before, warehouse.last_load(sales.STG_PAIRED_LINE))) == 2
+    paired = rows_of(sales.paired_lines(warehouse), "sales_order_id", "paired")
+    assert paired == list(zip(FAR_APART, [False, True, False]))
