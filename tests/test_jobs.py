@@ -1,11 +1,12 @@
-"""Every job, over sample, odd and empty tables: against its SQL if it has any, and for a plan that scales."""
+"""Every job, over sample, odd and empty tables: against its SQL if it has any, and for plans that scale."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starmart.jobs import jobs, sql_for
-from tests.support import assert_matches_sql, plan_of, sample_data
+from starmart.scratch import checkpoint, write_through
+from tests.support import assert_matches_sql, plan_of, sample_data, watching_writes
 
 JOBS = jobs()
 
@@ -26,10 +27,14 @@ WITHOUT_SQL = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(frame):
+    plan = plan_of(frame)
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+
 def check_job(spark, name, source):
     result = JOBS[name](spark, source)
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert_scalable(result)
     if name in WITHOUT_SQL:
         result.collect()
     else:
@@ -42,11 +47,12 @@ def checks(request, spark, odd_source, empty_source):
     sources = {"sample": sample_data("sf0.001"), "odd": odd_source, "empty": empty_source}
     cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(check_job, spark, case["name"], sources[case["tables"]])
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(spark, assert_scalable):
+        yield {
+            (case["name"], case["tables"]): pool.submit(check_job, spark, case["name"], sources[case["tables"]])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
@@ -57,3 +63,9 @@ def test_job(checks, name, tables):
 
 def test_only_estimates_and_models_go_without_sql():
     assert {name for name, job in JOBS.items() if sql_for(job) is None} == WITHOUT_SQL
+
+
+@pytest.mark.parametrize("store", [checkpoint, write_through])
+def test_a_bad_plan_inside_a_job_would_be_noticed(spark, store):
+    with watching_writes(spark, assert_scalable), pytest.raises(AssertionError):
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")))

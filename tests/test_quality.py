@@ -83,3 +83,108 @@ def test_a_line_arrives_no_earlier_than_its_header(report):
 def test_an_order_without_lines_still_multiplies_its_day(report):
     tables = {"order_header": [order(1), order(2, ship_date="2013-01-05"), order(3)], "order_detail": [line(1, "7")]}
     assert report(reconciliation.reconcile_date_fanout, ["triple_count", "int(excess_amount)"], **tables) == [(2, 7)]
+
+
+def test_the_grain_check_merges_spellings_and_puts_null_keys_first(report):
+    found = report(
+        checks.check_sales_grain,
+        ["territory_id", "product_key", "line_count", "order_count", "problem"],
+        product=[product(1, "AB"), product(2, "ab "), product(3, " ab"), product(4, None)],
+        order_header=[order(1), order(2), order(3, territory_id=None)],
+        order_detail=[line(1), line(1), line(2, product_id=2), line(3), *[line(1, product_id=n) for n in (3, 4, 4, 9, 9)]],
+    )
+    assert found == [(None, "ab", 1, 1, "null_key"), (1, None, 2, 1, "null_key"), (1, "ab", 3, 2, "repeated")]
+
+
+def test_a_row_lacking_two_required_values_counts_under_both(report):
+    missing = report(
+        checks.check_required_values,
+        ["column_name", "row_id", "row_count"],
+        department_history=[assignment(None), assignment(None, department_id=None), assignment("2010-01-01")],
+        order_header=[order(7, territory_id=None), order(8)],
+        product=[product(3, None), product(4, "")],
+    )
+    assert missing == [("department_id", 1, 1), ("product_number", 3, 1), ("start_date", 1, 2), ("territory_id", 7, 1)]
+
+
+def test_only_the_three_gender_codes_and_null_pass(report):
+    genders = ["m", "F ", "U", None, " M", "", "Ú"]
+    failing = report(
+        checks.check_gender_codes,
+        ["employee_id", "update_id", "gender"],
+        employee=[{"employee_id": number, "gender": gender} for number, gender in enumerate(genders)],
+        employee_update=[{"update_id": 9, "employee_id": 0, "gender": "X"}] * 2,
+    )
+    assert failing == [(0, 9, "X"), (4, None, " M"), (5, None, ""), (6, None, "Ú")]
+
+
+def test_lines_are_repeats_only_if_saved_at_the_same_time(report):
+    lines = [line(1, "2.5", order_qty=4)] * 3 + [line(2, None)] * 2 + [line(3), line(3, modified_date="2011-01-01")]
+    columns = ["sales_order_id", "copies", "surplus_qty", "surplus_amount"]
+    assert report(audits.audit_repeated_lines, columns, order_detail=lines) == [(1, 3, 8, "5.000000"), (2, 2, 1, None)]
+
+
+def test_namesakes_are_counted_by_account_person_and_spelling(report):
+    names = [("Ann", None), ("ANN ", None), ("Ann", None), ("Ann", ""), ("Änn", None)]
+    shared = report(
+        audits.audit_customer_name_duplicates,
+        ["first_key", "middle_key", "customer_count", "person_count", "spelling_count", "first_customer_id"],
+        person=[{"person_id": n, "first_name": first, "middle_name": middle} for n, (first, middle) in enumerate(names)],
+        customer=[{"customer_id": 10 + n, "person_id": person} for n, person in enumerate([3, 0, 0, 1, 2, 4, 9, 9])],
+    )
+    assert shared == [("ann", None, 4, 3, 2, 11)]
+
+
+def test_the_column_profile_follows_the_rules_for_text(report):
+    profile = report(
+        profiles.profile_source_columns,
+        ["table_name", "column_name", "row_count", "null_count", "distinct_count", "max_length"],
+        product=[product(1, "ab"), product(2, "AB    "), product(3, " áb"), product(4, None)],
+    )
+    of_products = {column: tuple(counts) for table, column, *counts in profile if table == "erp_product"}
+    assert of_products["product_number"] == (4, 1, 2, 3)
+    assert of_products["product_id"] == (4, 0, 4, None)
+    assert of_products["name"] == (4, 4, 0, None)
+    assert ("erp_order_detail", "order_qty", 0, 0, 0, None) in profile
+
+
+def test_rounding_each_line_differs_from_rounding_their_sum(report):
+    totals = {1: ["0.00005", "0.00005", None], 2: ["-0.00004", "-0.00004"], 3: ["0.00005", "1"]}
+    differing = report(
+        reconciliation.reconcile_money_rounding,
+        ["product_id", "line_count", "staged_total", "direct_total", "difference"],
+        order_header=[order(1)],
+        order_detail=[line(1, total, product_id=number) for number in totals for total in totals[number]],
+    )
+    assert differing == [(1, 2, "0.0002", "0.0001", "0.0001"), (2, 2, "0.0000", "-0.0001", "0.0001")]
+
+
+def test_the_two_hr_readings_differ_on_open_ends_and_old_rows(report):
+    history = [assignment("2013-12-26", modified_date="2014-01-01"), assignment("2010-01-01", "2012-01-01")]
+    columns = ["assignment_count", "tenure_differs", "age_differs", "staged_years", "direct_years"]
+    readings = report(reconciliation.reconcile_hr_variants, columns, department_history=[*history, assignment(None)])
+    assert readings == [(2, 1, 1, "3.0", "2.5")]
+
+
+def test_employee_drift_is_against_the_latest_edit_and_ignores_case(report):
+    drift = report(
+        reconciliation.reconcile_employee_drift,
+        ["column_name", "stored_value", "current_value"],
+        employee=[{"employee_id": 1, "job_title": "Clerk", "birth_date": "1980-06-15"}],
+        employee_update=[
+            {"update_id": 1, "employee_id": 1, "job_title": "CLERK ", "gender": "F", "modified_date": "2014-01-01"},
+            {"update_id": 2, "employee_id": 1, "job_title": "Buyer", "modified_date": "2013-01-01"},
+            {"update_id": 3, "employee_id": 2, "job_title": "Chief"},
+        ],
+    )
+    assert drift == [("birth_date", "1980-06-15", None), ("gender", None, "F")]
+
+
+def test_product_drift_counts_accents_and_flags(report):
+    drift = report(
+        reconciliation.reconcile_product_drift,
+        ["column_name", "stored_value", "current_value"],
+        product=[product(1, "AB", name="Cafe", make_flag=True)],
+        product_update=[product(1, "ZZ", update_id=1), product(1, "ab ", name="Café", make_flag=False, update_id=2)],
+    )
+    assert drift == [("make_flag", "true", "false"), ("name", "Cafe", "Café")]

@@ -154,3 +154,67 @@ def test_a_title_is_shown_in_its_most_frequent_spelling(report):
         employee=[{"employee_id": n, "job_title": title, "gender": gender} for n, (title, gender) in enumerate(staff)],
     )
     assert mix == [(None, None, 1, 1, 0, 0), ("buyer", "Buyer", 2, 0, 0, 2), ("clerk", "clerk", 3, 1, 1, 1)]
+
+
+def test_realised_prices_leave_out_returns_and_lines_without_amounts(report):
+    lines = [line(1, "0.9", unit_price="1"), line(1, "2", unit_price="2"), line(1, "15", unit_price="2", order_qty=8)]
+    ignored = [line(1, "-9", unit_price="9", order_qty=-1), line(1, None, unit_price="9"), line(1), line(9, unit_price="9")]
+    columns = ["quantity", "min_price", "max_price", "mean_price", "weighted_price", "rebate_amount"]
+    prices = report(products.product_price_realisation, columns, order_header=[order(1)], order_detail=lines + ignored)
+    assert prices == [(10, "1.0000", "2.0000", "1.6666", 1.9, "1.100000")]
+
+
+def test_retention_counts_calendar_months_and_each_customer_once(report):
+    headers = [order(1, "2012-12-31"), order(2, "2013-01-01"), order(3, "2013-01-31"), order(4, "2012-12-01", customer_id=9)]
+    cohorts = report(
+        customers.customer_cohort_retention,
+        ["cohort_month", "months_since", "active_customers", "cohort_size", "retention", "int(revenue)"],
+        order_header=headers,
+        order_detail=[line(2, "3"), line(3, "4"), line(4, None)],
+    )
+    assert cohorts == [("2012-12-01", 0, 2, 2, 1.0, 0), ("2012-12-01", 1, 1, 2, 0.5, 7)]
+
+
+def test_the_cube_counts_someone_in_two_groups_once_in_its_totals(report):
+    cube = report(
+        workforce.hr_age_gender_cube,
+        ["total_mask", "group_name", "gender", "age_band", "employee_count"],
+        employee=[{"employee_id": 1, "gender": "F ", "birth_date": "2015-01-01"}, {"employee_id": 2}],
+        department=[{"department_id": 1, "group_name": "Trade"}, {"department_id": 2}],
+        department_history=[
+            assignment("2014-12-26"),
+            assignment("2010-01-01", "2014-12-26", department_id=2),
+            assignment("2010-01-01", "2014-12-25", employee_id=2),
+        ],
+    )
+    assert len(cube) == 12
+    assert cube[:2] == [(0, None, "f", -10, 1), (0, "trade", "f", -10, 1)]
+    assert cube[-1] == (7, None, None, None, 1)
+
+
+def test_tenure_quantiles_are_tenures_that_occur(report):
+    history = [assignment("2010-01-01", f"{year}-01-01") for year in (2009, 2011, 2012)] + [assignment("2004-12-26")]
+    columns = ["assignment_count", "open_count", "employee_count", "mean_years", "median_years", "p90_years"]
+    tenures = report(workforce.hr_tenure_by_department, columns, department_history=[*history, assignment(None)])
+    assert tenures == [(4, 1, 1, 3.0, "1.0", "10.0")]
+
+
+def test_a_transfer_is_a_change_between_neighbouring_assignments(report):
+    stays = [(1, "2010-01-01"), (1, "2012-12-22"), (2, "2013-01-01"), (2, "2013-01-01"), (9, "2013-01-02"), (1, "2013-01-04")]
+    transfers = report(
+        mobility.hr_department_transfers,
+        ["from_department_id", "to_department_id", "transfer_year", "transfer_count", "mean_days_before"],
+        department_history=[assignment(start, department_id=department) for department, start in stays],
+    )
+    assert transfers == [(1, 2, 2013, 1, 10.0), (2, 1, 2013, 1, 3.0)]
+
+
+def test_revenue_per_head_counts_the_staff_of_the_first_of_the_month(report):
+    months = report(
+        mobility.revenue_per_head_monthly,
+        ["month(order_month)", "int(revenue)", "headcount", "revenue_per_head"],
+        order_header=[order(month, f"2013-0{month}-15") for month in (1, 2, 3)],
+        order_detail=[line(1, "7"), line(2, "4"), line(2, "4")],
+        department_history=[assignment("2013-01-02", "2013-03-01"), assignment("2013-02-01", department_id=2)],
+    )
+    assert months == [(1, 7, 0, None), (2, 8, 1, 8.0), (3, 0, 1, 0.0)]
