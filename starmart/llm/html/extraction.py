@@ -84,7 +84,7 @@ def fit_main_text(pages: DataFrame, max_examples: int = 1000, max_bytes: int = 1
 @cache
 def general_model() -> MainTextModel:
     """A model for use without labelled pages of one's own, trained on the library's catalogue of layouts."""
-    return _fit(*zip(*labelled_pages(500, seed=0)))
+    return _fit(*zip(*labelled_pages(800, seed=0)))
 
 
 def _fit(pages: Sequence[str], main_texts: Sequence[str]) -> MainTextModel:
@@ -96,7 +96,7 @@ def _fit(pages: Sequence[str], main_texts: Sequence[str]) -> MainTextModel:
     holds_all = (right > 0) & (right == sums.of_page(right)) & (outline.chars == 0)
     is_frame = (sums.below(holds_all) > holds_all) | (outline.depth == 0) & (right == 0)
     states = np.select([is_frame, right > 0], [FRAME, CONTENT], BOILERPLATE)
-    return MainTextModel(RandomField.fit(trees, states, states=3, edge_kinds=_EDGE_KINDS, penalty=0.2, steps=120))
+    return MainTextModel(RandomField.fit(trees, states, states=3, edge_kinds=_EDGE_KINDS, penalty=0.2, steps=80))
 
 
 class _Sums:
@@ -131,58 +131,70 @@ class _Sums:
 
 
 def _trees_of(outline: Outline) -> Trees:
-    sums, parent = _Sums(outline), outline.parent
+    sums = _Sums(outline)
     group = np.array([_GROUP_OF_TAG.get(tag, 0) for tag in outline.tags], np.int64)
     is_a = {name: group == number for number, name in enumerate(_TAG_GROUPS)}
-    chars, own_prose = sums.below(outline.chars), outline.chars - outline.link_chars
+    is_a["running text"] = is_a["paragraph"] | is_a["title"] | is_a["heading"] | is_a["item"]
+    is_a["named content"] = is_a["article"] | is_a["main"] | (outline.hints == CONTENT_HINT)
+    marked = _marked_as_boilerplate(outline, sums, is_a)
+    features = [
+        np.ones(len(group)),
+        *is_a.values(),
+        marked,
+        *[marked * (outline.hints >> bit & 1) for bit in range(len(HINTS))],
+        *_measures_of_text(outline, sums, is_a),
+        *_place_in_page(outline, sums, is_a, unmarked=sums.above(marked) == 0),
+    ]
+    edge_kind = np.select([marked, is_a["text"], is_a["running text"]], [3, 1, 2], 0)
+    return Trees(np.column_stack(features), outline.parent, outline.depth, edge_kind)
+
+
+def _marked_as_boilerplate(outline: Outline, sums: _Sums, is_a: dict[str, np.ndarray]) -> np.ndarray:
+    """Forms and elements named after the layout don't count when they wrap the article or its title."""
+    surely = (outline.hints & BOILERPLATE_HINTS & ~LAYOUT_HINTS > 0) | is_a["aside"]
+    maybe = (outline.hints & LAYOUT_HINTS > 0) | is_a["form"] | is_a["header"]
+    prose = sums.below(outline.chars - outline.link_chars)
+    share_of_prose = prose / np.maximum(sums.of_page(prose), 1)
+    holds_title = sums.below(is_a["title"]) > 0
+    holds_content = sums.below(is_a["named content"]) > 0
+    holds_layout = sums.below(maybe) > maybe
+
+    wraps_article = holds_title & (holds_content | (share_of_prose > 0.5))
+    wraps_page = (holds_content & holds_layout | is_a["form"] & (share_of_prose == 1)) & (share_of_prose > 0.5)
+    heads_article = holds_title & (sums.above(is_a["named content"]) > 0)
+    excused = (wraps_article | wraps_page) & ~is_a["header"] | heads_article
+    return (surely | maybe & ~excused) & (sums.below(is_a["main"]) == 0)
+
+
+def _measures_of_text(outline: Outline, sums: _Sums, is_a: dict[str, np.ndarray]) -> list[np.ndarray]:
+    chars, blocks = sums.below(outline.chars), sums.below(is_a["text"])
+    link_share = sums.below(outline.link_chars) / np.maximum(chars, 1)
+    # Links give away a menu, but a single paragraph or table cell may well be nothing else.
+    link_share[is_a["running text"] | is_a["text"] | is_a["table"] & (blocks == 1)] = 0
+    return [np.log1p(chars) / 8, np.log1p(chars / np.maximum(blocks, 1)) / 6, chars == 0, link_share, link_share > 0.6]
+
+
+def _place_in_page(
+    outline: Outline, sums: _Sums, is_a: dict[str, np.ndarray], unmarked: np.ndarray
+) -> list[np.ndarray]:
+    """Whether each node is, holds, lies in or lies apart from each of the elements that may be the article."""
+    parent, nodes = outline.parent, len(outline.parent)
+    own_prose = (outline.chars - outline.link_chars) * unmarked
     prose = sums.below(own_prose)
 
-    # Forms and elements named after the layout may be boilerplate, or may wrap the article or its title.
-    surely_marked = (outline.hints & BOILERPLATE_HINTS & ~LAYOUT_HINTS > 0) | is_a["aside"]
-    named = (outline.hints & LAYOUT_HINTS > 0) | is_a["form"] | is_a["header"]
-    holds_title = (sums.below(is_a["title"]) > 0) & ~surely_marked
-    claims_content = is_a["article"] | is_a["main"] | (outline.hints == CONTENT_HINT)
-    wraps = (sums.below(is_a["main"]) > 0) | (chars == sums.of_page(chars)) & ~surely_marked
-    wraps |= holds_title & ((sums.below(claims_content) > 0) | (prose > sums.of_page(prose) / 2)) & ~is_a["header"]
-    marked = (surely_marked | named & ~(holds_title & (sums.above(claims_content) > 0))) & ~wraps
-    unmarked = sums.above(marked) == 0
-    is_article = is_a["article"] & unmarked
-
-    # The densest element has the most unmarked prose in its own text and paragraphs.
-    flows = is_a["paragraph"] | is_a["title"] | is_a["heading"] | is_a["item"]
-    holder = np.where(flows[parent], parent[parent], parent).clip(0)
-    density = np.bincount(holder, own_prose * unmarked, len(parent))
+    # The densest element has the most prose in its own text and paragraphs.
+    density = np.bincount(np.where(is_a["running text"][parent], parent[parent], parent).clip(0), own_prose, nodes)
     densest = (density > 0) & (density == sums.of_page(sums.below(density, np.maximum)))
-    free_prose, titles = sums.below(own_prose * unmarked), is_a["title"] & unmarked
+    # A titled element is the lowest that holds a title and some prose besides.
+    titles = is_a["title"] & unmarked
+    holds_both = (sums.below(titles) > 0) & (sums.below(own_prose * ~titles[parent]) > 0)
+    titled = holds_both & (sums.below(holds_both) == 1)
     titles_so_far = np.cumsum(titles) - sums.of_page(np.cumsum(titles))
 
-    # Links give away a menu, but a single paragraph or table cell may well be nothing else.
-    blocks = sums.below(is_a["text"])
-    link_share = sums.below(outline.link_chars) / np.maximum(chars, 1)
-    link_share[flows | is_a["text"] | is_a["table"] & (blocks == 1)] = 0
-
-    features = [
-        np.ones(len(parent)),
-        *is_a.values(),
-        *[(outline.hints >> bit & 1) * (marked | (bit == 0)) for bit in range(len(HINTS))],
-        marked,
-        np.log1p(chars) / 8,
-        np.log1p(chars / np.maximum(blocks, 1)) / 6,
-        chars == 0,
-        link_share,
-        link_share > 0.6,
-        free_prose / np.maximum(sums.of_page(free_prose), 1),
-        densest,
-        is_article,
-        claims_content & unmarked & (sums.below(densest) > 0),
-        sums.of_page(free_prose) == 0,
-        sums.below(densest) > densest,
-        sums.apart_from(densest),
-        sums.below(titles) > 0,
-        sums.apart_from(titles) & (titles_so_far == 0),
-        sums.apart_from(np.bincount(parent[titles], minlength=len(parent))),
-        sums.apart_from(is_article),
-        sums.apart_from(is_a["main"]),
-    ]
-    edge_kind = np.select([marked, is_a["text"], flows], [3, 1, 2], 0)
-    return Trees(np.column_stack(features), parent, outline.depth, edge_kind)
+    features = [prose / np.maximum(sums.of_page(prose), 1), sums.apart_from(titles) & (titles_so_far == 0)]
+    named = is_a["named content"] & unmarked & ~is_a["main"]
+    for landmark in (densest, titled, named, titled & named, is_a["article"] & unmarked, is_a["main"]):
+        inside = (sums.above(landmark) > landmark) & unmarked & ~is_a["running text"] & ~is_a["text"]
+        features += [landmark, sums.below(landmark) > landmark, inside, sums.apart_from(landmark)]
+    parts = titled | named & (sums.below(titled) == 0)
+    return [*features, densest & named, sums.apart_from(parts), sums.apart_from(parts) & (sums.above(named) == 0)]

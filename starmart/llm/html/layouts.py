@@ -22,17 +22,22 @@ class _Page:
     def __init__(self, chance: random.Random):
         self._chance = chance
         self._semantic, self._named = chance.choice([(1, 0.2), (0.9, 0.9), (0.5, 1), (0, 1), (0, 0), (0, 0)])
-        self._paragraph_words = chance.choice([6, 25, 70, 70, 150])
+        self._paragraph_words = chance.choice([4, 12, 25, 70, 70, 150])
         self._main_blocks: list[str] = []
 
     def draw(self) -> tuple[str, str]:
         if self._happens(0.06):
-            fragment = self._article() if self._happens(0.3) else self._wrap(self._content(self._pick(1, 50)), "p", 0.4)
+            words = self._pick(0, 1, 50)
+            fragment = self._wrap(self._content(words), "p", 0.4) if words else self._article(is_wrapped=False)
             return fragment, "\n".join(self._main_blocks)
         above = self._some_of(0.55, self._notice, self._header, self._menu, self._advert)
         # Where the markup tells nothing, a page without an article can't be told from one with a short article.
-        article = "" if self._happens(0.05 * self._named) else self._article()
-        centre = self._some_of(0.2, self._menu) + article + self._some_of(0.3, self._comments, self._teasers, self._form)
+        is_wrapped = self._happens(0.9)
+        article = "" if self._happens(0.05 * self._named) else self._article(is_wrapped)
+        # Even a well marked-up site may leave unnamed what follows the article's own element.
+        unnamed = 0.4 * is_wrapped * ("<h1" in article)
+        centre = self._some_of(0.2, self._menu) + article
+        centre += self._some_of(0.3, lambda: self._comments(unnamed), lambda: self._teasers(unnamed), self._form)
         columns = [self._wrap(centre, "main" if self._happens(self._semantic) else "div", 0.55)]
         columns.insert(self._chance.randrange(2), self._some_of(0.5, self._sidebar))
         if self._happens(0.1):
@@ -42,19 +47,25 @@ class _Page:
         page = above + middle + self._some_of(0.15, self._advert, self._notice) + self._some_of(0.9, self._footer)
         return self._wrap(page, self._pick("div", "div", "form"), 0.3), "\n".join(self._main_blocks)
 
-    def _article(self) -> str:
+    def _article(self, is_wrapped: bool) -> str:
+        is_marked_up = bool(self._named or self._semantic)
         title = self._wrap(self._content(12), self._pick("h1", "h1", "h1", "h1", "h2")) if self._happens(0.92) else ""
-        paragraph = self._pick("p", "p", "p", "p", "p", "div")
+        title = self._wrap(title, "header", 0.2 * self._semantic * is_wrapped * title.startswith("<h1"))
+        paragraph, divided = self._pick("p", "p", "p", "p", "p", "div"), self._pick(0, 0, 0, 0.3, 1) * is_wrapped
         blocks = []
         for _ in range(self._pick(1, 1, 2, 3, 4, 6, 9)):
-            blocks.append(self._wrap(self._content(self._paragraph_words), paragraph))
+            block = self._wrap(self._content(self._paragraph_words if self._happens(0.85) else 4), paragraph)
+            blocks.append(self._wrap(block, self._pick("section", "div"), divided))
             blocks.append(self._some_of(0.25, self._article_part) + self._some_of(0.1, self._insertion))
-        body = self._wrap("".join(blocks), self._element("section", "content"), 0.3)
-        ending = self._some_of(0.12, self._links, self._form)
-        if self._named or self._semantic:
-            title = self._wrap(title, "header", 0.2 * self._semantic * title.startswith("<h1"))
-            ending += self._some_of(0.15, self._comments, self._footer)
-        return self._wrap(title + body + ending, self._element("article", "content"), 0.95)
+        if is_marked_up and len(blocks) > 2 and self._happens(0.15 if is_wrapped else 0.5):
+            # The article comes in two parts, of which the first has the title.
+            part = "div" if is_wrapped else self._element("article", "content")
+            title = self._wrap(title + blocks[0], part) + self._some_of(0.7, self._insertion)
+            blocks = [self._wrap("".join(blocks[1:]), part)]
+        body = self._wrap("".join(blocks), self._element("section" if is_wrapped else "article", "content"), 0.3)
+        body += self._some_of(0.12, self._links, self._form)
+        body += self._some_of(0.15 * is_marked_up, lambda: self._comments(unnamed=0), self._footer)
+        return self._wrap(title + body, self._element("article", "content"), is_wrapped)
 
     def _article_part(self) -> str:
         outer, inner, count, words = self._pick(
@@ -77,7 +88,7 @@ class _Page:
     def _content(self, most_words: int) -> str:
         words = self._words(most_words).split()
         self._main_blocks.append(" ".join(words))
-        if self._happens(0.3):
+        if len(words) > 1 and self._happens(0.3):
             at = self._chance.randrange(len(words))
             words[at] = self._wrap(words[at], self._pick("a", "a", "b", "em"))
         return " ".join(words)
@@ -88,7 +99,8 @@ class _Page:
             return self._links()
         hint = self._pick("advert", "advert", "extra", "notice", "side")
         text = self._wrap(self._words(25), self._pick("a", "p"), 0.5)
-        return self._wrap(text, self._element("aside", hint, self._pick("div", "div", "p") if "<p" not in text else "div"))
+        plain_tag = "div" if "<p" in text else self._pick("div", "div", "p")
+        return self._wrap(text, self._element("aside", hint, plain_tag))
 
     def _header(self) -> str:
         name = self._wrap(self._wrap(self._words(3), "a", 0.6), self._pick("div", "div", "p", "h2", "h1"))
@@ -115,25 +127,26 @@ class _Page:
         about = self._wrap(self._words(60), "p") if self._happens(0.6) else ""
         return self._wrap(self._heading() + about + self._some_of(0.8, self._links), self._element("aside", "side"))
 
-    def _teasers(self) -> str:
+    def _teasers(self, unnamed: float) -> str:
         def teaser() -> str:
             return self._wrap(self._wrap(self._words(9), "a"), "h3") + self._wrap(self._words(25), "p")
 
-        return self._series(teaser, "extra")
+        return self._series(teaser, "extra", unnamed)
 
-    def _comments(self) -> str:
+    def _comments(self, unnamed: float) -> str:
         most_words = self._pick(15, 50, 150)
 
         def comment() -> str:
-            author = self._wrap(self._wrap(self._words(3), "a", 0.5), "div") if self._happens(0.7) else ""
+            author = self._wrap(self._wrap(self._words(3), "a", 0.3), "div", 0.6) if self._happens(0.7) else ""
             return author + self._wrap(self._words(most_words), "p", 0.8)
 
-        return self._series(comment, "comment")
+        return self._series(comment, "comment", unnamed)
 
-    def _series(self, entry: Callable[[], str], hint: str) -> str:
+    def _series(self, entry: Callable[[], str], hint: str, unnamed: float) -> str:
         element = self._pick("div", "li", self._element("article", hint))
         entries = "".join(self._wrap(entry(), element) for _ in range(self._chance.randint(1, 4)))
-        return self._wrap(self._heading() + self._wrap(entries, "ol", element == "li"), self._element("", hint))
+        container = "div" if self._happens(unnamed) else self._element("", hint)
+        return self._wrap(self._heading() + self._wrap(entries, "ol", element == "li"), container)
 
     def _form(self) -> str:
         return f"<form>{self._wrap(self._words(14), self._pick('label', 'p'))}<input><button>Send</button></form>"

@@ -87,7 +87,9 @@ class _PageReader:
         self._open = [(ROOT, len(nodes), True)]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars = 0
+        # How many elements were open when the current link began, or 0. An unclosed link ends with the last of them.
+        self._link_depth = 0
         nodes.append((ROOT, "", NO_PARENT, 0, 0, 0))
 
     def read(self, page: str) -> None:
@@ -107,7 +109,7 @@ class _PageReader:
     def _add_text(self, text: str) -> None:
         if self._open[-1][2]:
             self._run.append(html.unescape(text))
-            if self._in_link:
+            if self._link_depth:
                 self._link_chars += len(self._run[-1])
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -116,7 +118,8 @@ class _PageReader:
                 self._add_text(" ")
             return
         hints, is_hidden = _read_attributes(attributes)
-        self._in_link |= tag == "a"
+        if tag == "a":
+            self._link_depth = len(self._open)
         while tag not in _INLINE and tag not in _NOT_RENDERED and self._open[-1][0] in _ENDS.get(tag, ("p",)):
             self._end(self._open[-1][0])
         if is_hidden or tag in _NOT_RENDERED or not self._open[-1][2]:
@@ -127,13 +130,14 @@ class _PageReader:
             self._push(tag, self._add_node(tag, "", hints, 0), True)
 
     def _end(self, tag: str) -> None:
-        self._in_link &= tag != "a"
         closed = None
         while closed != tag and self._open_tags[tag]:
             if self._open[-1][2]:
                 self._end_run()
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
+        if tag == "a" or len(self._open) < self._link_depth:
+            self._link_depth = 0
 
     def _push(self, tag: str, node: int, is_displayed: bool) -> None:
         self._open.append((tag, node, is_displayed))

@@ -67,12 +67,17 @@ class RandomField:
         labelled_edges[np.arange(len(labels)), np.append(labels, 0)[trees.parent], labels] = 1
         observed = counts(labelled_edges)
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        # Steps are taken in units that put rare and frequent features on a par, which converges far sooner.
+        squares = [np.repeat((trees.features**2).sum(axis=0), states), np.repeat(of_kind.sum(axis=0), states**2)]
+        unit = (np.concatenate(squares) + 100) ** -0.25
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = point * unit
             edges, log_partition = field(weights)._sum_product(trees)
             loss = log_partition - weights @ observed + penalty * weights @ weights / 2
-            return loss, counts(edges) - observed + penalty * weights
+            return loss, (counts(edges) - observed + penalty * weights) * unit
 
-        return field(minimise(objective, np.zeros(len(observed)), steps))
+        return field(minimise(objective, np.zeros(len(observed)), steps) * unit)
 
     def _sum_product(self, trees: Trees) -> tuple[np.ndarray, float]:
         """The joint marginals ``[node, parent's state, state]``, and the log partition function of all trees."""

@@ -26,6 +26,8 @@ PAGES = {
         <div class="sidebar"><p>{prose(60, "about")}</p></div><ol class="comment-list"><li>{CHATTER}</ol></div>""",
     "bare divisions": f"""<div><ul>{LINKS}</ul></div><div>Subscribe now and save.</div>
         <div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>All rights reserved.</div>""",
+    "unclosed elements": f"<ul><li><a href=/>Home<li><a href=/news>News</ul><div class=story>{STORY}<footer>The Site",
+    "comments without a name": f"<div>{STORY}</div><div><h3>2 replies</h3><div><p>{FIRST}</div><div><p>Me too</div>",
     "a table inside a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td>{STORY}
         <form><label>Your address</label><input><textarea>Write here</textarea></form>
         <tr><td>Copyright The Site</table></form>""",
@@ -76,7 +78,8 @@ def test_labelled_pages_teach_a_site_s_own_habits(spark):
     def page(number):
         return f"<article><p>{prose(50, number)}</article><aside><p>{prose(9, -number)}</aside>", prose(9, -number)
 
-    examples = spark.createDataFrame([*map(page, range(1, 20)), (None, ""), ("<p>x", None)], "html string, main_text string")
+    rows = [*map(page, range(1, 20)), (None, ""), ("<p>x", None)]
+    examples = spark.createDataFrame(rows, "html string, main_text string")
     html, answer = page(99)
     assert fit_main_text(examples).main_texts(pa.array([html])).to_pylist() == [answer]
     assert fit_main_text(examples.limit(0)).main_texts(pa.array([html])).to_pylist() == [""]
@@ -87,5 +90,6 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "<"), (4, long), (5, deep), *[(None, PAGES["class names"])] * 2]
     pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string")).selectExpr("*", "1 AS text")
     texts = rows_of(general_model().extract(pages), "page_id", "text")
-    assert texts == [*[(None, STORY_TEXT)] * 2, (1, ""), (2, ""), (3, "<"), (4, " ".join(VERY_LONG.split())), (5, STORY_TEXT)]
+    assert texts[:5] == [(None, STORY_TEXT), (None, STORY_TEXT), (1, ""), (2, ""), (3, "<")]
+    assert texts[5:] == [(4, " ".join(VERY_LONG.split())), (5, STORY_TEXT)]
     assert general_model().extract(pages.limit(0)).collect() == []
