@@ -51,7 +51,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of up to 4,096 tokens."""
-    return pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT, payload=[F.crc32("ids").alias("ids_crc32"), "ids"])
+    payload = [F.crc32("ids").alias("ids_crc32"), "ids"]
+    pieces = pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT, payload=payload)
+    return pieces.select(*pieces.drop("ids").columns, "ids")
 
 
 STAGES = [

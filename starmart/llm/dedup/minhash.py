@@ -3,7 +3,6 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +74,7 @@ class Likeness:
         roots = labels[:, :, :-PATH_LEVELS].sum(axis=2)
         paths = _packed(labels[:, :, -PATH_LEVELS:])
         digits = _packed(signatures.reshape(len(sizes), -1, _DIGITS_PER_LONG))
-        digests = [xxhash.xxh3_128_digest(shingles[first:last].tobytes()) for first, last in pairwise(offsets_of(sizes))]
+        digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in np.split(shingles, np.cumsum(sizes)[:-1])]
         columns = [pa.array(sizes), pa.array(digests), *map(_rows_as_lists, (roots, paths, digits))]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "roots", "paths", "digits"])
 

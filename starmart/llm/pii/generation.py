@@ -52,8 +52,7 @@ class Surrogates:
             digits = shape[0] + _like(shape[1:-1], chance)
             return digits + str((int(shape[-1]) - _luhn_sum(digits + "0")) % 10)
         if kind == "iban":
-            account = _like(shape[4:], chance)
-            return f"{shape[:2]}{98 - int(''.join(str(int(c, 36)) for c in account + shape[:2] + '00')) % 97:02}{account}"
+            return _iban(shape[:2], _like(shape[4:], chance))
         return (shape[0] if shape[0] == "0" else chance.choice("2345678")) + _like(shape[1:], chance)
 
     def given_name(self, name: str) -> str:
@@ -74,6 +73,7 @@ def shape_of(kind: str, plain: str) -> str:
     if kind == "email":
         return shape[: plain.rindex(".")] + plain[plain.rindex(".") :]
     if kind == "card":
+        # The last place says whether the check digit is right, which the surrogate's then is too.
         return plain[0] + shape[1:-1] + ("1" if _luhn_sum(plain) % 10 else "0")
     if kind == "iban":
         return plain[:2] + shape[2:]
@@ -97,7 +97,7 @@ def _like(shape: str, chance: random.Random) -> str:
 def _class_of(character: str) -> str:
     """The characters that may stand in for one: digits, or the vowels or the consonants of its script."""
     if character.isdigit():
-        return string.digits[::-1]
+        return "9876543210"
     if not character.isalpha():
         return character
     vowels, consonants = _alphabet_for(character)
@@ -114,6 +114,11 @@ def _letters_of(script: str) -> str:
     return "".join(letter for letter in letters if script_of(letter) == script) or string.ascii_lowercase
 
 
+def _iban(country: str, account: str) -> str:
+    as_number = int("".join(str(int(symbol, 36)) for symbol in f"{account}{country}00"))
+    return f"{country}{98 - as_number % 97:02}{account}"
+
+
 def _luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
 

@@ -90,7 +90,8 @@ def _settle_collisions(entities: DataFrame, surrogates: Surrogates) -> DataFrame
         winners = winners.select("claim", "winner.*").dropna()
         earliest = [F.min("attempt").alias("attempt"), F.min_by("claim", "attempt").alias("claim")]
         rounds.append(settled := write_through(winners.groupBy("digest").agg(*earliest)))
-        taken, pending = taken.union(settled.select("claim")), write_through(pending.join(settled, "digest", "left_anti"))
+        taken = taken.union(settled.select("claim"))
+        pending = write_through(pending.join(settled, "digest", "left_anti"))
         attempts = range(attempts.stop, 2 * (attempts.stop + ATTEMPTS_PER_FORMAT))
     return reduce(DataFrame.union, rounds).where("attempt > 0").select("digest", "attempt")
 

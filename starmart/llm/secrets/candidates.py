@@ -8,7 +8,8 @@ CONTEXT_CHARS = 48
 # Deliberately loose: private key blocks, any assigned value, and any long token that isn't a plain word.
 CANDIDATE = r"""(?x) (?<![\w+/-]) (?=\S{6}) (?:
       -----BEGIN[A-Z\ ]{0,20}\ PRIVATE\ KEY[A-Z\ ]{0,10}----- [\w+/=\s\\:,.-]{0,20000}? -----END[A-Z\ ]{0,50}-----
-    | (?<=[=:]|[=:][\ "']|[=:]\ ["']|=>\ ["']) (?: [^\s"'@/]{6,}+(?=@[\w.-]+[:/]) | (?![/=])[^\s"'<>,;]{5,}[^\s"'<>,;.)] )
+    | (?<=[=:]|[=:][\ "']|[=:]\ ["']|=>\ ["'])
+      (?: [^\s"'@/]{6,}+(?=@[\w.-]+[:/]) | (?![/=])[^\s"'<>,;]{5,}[^\s"'<>,;.)] )
     | (?=[\w+/-]{16}) (?![A-Z]?[a-z]++(?![\w+/-])) [\w+/-]++ (?:\.[\w-]{10,}+){0,2} (?:==?(?![\w"'$<{]))?
 )"""
 

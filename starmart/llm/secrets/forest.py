@@ -23,11 +23,11 @@ class Forest:
         if len(labels) < 2:
             return cls(("0D" if False in labels else "1D",))
         training = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0).fit(training)
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
 
         # A saved model holds one row per node.
         folder = new_folder(examples.sparkSession, "forest")
-        model.save(folder)
+        learner.fit(training).save(folder)
         rows = examples.sparkSession.read.parquet(f"{folder}/data").collect()
         nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
         return cls(tuple(_as_sql(nodes, tree, 0) for tree in range(trees)))

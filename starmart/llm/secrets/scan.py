@@ -27,7 +27,9 @@ def fit_secret_forest(findings: DataFrame, trees: int = 16, depth: int = 8, max_
     return Forest.fit(write_through(examples), trees, depth)
 
 
-def scan_for_secrets(documents: DataFrame, forest: Forest, path: str | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_for_secrets(
+    documents: DataFrame, forest: Forest, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Replace each secret in ``text`` by ``MASK``, and add ``n_candidates`` and ``secrets``.
 
     ``secrets`` lists ``(start, length, score)``, in characters of the original text from 0, for every

@@ -29,6 +29,10 @@ from starmart.llm.words import WordMemo
 _CLEAN, _TOXIC = -1.0, 1.0
 # From this share of a text's words on, toxic ones are no accident.
 _DENSE = 0.01
+# Only a word this many times more frequent in toxic texts than in clean ones can be a witness.
+_SUSPICIOUS_EXCESS = 4
+# A witness of fewer texts may be an accident, so misjudging it costs less.
+_VOTES_FOR_FULL_TRUST = 8
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 800
 _DISGUISES_PER_WORD = 6
@@ -170,7 +174,7 @@ def _fit_machine(examples: _Examples, landmarks: int) -> KernelMachine:
     """Alternate between choosing the witnesses and fitting them against the clean words closest to them."""
     chance = random.Random(0)
     odds = examples.in_toxic.sum() / examples.in_clean.sum()
-    suspect = examples.in_toxic > 4 * odds * examples.in_clean
+    suspect = examples.in_toxic > _SUSPICIOUS_EXCESS * odds * examples.in_clean
     clean = np.flatnonzero(~suspect)
     negatives = np.array(chance.sample(clean.tolist(), min(len(clean), _NEGATIVES_PER_ROUND)), np.int64)
     margins, machine = examples.first_suspicion(), KernelMachine.constant(_CLEAN)
@@ -187,8 +191,9 @@ def _fit_machine(examples: _Examples, landmarks: int) -> KernelMachine:
 
         words = [*examples.words[positives], *disguised, *examples.words[negatives]]
         signs = np.repeat([1, -1], [len(positives) + len(disguised), len(negatives)])
-        trust = np.minimum(votes[positives], 8) / 8
-        costs = np.concatenate([trust, np.repeat(trust / _DISGUISES_PER_WORD, _DISGUISES_PER_WORD), negatives * 0 + 1])
+        trust = np.minimum(votes[positives] / _VOTES_FOR_FULL_TRUST, 1)
+        shared_trust = np.repeat(trust / _DISGUISES_PER_WORD, _DISGUISES_PER_WORD)
+        costs = np.concatenate([trust, shared_trust, np.ones(len(negatives))])
         chosen = np.concatenate([positives[: landmarks // 2], hardest])[:landmarks]
         machine = KernelMachine.fit(Spellings(words), signs, _COST * costs, Spellings(examples.words[chosen]))
         margins = machine.margins(examples.spellings)

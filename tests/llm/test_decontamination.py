@@ -35,7 +35,7 @@ def test_a_tiny_vocabulary_with_overlapping_occurrences(spark, window, bytes_per
     chance = random.Random(window)
 
     def text(count):
-        return "".join(chance.choice(["a", "A", "é", "incomprehensibly"]) + chance.choice(" ,\n") for _ in range(count))
+        return "".join(chance.choice(["a", "A", "é", "comprehensibly"]) + chance.choice(" ,\n") for _ in range(count))
 
     items = [(number, text(count)) for number, count in enumerate([3, 5, 7, 9, 10, 11, 15, 20, 30, 40, 4, 6])]
     rows = [(number, text(chance.choice([0, 3, 12, 700]))) for number in range(60)] + [(-1, items[8][1])] * 2

@@ -49,7 +49,8 @@ def test_copies_around_the_threshold_and_chains_of_them(spark, likeness):
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{family}{number}" for number in range(count)) for family, count in zip("aabb", [100, 85, 100, 84])]
+    sizes = [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
+    texts = [" ".join(f"{family}{number}" for number in range(count)) for family, count in sizes]
     groups = group_near_duplicates(documents_of(spark, enumerate(texts)), Likeness(1, 0.85))
     assert rows_of(groups, "component_id") == [(0,), (0,), (2,), (3,)]
 
@@ -80,7 +81,7 @@ def test_a_mass_of_equal_labels_is_chained_rather_than_paired():
 
 def test_labels_collide_as_often_as_theory_says():
     likeness = Likeness(1, 0.8)
-    texts = [" ".join(f"{pair}.{word}" for word in range(shift, shift + 90)) for pair in range(400) for shift in (0, 10)]
+    texts = [" ".join(f"{pair}.{word}" for word in range(at, at + 90)) for pair in range(400) for at in (0, 10)]
     roots = likeness.sketch(pa.array(texts)).field("roots").flatten().to_numpy().reshape(400, 2, -1)
     assert (roots[:, 0] == roots[:, 1]).mean() == pytest.approx(0.8**likeness.root_depth, abs=0.02)
 
@@ -93,8 +94,8 @@ def test_components_are_the_same_in_one_task_or_many(spark, links_per_task):
 
 
 def test_odd_rows(odd_documents, no_documents):
-    groups = rows_of(group_near_duplicates(odd_documents).selectExpr("doc_id", "n_shingles > 0", "component_id", "kept"))
-    assert groups == [
+    groups = group_near_duplicates(odd_documents).selectExpr("doc_id", "n_shingles > 0", "component_id", "kept")
+    assert rows_of(groups) == [
         *[(None, has_words, None, True) for has_words in (False, True)],
         *[(number, number > 3, 5 if number == 6 else number, number != 6) for number in (1, 2, 3, 4, 5, 6, 7, 7, 8)],
     ]

@@ -12,7 +12,10 @@ CLEAN = {number: f"{prose(60, number)}\n{prose(90, -number)}" for number in rang
 JUNK = {number: " | ".join(words(50, number)) for number in range(100, 130)}
 COPIES = {200: CLEAN[1], 201: CLEAN[2] + " Also."}
 LEAK, WITH_SECRET, QUESTION = 300, 400, prose(25, "question")
-PLANTED = {LEAK: f"{prose(80, 'leak')} {QUESTION}", WITH_SECRET: f"{prose(150, 'secret')} Use password=9f3a7c1e5b2d8046ab."}
+PLANTED = {
+    LEAK: f"{prose(80, 'leak')} {QUESTION}",
+    WITH_SECRET: f"{prose(150, 'secret')} Use password=9f3a7c1e5b2d8046ab.",
+}
 
 
 @pytest.fixture(scope="module")

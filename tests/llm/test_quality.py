@@ -36,7 +36,8 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return labels_of(spark, [*((number, int(number % 3 > 0)) for number in range(200)), (None, 1), (250, None), (999, 0)])
+    useless = [(None, 1), (250, None), (999, 0)]
+    return labels_of(spark, [(number, int(number % 3 > 0)) for number in range(200)] + useless)
 
 
 @pytest.fixture(scope="module")

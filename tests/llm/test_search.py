@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import pytest
 
@@ -13,7 +14,7 @@ from tests.support import rows_of
 def by_brute_force(queries, vectors, k):
     found = []
     for query in queries:
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        scores = {other: sum(map(mul, vectors[query], vectors[other])) for other in vectors.keys() - {query}}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return found

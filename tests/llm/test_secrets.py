@@ -68,10 +68,10 @@ def test_accuracy_on_held_out_findings(spark, forest):
 
 
 def test_reviewed_findings_teach_which_paths_are_harmless(spark):
-    reviewed = [(noise(20 + n), "key=", None, path, path == ".env") for n in range(30) for path in (".env", "tests/a.py")]
+    reviewed = [(noise(20 + n), "key=", None, path, path == ".env") for n in range(30) for path in (".env", "tests/a")]
     schema = "value string, before string, after string, path string, is_secret boolean"
     findings = spark.createDataFrame([*reviewed, (None, None, None, None, True), ("x", "", "", "", None)], schema)
-    files = spark.createDataFrame([(path, f"key={HEX}") for path in ("deploy/.env", "tests/b.py")], "file string, text string")
+    files = spark.createDataFrame([(path, f"key={HEX}") for path in ("deploy/.env", "tests/b.py")], ["file", "text"])
 
     def counts(findings):
         return rows_of(scan_for_secrets(files, fit_secret_forest(findings), "file").select("file", F.size("secrets")))

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -97,7 +98,7 @@ def test_the_key_decides_and_partitioning_does_not(spark):
 
 
 def test_a_crowded_format_still_maps_one_to_one(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 6) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("12345", *["123456789"] * 3)]
     texts = [" ".join(addresses[first::7]) for first in range(7)] + [" ".join(addresses[:500])]
     pairs = {pair for text, (new, _) in zip(texts, replaced(spark, texts)) for pair in zip(text.split(), new.split())}
     surrogates = {surrogate for _, surrogate in pairs}
