@@ -57,12 +57,14 @@ def load_complete_lines(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 
     # The header's own references are looked up once per order, before the lines multiply it.
     persons = erp.persons.selectExpr("person_id", "true AS has_person")
-    customers = lookup(erp.customers, persons, "person_id").selectExpr("customer_id", "true AS has_customer", "has_person")
+    customers = erp.customers.selectExpr("customer_id", "person_id", "true AS has_customer")
+    customers = lookup(customers, persons, "person_id")
     headers = within_id_range(erp.headers.drop("modified_date"), lines, "sales_order_id")
     headers = lookup(headers, customers, "customer_id")
     headers = lookup(headers, erp.territories.selectExpr("territory_id", "true AS has_territory"), "territory_id")
     ordered = lines.join(headers.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
-    tried = lookup(ordered, erp.products.selectExpr("product_id", "product_number", "true AS has_product"), "product_id")
+    products = erp.products.selectExpr("product_id", "product_number", "true AS has_product")
+    tried = lookup(ordered, products, "product_id")
 
     references = ("order", "product", "customer", "person", "territory")
     checked = reject_where(tried, {f"no_{name}": F.isnull(f"has_{name}") for name in references})
@@ -76,9 +78,9 @@ def load_complete_lines(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 def lines_ever_held(warehouse: Warehouse) -> DataFrame:
     """Each line that had to wait: since when and why, and the run that released it or what it still lacks."""
     line = ["sales_order_id", "product_id", "order_qty", "line_total", "held_run", "first_reason"]
-    released = warehouse.read(COMPLETE_SALES).where("held_run IS NOT NULL").selectExpr(*line, f"{LOAD_RUN} AS released_run")
+    loaded = warehouse.read(COMPLETE_SALES).selectExpr(*line, f"{LOAD_RUN} AS released_run")
     waiting = warehouse.rejected(COMPLETE_SALES).selectExpr(*line, f"{REASON} AS open_reason")
-    return released.unionByName(waiting, allowMissingColumns=True)
+    return loaded.where("held_run IS NOT NULL").unionByName(waiting, allowMissingColumns=True)
 
 
 def sales_rejects_replay(

@@ -155,7 +155,10 @@ def watching_writes(spark: SparkSession, inspect: Callable[[DataFrame], None]) -
         inspect(frame)
         return checkpoint(frame)
 
-    with patch.object(DataFrameWriter, "parquet", watched_write), patch.object(frames, "checkpoint", watched_checkpoint):
+    with (
+        patch.object(DataFrameWriter, "parquet", watched_write),
+        patch.object(frames, "checkpoint", watched_checkpoint),
+    ):
         yield
 
 

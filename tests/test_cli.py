@@ -114,7 +114,8 @@ def test_every_named_load_fills_its_table(source, warehouse, target):
 
 
 def test_plain_sql_ignores_case_on_the_twin_view(spark, source_of, warehouse, target):
-    territories = [{"territory_id": n, "country_region_code": code} for n, code in enumerate(["DE", "de ", " DE", "DÉ"])]
+    codes = ["DE", "de ", " DE", "DÉ"]
+    territories = [{"territory_id": n, "country_region_code": code} for n, code in enumerate(codes)]
     orders = {"order_header": [order(n, territory_id=n) for n in range(4)], "order_detail": [line(n) for n in range(4)]}
     assert main(["build", "--source", source_of(territory=territories, **orders), *target, "--subjects", "sales"]) == 0
     view = f"{warehouse.name}__sales.sales_view"

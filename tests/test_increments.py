@@ -74,7 +74,8 @@ def test_held_lines_are_released_once_and_none_is_lost(warehouse, erp_of):
     ]
     records = [held_lines.load_complete_lines(warehouse, erp) for erp in runs]
     assert [(record.accepted_rows, record.rejected_rows) for record in records] == [(1, 3), (0, 4), (3, 1), (0, 1)]
-    assert rows_of(held_lines.lines_ever_held(warehouse), "held_run", "first_reason", "released_run", "open_reason") == [
+    ever_held = held_lines.lines_ever_held(warehouse)
+    assert rows_of(ever_held, "held_run", "first_reason", "released_run", "open_reason") == [
         (1, "no_order", None, "no_order"),
         *[(1, "no_order", 3, None)] * 2,
         (2, "no_person", 3, None),

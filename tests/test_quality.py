@@ -86,12 +86,13 @@ def test_an_order_without_lines_still_multiplies_its_day(report):
 
 
 def test_the_grain_check_merges_spellings_and_puts_null_keys_first(report):
+    of_other_products = [line(1, product_id=number) for number in (3, 4, 4, 9, 9)]
     found = report(
         checks.check_sales_grain,
         ["territory_id", "product_key", "line_count", "order_count", "problem"],
         product=[product(1, "AB"), product(2, "ab "), product(3, " ab"), product(4, None)],
         order_header=[order(1), order(2), order(3, territory_id=None)],
-        order_detail=[line(1), line(1), line(2, product_id=2), line(3), *[line(1, product_id=n) for n in (3, 4, 4, 9, 9)]],
+        order_detail=[line(1), line(1), line(2, product_id=2), line(3), *of_other_products],
     )
     assert found == [(None, "ab", 1, 1, "null_key"), (1, None, 2, 1, "null_key"), (1, "ab", 3, 2, "repeated")]
 
@@ -129,7 +130,7 @@ def test_namesakes_are_counted_by_account_person_and_spelling(report):
     shared = report(
         audits.audit_customer_name_duplicates,
         ["first_key", "middle_key", "customer_count", "person_count", "spelling_count", "first_customer_id"],
-        person=[{"person_id": n, "first_name": first, "middle_name": middle} for n, (first, middle) in enumerate(names)],
+        person=[{"person_id": n, "first_name": name[0], "middle_name": name[1]} for n, name in enumerate(names)],
         customer=[{"customer_id": 10 + n, "person_id": person} for n, person in enumerate([3, 0, 0, 1, 2, 4, 9, 9])],
     )
     assert shared == [("ann", None, 4, 3, 2, 11)]

@@ -158,14 +158,15 @@ def test_a_title_is_shown_in_its_most_frequent_spelling(report):
 
 def test_realised_prices_leave_out_returns_and_lines_without_amounts(report):
     lines = [line(1, "0.9", unit_price="1"), line(1, "2", unit_price="2"), line(1, "15", unit_price="2", order_qty=8)]
-    ignored = [line(1, "-9", unit_price="9", order_qty=-1), line(1, None, unit_price="9"), line(1), line(9, unit_price="9")]
+    ignored = [line(1), *(row | {"unit_price": "9"} for row in (line(1, "-9", order_qty=-1), line(1, None), line(9)))]
     columns = ["quantity", "min_price", "max_price", "mean_price", "weighted_price", "rebate_amount"]
     prices = report(products.product_price_realisation, columns, order_header=[order(1)], order_detail=lines + ignored)
     assert prices == [(10, "1.0000", "2.0000", "1.6666", 1.9, "1.100000")]
 
 
 def test_retention_counts_calendar_months_and_each_customer_once(report):
-    headers = [order(1, "2012-12-31"), order(2, "2013-01-01"), order(3, "2013-01-31"), order(4, "2012-12-01", customer_id=9)]
+    headers = [order(1, "2012-12-31"), order(2, "2013-01-01"), order(3, "2013-01-31")]
+    headers.append(order(4, "2012-12-01", customer_id=9))
     cohorts = report(
         customers.customer_cohort_retention,
         ["cohort_month", "months_since", "active_customers", "cohort_size", "retention", "int(revenue)"],
@@ -200,7 +201,7 @@ def test_tenure_quantiles_are_tenures_that_occur(report):
 
 
 def test_a_transfer_is_a_change_between_neighbouring_assignments(report):
-    stays = [(1, "2010-01-01"), (1, "2012-12-22"), (2, "2013-01-01"), (2, "2013-01-01"), (9, "2013-01-02"), (1, "2013-01-04")]
+    stays = [(1, "2010-01-01"), (1, "2012-12-22"), *[(2, "2013-01-01")] * 2, (9, "2013-01-02"), (1, "2013-01-04")]
     transfers = report(
         mobility.hr_department_transfers,
         ["from_department_id", "to_department_id", "transfer_year", "transfer_count", "mean_days_before"],
