@@ -56,7 +56,7 @@ def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
-        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so anyone can test guesses at the real values", stacklevel=2)
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so the real values can be guessed", stacklevel=2)
     documents = read_table(spark, source, "documents").select("doc_id", "text")
     replaced = replace_personal_data(documents, (key or "public key for trial runs").encode())
     return replaced.withColumn("n_surrogates", F.size("surrogates"))
@@ -110,7 +110,7 @@ def balanced_shards(spark: SparkSession, source: str, shards: int = 40) -> DataF
         F.lit("bytes").alias("law"),
         F.xxhash64(content).alias("text_hash"),
     )
-    assigned = assign_shards(write_through(manifest), "text_hash", "size", shards)
+    assigned = assign_shards(write_through(manifest), "text_hash", "size", shards, order_by=["doc_id"])
     return assigned.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 

@@ -32,12 +32,16 @@ _ORDINARY_PART = 1 / 4
 _Partial = list[tuple[int, int]]
 
 
-def assign_shards(rows: DataFrame, group: str, size: str, shards: int, groups_per_task: int = 50_000) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, group: str, size: str, shards: int, order_by: Sequence[str] = (), groups_per_task: int = 50_000
+) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0. A ``group`` is never divided.
 
-    ``group`` names a short key, such as a digest of the text, and ``size`` the row's bytes. Rows with
-    a null key form one group. A null or negative size counts as 0. Repeated rows get a slot each.
-    Groups of equal size are taken in key order. A group above a shard's fair part gets a shard to
+    ``group`` names a short key, such as a digest of the text, and ``size`` the row's bytes. Slots follow
+    the columns ``order_by`` and then the key.
+
+    Rows with a null key form one group. A null or negative size counts as 0. Repeated rows get a slot
+    each. Groups of equal size are taken in key order. A group above a shard's fair part gets a shard to
     itself; with fewer groups than shards some shards stay empty, and no rows give no rows.
     """
     if not 1 <= shards <= groups_per_task * _ORDINARY_PART / 2:
@@ -49,7 +53,8 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int, groups_pe
     groups = write_through(keyed.groupBy("key").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("members")))
     placed = _place(groups, shards, groups_per_task)
 
-    numbered = number_rows(lookup(keyed, placed.select("key", "shard"), "key", "inner"), "number", ["shard", "key"])
+    sharded = lookup(keyed, placed.select("key", "shard"), "key", "inner")
+    numbered = number_rows(sharded, "number", ["shard", *(F.col("row")[name] for name in order_by), "key"])
     firsts = accumulate(_totals(placed, "members", shards), initial=1)
     slot = F.expr(f"number - array({', '.join(f'{first}L' for first in firsts)})[shard]")
     return numbered.select("row.*", "shard", slot.alias("slot"))
