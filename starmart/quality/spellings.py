@@ -10,22 +10,22 @@ from starmart.warehouse.views import StarView, publish_view
 
 
 def spelling_groups(warehouse: Warehouse, view: StarView) -> DataFrame:
-    """Each value of each text column of a published view that ignores case, with its rows and its spellings."""
-    return union_all(
-        warehouse.spark.sql(f"""
-            WITH spellings AS (
-                SELECT {column}, count(*) AS row_count
-                FROM {warehouse.qualified(view.fact.namespace, view.name)}
-                GROUP BY {column}, binary({column})
-            )
-            SELECT '{view.fact.namespace}' AS view_name, '{column}' AS column_name,
-                   lower(rtrim({column} COLLATE UTF8_BINARY)) AS text_key,
-                   sum(row_count) AS row_count, count({column}) AS spelling_count
-            FROM spellings
-            GROUP BY {column}
-        """)
-        for column in view.text_columns
-    )
+    """Each value of each text column of a published view that ignores case, with its rows and its spellings.
+
+    The view is read once for all columns, and its own comparison forms the groups.
+    """
+    return warehouse.spark.sql(f"""
+        WITH spellings AS (
+            SELECT column_name, text, count(*) AS row_count
+            FROM {warehouse.qualified(view.fact.namespace, view.name)}
+            UNPIVOT INCLUDE NULLS (text FOR column_name IN ({", ".join(view.text_columns)}))
+            GROUP BY column_name, text, binary(text)
+        )
+        SELECT '{view.fact.namespace}' AS view_name, column_name, lower(rtrim(text COLLATE UTF8_BINARY)) AS text_key,
+               sum(row_count) AS row_count, count(text) AS spelling_count
+        FROM spellings
+        GROUP BY column_name, text
+    """)
 
 
 def warehouse_views_sql(spark: SparkSession, source: str) -> DataFrame:
