@@ -32,12 +32,8 @@ _PATHS = ["", "", "", "crawl", "src/app.py", "notes.txt", ".env", "config/prod.y
 
 def typical_findings(spark: SparkSession, count: int = 8000, first: int = 0) -> DataFrame:
     """``count`` labelled findings ``(value, before, after, path, is_secret)``, different for each ``first``."""
-    hexadecimal = F.sha2(F.col("id").cast("string"), 512)
-    base64 = F.regexp_replace(F.base64(F.unhex(hexadecimal)), r"\s", "")
-    letters = F.regexp_replace(base64, "[+/=]", "")
-    digits = F.translate(hexadecimal, "abcdef", "135790")
-    one, two, three = (_one_of(f"word {number}", DICTIONARY) for number in range(3))
-    plain_word = _cut(F.translate(hexadecimal, "0123456789", "eioulmnrst"), 6, 22)
+    material = _raw_material(spark.range(first, first + count, numPartitions=1))
+    _, hexadecimal, base64, letters, digits, plain_word, one, two, three = map(F.col, material.columns)
 
     random_string = _one_of("alphabet", [_cut(hexadecimal, 12, 64), _cut(letters, 10, 48), _cut(base64, 20, 88)])
     issued = _one_of(
@@ -85,22 +81,38 @@ def typical_findings(spark: SparkSession, count: int = 8000, first: int = 0) ->
         (ordinary, _IDENTIFIER + _SETTING, False),
         (ordinary, _PROSE, False),
     ]
-    case = F.col("id") % len(cases)
-    return spark.range(first, first + count, numPartitions=1).select(
-        F.array(*[value for value, _, _ in cases])[case].alias("value"),
-        F.array(*[_one_of("before", before) for _, before, _ in cases])[case].alias("before"),
+    case = (F.col("id") % len(cases)).cast("int")
+    return material.select(
+        F.elt(case + 1, *[value for value, _, _ in cases]).alias("value"),
+        F.elt(case + 1, *[_one_of("before", before) for _, before, _ in cases]).alias("before"),
         _one_of("after", _AFTER).alias("after"),
         _one_of("path", _PATHS).alias("path"),
         F.lit([is_secret for _, _, is_secret in cases])[case].alias("is_secret"),
     )
 
 
+def _raw_material(numbers: DataFrame) -> DataFrame:
+    """For each ``id``: noise in five alphabets, and three words of the dictionary."""
+    hexadecimal = F.sha2(F.col("id").cast("string"), 512)
+    base64 = F.regexp_replace(F.base64(F.unhex(hexadecimal)), r"\s", "")
+    return numbers.withColumns(
+        {
+            "hexadecimal": hexadecimal,
+            "base64": base64,
+            "letters": F.regexp_replace(base64, "[+/=]", ""),
+            "digits": F.translate(hexadecimal, "abcdef", "135790"),
+            "plain_word": _cut(F.translate(hexadecimal, "0123456789", "eioulmnrst"), 6, 22),
+            **{f"word_{number}": _one_of(f"word {number}", DICTIONARY) for number in range(3)},
+        }
+    )
+
+
 def _draw(purpose: str, choices: int) -> Column:
     return F.pmod(F.hash("id", F.lit(purpose)), F.lit(choices))
 
 
 def _one_of(purpose: str, choices: list[str] | list[Column]) -> Column:
-    return F.array(*map(F.lit, choices))[_draw(purpose, len(choices))]
+    return F.elt(_draw(purpose, len(choices)) + 1, *map(F.lit, choices))
 
 
 def _cut(text: Column, shortest: int, longest: int) -> Column:

@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from functools import partial
 from statistics import mean
 
 import duckdb
@@ -11,6 +12,8 @@ import pytest
 
 from starmart.jobs import sql_for
 from starmart.llm import jobs
+from starmart.session import side_by_side
+from tests.llm.support import ODD_ROWS, documents_of
 from tests.support import assert_same_rows, rows_of, sample_data
 
 
@@ -82,3 +85,32 @@ def test_exactly_the_sensitive_texts_change(spark, configure, source, texts, job
     values = {number: re.findall(sensitive, text) for number, text in texts.items()}
     assert {number for number in texts if scrubbed[number] != texts[number]} == {n for n in texts if values[n]} != set()
     assert [value for number in texts for value in values[number] if value in scrubbed[number]] == []
+
+
+@pytest.mark.parametrize("rows", [[row for row in ODD_ROWS if len(row[1] or "") < 1000], []], ids=["odd", "empty"])
+def test_every_job_gives_one_row_for_each_of_an_odd_corpus(spark, configure, tmp_path, rows):
+    configure({jobs.SURROGATE_KEY_SETTING: "a key for the tests"})
+    tables = {
+        "documents": ["doc_id", "text", "string(NULL) AS source"],
+        "labels": ["doc_id", "int(nullif(doc_id % 3, 2)) AS quality", "int(doc_id % 2) AS toxic"],
+        "benchmark": ["doc_id AS item_id", "text"],
+        "pages": ["doc_id AS page_id", "string(NULL) AS url", "text AS html"],
+    }
+    for name, columns in tables.items():
+        documents_of(spark, rows, partitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def rows_from(job):
+        return len(job(spark, str(tmp_path)).collect())
+
+    per_document = [
+        jobs.pseudonymised_documents,
+        jobs.packed_pieces,
+        jobs.near_duplicate_groups,
+        jobs.toxicity_scores,
+        jobs.quality_scores,
+        jobs.balanced_shards,
+        jobs.page_main_texts,
+        jobs.redacted_secrets,
+        jobs.benchmark_overlap,
+    ]
+    assert side_by_side(spark, [partial(rows_from, job) for job in per_document]) == [len(rows)] * len(per_document)
