@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.arrays import roots_of
-from starmart.llm.tasks import ship_library
+from starmart.llm.tasks import prepare_workers
 from starmart.operators.graphs import connected_components
 from starmart.scratch import write_through
 
@@ -19,7 +19,7 @@ def components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     Each task first replaces its share of the links by stars. Only what then still spans tasks
     needs the rounds of joins of the general algorithm.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     links = write_through(links.select("node", "peer"))
     tasks = math.ceil(links.count() / links_per_task)
     dealt = links.repartitionByRange(tasks, "peer", "node") if tasks > 1 else links.coalesce(1)

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 from starmart.llm.arrays import offsets_of, spread
-from starmart.llm.tasks import readable, ship_library, slices
+from starmart.llm.tasks import prepare_workers, readable, slices
 from starmart.llm.tokens import Encoder, encoder_for
 from starmart.scratch import write_through
 
 FAN_IN = 4
 
-_TEXT_BYTES_PER_ENCODING = 8 * 2**20
-_PIECE_BYTES_PER_FIT = 48 * 2**20
+_PIECE_BYTES_PER_FIT = 24 * 2**20
 _ROWS_PER_BATCH = 1024
 
 
@@ -51,17 +50,11 @@ def pack_documents(
     if capacity < 1 or bins_per_task < FAN_IN:
         raise ValueError(f"capacity must be positive, and bins_per_task at least {FAN_IN}")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_bin = TaskContext.get().partitionId() << 32
-        for pieces in _gathered(_cut_into_pieces(batches, encoder_for(definition.value), end_id, capacity)):
-            opener, offset, fill = best_fit(pieces["length"].to_numpy(), capacity)
-            for name, values in {"sequence_id": first_bin + opener, "offset": offset, "fill": fill}.items():
-                pieces = pieces.append_column(name, pa.array(values))
-            first_bin += len(pieces)
-            yield from pieces.to_batches(_ROWS_PER_BATCH)
+        return _placed(_cut_into_pieces(batches, encoder_for(definition.value), end_id, capacity), capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, fill long"
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
@@ -120,9 +113,9 @@ def _cut_into_pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"], _TEXT_BYTES_PER_ENCODING):
+        for part in slices(batch["text"]):
             ids, counts = encoder.encode(batch["text"][part])
-            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
+            ids = np.insert(ids.astype("<u4"), np.cumsum(counts), end_id)
             document, piece = spread(counts // capacity + 1)
             lengths = np.minimum(counts[document] + 1 - piece * capacity, capacity)
             buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
@@ -137,6 +130,17 @@ def _cut_into_pieces(
             )
 
 
+def _placed(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """A bin is numbered after its partition and the piece that opened it."""
+    first_bin = TaskContext.get().partitionId() << 32
+    for pieces in _gathered(batches):
+        opener, offset, fill = best_fit(pieces["length"].to_numpy(), capacity)
+        for name, values in {"sequence_id": first_bin + opener, "offset": offset, "fill": fill}.items():
+            pieces = pieces.append_column(name, pa.array(values))
+        first_bin += len(pieces)
+        yield from pieces.to_batches(_ROWS_PER_BATCH)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Best fit gains from a wide choice of pieces, so gather as many as memory comfortably holds."""
     held: list[pa.RecordBatch] = []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import spread
-from starmart.llm.tasks import ship_library
+from starmart.llm.tasks import prepare_workers
 from starmart.scratch import write_through
 
 _COMPONENTS_PER_BLOCK = 2**21
@@ -48,7 +48,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int, vectors_per_b
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_library(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
 
     def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _best_in_block(asked, offered.sort_by("vec_id"), k)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import roots_of
-from starmart.llm.tasks import ship_library
+from starmart.llm.tasks import prepare_workers
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.scratch import write_through
@@ -46,7 +46,7 @@ def assign_shards(
     """
     if not 1 <= shards <= groups_per_task * _ORDINARY_PART / 2:
         raise ValueError(f"shards must be positive, and groups_per_task at least {2 / _ORDINARY_PART:g} times as many")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     others = [rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns]
     weight = F.greatest(F.col(size).cast("long"), F.lit(0)).alias("bytes")
     keyed = rows.select(F.col(group).alias("key"), weight, F.struct(*others).alias("row"))

@@ -23,8 +23,10 @@ _PACKAGE = Path(__file__).parents[1]
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors through the shared folder, unless they can import it already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Set up the executors' Python workers. Unless they can import the library, send it through the shared folder."""
+    # Unlike Arrow's own allocator, the system's gives freed memory back when asked to.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     name = _PACKAGE.name
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +54,9 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each about ``slice_bytes`` long or ending in one longer text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 64
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
-    return (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(texts)]))
+    # Python workers outlive their tasks, and would otherwise hold on to the most memory they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
@@ -63,7 +67,7 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column holding what ``compute`` returns for each text. It sees slices of texts, and no null."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

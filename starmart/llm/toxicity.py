@@ -37,7 +37,6 @@ _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 800
 _DISGUISES_PER_WORD = 6
 _COST = 10.0
-_SLICE_BYTES = 8 * 2**20
 
 _ALPHANUMERIC = re.compile(r"[^\W_]+")
 _SPACED_OUT = re.compile(r"(?<!\w)\w(?:[ .*_-]{1,3}\w(?!\w)){3,}")
@@ -62,8 +61,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             return pa.array(self.calibration(_evidence(texts, _memo_for(self))))
 
-        score = per_text(documents.sparkSession, toxicity, "double", slice_bytes=_SLICE_BYTES)
-        return documents.withColumn("score", score)
+        return documents.withColumn("score", per_text(documents.sparkSession, toxicity, "double"))
 
 
 def fit_toxicity(

@@ -71,30 +71,52 @@ class Words:
 class WordMemo:
     """Remembers a costly function of single words, since a corpus repeats most of its words endlessly.
 
-    Beyond ``max_bytes``, the words used least are forgotten. That affects speed only.
+    Flat arrays with an index of sorted hashes take a fifth of a dictionary's memory. Beyond ``max_bytes``,
+    the words used least are forgotten. That affects speed only.
     """
 
-    _WORDS_PER_CALL = 20_000
+    _WORDS_PER_CALL = 10_000
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 32 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._results, self._uses = pa.array([], pa.string()), compute([]), np.zeros(0, np.int64)
+        self._words, self._results = pa.array([], pa.string()), compute([])
+        self._hashes, self._rows, self._uses = np.zeros((3, 0), np.uint32)
 
     def for_words_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every word between ASCII white space, and how many belong to each text."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        words, codes = coded.dictionary, coded.indices[known:]
-        unseen = (words[at : at + self._WORDS_PER_CALL] for at in range(known, len(words), self._WORDS_PER_CALL))
-        results = pa.concat_arrays([self._results, *(self._compute(part.to_pylist()) for part in unseen)])
-        uses = np.bincount(codes.to_numpy(), minlength=len(words))
-        uses[:known] += self._uses
-        self._remember(words, results, uses)
-        return results.take(codes), pc.list_value_length(split).to_numpy()
-
-    def _remember(self, words: pa.Array, results: pa.Array, uses: np.ndarray) -> None:
-        while len(words) and words.nbytes + results.nbytes + uses.nbytes > self._max_bytes:
-            kept = np.sort(np.argsort(-uses, kind="stable")[: len(words) * 7 // 8])
-            words, results, uses = words.take(kept), results.take(kept), uses[kept]
-        self._words, self._results, self._uses = words, results, uses
+        coded = split.flatten().dictionary_encode()
+        self._make_room()
+        rows = self._rows_of(coded.dictionary)
+        self._uses[rows] += 1
+        return self._results.take(rows[coded.indices.to_numpy()]), pc.list_value_length(split).to_numpy()
+
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        """Where the results of these distinct words lie, once the missing ones have been added."""
+        strings = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, strings), np.int64, len(strings)).astype(np.uint32)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows, is_new = np.zeros(len(words), np.uint32), np.ones(len(words), bool)
+        if len(self._words):
+            rows[order] = self._rows.take(places, mode="clip")
+            is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+
+        new, places = order[is_new[order]], places[is_new[order]]
+        rows[new] = len(self._words) + np.arange(len(new))
+        calls = (strings[new[at : at + self._WORDS_PER_CALL]] for at in range(0, len(new), self._WORDS_PER_CALL))
+        self._results = pa.concat_arrays([self._results, *(self._compute(some.tolist()) for some in calls)])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        return rows
+
+    def _make_room(self) -> None:
+        while len(self._words) and self._words.nbytes + self._results.nbytes + 3 * self._rows.nbytes > self._max_bytes:
+            kept = np.ones(len(self._words), bool)
+            kept[np.argsort(self._uses, kind="stable")[: len(kept) // 4 + 1]] = False
+            self._words, self._results = self._words.filter(kept), self._results.filter(kept)
+            indexed, renumbered = kept[self._rows], np.cumsum(kept, dtype=np.uint32) - 1
+            self._hashes, self._rows = self._hashes[indexed], renumbered[self._rows[indexed]]
+            self._uses = self._uses[kept]
