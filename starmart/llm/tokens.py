@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 from functools import lru_cache
-from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starmart.llm.arrays import as_lists, offsets_of
-from starmart.llm.words import WordMemo
+from starmart.llm.words import WordMemo, end_to_end
 
 _WORDS_PER_ENCODING = 64
 _SPACING_PROBE = " It's one  text,\tof 12 words;\r\n\nnot\vone\fword - twelve texts. "
@@ -26,31 +26,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
-        self._memo = WordMemo(self._encode_words) if by_word == self._encode_text(_SPACING_PROBE).tolist() else None
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        words = _detach_punctuation(pa.array([_SPACING_PROBE]))[0].as_py().split()
+        by_word = np.concatenate([self._encode_text(word) for word in words])
+        drops_white_space = np.array_equal(by_word, self._encode_text(_SPACING_PROBE))
+        self._memo = WordMemo(self._encode_words) if drops_white_space else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._memo is None:
             ids = [self._encode_text(text) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
-        ids, word_counts = self._memo.for_words_of(texts)
+        ids, word_counts = self._memo.for_words_of(_detach_punctuation(texts))
         ids_before_word = offsets_of(pc.list_value_length(ids).to_numpy())
         return ids.flatten().to_numpy(), np.diff(ids_before_word[offsets_of(word_counts)])
 
     def _encode_text(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._id_type)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        firsts = np.arange(0, len(words), _WORDS_PER_ENCODING)
-        ids, places = [], []
-        for first in firsts:
-            some = words[first : first + _WORDS_PER_ENCODING]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        """One call per word would cost more than the encoding, so words are joined and told apart by offsets."""
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        ids, token_starts = [], [word_starts[:0]]
+        for first in range(0, len(words), _WORDS_PER_ENCODING):
+            joined = " ".join(words[first : first + _WORDS_PER_ENCODING])
+            encoding = self._tokenizer.encode(joined, add_special_tokens=False)
             ids += encoding.ids
-            places.append(encoding.word_ids)
-        owner = np.fromiter(chain(*places), np.int64) + np.repeat(firsts, np.fromiter(map(len, places), np.int64))
-        return as_lists(np.array(ids, np.uint32), np.bincount(owner, minlength=len(words)))
+            token_starts.append(np.fromiter(map(itemgetter(0), encoding.offsets), np.int64) + word_starts[first])
+        owner = np.searchsorted(word_starts, np.concatenate(token_starts), "right") - 1
+        return as_lists(np.array(ids, self._id_type), np.bincount(owner, minlength=len(words)))
+
+
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a small letter and a comma or full stop, which leaves far fewer distinct words."""
+    content, offsets = end_to_end(texts)
+    data = np.frombuffer(content, np.uint8)
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    offsets = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, marks, ord(" ")))]
+    return pa.Array.from_buffers(pa.string(), len(texts), buffers)
 
 
 @lru_cache(maxsize=1)

@@ -42,7 +42,7 @@ def assert_packs(pieces, rows, capacity):
 def test_the_encoder_gives_the_tokenizers_own_ids(vocabulary):
     tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
     encoder = Encoder(Path(tokenizer_file(vocabulary)).read_text(encoding="utf-8"))
-    awkward = [" ", "\n", "\x1c", "\xa0", " ", "́", "'s", "ΟΔΟΣ", "İ", "word", "12", "!,", "<|endoftext|>"]
+    awkward = [" ", "\n", "\x1c", "\xa0", " ", "́", "'s", "ΟΔΟΣ", "İ", "word", "12", ".", "!,", "<|endoftext|>"]
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(awkward) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
