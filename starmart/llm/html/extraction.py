@@ -143,6 +143,7 @@ def _trees_of(outline: Outline) -> Trees:
         marked,
         *[marked * (outline.hints >> bit & 1) for bit in range(len(HINTS))],
         *_measures_of_text(outline, sums, is_a),
+        *_make_up(outline, sums, is_a, marked),
         *_place_in_page(outline, sums, is_a, unmarked=sums.above(marked) == 0),
     ]
     edge_kind = np.select([marked, is_a["text"], is_a["running text"]], [3, 1, 2], 0)
@@ -174,6 +175,27 @@ def _measures_of_text(outline: Outline, sums: _Sums, is_a: dict[str, np.ndarray]
     return [np.log1p(chars) / 8, np.log1p(chars / np.maximum(blocks, 1)) / 6, chars == 0, link_share, link_share > 0.6]
 
 
+def _make_up(outline: Outline, sums: _Sums, is_a: dict[str, np.ndarray], marked: np.ndarray) -> list[np.ndarray]:
+    """Comments and teasers tend to be a short heading over a series of entries, each with parts of its own."""
+
+    def children(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(outline.parent[chosen & ~marked & (outline.depth > 0)], minlength=len(chosen))
+
+    is_first_child = outline.parent == np.arange(len(marked)) - 1
+    is_short, is_box = sums.below(outline.chars) < 30, is_a["container"] | is_a["item"] | is_a["article"]
+    is_link = sums.below(outline.chars - outline.link_chars) < sums.below(outline.link_chars)
+    has_label = children(is_first_child & ~is_a["title"] & (is_short | is_link)) > 0
+    is_entry = is_box & (children(is_a["paragraph"]) == 1) & (has_label | is_a["item"]) & ~is_short
+    return [
+        is_entry,
+        children(is_entry) > 0,
+        children(is_entry) > 1,
+        children(is_first_child & is_a["heading"] & is_short) > 0,
+        children(is_first_child & (is_a["heading"] | is_a["title"]) & ~is_short & ~is_link) > 0,
+        np.log1p(children(is_a["paragraph"])) / 2,
+    ]
+
+
 def _place_in_page(
     outline: Outline, sums: _Sums, is_a: dict[str, np.ndarray], unmarked: np.ndarray
 ) -> list[np.ndarray]:
