@@ -4,7 +4,9 @@ Staging rounds each line to money before it is summed; the direct route rounds t
 therefore differ in their last digit.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import avg_money
@@ -26,6 +28,7 @@ from starmart.plans.model import (
     STG_SALES,
     STG_TERRITORY,
 )
+from starmart.session import side_by_side
 from starmart.sources.entities import named_customers, numbered_lines
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
@@ -169,17 +172,18 @@ def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False, tr
     changed = changes.changed_order_dates(erp, now["census"], then["census"])
     if now["dimension_loads"] != then["dimension_loads"]:
         changed |= dates_of_loadable_rejects(warehouse, FACT_SALES)
-    dates, is_new_key = warehouse.read(DIM_DATE), F.col("date_id") > then["last_date_id"]
-    reopened = dates.where(~is_new_key & changes.is_listed("order_date", changed))
-    return insert_new(
-        warehouse,
-        FACT_SALES,
-        facts_of(changes.only_days(erp, changes.order_dates(reopened))).where(~is_new_key),
-        unique=True,
-        among=_stored_under(warehouse, reopened.select("date_id")),
-        surely_new=facts_of(changes.only_days(erp, changes.order_dates(dates.where(is_new_key)))).where(is_new_key),
-        marks=now,
+    is_new_key = F.col("date_id") > then["last_date_id"]
+    reopened = ~is_new_key & changes.is_listed("order_date", changed)
+
+    def facts_under(keys: Column) -> DataFrame:
+        days = changes.order_dates(warehouse.read(DIM_DATE).where(keys))
+        return facts_of(changes.only_days(erp, days)).where(keys)
+
+    fresh, doubtful, stored = side_by_side(
+        warehouse.spark,
+        [partial(facts_under, is_new_key), partial(facts_under, reopened), partial(_stored_under, warehouse, reopened)],
     )
+    return insert_new(warehouse, FACT_SALES, doubtful, unique=True, among=stored, surely_new=fresh, marks=now)
 
 
 def dimension_loads(warehouse: Warehouse) -> list[int]:
@@ -194,8 +198,9 @@ def dates_of_loadable_rejects(warehouse: Warehouse, fact: Table) -> set[str]:
     return changes.order_dates(warehouse.read(DIM_DATE).join(loadable.select("date_id").distinct(), "date_id"))
 
 
-def _stored_under(warehouse: Warehouse, date_keys: DataFrame) -> DataFrame:
-    """The stored facts with these date keys. The fact's files are sorted by them, so the scan skips most others."""
+def _stored_under(warehouse: Warehouse, keys: Column) -> DataFrame:
+    """The stored facts with such date keys. The fact's files are sorted by them, so the scan skips most others."""
+    date_keys = warehouse.read(DIM_DATE).where(keys).select("date_id")
     nearby = within_id_range(warehouse.read(FACT_SALES), date_keys, "date_id")
     return nearby.join(broadcast_if_few(date_keys), "date_id", "left_semi")
 

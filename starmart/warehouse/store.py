@@ -143,7 +143,7 @@ class Warehouse:
         rows = screened.selectExpr(*table.columns, f"{run} AS {LOAD_RUN}", REASON, *hashed, *placement)
         rows = rows.observe(counts, *map(F.expr, metrics))
         if table.sorted_by:
-            rows = rows.sortWithinPartitions(*layout, *table.sorted_by)
+            rows = rows.sortWithinPartitions(*table.sorted_by)
         rows.write.partitionBy(*layout).parquet(f"{self.table_folder(table)}/{load}")
         observed = counts.get
         accepted, rejected = observed["accepted"], observed["rejected"]

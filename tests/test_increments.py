@@ -1,5 +1,8 @@
 """Insert-only loads work on what has changed, and lose neither a row nor a reject by it."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from starmart import Erp
@@ -52,6 +55,13 @@ def test_only_changed_days_meet_their_stored_facts(warehouse, erp_of, monkeypatc
     assert all(compared[side].isEmpty() for side in ("offered", "among", "surely_new"))
 
 
+def test_the_facts_files_are_sorted_by_date_key(spark, warehouse):
+    build_direct_sales(warehouse, Erp.from_folder(spark, sample_data("sf0.001")))
+    for file in warehouse.read(model.FACT_SALES).inputFiles():
+        keys = pq.ParquetFile(urlparse(file).path).read(["date_id"])["date_id"].to_pylist()
+        assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("late", ["person", "customer", "product", "territory"])
 def test_an_old_fact_is_loaded_when_what_it_refers_to_arrives(warehouse, erp_of, late):
     tables = MASTER_DATA | {
