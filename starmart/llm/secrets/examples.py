@@ -112,7 +112,9 @@ def _draw(purpose: str, choices: int) -> Column:
 
 
 def _one_of(purpose: str, choices: list[str] | list[Column]) -> Column:
-    return F.elt(_draw(purpose, len(choices)) + 1, *map(F.lit, choices))
+    """Texts are looked up in one constant array. Of expressions, only the chosen one is evaluated."""
+    chosen = _draw(purpose, len(choices))
+    return F.lit(choices)[chosen] if isinstance(choices[0], str) else F.elt(chosen + 1, *choices)
 
 
 def _cut(text: Column, shortest: int, longest: int) -> Column:
