@@ -33,6 +33,7 @@ _DENSE = 0.01
 _SUSPICIOUS_EXCESS = 4
 # A witness of fewer texts may be an accident, so misjudging it costs less.
 _VOTES_FOR_FULL_TRUST = 8
+_RECURRING = 5
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 800
 _DISGUISES_PER_WORD = 6
@@ -176,8 +177,12 @@ def _fit_machine(examples: _Examples, landmarks: int) -> KernelMachine:
     clean = np.flatnonzero(~suspect)
     negatives = np.array(chance.sample(clean.tolist(), min(len(clean), _NEGATIVES_PER_ROUND)), np.int64)
     margins, machine = examples.first_suspicion(), KernelMachine.constant(_CLEAN)
+    # Each text also names its word that most toxic texts share, or a common insult would outshine all rarer ones.
+    recurrence = suspect * examples.in_toxic / (odds * examples.in_clean + 1)
+    named = examples.witness_counts(np.argsort(np.argsort(recurrence, kind="stable"))) > 0
+    standing_votes = examples.in_toxic * (named & (recurrence >= _RECURRING))
     for round_number in range(_ROUNDS):
-        votes = examples.witness_counts(np.where(suspect, margins, -np.inf)) * suspect
+        votes = np.maximum(examples.witness_counts(np.where(suspect, margins, -np.inf)) * suspect, standing_votes)
         if round_number:
             votes = np.maximum(votes, suspect & (margins > 0))
         if not votes.any():
