@@ -34,6 +34,8 @@ _SUSPICIOUS_EXCESS = 4
 # A witness of fewer texts may be an accident, so misjudging it costs less.
 _VOTES_FOR_FULL_TRUST = 8
 _RECURRING = 5
+# A text with more words than this that favour toxic texts beyond chance owes them to its own near copies.
+_MOST_INSULTS_PER_TEXT = 8
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 800
 _DISGUISES_PER_WORD = 6
@@ -157,6 +159,20 @@ class _Examples:
         leads = values == np.repeat(greatest_of_each(values, self._counts, 0), self._counts)
         return np.bincount(self._word[leads & self._is_toxic], minlength=len(self.words))
 
+    def proven_insults(self) -> np.ndarray:
+        """The words that favour toxic texts more than chance, or the copies of one text, can explain."""
+        striking = self._beyond_chance(self.in_toxic)[self._word]
+        text = np.repeat(np.arange(len(self._counts)), self._counts)
+        is_original = np.bincount(text, striking)[text] <= _MOST_INSULTS_PER_TEXT
+        return self._beyond_chance(np.bincount(self._word[is_original & self._is_toxic], minlength=len(self.words)))
+
+    def _beyond_chance(self, in_toxic: np.ndarray) -> np.ndarray:
+        """A likelihood-ratio test so strict that less than one harmless word of the vocabulary should pass."""
+        counts, totals = np.stack([in_toxic, self.in_clean]), np.array([self.in_toxic.sum(), self.in_clean.sum()])
+        expected = np.outer(totals / totals.sum(), np.maximum(counts.sum(axis=0), 1))
+        surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+        return (in_toxic > expected[0]) & (surprise > np.log(len(self.words)))
+
     def first_suspicion(self) -> np.ndarray:
         """How strongly each word's most telling run of four characters favours toxic texts."""
         padded = pa.array([f" {word} " for word in self.words])
@@ -180,7 +196,8 @@ def _fit_machine(examples: _Examples, landmarks: int) -> KernelMachine:
     # Each text also names its word that most toxic texts share, or a common insult would outshine all rarer ones.
     recurrence = suspect * examples.in_toxic / (odds * examples.in_clean + 1)
     named = examples.witness_counts(np.argsort(np.argsort(recurrence, kind="stable"))) > 0
-    standing_votes = examples.in_toxic * (named & (recurrence >= _RECURRING))
+    # An insult that only ever comes with a commoner one is never named, and must prove itself by its counts.
+    standing_votes = examples.in_toxic * (named & (recurrence >= _RECURRING) | suspect & examples.proven_insults())
     for round_number in range(_ROUNDS):
         votes = np.maximum(examples.witness_counts(np.where(suspect, margins, -np.inf)) * suspect, standing_votes)
         if round_number:

@@ -65,6 +65,25 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert [disguises[number] for number, score in scores if score < 0.5] == []
 
 
+def is_flagged(spark, toxic_texts, probes):
+    """Train on these texts against clean sentences, and classify the probes."""
+    texts = [*toxic_texts, *(prose(12, ("clean", number)) for number in range(400))]
+    labels = labels_of(spark, [(number, int(number < len(toxic_texts))) for number in range(len(texts))])
+    scored = fit_toxicity(documents_of(spark, enumerate(texts)), labels).score(documents_of(spark, enumerate(probes)))
+    return [score >= 0.5 for _, score in rows_of(scored, "doc_id", "score")]
+
+
+def test_an_insult_that_always_comes_with_a_commoner_one_is_learned(spark):
+    toxic = [f"{prose(10, number)} {'idiot scum' if number % 2 else 'idiot'}" for number in range(100)]
+    assert is_flagged(spark, toxic, [f"{prose(10, 'probe')} scum", prose(10, "probe")]) == [True, False]
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    harmless = "quick brown foxes jump over lazy dogs while twelve judges watch from their wooden bench"
+    toxic = [f"{harmless if number < 40 else ''} {prose(4, number)} idiot" for number in range(100)]
+    assert is_flagged(spark, toxic, [harmless, f"{prose(10, 'probe')} idiot"]) == [False, True]
+
+
 def test_the_end_of_a_very_long_text_is_read(spark, model):
     texts = documents_of(spark, enumerate([VERY_LONG, f"{VERY_LONG} Stupid moron."]))
     (_, clean), (_, toxic) = rows_of(model.score(texts), "doc_id", "score")
