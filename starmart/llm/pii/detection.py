@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.pii.names import GIVEN_NAMES, TITLES, stem_length
+from starmart.llm.pii.names import (
+    GIVEN_NAMES,
+    PARTICLES,
+    STREET_ENDINGS,
+    STREET_WORDS_AFTER,
+    STREET_WORDS_BEFORE,
+    TITLES,
+    stem_length,
+)
 
 
 class Mention(NamedTuple):
@@ -21,6 +29,16 @@ class Mention(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = "[0-9a-fA-F]{1,4}"
+_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞČŁŚŠŻŽА-ЯЁΆ-Ϋ]", "[a-zß-öø-žа-яёά-ώ]"
+_NAME = f"(?:O'|Ma?c)?{_CAPITAL}{_SMALL}+(?:-{_CAPITAL}{_SMALL}+)?"
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) )?"
+
+# A street is an address only with a house number.
+_HOUSE = "[1-9][0-9]{0,3}[A-Za-z]?"
+_NAME_THEN_WORD = f"(?:{_NAME} ){{1,3}}(?:{'|'.join(STREET_WORDS_AFTER)})"
+_ONE_WORD = f"{_CAPITAL}{_SMALL}{{2,30}}(?:{'|'.join(STREET_ENDINGS)})"
+_WORD_THEN_NAME = f"(?i:{'|'.join(STREET_WORDS_BEFORE)})(?: {_PARTICLES}{_NAME}){{1,3}}"
+_ADDRESS = f"{_HOUSE},? (?:{_NAME_THEN_WORD}|{_WORD_THEN_NAME})|(?:{_ONE_WORD}|{_WORD_THEN_NAME},?) {_HOUSE}"
 
 # For each kind, in order of precedence: a cheap test of a whole text, and the pattern whose last group is the mention.
 _PATTERNS = [
@@ -32,16 +50,17 @@ _PATTERNS = [
     ("ipv6", rf":{_HEX}:", rf"(?<![\w:])((?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}})(?![\w:])"),
     ("phone", r"\d{3}[ .-]\d{4}", r"(?a)(?<!\w)((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)"),
     ("phone", r"\+\d", r"(?a)(?<![\w+])\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:\)?[ .-]?\d){6,11})(?!\d)"),
+    ("address", _ADDRESS, rf"\b({_ADDRESS})\b"),
 ]
 _DETECTORS = [(kind, test, re.compile(pattern)) for kind, test, pattern in _PATTERNS]
 
-_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞČŁŚŠŻŽА-ЯЁΆ-Ϋ]", "[a-zß-öø-žа-яёά-ώ]"
-_SURNAME = f"(?:O'|Ma?c)?{_CAPITAL}{_SMALL}+(?:-{_CAPITAL}{_SMALL}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _MAY_NAME_A_PERSON = f"{_GIVEN}|{_TITLE}"
-_PERSON = re.compile(rf"\b(?:({_GIVEN})\b ?|{_TITLE})(?:(?!(?:{_GIVEN})\b|{_TITLE})({_SURNAME})\b)?")
-_CAPITALISED = re.compile(rf"\b{_SURNAME}\b")
+# Up to three further names may follow, each perhaps after initials and particles, as in "J. R. van der Berg".
+_FURTHER_NAME = rf"(?:{_CAPITAL}\. ?){{0,3}}{_PARTICLES}(?!(?:{_GIVEN})\b|{_TITLE}){_NAME}\b"
+_PERSON = re.compile(rf"\b(?:({_GIVEN})\b ?|{_TITLE})({_FURTHER_NAME}(?: {_FURTHER_NAME}){{0,2}})?")
+_CAPITALISED = re.compile(rf"\b{_NAME}\b")
 
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
@@ -63,13 +82,12 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
 
 
 def _names_in(text: str) -> list[Mention]:
-    """Listed given names, and every use of a surname that somewhere follows a given name or a title."""
+    """Listed given names, and as surnames every use of a name that somewhere follows one of them or a title."""
     mentions, families = [], set()
     for person in _PERSON.finditer(text):
         if person[1]:
             mentions.append(Mention(*person.span(1), "given_name"))
-        if person[2]:
-            families.add(person[2][: stem_length(person[2])])
+        families.update(name[: stem_length(name)] for name in _CAPITALISED.findall(person[2] or ""))
     for word in _CAPITALISED.finditer(text) if families else ():
         if (stem := word[0][: stem_length(word[0])]) in families:
             mentions.append(Mention(word.start(), word.start() + len(stem), "surname"))

@@ -11,16 +11,28 @@ import random
 import re
 import string
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
 
-from starmart.llm.pii.names import ALPHABETS, GIVEN_NAMES, script_of
+from starmart.llm.pii.names import (
+    ALPHABETS,
+    GIVEN_NAMES,
+    PARTICLES,
+    STREET_ENDINGS,
+    STREET_WORDS_AFTER,
+    STREET_WORDS_BEFORE,
+    script_of,
+)
 
 # After this many collisions a format is taken to be crowded, and its surrogates may grow longer.
 ATTEMPTS_PER_FORMAT = 8
 
 _GROUPED_KINDS = ("phone", "card", "ssn", "iban")
 _OCTETS_BY_DIGITS = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
+# The parts of an address that identify nobody, and stay.
+_COMMON_WORDS = "|".join(STREET_WORDS_AFTER + STREET_WORDS_BEFORE + PARTICLES).lower()
+_COMMON_IN_ADDRESS = re.compile(rf"(\b(?:{_COMMON_WORDS})\b|(?:{'|'.join(STREET_ENDINGS)})\b)")
 
 
 @dataclass(frozen=True)
@@ -48,6 +60,9 @@ class Surrogates:
         if kind == "surname":
             vowels, consonants = _alphabet_for(shape[0])
             return _like(shape + (vowels[0] + consonants[0]) * growth, chance)
+        if kind == "address":
+            address = _in_own_parts(shape.replace("9", "9" * (1 + growth), 1), lambda part: _like(part, chance))
+            return re.sub(r"\b0", lambda _: chance.choice("123456789"), address)
         if kind == "card":
             digits = shape[0] + _like(shape[1:-1], chance)
             return digits + str((int(shape[-1]) - _luhn_sum(digits + "0")) % 10)
@@ -69,7 +84,9 @@ def plain_form(kind: str, mention: str) -> str:
 
 def shape_of(kind: str, plain: str) -> str:
     """What a surrogate keeps: the class of each character, and the few that only tell a type or a country."""
-    shape = "".join(_class_of(character)[0] for character in plain)
+    if kind == "address":
+        return _in_own_parts(plain, _classes)
+    shape = _classes(plain)
     if kind == "email":
         return shape[: plain.rindex(".")] + plain[plain.rindex(".") :]
     if kind == "card":
@@ -85,10 +102,28 @@ def written_like(kind: str, mention: str, surrogate: str) -> str:
     if kind in _GROUPED_KINDS:
         characters = iter(surrogate)
         surrogate = re.sub(r"\w", lambda _: next(characters), mention)
+    if kind == "address":
+        # The house number may have grown, so each word is matched by itself.
+        return " ".join(map(_capitalised_like, mention.split(), surrogate.split()))
+    return _capitalised_like(mention, surrogate)
+
+
+def _capitalised_like(mention: str, surrogate: str) -> str:
     capitals = mention.ljust(len(surrogate))
     return "".join(new.upper() if old.isupper() else new for old, new in zip(capitals, surrogate))
 
 
+def _in_own_parts(address: str, change: Callable[[str], str]) -> str:
+    """Change an address's number and name, but not the words between and around them."""
+    parts = _COMMON_IN_ADDRESS.split(address)
+    parts[::2] = map(change, parts[::2])
+    return "".join(parts)
+
+
+def _classes(text: str) -> str:
+    return "".join(_class_of(character)[0] for character in text)
+
+
 def _like(shape: str, chance: random.Random) -> str:
     return "".join(chance.choice(_class_of(character)) for character in shape)
 

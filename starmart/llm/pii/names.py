@@ -1,4 +1,4 @@
-"""Names by script and gender."""
+"""Names by script and gender, and the words by which streets are known."""
 
 import unicodedata
 
@@ -19,6 +19,14 @@ GIVEN_NAMES = {
 # Forms of address, after which a capitalised word is a surname.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# Small words that may stand before a surname.
+PARTICLES = ["de la", "van der", "von der", *"al bin da de del della di dos du van von".split()]
+
+# What streets are called: after their name, as the end of it, and before it.
+STREET_WORDS_AFTER = "Avenue Boulevard Drive Lane Road Street Terrace".split()
+STREET_ENDINGS = "allee gasse platz strasse straße weg".split()
+STREET_WORDS_BEFORE = "avenida avenue boulevard calle chemin paseo plaza rue".split()
+
 # Surname endings that show gender, as (male, female).
 GENDERED_ENDINGS = [("ский", "ская"), ("ов", "ова"), ("ев", "ева"), ("ин", "ина"), ("ος", "ου"), ("ης", "η")]
 

@@ -26,7 +26,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length":
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: ``(kind, start, length)`` in characters of the new text, from 0.
 
-    Names, e-mail and IP addresses, and phone, card, bank account and social security numbers get
+    Names, street, e-mail and IP addresses, and phone, card, bank account and social security numbers get
     replacements of the same type, script, format and gender. Throughout ``documents``, mentions of one
     entity get one surrogate, however they are grouped or capitalised, and different entities get
     different ones. Given names are swapped among each other; no other surrogate is a value that the

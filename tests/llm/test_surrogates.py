@@ -1,4 +1,4 @@
-"""Surrogates look like what they replace and map entities one to one. All people and numbers are made up."""
+"""Surrogates look like what they replace, and map one to one. All people, places and numbers are made up."""
 
 import ipaddress
 import re
@@ -20,10 +20,12 @@ TEXTS = {
     "network": "From 203.0.113.7 and 2001:db8:85a3::8a2e:370.",
     "numbers": "SSN 078-05-1120, IBAN DE89 3704 0044 0532 0130 00.",
     "latin": "Anna Lindqvist met Peter Lindqvist and Dr. Okafor. Later Lindqvist thanked Anna.",
+    "long_names": "Dr. Chidi Nwosu, John F. Halloran, Hans van der Brock and Juan Olmedo Barrios. Barrios left.",
+    "streets": "2218 Old Quarry Road, Birkenstraße 145a, 127 rue de la Forge, Calle Olivar, 93; 2218 Old Quarry Road",
     "cyrillic": "Иван Петров и Ольга Петрова",
     "greek": "Ο Νίκος Παπαδόπουλος",
     "again": f"{VERY_LONG} \U0001f600 jo.doe7@mail.example.org of Ms Lindqvist",
-    "clean": "Version 1.2.3.4.5 of 2024-01-15 costs 1,234.56 @ 10:30:45; see std::vector.",
+    "clean": "Version 1.2.3.4.5 of 2024-01-15 costs 1,234.56 @ 10:30:45; see std::vector on Wall Street.",
 }
 
 
@@ -92,6 +94,27 @@ def test_names_keep_their_gender_and_script(found):
     assert re.fullmatch("[А-Я][а-я]+ [Α-Ω][α-ω]+", f"{his_family} {found['greek'][1]}")
 
 
+def test_no_part_of_a_long_name_is_left(results):
+    text, surrogates = results["long_names"]
+    assert re.findall("Chidi|Nwosu|Halloran|Brock|Olmedo|Barrios", text) == []
+    assert " van der " in text
+    assert surrogates[-1] == surrogates[-2]
+
+
+def test_an_address_keeps_only_its_common_words(found):
+    forms = [r"[1-9]\d+ \w+ \w+ Road", r"\w+straße [1-9]\d+[a-z]", r"[1-9]\d+ rue de la \w+", r"Calle \w+, [1-9]\d"]
+    assert [form for form, address in zip(forms, found["streets"]) if not re.fullmatch(form, address)] == []
+    assert re.findall("Quarry|Birken|Forge|Olivar", " ".join(found["streets"])) == []
+    assert found["streets"][0] == found["streets"][4]
+
+
+def test_a_crowded_street_gets_longer_house_numbers(spark):
+    addresses = [f"{house} Plaza Road" for house in range(1, 10)]
+    [(_, surrogates)] = replaced(spark, ["; ".join(addresses)])
+    assert len(set(surrogates) - set(addresses)) == len(addresses)
+    assert all(re.fullmatch(r"[1-9]\d+ Plaza Road", surrogate) for surrogate in surrogates)
+
+
 def test_the_key_decides_and_partitioning_does_not(spark):
     texts = [TEXTS["email"], TEXTS["phone"]]
     assert replaced(spark, texts) == replaced(spark, texts, partitions=1) != replaced(spark, texts, b"another key")
