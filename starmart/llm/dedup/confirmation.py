@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_lists
 from starmart.llm.dedup.components import as_stars, components
 from starmart.llm.dedup.minhash import Likeness
 from starmart.llm.tasks import per_text
@@ -57,13 +56,9 @@ def _block_among(blocks: Column) -> Column:
 
 def _able_to_cross(crowd: DataFrame, likeness: Likeness) -> DataFrame:
     """The documents that share enough shingles with other parts of their cluster for a link to one."""
-
-    def shingle_lists(texts: pa.Array) -> pa.Array:
-        shingles, sizes = likeness.shingle_sets(texts)
-        return as_lists(shingles.view(np.int64), sizes)
-
     document = ["doc_id", "cluster", "part", "share"]
-    sets = crowd.select(*document, per_text(crowd.sparkSession, shingle_lists, "array<long>").alias("shingles"))
+    shingles = per_text(crowd.sparkSession, likeness.shingle_lists, "array<long>")
+    sets = crowd.select(*document, shingles.alias("shingles"))
     held = sets.withColumn("size", F.size("shingles").cast("long"))
     held = held.select(*document, "size", F.explode_outer("shingles").alias("shingle"))
     reach = held.groupBy("cluster", "shingle").agg(F.expr("min(part) < max(part) AS crosses"))

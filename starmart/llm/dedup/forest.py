@@ -5,6 +5,9 @@ neighbours. A *region* is a largest subtree with few documents: shallow where th
 and as deep as needed where it is dense. A document's candidates are the others in its region and
 its neighbour on either side. Their number per document doesn't grow with any crowd of copies, and
 the range sort spreads such a crowd over as many tasks as it needs.
+
+Only a root that is a single region is paired in full. In a larger one, other documents can stand between
+two near copies in every tree, so its members need an exact search as well.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.dedup.minhash import PATH_LEVELS, Likeness
-from starmart.operators.joins import lookup
+from starmart.operators.joins import broadcast_if_few, lookup
 from starmart.scratch import write_through
 
 REGION_SIZE = 8
@@ -29,10 +32,23 @@ def candidate_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     labels = sketches.select(F.col("doc_id").alias("node"), F.inline(F.arrays_zip("roots", "paths")))
     # Equal labels follow each other in another order in every tree.
     leaves = labels.select("roots", "paths", F.hash("roots", "node").cast("long"), "node").toDF(*_LEAF)
-    scanned = write_through(_scan(leaves))
+    scanned = write_through(_scan(leaves.orderBy(*_LEAF)))
     # A second, small scan over the first and last leaves of every task finds the pairs across their borders.
-    pairs = scanned.union(_scan(scanned.where("peer IS NULL").select(*_LEAF)))
-    pairs = pairs.where("node <> peer").select("node", "peer").distinct()
+    borders = scanned.where("peer IS NULL").select(*_LEAF).repartition("root").sortWithinPartitions(*_LEAF)
+    pairs = scanned.union(_scan(borders))
+    return screened(pairs.where("node <> peer").select("node", "peer").distinct(), sketches, likeness)
+
+
+def in_crowded_roots(sketches: DataFrame) -> DataFrame:
+    """``(doc_id, digits)`` of the documents that in some tree lie under a root too large to be one region."""
+    leaves = sketches.select("doc_id", F.explode("roots").alias("root"))
+    crowded = write_through(leaves.groupBy("root").count().where(F.col("count") > REGION_SIZE).select("root"))
+    members = write_through(lookup(leaves, broadcast_if_few(crowded), "root", "inner").select("doc_id").distinct())
+    return sketches.join(broadcast_if_few(members), "doc_id", "left_semi").select("doc_id", "digits")
+
+
+def screened(pairs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs ``(node, peer)`` whose signatures don't rule out the threshold."""
     for end in ("node", "peer"):
         pairs = lookup(pairs, sketches.select("doc_id", "digits").toDF(end, f"{end}_digits"), end, "inner")
     return pairs.where(likeness.may_be_reached("node_digits", "peer_digits")).select("node", "peer")
@@ -56,9 +72,9 @@ def neighbours(roots: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(firsts), np.concatenate([first + distance for distance, first in enumerate(firsts, 1)])
 
 
-def _scan(leaves: DataFrame) -> DataFrame:
+def _scan(sorted_leaves: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in _PAIR_OR_LEAF.names)
-    return leaves.orderBy(*_LEAF).mapInArrow(_pairs_and_border_leaves, schema)
+    return sorted_leaves.mapInArrow(_pairs_and_border_leaves, schema)
 
 
 def _pairs_and_border_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,6 +60,11 @@ class Likeness:
         sets = [_sorted_distinct(shingles[first : first + count]) for first, count in zip(firsts, counts)]
         return np.concatenate(sets), np.array([len(members) for members in sets])
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """Each text's set of shingles as a list of signed hashes."""
+        shingles, sizes = self.shingle_sets(texts)
+        return as_lists(shingles.view(np.int64), sizes)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The columns of ``SKETCH`` for each text.
 

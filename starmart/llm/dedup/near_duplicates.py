@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.dedup.components import components
 from starmart.llm.dedup.confirmation import confirmed_links
-from starmart.llm.dedup.forest import candidate_pairs
+from starmart.llm.dedup.forest import candidate_pairs, in_crowded_roots
 from starmart.llm.dedup.minhash import SKETCH, Likeness
+from starmart.llm.dedup.prefixes import prefix_links
 from starmart.llm.tasks import per_text, readable
 from starmart.operators.graphs import links_through_shared_keys
 from starmart.operators.joins import broadcast_if_few
@@ -23,9 +24,10 @@ def group_near_duplicates(
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
     has them as its one shingle. A component holds all that links reach, is named by its lowest
-    ``doc_id``, and that document is kept. Every link is confirmed on the full sets. The forest is
-    built to overlook a pair exactly on the threshold once in 100,000 times, and closer pairs far
-    more rarely. ``block_bytes`` is about half the text that one task compares at once.
+    ``doc_id``, and that document is kept. Every link is confirmed on the full sets. A pair is overlooked
+    only if it shares no root or its own signatures rule it out, whatever else the corpus holds. With
+    the default likeness that befalls a pair exactly on the threshold less than once in 100,000 times,
+    and closer pairs far more rarely. ``block_bytes`` is about half the text that one task compares at once.
 
     A null or wordless text has no shingles and no links. A row without an id has no links and no
     component, and is kept. Rows that share an id are one document with the links of all its texts.
@@ -48,7 +50,10 @@ def group_near_duplicates(
         .drop("fingerprint")
     )
 
-    clusters = components(candidate_pairs(distinct, likeness))
+    candidates = candidate_pairs(distinct, likeness)
+    if not (crowd := write_through(in_crowded_roots(distinct))).isEmpty():
+        candidates = candidates.union(prefix_links(texts, crowd, likeness))
+    clusters = components(candidates)
     clusters = clusters.selectExpr("explode(array(node, component)) AS doc_id", "component AS cluster").distinct()
     members = distinct.select("doc_id", "bytes").join(clusters, "doc_id")
     groups = components(copies.union(confirmed_links(texts, members, likeness, block_bytes)))

@@ -12,6 +12,7 @@ from starmart.llm.dedup.components import components
 from starmart.llm.dedup.forest import REGION_SIZE, neighbours
 from starmart.llm.dedup.minhash import Likeness
 from starmart.llm.dedup.near_duplicates import drop_near_duplicates, group_near_duplicates
+from starmart.llm.dedup.prefixes import prefix_links
 from tests.llm.support import documents_of, words
 from tests.support import rows_of
 
@@ -67,6 +68,30 @@ def test_a_crowd_spread_over_many_tiles_loses_no_link(spark, configure):
     assert rows_of(groups) == expected
 
 
+@pytest.mark.parametrize("likeness, own_words, seed", [(Likeness(3, 0.85), 17, 38), (Likeness(), 24, 8)])
+def test_a_pair_is_found_in_a_crowd_that_shares_its_passage(spark, likeness, own_words, seed):
+    passage = words(200, "passage")
+    additions = [(f"a{seed}", own_words), (f"b{seed}", own_words), *((number, 100) for number in range(10_000))]
+    texts = [" ".join([*passage, *(f"{owner}.{word}" for word in range(count))]) for owner, count in additions]
+    assert [component for _, _, component, _ in by_brute_force(texts[:4], likeness)] == [0, 0, 2, 3]
+    groups = group_near_duplicates(documents_of(spark, enumerate(texts)), likeness)
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(1, 0)]
+
+
+def test_prefixes_alone_connect_all_near_copies(spark):
+    chance, likeness, texts = random.Random(0), Likeness(3, 0.85), []
+    for family, copies in enumerate([2, 3, 5, 8, 9, 40] * 3):
+        original = words(102, family)
+        texts += [edited(original, chance.randrange(3), chance)[: chance.choice([102, 95, 87])] for _ in range(copies)]
+    texts = [" ".join(text) for text in texts]
+    digits = likeness.sketch(pa.array(texts)).field("digits").to_pylist()
+    crowd = spark.createDataFrame(list(enumerate(digits)), "doc_id long, digits array<long>")
+    repeated = documents_of(spark, [*enumerate(texts), *enumerate(texts[:30])])
+    cluster = dict(rows_of(components(prefix_links(repeated, crowd, likeness))))
+    for number, _, lowest, _ in by_brute_force(texts, likeness):
+        assert cluster.get(number, number) == cluster.get(lowest, lowest)
+
+
 def test_regions_are_shallow_where_sparse_and_deep_where_dense():
     sparse, dense = [1 << 56, 2 << 56, 3 << 56], [branch << 56 | leaf << 48 for branch in range(5) for leaf in range(3)]
     pairs = set(zip(*neighbours(np.repeat([1, 2], [3, 15]), np.array(sparse + dense))))
