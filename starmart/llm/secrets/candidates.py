@@ -5,13 +5,35 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
 
-# Deliberately loose: private key blocks, any assigned value, and any long token that isn't a plain word.
-CANDIDATE = r"""(?x) (?<![\w+/-]) (?=\S{6}) (?:
-      -----BEGIN[A-Z\ ]{0,20}\ PRIVATE\ KEY[A-Z\ ]{0,10}----- [\w+/=\s\\:,.-]{0,20000}? -----END[A-Z\ ]{0,50}-----
-    | (?<=[=:]|[=:][\ "']|[=:]\ ["']|=>\ ["'])
-      (?: [^\s"'@/]{6,}+(?=@[\w.-]+[:/]) | (?![/=])[^\s"'<>,;]{5,}[^\s"'<>,;.)] )
-    | (?=[\w+/-]{16}) (?![A-Z]?[a-z]++(?![\w+/-])) [\w+/-]++ (?:\.[\w-]{10,}+){0,2} (?:==?(?![\w"'$<{]))?
-)"""
+# A private key of any length, up to its END line or, if it is cut off, as far as its base64 lines go.
+# The search ends at the next BEGIN, so many of those without an END still take linear time.
+_KEY_BLOCK = r"""
+    -----BEGIN[A-Z\ ]{0,20}\ PRIVATE\ KEY[A-Z\ ]{0,10}----- (?: \r?\n\h*+[\w-]++:\ (?:(?!-----)[^\r\n])*+ )*+
+    (?: (?: [\w+/=\s\\:,.]++ | -(?!----(?:BEGIN|END)) )*+ -----END[A-Z\ ]{0,50}----- | (?: [\s\\]*+[\w+/=]{16,}+ )++ )
+"""
+# Looking back further would be of no use, since the forest sees no more of the context.
+_BLANKS = rf"\h{{0,{CONTEXT_CHARS}}}"
+_ASSIGNED_VALUE = rf"""
+    (?<!\w\ ) (?<=[=:]{_BLANKS}["']?|=>{_BLANKS}["'])
+    (?: [^\s"'@/]{{6,}}+(?=@[\w.-]+[:/]) | (?![/=])[^\s"'<>,;]{{5,}}[^\s"'<>,;.)] )
+"""
+# As in "the password is ...". A digit, an inner capital or a symbol sets the value apart from the words of
+# "the password is incorrect". If it is an assignment or a URL itself, only the value in it is proposed.
+_ANNOUNCED_VALUE = rf"""
+    (?<=[\h"'`]|\h\() (?![A-Z]?+[a-z]++[\s,]) (?!\()
+    (?=[^\s"'`<>,;]*?(?:[\d@\#$%^&+=~]|[a-z][A-Z]|[A-Z]{{2}}[a-z]{{2}}|\w[!?*_]++\w))
+    (?<=(?:(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|apikey|(?<![a-z])(?:key|auth|pass))|Key)s?
+        ["'`]? (?:\h{_BLANKS}(?i:is|was|-))? \h{_BLANKS}["'`(]?)
+    (?![^\s=:]*+[=:]\S{{6}}) [^\s"'`<>,;]{{5,}}[^\s"'`<>,;.:)]
+"""
+_LONG_TOKEN = r"""
+    (?=[\w+/-]{16}) (?![A-Z]?[a-z]++(?![\w+/-]))
+    (?: eyJ[\w+/-]++ (?:\.[\w+/-]{10,}+)++ | [\w+/-]++ (?:\.[\w-]{10,}+){0,2} ) (?:==?(?![\w"'$<{]))?
+"""
+
+# Deliberately loose: private key blocks, any value of six characters or more that is assigned or follows
+# a secret word, and any long token that isn't a plain word.
+CANDIDATE = rf"(?x) {_KEY_BLOCK} | (?<![\w+/-]) (?=\S{{6}}) (?: {_ASSIGNED_VALUE} | {_ANNOUNCED_VALUE} | {_LONG_TOKEN})"
 
 # Prefixes by which providers publicly mark their credentials.
 _ISSUED = r"^(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_|eyJ|-----BEGIN)"
@@ -45,7 +67,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
 
     before = F.lower(F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1))
     after = F.lower(F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1))
-    name, path = F.regexp_extract(before, r"([\w-]*)(\W+is)?\W*$", 1), F.lower(F.coalesce(path, F.lit("")))
+    name, path = F.regexp_extract(before, r"([\w-]*)(\W+(?:is|was))?\W*$", 1), F.lower(F.coalesce(path, F.lit("")))
     measures = [
         length,
         # Characters, and transitions between their classes, which are frequent in random strings.

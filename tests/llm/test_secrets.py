@@ -67,6 +67,52 @@ def test_accuracy_on_held_out_findings(spark, forest):
     assert sum(truth == vote for truth, vote in votes) >= 0.98 * len(votes)
 
 
+def test_recall_on_whole_texts_around_held_out_findings(spark, forest):
+    findings = typical_findings(spark, 2000, first=10**6)
+    scanned = scan_for_secrets(findings.withColumn("text", F.concat("before", "value", "after")), forest, "path")
+    covered = "exists(secrets, s -> s.start <= length(before) AND s.start + s.length >= length(before || value))"
+    rows = scanned.selectExpr("is_secret", "before", f"{covered} AS covered", "size(secrets) > 0 AS masked").collect()
+    found = [row.covered for row in rows if row.is_secret]
+    announced = [row.covered for row in rows if row.is_secret and row.before.endswith((" is ", "Bearer "))]
+    spared = [not row.masked for row in rows if not row.is_secret]
+    for outcomes in (found, announced, spared):
+        assert sum(outcomes) >= 0.98 * len(outcomes) > 0
+
+
+def redacted(spark, forest, texts):
+    return [row.text for row in sorted(scan_for_secrets(documents_of(spark, enumerate(texts)), forest).collect())]
+
+
+def test_short_values_after_a_secret_word_are_masked_and_prose_is_not(spark, forest):
+    templates = [
+        "the password is {}",
+        "Note: Password was '{}', I think",
+        "log in with password {} today",
+        "my apiKey is `{}`.",
+        "Authorization: Bearer {}",
+        'db_password   =   "{}"',
+        "passwd:\t{}",
+        "auth password={}",
+    ]
+    prose = ["the password is incorrect.", "a key well-known to all", "Turkey 2019-2020", "a token (usually short)"]
+    # The password is made up for the test.
+    texts = [template.format("Hunter42!") for template in templates]
+    assert redacted(spark, forest, texts + prose) == [template.format(MASK) for template in templates] + prose
+
+
+def test_a_key_block_of_any_length_is_masked_whole(spark, forest):
+    # The keys are made up for the test.
+    begin, end = (f"-----{mark} PGP PRIVATE KEY BLOCK-----" for mark in ("BEGIN", "END"))
+    blocks = [
+        [begin, "", *[noise(64)] * 400, "=" + noise(4), end],
+        [begin, "Comment: Nobody (test) <nobody@example.org>", "", *[noise(64)] * 20_000, end],
+        [begin, *[noise(64)] * 400],
+    ]
+    texts = ["key:\n{}\ndone".format("\n".join(block)) for block in blocks]
+    never_ended = f"{begin}\n" * 20_000
+    assert redacted(spark, forest, [*texts, never_ended]) == [f"key:\n{MASK}\ndone"] * 3 + [never_ended]
+
+
 def test_reviewed_findings_teach_which_paths_are_harmless(spark):
     reviewed = [(noise(20 + n), "key=", None, path, path == ".env") for n in range(30) for path in (".env", "tests/a")]
     schema = "value string, before string, after string, path string, is_secret boolean"
