@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
 from starmart.operators.baskets import count_baskets, frequent_pairs, item_counts
+from starmart.operators.grouping import union_all
 from starmart.operators.ordering import number_rows
+from starmart.operators.spreading import dealt_out, spread_join
 from starmart.scratch import write_through
 from starmart.sources.entities import basket_members
 from starmart.sources.erp import Erp
@@ -32,6 +34,10 @@ PERSONAL_WEIGHT = 3.0
 _UNITS = 1e15
 
 _RANKS_PER_TASK = 10_000
+# A customer's candidates are scored in one share for every so many products that they own.
+_OWNED_PER_SHARE = 1_000
+# Candidates are narrow: this many take the memory of one ordinary row.
+_CANDIDATES_PER_ROW = 4
 
 
 def ranked_catalogue(products: DataFrame, members: DataFrame) -> DataFrame:
@@ -42,15 +48,15 @@ def ranked_catalogue(products: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def association_rules(members: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The ``gain`` in the chance of ``item`` being on an order, given that ``bought`` is on it."""
+    """The ``chance`` of ``item`` being on an order that ``bought`` is on, and its ``gain`` over any order."""
     pairs = frequent_pairs(members, MIN_RULE_ORDERS).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (bought, item)", "baskets AS together"
     )
-    gain = F.col("together") / (F.col("baskets") + PRODUCT_DAMPING) - F.col("popularity")
+    chance = F.col("together") / (F.col("baskets") + PRODUCT_DAMPING)
     return (
         pairs.join(catalogue.selectExpr("item AS bought", "baskets"), "bought")
         .join(catalogue.select("item", "popularity"), "item")
-        .select("bought", "item", "popularity", gain.alias("gain"))
+        .select("bought", "item", "popularity", chance.alias("chance"), (chance - F.col("popularity")).alias("gain"))
         .where(F.col("gain") >= MIN_RULE_GAIN)
     )
 
@@ -69,11 +75,18 @@ def bestsellers_for(customers: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each customer with the catalogue down to their ``last`` rank. A long stretch is shared among tasks."""
     slices = customers.selectExpr("*", f"explode(sequence(1L, last, {_RANKS_PER_TASK}L)) AS first")
     ranks = slices.repartition("customer_id", "first").selectExpr(
-        "customer_id", "bar", f"explode(sequence(first, least(first + {_RANKS_PER_TASK} - 1, last))) AS rank"
+        "customer_id", "bar", "last", f"explode(sequence(first, least(first + {_RANKS_PER_TASK} - 1, last))) AS rank"
     )
     return ranks.join(catalogue, "rank")
 
 
+def suggestion_sizes(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each product ``bought``, the ``size`` in ordinary rows of all that its rules suggest to all its owners."""
+    owners = owned.groupBy(F.col("item").alias("bought")).agg(F.count("*").alias("owners"))
+    pairs = owners.join(rules.groupBy("bought").agg(F.count("*").alias("rules")), "bought")
+    return pairs.select("bought", (F.col("owners") * F.col("rules") / _CANDIDATES_PER_ROW).alias("size"))
+
+
 def recommend(purchases: DataFrame, products: DataFrame, length: int) -> DataFrame:
     """Each customer's best unbought ``products``, from stored, distinct ``(customer_id, basket, item)`` rows."""
     members = purchases.select("basket", "item")
@@ -82,21 +95,34 @@ def recommend(purchases: DataFrame, products: DataFrame, length: int) -> DataFra
     customers = write_through(customer_profiles(owned, catalogue, length))
     rules = write_through(association_rules(members, catalogue))
 
-    def scored(candidates: DataFrame, boost: Column) -> DataFrame:
-        parts = {"margin": F.col("popularity") - F.col("bar"), "boost": boost}
-        units = [(part * _UNITS).cast("bigint").alias(name) for name, part in parts.items()]
-        return candidates.select("customer_id", "item", *units)
+    # The terms of a score repeat from row to row, so they make a smaller shuffle than the scores would.
+    def terms(rows: DataFrame, interest: Column, chance: Column, popularity: Column) -> DataFrame:
+        share = F.pmod(F.xxhash64("item"), F.greatest(F.ceil(F.col("last") / _OWNED_PER_SHARE), F.lit(1)))
+        selected = rows.select("customer_id", share, "bar", interest, chance, "item", popularity)
+        return selected.toDF("customer_id", "share", "bar", "interest", "chance", "item", "popularity")
+
+    sizes = write_through(suggestion_sizes(owned, rules))
+    # Besides suggestions, a customer has bestsellers down to the last rank, and fewer products than that.
+    others = customers.select(2 * F.col("last") / _CANDIDATES_PER_ROW)
+    size = sizes.select("size").union(others).agg(F.sum("size")).first()[0] or 0
 
-    suggested = owned.withColumnRenamed("item", "bought").join(customers, "customer_id").join(rules, "bought")
+    holdings = owned.join(customers, "customer_id")
+    suggested = spread_join(holdings.withColumnRenamed("item", "bought"), rules, "bought", "customer_id", sizes)
     interest = PERSONAL_WEIGHT * F.col("times") / (F.col("buys") + CUSTOMER_DAMPING)
+    candidates = [
+        terms(suggested, interest, F.col("chance"), F.col("popularity")),
+        terms(bestsellers_for(customers, catalogue), F.lit(0.0), F.lit(0.0), F.col("popularity")),
+        # A row without a popularity strikes out a product that the customer has.
+        terms(holdings, F.lit(0.0), F.lit(0.0), F.lit(None)),
+    ]
+    margin = ((F.col("popularity") - F.col("bar")) * _UNITS).cast("bigint")
+    boost = (F.col("interest") * (F.col("chance") - F.col("popularity")) * _UNITS).cast("bigint")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("above_bar"), "item")
     return (
-        scored(suggested, interest * F.col("gain"))
-        .unionByName(scored(bestsellers_for(customers, catalogue), F.lit(0)))
-        .groupBy("customer_id", "item")
-        .agg((F.max("margin") + F.sum("boost")).alias("above_bar"))
-        .where("above_bar >= 0")
-        .join(owned, ["customer_id", "item"], "left_anti")
+        dealt_out(union_all(candidates), ["customer_id", "share"], size)
+        .groupBy("customer_id", "share", "item")
+        .agg((F.max(margin) + F.sum(boost)).alias("above_bar"), F.every(F.isnotnull("popularity")).alias("is_new"))
+        .where("is_new AND above_bar >= 0")
         .select("customer_id", F.row_number().over(best_first).alias("list_position"), "item")
         .where(F.col("list_position") <= length)
     )
