@@ -26,12 +26,17 @@ def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how:
     return rows.join(attributes.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def is_few(rows: DataFrame) -> bool:
+    """Whether stored, narrow rows are few enough to broadcast."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, counting: DataFrame | None = None) -> DataFrame:
     """Have stored, narrow rows broadcast only if a count finds few; otherwise a join with them shuffles.
 
     Rows that gather lists have no fixed width, so pass the lists' elements as ``counting``.
     """
-    return F.broadcast(rows) if (rows if counting is None else counting).count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_few(rows if counting is None else counting) else rows
 
 
 def id_range(key: str) -> Column:

@@ -11,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_few
+from starmart.operators.joins import broadcast_if_few, is_few, lookup
+from starmart.scratch import write_through
 
 ROWS_PER_TASK = 500_000
+SLOT = "_slot"
 
 # A key is hot if it fills more than this share of a task.
 _HOT_SHARE = 1 / 8
+_SAMPLE_PER_TASK = 400
 
 
 def dealt_out(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
@@ -41,5 +44,60 @@ def spread_join(rows: DataFrame, others: DataFrame, key: str, by: str, sizes: Da
     return left.join(right.hint("merge"), [key, "_part"]).drop("_part")
 
 
+def spread_lookup(
+    rows: DataFrame,
+    attributes: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    counting: DataFrame,
+    by: Sequence[str],
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner or left join on an id, of which ``attributes`` has one row each, or a few.
+
+    Args:
+        counting: Rows that are cheap to scan and have the ids about as often as ``rows``. They decide
+            how the work is shared, never the result.
+        by: The columns by whose values the rows of a hot id are shared among tasks.
+        null_safe: Let null match null.
+    """
+    join = lookup if null_safe else type(rows).join
+    if (count := counting.count()) <= ROWS_PER_TASK:
+        return join(rows, attributes, key, how)
+    if is_few(attributes):
+        return join(rows, F.broadcast(attributes), key, how)
+    attributes = attributes if null_safe else attributes.dropna(subset=[key])
+    early_ids = _hot_ids(counting, key).union(attributes.select(key).where(F.isnull(key)))
+    return _joined_in_slots(rows, attributes, key, how, early_ids, by, count).drop(SLOT)
+
+
+def _hot_ids(rows: DataFrame, key: str) -> DataFrame:
+    share = min(_SAMPLE_PER_TASK / ROWS_PER_TASK, 1.0)
+    drawn = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    return drawn.where(F.col("count") > ROWS_PER_TASK * _HOT_SHARE * share).select(key)
+
+
+def _joined_in_slots(
+    rows: DataFrame, attributes: DataFrame, key: str, how: str, early_ids: DataFrame, by: Sequence[str], count: int
+) -> DataFrame:
+    """Rows with ``early_ids`` get their attributes before the shuffle, so they can go to any task."""
+    attributes = attributes.withColumn("_found", F.lit(True))
+    values = [name for name in attributes.columns if name != key]
+    early = write_through(lookup(early_ids.distinct(), attributes, key).withColumn("_early", F.lit(True)))
+    is_early = F.isnotnull("_early")
+    slotted = lookup(rows, broadcast_if_few(early), key).withColumn(
+        SLOT, F.when(is_early, F.xxhash64(*by)).otherwise(F.col(key))
+    )
+    late = attributes.select(
+        F.col(key).cast("bigint").alias("_late"), *[F.col(name).alias(f"_late_{name}") for name in values]
+    )
+    joined = dealt_out(slotted, [SLOT], count).join(
+        dealt_out(late, ["_late"], count).hint("merge"), (F.col(SLOT) == F.col("_late")) & ~is_early, "left"
+    )
+    filled = joined.select(*rows.columns, *[F.coalesce(name, f"_late_{name}").alias(name) for name in values], SLOT)
+    return (filled.where("_found") if how == "inner" else filled).drop("_found")
+
+
 def _tasks_for(rows: DataFrame, count: float) -> int:
     return max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)

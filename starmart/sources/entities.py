@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import amount_or_zero, total_amount
 from starmart.operators.grouping import top_row_per_key
 from starmart.operators.joins import lookup
+from starmart.operators.spreading import spread_lookup
 from starmart.sources.erp import EDIT_ORDER, Erp
 
 
@@ -37,7 +38,8 @@ def order_lines(erp: Erp, how: str = "inner") -> DataFrame:
 
 def numbered_lines(erp: Erp) -> DataFrame:
     """Lines whose header and product exist, with the product's number."""
-    return order_lines(erp).join(erp.products.select("product_id", "product_number"), "product_id")
+    numbers = erp.products.select("product_id", "product_number")
+    return spread_lookup(order_lines(erp), numbers, "product_id", counting=erp.lines, by=["sales_order_id"])
 
 
 def orders(erp: Erp, how: str = "inner") -> DataFrame:

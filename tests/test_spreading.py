@@ -59,6 +59,17 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
+def files_of(spark, table):
+    return set(Path(shared_folder(spark)).glob(f"*/build-*/*/{table}/load-*/**/*.parquet"))
+
+
+def largest_writer_share(files):
+    sizes = Counter()
+    for file in files:
+        sizes[file.name.partition(".")[0]] += pq.read_metadata(file).num_rows
+    return max(sizes.values()) / sizes.total()
+
+
 def test_a_multiplying_join_is_shared_by_what_it_produces(spark, small_tasks):
     rows = spark.range(0, 600, 1, 1).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS owner")
     others = spark.range(0, 620, 1, 1).selectExpr("if(id < 600, id, 0) AS key", "id AS other")
@@ -75,3 +86,26 @@ def test_recommendations_are_scored_in_shares_without_changing(spark, busy_sourc
     shared = recommendations.product_recommendations(spark, busy_source)
     assert len(whole) == 290 and rows_of(shared) == whole
     assert any("share#" in row and "REPARTITION_BY_NUM" in row for row in plan_of(shared).splitlines())
+
+
+@pytest.mark.parametrize(("how", "null_safe"), [("inner", False), ("left", False), ("left", True)])
+def test_a_spread_lookup_equals_a_join_on_hot_null_unknown_and_repeated_ids(spark, small_tasks, how, null_safe):
+    key = "CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id % 125 END AS key"
+    rows = spark.range(0, 3000, 1, 1).selectExpr(key, "id")
+    attributes = spark.range(110).selectExpr("nullif(id % 100, 50) AS key", "nullif(id, 20) AS value")
+    spread = spreading.spread_lookup(rows, attributes, "key", how, counting=rows, by=["id"], null_safe=null_safe)
+    plain = joins.lookup(rows, attributes, "key", how) if null_safe else rows.join(attributes, "key", how)
+    assert rows_of(spread) == rows_of(plain)
+    assert largest_task_share(spread) < 0.2
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stage_sales_lines", "stg_sales"),
+    ],
+)
+def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, name, table):
+    job, earlier = jobs()[name], files_of(spark, table)
+    assert_matches_sql(job(spark, busy_source), sql_for(job), busy_source)
+    assert largest_writer_share(files_of(spark, table) - earlier) < 0.25
