@@ -103,6 +103,7 @@ def test_a_spread_lookup_equals_a_join_on_hot_null_unknown_and_repeated_ids(spar
     ("name", "table"),
     [
         ("stage_sales_lines", "stg_sales"),
+        ("staged_build_all_or_nothing", "stg_sales"),
     ],
 )
 def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, name, table):
