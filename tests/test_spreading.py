@@ -99,6 +99,24 @@ def test_a_spread_lookup_equals_a_join_on_hot_null_unknown_and_repeated_ids(spar
     assert largest_task_share(spread) < 0.2
 
 
+def test_a_lookup_and_its_grouping_share_one_shuffle(spark, small_tasks):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("if(id % 3 = 0, 0, id % 125) AS key", "id % 41 AS day")
+    attributes = spark.range(105).selectExpr("id % 100 AS key", "if(id % 30 = 9, NULL, id % 90) AS name")
+    joined = spreading.lookup_for_grouping(rows, attributes, "key", counting=rows, group=["name", "day"])
+    counts = joined.groupBy("name", "day", spreading.SLOT).count().drop(spreading.SLOT)
+    assert "Exchange" not in plan_of(counts).partition("SortMergeJoin")[0]
+    assert rows_of(counts) == rows_of(rows.join(attributes, "key").groupBy("name", "day").count())
+
+
+def test_a_restatement_shares_a_bestseller_among_tasks(spark, small_tasks, warehouse, busy_source, erp_of):
+    earlier = files_of(spark, "fact_sales_current")
+    restate_sales(warehouse, Erp.at(spark, busy_source))
+    grown = erp_of(**TABLES | {"order_detail": [*LINES, line(10, "2", product_id=2)]})
+    changed = restated_facts(warehouse, restate_sales(warehouse, grown).run)
+    assert rows_of(changed, "change_type", "product_number", "line_total") == [("update", "AB-1", "3.0001")]
+    assert largest_writer_share(files_of(spark, "fact_sales_current") - earlier) < 0.25
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
