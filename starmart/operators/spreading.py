@@ -27,6 +27,12 @@ def dealt_out(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
     return rows if count <= ROWS_PER_TASK else rows.repartition(_tasks_for(rows, count), *keys)
 
 
+def dealt_in_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``dealt_out``, for rows that are cheap to read again. Similar keys stay together, and so compress well."""
+    count = stored.count()
+    return stored if count <= ROWS_PER_TASK else stored.repartitionByRange(_tasks_for(stored, count), *keys)
+
+
 def spread_join(rows: DataFrame, others: DataFrame, key: str, by: str, sizes: DataFrame) -> DataFrame:
     """An inner join that multiplies rows, in tasks that are sized by what they produce.
 

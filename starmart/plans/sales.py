@@ -14,7 +14,7 @@ from starmart.functions.text import text_key
 from starmart.operators.constraints import REASON, accepted_rows, known_flag
 from starmart.operators.grouping import distinct_rows
 from starmart.operators.joins import broadcast_if_few, lookup, unmatched_rows, within_id_range
-from starmart.operators.spreading import SLOT, lookup_for_grouping
+from starmart.operators.spreading import SLOT, dealt_in_ranges, lookup_for_grouping
 from starmart.plans import changes
 from starmart.plans.model import (
     DATE_TRIPLE,
@@ -110,7 +110,8 @@ def stage_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 
 def load_staged_sales(warehouse: Warehouse, match_all_dates: bool = False) -> LoadRecord:
     """Fill the fact from the staged lines."""
-    facts = sales_facts(warehouse, _with_comparable_number(warehouse.read(STG_SALES)), match_all_dates)
+    lines = _with_comparable_number(warehouse.read(STG_SALES))
+    facts = sales_facts(warehouse, dealt_in_ranges(lines, _DAILY_GRAIN), match_all_dates)
     return insert(warehouse, FACT_SALES, facts, unique=True, marks={"census": None})
 
 
