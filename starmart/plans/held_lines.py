@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import REASON, reject_where
 from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup, within_id_range
+from starmart.operators.spreading import spread_lookup
 from starmart.plans import changes, model
 from starmart.plans.builds import SOURCES
 from starmart.plans.incremental import CUTOVER
@@ -64,7 +65,9 @@ def load_complete_lines(warehouse: Warehouse, erp: Erp) -> LoadRecord:
     headers = lookup(headers, erp.territories.selectExpr("territory_id", "true AS has_territory"), "territory_id")
     ordered = lines.join(headers.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
     products = erp.products.selectExpr("product_id", "product_number", "true AS has_product")
-    tried = lookup(ordered, products, "product_id")
+    tried = spread_lookup(
+        ordered, products, "product_id", "left", counting=lines, by=["sales_order_id"], null_safe=True
+    )
 
     references = ("order", "product", "customer", "person", "territory")
     checked = reject_where(tried, {f"no_{name}": F.isnull(f"has_{name}") for name in references})
