@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY
+from starmart.operators.spreading import spread_lookup
 from starmart.plans import model
 from starmart.sources.entities import named_customers, order_lines
 from starmart.sources.erp import Erp
@@ -56,7 +57,8 @@ def export_flat_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
         .withColumnRenamed("named_id", "customer_id")
     )
     lines = order_lines(erp.with_table("erp_order_header", headers), "left")
-    described = lines.join(products, "product_id", "left").join(territories, "territory_id", "left")
+    lines = spread_lookup(lines, products, "product_id", "left", counting=erp.lines, by=["sales_order_id"])
+    described = lines.join(territories, "territory_id", "left")
     record = replace(warehouse, FLAT_SALES, described)
     publish_view(warehouse, FLAT_SALES_VIEW)
     return record

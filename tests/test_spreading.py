@@ -128,6 +128,7 @@ def test_a_restatement_shares_a_bestseller_among_tasks(spark, small_tasks, wareh
         ("staged_build_rejects", "fact_sales"),
         ("staged_sales_restart", "fact_sales"),
         ("sales_star_refresh", "fact_sales_current"),
+        ("sales_flat_export", "flat_sales"),
     ],
 )
 def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, name, table):
