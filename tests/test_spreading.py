@@ -129,6 +129,7 @@ def test_a_restatement_shares_a_bestseller_among_tasks(spark, small_tasks, wareh
         ("staged_sales_restart", "fact_sales"),
         ("sales_star_refresh", "fact_sales_current"),
         ("sales_flat_export", "flat_sales"),
+        ("load_new_sales_facts", "fact_sales"),
     ],
 )
 def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, name, table):
