@@ -130,6 +130,7 @@ def test_a_restatement_shares_a_bestseller_among_tasks(spark, small_tasks, wareh
         ("sales_star_refresh", "fact_sales_current"),
         ("sales_flat_export", "flat_sales"),
         ("load_new_sales_facts", "fact_sales"),
+        ("direct_rerun_growth", "fact_sales"),
     ],
 )
 def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, name, table):
