@@ -94,7 +94,7 @@ def upsert_sales(warehouse: Warehouse, lines: DataFrame, read_headers: Callable[
             "unit_price AS price_sum",
             "line_total AS exact_total",
         )
-        merge(warehouse, FACT_SALES_LIVE, add_up(contributions), regrouping(_GRAIN, add_up), marks=batch.marks)
+        merge(warehouse, FACT_SALES_LIVE, contributions, regrouping(_GRAIN, add_up, "order_date"), marks=batch.marks)
 
     return table_sink(warehouse, FACT_SALES_LIVE, lines, load)
 

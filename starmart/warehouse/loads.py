@@ -22,7 +22,7 @@ from starmart.operators.constraints import (
     rejected_rows,
 )
 from starmart.operators.grouping import row_hash
-from starmart.operators.joins import broadcast_if_few, lookup, rows_not_in, unmatched_rows
+from starmart.operators.joins import broadcast_if_few, lookup, rows_not_in, unmatched_rows, within_id_range
 from starmart.operators.ordering import number_rows
 from starmart.scratch import checkpoint
 from starmart.warehouse.journal import LoadRecord
@@ -170,11 +170,15 @@ def overwriting(*key: str) -> Combine:
     return combine
 
 
-def regrouping(key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> Combine:
-    """A ``combine`` for ``merge``: only the stored rows whose key a batch has are aggregated with it."""
+def regrouping(key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], rising: str | None = None) -> Combine:
+    """A ``combine`` for ``merge``: only the stored rows whose key a batch has are aggregated with it.
+
+    ``rising`` names a key column that is never null and tends to rise from batch to batch. Keys beyond
+    its stored range are then not looked for.
+    """
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = broadcast_if_few(batch.select(*key))
+        keys = broadcast_if_few((within_id_range(batch, stored, rising) if rising else batch).select(*key))
         regrouped = aggregate(lookup(stored, keys, key, "left_semi").unionByName(batch))
         return lookup(stored, keys, key, "left_anti").unionByName(regrouped.select(*stored.columns))
 

@@ -11,7 +11,7 @@ from starmart import Erp, Warehouse
 from starmart.plans import model
 from starmart.plans.hr import load_dimensions
 from starmart.streaming import hr, sales
-from tests.support import arrow_table, assignment, line, order, rewritten, rows_of
+from tests.support import arrow_table, assignment, line, order, plan_of, rewritten, rows_of, watching_writes
 
 
 class CrashingWarehouse(Warehouse):
@@ -126,3 +126,11 @@ def test_a_header_rewrites_only_the_waiting_lines_of_its_range(warehouse, delive
     assert len(before.partitions.keys() - rewritten(before, warehouse.last_load(sales.STG_PAIRED_LINE))) == 2
     paired = rows_of(sales.paired_lines(warehouse), "sales_order_id", "paired")
     assert paired == list(zip(FAR_APART, [False, True, False]))
+
+
+def test_a_batch_of_lines_is_grouped_only_once(spark, warehouse, erp_of, deliver):
+    headers, plans = erp_of(order_header=[order(1)]).headers, []
+    with watching_writes(spark, lambda frame: plans.append(plan_of(frame))):
+        deliver(partial(sales.upsert_sales, read_headers=lambda: headers), order_detail=[line(1), line(1)])
+    assert sum("HashAggregate" in plan for plan in plans) == 1
+    assert rows_of(sales.live_sales(warehouse), "line_count", "line_total") == [(2, "2.0000")]
