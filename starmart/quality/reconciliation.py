@@ -10,6 +10,7 @@ from starmart.functions.money import EXACT_AMOUNT, sum_money, to_money, total_am
 from starmart.functions.text import comparable, text_key
 from starmart.operators.constraints import first_that_applies
 from starmart.operators.joins import lookup
+from starmart.operators.spreading import dealt_out
 from starmart.plans.model import DATE_TRIPLE, REPORTING_DATE
 from starmart.quality.checks import text_fits
 from starmart.sources.entities import assignments, latest_edits, order_lines, orders
@@ -78,9 +79,9 @@ def reconcile_date_fanout(spark: SparkSession, source: str) -> DataFrame:
 
 def reconcile_money_rounding(spark: SparkSession, source: str) -> DataFrame:
     """The sales totals that differ because staging rounds each line and the direct load rounds the sum."""
+    erp = Erp.at(spark, source)
     return (
-        order_lines(Erp.at(spark, source))
-        .where(F.isnotnull("line_total"))
+        dealt_out(order_lines(erp).where(F.isnotnull("line_total")), SALES_GRAIN, erp.lines.count())
         .groupBy(*SALES_GRAIN)
         .agg(
             F.count("*").alias("line_count"),

@@ -137,3 +137,17 @@ def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, n
     job, earlier = jobs()[name], files_of(spark, table)
     assert_matches_sql(job(spark, busy_source), sql_for(job), busy_source)
     assert largest_writer_share(files_of(spark, table) - earlier) < 0.25
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reconcile_money_rounding",
+    ],
+)
+def test_lines_are_grouped_only_after_they_are_dealt_out(spark, small_tasks, busy_source, name):
+    job = jobs()[name]
+    result = job(spark, busy_source)
+    _, _, below = plan_of(result).partition("Exchange")
+    assert "REPARTITION_BY_NUM" in below.splitlines()[0] and "Aggregate" not in below
+    assert_matches_sql(result, sql_for(job), busy_source)
