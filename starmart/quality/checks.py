@@ -7,6 +7,7 @@ from starmart.functions.text import is_one_of, text_key, text_length
 from starmart.operators.constraints import first_that_applies
 from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup
+from starmart.operators.spreading import dealt_out
 from starmart.plans import model
 from starmart.sources.entities import as_first_edits, latest_edits, named_customers, numbered_lines
 from starmart.sources.erp import Erp
@@ -72,9 +73,11 @@ def check_product_keys(spark: SparkSession, source: str) -> DataFrame:
 def check_sales_grain(spark: SparkSession, source: str) -> DataFrame:
     """The sales keys that have a null column or several lines, which is why the fact aggregates."""
     has_null = F.isnull("territory_id") | F.isnull("product_key")
+    erp, grain = Erp.at(spark, source), ["territory_id", "product_key", "customer_id", "order_date"]
+    lines = numbered_lines(erp).withColumn("product_key", text_key("product_number"))
     return (
-        numbered_lines(Erp.at(spark, source))
-        .groupBy("territory_id", text_key("product_number").alias("product_key"), "customer_id", "order_date")
+        dealt_out(lines, grain, erp.lines.count())
+        .groupBy(*grain)
         .agg(F.count("*").alias("line_count"), F.count_distinct("sales_order_id").alias("order_count"))
         .withColumn("problem", first_that_applies({"null_key": has_null, "repeated": F.col("line_count") > 1}))
         .dropna(subset=["problem"])

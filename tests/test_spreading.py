@@ -143,6 +143,7 @@ def test_loads_share_a_bestseller_among_tasks(spark, small_tasks, busy_source, n
     "name",
     [
         "reconcile_money_rounding",
+        "check_sales_grain",
     ],
 )
 def test_lines_are_grouped_only_after_they_are_dealt_out(spark, small_tasks, busy_source, name):
