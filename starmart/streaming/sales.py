@@ -67,6 +67,7 @@ STG_PAIRED_LINE = Table(
     "stg_paired_line",
     (*_LINE, Field("paired", "boolean"), *_ORDER, Field("settled_in", "bigint")),
     partition_by="settled_in",
+    sorted_by=("sales_order_id",),
 )
 TABLES = (FACT_SALES_LIVE, LINES_WITHOUT_ORDER, WEEKLY_ORDER_INTAKE, STG_SEEN_HEADER, STG_PAIRED_LINE)
 

@@ -254,7 +254,7 @@ def _gathered_by_partition(rows: DataFrame, table: Table, partitions: int) -> Da
     if partitions <= _FILES_IN_A_ROW:
         return rows.hint("rebalance", table.partition_by)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, table.partition_by, row_hash(table.columns))
+    return rows.repartitionByRange(tasks, table.partition_by, *table.sorted_by, row_hash(table.columns))
 
 
 def _with_generated_keys(screened: DataFrame, table: Table, before: LoadRecord) -> DataFrame:

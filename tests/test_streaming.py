@@ -134,3 +134,11 @@ def test_a_batch_of_lines_is_grouped_only_once(spark, warehouse, erp_of, deliver
         deliver(partial(sales.upsert_sales, read_headers=lambda: headers), order_detail=[line(1), line(1)])
     assert sum("HashAggregate" in plan for plan in plans) == 1
     assert rows_of(sales.live_sales(warehouse), "line_count", "line_total") == [(2, "2.0000")]
+
+
+def test_a_batch_over_many_ranges_keeps_the_lines_of_an_order_together(warehouse, deliver):
+    ids = range(0, 12_000_000, 100_000)
+    lines = [line(each, str(total)) for each in ids for total in range(5)]
+    deliver(sales.pair_lines_with_orders, order_header=[order(each) for each in ids], order_detail=lines)
+    places = set(rows_of(sales.paired_lines(warehouse).selectExpr("sales_order_id", "input_file_name()")))
+    assert len(ids) <= len(places) < len(ids) + len({file for _, file in places})
