@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import amount_or_zero, total_amount
 from starmart.operators.grouping import top_row_per_key
 from starmart.operators.joins import lookup
-from starmart.operators.spreading import spread_lookup
+from starmart.operators.spreading import dealt_out, spread_lookup
 from starmart.sources.erp import EDIT_ORDER, Erp
 
 
@@ -36,10 +36,18 @@ def order_lines(erp: Erp, how: str = "inner") -> DataFrame:
     return joined.withColumn("arrived_at", F.greatest("modified_date", "arrived_at"))
 
 
+def dealt_by_order(erp: Erp) -> Erp:
+    """The ERP with its lines and headers shuffled for their join, in as many tasks as the lines call for."""
+    count = erp.lines.count()
+    headers, lines = (dealt_out(rows, ["sales_order_id"], count) for rows in (erp.headers, erp.lines))
+    return erp.with_table("erp_order_header", headers).with_table("erp_order_detail", lines)
+
+
 def numbered_lines(erp: Erp) -> DataFrame:
     """Lines whose header and product exist, with the product's number."""
     numbers = erp.products.select("product_id", "product_number")
-    return spread_lookup(order_lines(erp), numbers, "product_id", counting=erp.lines, by=["sales_order_id"])
+    ordered = order_lines(dealt_by_order(erp))
+    return spread_lookup(ordered, numbers, "product_id", counting=erp.lines, by=["sales_order_id"])
 
 
 def orders(erp: Erp, how: str = "inner") -> DataFrame:

@@ -1,5 +1,6 @@
 """Large inputs are shared among tasks by their rows, whatever their keys, and give the same results."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from starmart import Erp
 from starmart.jobs import jobs, sql_for
 from starmart.learning import recommendations
 from starmart.operators import joins, spreading
+from starmart.plans import sales
 from starmart.plans.restatement import restate_sales, restated_facts
 from starmart.scratch import shared_folder
-from tests.support import assert_matches_sql, line, order, plan_of, rows_of
+from tests.support import assert_matches_sql, line, order, plan_of, rows_of, watching_writes
 
 ORDERS = 1000
 PRODUCTS = 200
@@ -54,6 +56,12 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 50)
 
 
+@pytest.fixture
+def few_partitions(configure):
+    """Leaves Spark two shuffle partitions and no broadcasts of its own, as if every table had outgrown them."""
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def largest_task_share(rows):
     sizes = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
@@ -70,6 +78,17 @@ def largest_writer_share(files):
     return max(sizes.values()) / sizes.total()
 
 
+def last_written_plan(spark, load):
+    plans = []
+    with watching_writes(spark, lambda frame: plans.append(plan_of(frame))):
+        load()
+    return plans[-1]
+
+
+def tasks_of_order_join(plan):
+    return min(map(int, re.findall(r"Exchange hashpartitioning\(sales_order_id#\w+, (\d+)\)", plan)))
+
+
 def test_a_multiplying_join_is_shared_by_what_it_produces(spark, small_tasks):
     rows = spark.range(0, 600, 1, 1).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS owner")
     others = spark.range(0, 620, 1, 1).selectExpr("if(id < 600, id, 0) AS key", "id AS other")
@@ -152,3 +171,8 @@ def test_lines_are_grouped_only_after_they_are_dealt_out(spark, small_tasks, bus
     _, _, below = plan_of(result).partition("Exchange")
     assert "REPARTITION_BY_NUM" in below.splitlines()[0] and "Aggregate" not in below
     assert_matches_sql(result, sql_for(job), busy_source)
+
+
+def test_staging_joins_orders_in_tasks_sized_by_their_lines(spark, small_tasks, few_partitions, warehouse, busy_source):
+    plan = last_written_plan(spark, lambda: sales.stage_sales(warehouse, Erp.at(spark, busy_source)))
+    assert tasks_of_order_join(plan) >= len(LINES) / spreading.ROWS_PER_TASK
