@@ -46,21 +46,29 @@ class StarView:
 
 
 def publish_view(warehouse: Warehouse, view: StarView) -> None:
-    """Create or replace the view in the catalog. It follows the tables through later loads."""
+    """Create or replace the view in the catalog. It follows the tables through later loads.
+
+    A dimension that is too large to broadcast is hashed a partition at a time. The facts stream past it
+    unsorted, so a task's memory doesn't grow with the facts of one product or customer.
+    """
     spark, fact = warehouse.spark, view.fact
     warehouse.create(fact, *view.dimensions.values())
     collated = {name: f"{view.columns[name]} COLLATE {COLLATION}" for name in view.text_columns if view.is_collated}
-    clauses = [
-        f"CREATE OR REPLACE VIEW {warehouse.qualified(fact.namespace, view.name)} AS",
-        f"SELECT {', '.join(f'{source} AS {name}' for name, source in (dict(view.columns) | collated).items())}",
-        f"FROM {warehouse.qualified(fact.namespace, fact.name)} AS fact",
-    ]
+    facts, hints, joins = f"FROM {warehouse.qualified(fact.namespace, fact.name)} AS fact", [], []
     for column, dimension in view.dimensions.items():
         name = warehouse.qualified(dimension.namespace, dimension.name)
-        clauses.append(f"LEFT JOIN {name} ON fact.{column} = {dimension.name}.{dimension.key[0]}")
+        matching = f"ON fact.{column} = {dimension.name}.{dimension.key[0]}"
+        used = ", ".join(source for source in view.columns.values() if source.startswith(f"{dimension.name}."))
         # With its size on record, a dimension is broadcast if it is small and shuffled if it isn't.
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-    spark.sql("\n".join(clauses))
+        (plan,) = spark.sql(f"EXPLAIN SELECT {used} {facts} LEFT JOIN {name} {matching}").first()
+        is_large = "BroadcastHashJoin" not in plan
+        if is_large:
+            hints.append(f"/*+ SHUFFLE_HASH({dimension.name}) */")
+        joins.append(f"LEFT JOIN {name} {matching}")
+    columns = ", ".join(f"{source} AS {name}" for name, source in (dict(view.columns) | collated).items())
+    head = f"CREATE OR REPLACE VIEW {warehouse.qualified(fact.namespace, view.name)} AS SELECT"
+    spark.sql("\n".join([head, *hints, columns, facts, *joins]))
 
 
 def read_view(warehouse: Warehouse, view: StarView) -> DataFrame:

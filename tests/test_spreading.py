@@ -176,3 +176,10 @@ def test_lines_are_grouped_only_after_they_are_dealt_out(spark, small_tasks, bus
 def test_staging_joins_orders_in_tasks_sized_by_their_lines(spark, small_tasks, few_partitions, warehouse, busy_source):
     plan = last_written_plan(spark, lambda: sales.stage_sales(warehouse, Erp.at(spark, busy_source)))
     assert tasks_of_order_join(plan) >= len(LINES) / spreading.ROWS_PER_TASK
+
+
+def test_a_view_sorts_no_facts_to_join_large_dimensions(spark, few_partitions, busy_source):
+    job = jobs()["staged_sales_star_own_dates"]
+    report = job(spark, busy_source)
+    assert "Sort" not in plan_of(report)
+    assert_matches_sql(report, sql_for(job), busy_source)
