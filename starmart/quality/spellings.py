@@ -1,26 +1,38 @@
 """Which texts in the published stars are written in several ways."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.grouping import union_all
 from starmart.plans.builds import VIEWS, build_staged
 from starmart.sources.erp import Erp
 from starmart.warehouse.store import Warehouse
-from starmart.warehouse.views import StarView, publish_view
+from starmart.warehouse.views import StarView, publish_view, read_view
 
 
 def spelling_groups(warehouse: Warehouse, view: StarView) -> DataFrame:
     """Each value of each text column of a published view that ignores case, with its rows and its spellings.
 
-    The view is read once for all columns, and its own comparison forms the groups.
+    The view is read once per dimension, so a fact is shuffled as one key and without any other's text. Exact
+    spellings are counted as bytes, which needs no sort. Back in the type that the view gives its text, they
+    are grouped by the view's own comparison.
     """
+    name = warehouse.qualified(view.fact.namespace, view.name)
+    text_type = dict(read_view(warehouse, view).dtypes)[view.text_columns[0]]
+    by_table = defaultdict(list)
+    for column in view.text_columns:
+        by_table[view.columns[column].partition(".")[0]].append(column)
+    counts = [
+        f"""
+        SELECT column_name, CAST(binary(text) AS {text_type}) AS text, count(*) AS row_count
+        FROM {name} UNPIVOT INCLUDE NULLS (text FOR column_name IN ({", ".join(columns)}))
+        GROUP BY column_name, binary(text)
+        """
+        for columns in by_table.values()
+    ]
     return warehouse.spark.sql(f"""
-        WITH spellings AS (
-            SELECT column_name, text, count(*) AS row_count
-            FROM {warehouse.qualified(view.fact.namespace, view.name)}
-            UNPIVOT INCLUDE NULLS (text FOR column_name IN ({", ".join(view.text_columns)}))
-            GROUP BY column_name, text, binary(text)
-        )
+        WITH spellings AS ({"UNION ALL".join(counts)})
         SELECT '{view.fact.namespace}' AS view_name, column_name, lower(rtrim(text COLLATE UTF8_BINARY)) AS text_key,
                sum(row_count) AS row_count, count(text) AS spelling_count
         FROM spellings

@@ -28,6 +28,7 @@ class StarView:
         """The twin ``<name>_nocase``, on which plain SQL compares text as the warehouse does.
 
         Its rows are the same. Spark can't hash collated text, so joins and groups on it are slower.
+        A query on it joins only the dimensions whose columns it uses.
         """
         return replace(self, name=f"{self.name}_nocase", is_collated=True)
 
@@ -65,7 +66,8 @@ def publish_view(warehouse: Warehouse, view: StarView) -> None:
         is_large = "BroadcastHashJoin" not in plan
         if is_large:
             hints.append(f"/*+ SHUFFLE_HASH({dimension.name}) */")
-        joins.append(f"LEFT JOIN {name} {matching}")
+        rows = _one_row_per_key(name, dimension, is_large) if view.is_collated else name
+        joins.append(f"LEFT JOIN {rows} {matching}")
     columns = ", ".join(f"{source} AS {name}" for name, source in (dict(view.columns) | collated).items())
     head = f"CREATE OR REPLACE VIEW {warehouse.qualified(fact.namespace, view.name)} AS SELECT"
     spark.sql("\n".join([head, *hints, columns, facts, *joins]))
@@ -74,3 +76,16 @@ def publish_view(warehouse: Warehouse, view: StarView) -> None:
 def read_view(warehouse: Warehouse, view: StarView) -> DataFrame:
     """The rows of a published view."""
     return warehouse.spark.table(warehouse.qualified(view.fact.namespace, view.name))
+
+
+def _one_row_per_key(name: str, dimension: Table, is_large: bool) -> str:
+    """The dimension grouped by its key. That changes no row, but lets Spark drop a join whose columns go unused.
+
+    Rebalancing a large one gives its join a shuffle of its own, in which a hot key can be split.
+    """
+    key = dimension.key[0]
+    values = [column if column == key else f"any_value({column}) AS {column}" for column in dimension.columns]
+    rows = f"SELECT {', '.join(values)} FROM {name} GROUP BY {key}"
+    if is_large:
+        rows = f"SELECT /*+ REBALANCE */ * FROM ({rows})"
+    return f"({rows}) AS {dimension.name}"

@@ -183,3 +183,15 @@ def test_a_view_sorts_no_facts_to_join_large_dimensions(spark, few_partitions, b
     report = job(spark, busy_source)
     assert "Sort" not in plan_of(report)
     assert_matches_sql(report, sql_for(job), busy_source)
+
+
+def test_spellings_are_counted_without_sorting_facts_or_spare_joins(spark, few_partitions, source_of):
+    names = ["Ann", "ANN ", " Ann", "Änn", "", None]
+    persons = [{"person_id": number, "first_name": names[number % len(names)]} for number in range(1, 29)]
+    job, source = jobs()["warehouse_views_sql"], source_of(**TABLES | {"person": persons})
+    groups = job(spark, source)
+    plan = plan_of(groups)
+    counts = [operator for operator in plan.splitlines() if "partial_count(1)" in operator]
+    assert len(counts) == plan.count("HashJoin") == 5 and "SortMergeJoin" not in plan
+    assert all("HashAggregate" in operator for operator in counts)
+    assert_matches_sql(groups, sql_for(job), source)
