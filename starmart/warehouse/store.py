@@ -29,6 +29,8 @@ from starmart.warehouse.journal import Journal, LoadRecord
 from starmart.warehouse.table import LOAD_RUN, OFFER_HASH, WHOLE, Table
 
 _WORD = "[a-z0-9]+"
+# Spark's default, Snappy, only shortens repeats, which does little for keys and amounts.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,8 @@ class Warehouse:
         rows = rows.observe(counts, *map(F.expr, metrics))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.sorted_by)
-        rows.write.partitionBy(*layout).parquet(f"{self.table_folder(table)}/{load}")
+        writer = rows.write.option("compression", _COMPRESSION).partitionBy(*layout)
+        writer.parquet(f"{self.table_folder(table)}/{load}")
         observed = counts.get
         accepted, rejected = observed["accepted"], observed["rejected"]
         return Draft(

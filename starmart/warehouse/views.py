@@ -50,7 +50,8 @@ def publish_view(warehouse: Warehouse, view: StarView) -> None:
     """Create or replace the view in the catalog. It follows the tables through later loads.
 
     A dimension that is too large to broadcast is hashed a partition at a time. The facts stream past it
-    unsorted, so a task's memory doesn't grow with the facts of one product or customer.
+    unsorted, so a task's memory doesn't grow with the facts of one product or customer. Such dimensions
+    are joined first, so the texts of the small ones are never shuffled.
     """
     spark, fact = warehouse.spark, view.fact
     warehouse.create(fact, *view.dimensions.values())
@@ -67,7 +68,7 @@ def publish_view(warehouse: Warehouse, view: StarView) -> None:
         if is_large:
             hints.append(f"/*+ SHUFFLE_HASH({dimension.name}) */")
         rows = _one_row_per_key(name, dimension, is_large) if view.is_collated else name
-        joins.append(f"LEFT JOIN {rows} {matching}")
+        joins.insert(len(hints) - 1 if is_large else len(joins), f"LEFT JOIN {rows} {matching}")
     columns = ", ".join(f"{source} AS {name}" for name, source in (dict(view.columns) | collated).items())
     head = f"CREATE OR REPLACE VIEW {warehouse.qualified(fact.namespace, view.name)} AS SELECT"
     spark.sql("\n".join([head, *hints, columns, facts, *joins]))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha1
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -195,3 +196,20 @@ def test_spellings_are_counted_without_sorting_facts_or_spare_joins(spark, few_p
     assert len(counts) == plan.count("HashJoin") == 5 and "SortMergeJoin" not in plan
     assert all("HashAggregate" in operator for operator in counts)
     assert_matches_sql(groups, sql_for(job), source)
+
+
+def test_a_view_shuffles_its_facts_before_they_gain_the_texts_of_small_dimensions(spark, configure, source_of):
+    # Made-up names that don't compress, so that the products alone are too large to broadcast.
+    products = [row | {"name": sha1(bytes([row["product_id"]])).hexdigest()} for row in TABLES["product"]]
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    job, source = jobs()["staged_sales_star"], source_of(**TABLES | {"product": products})
+    report = job(spark, source)
+    assert "dim_territory" not in plan_of(report).partition("dim_product")[0]
+    assert_matches_sql(report, sql_for(job), source)
+
+
+def test_staged_lines_are_stored_with_zstandard(spark, warehouse, busy_source):
+    earlier = files_of(spark, "stg_sales")
+    sales.stage_sales(warehouse, Erp.at(spark, busy_source))
+    files = files_of(spark, "stg_sales") - earlier
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
