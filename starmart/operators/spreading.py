@@ -22,14 +22,18 @@ _HOT_SHARE = 1 / 8
 _SAMPLE_PER_TASK = 400
 
 
+def fits_one_task(count: float) -> bool:
+    """Whether so many rows can be left to Spark."""
+    return count <= ROWS_PER_TASK
+
+
 def dealt_out(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
     """Shuffle about ``count`` rows by ``keys``, in place of the shuffle of a grouping that merges few of them."""
     return rows if count <= ROWS_PER_TASK else rows.repartition(_tasks_for(rows, count), *keys)
 
 
-def dealt_in_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dealt_in_ranges(stored: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
     """Like ``dealt_out``, for rows that are cheap to read again. Similar keys stay together, and so compress well."""
-    count = stored.count()
     return stored if count <= ROWS_PER_TASK else stored.repartitionByRange(_tasks_for(stored, count), *keys)
 
 

@@ -14,7 +14,7 @@ from starmart.functions.text import text_key
 from starmart.operators.constraints import REASON, accepted_rows, known_flag
 from starmart.operators.grouping import distinct_rows
 from starmart.operators.joins import broadcast_if_few, lookup, unmatched_rows, within_id_range
-from starmart.operators.spreading import SLOT, dealt_in_ranges, lookup_for_grouping
+from starmart.operators.spreading import SLOT, dealt_in_ranges, fits_one_task, lookup_for_grouping
 from starmart.plans import changes
 from starmart.plans.model import (
     DATE_TRIPLE,
@@ -34,7 +34,7 @@ from starmart.sources.entities import named_customers, numbered_lines
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import insert, insert_new, replace
-from starmart.warehouse.screening import by_position, prescreen, screen
+from starmart.warehouse.screening import by_position, prescreen, prescreen_by_value, screen
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
 
@@ -109,9 +109,17 @@ def stage_sales(warehouse: Warehouse, erp: Erp) -> LoadRecord:
 
 
 def load_staged_sales(warehouse: Warehouse, match_all_dates: bool = False) -> LoadRecord:
-    """Fill the fact from the staged lines."""
-    lines = _with_comparable_number(warehouse.read(STG_SALES))
-    facts = sales_facts(warehouse, dealt_in_ranges(lines, _DAILY_GRAIN), match_all_dates)
+    """Fill the fact from the staged lines.
+
+    Many lines have their products and customers checked before they are summed. Afterwards that could take
+    two more shuffles, each of which would gather a bestseller or a large customer again.
+    """
+    staged = warehouse.read(STG_SALES)
+    if fits_one_task(count := staged.count()):
+        lines = _with_comparable_number(staged)
+    else:
+        lines = prescreen_by_value(warehouse, FACT_SALES, staged, ["product_number", "customer_id"])
+    facts = sales_facts(warehouse, dealt_in_ranges(lines, _DAILY_GRAIN, count), match_all_dates)
     return insert(warehouse, FACT_SALES, facts, unique=True, marks={"census": None})
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import is_one_of, text_length
+from starmart.functions.text import comparable, is_one_of, text_length
 from starmart.operators.constraints import REASON, known_flag, reject_repeated_keys, reject_where, resolve_reference
+from starmart.operators.joins import is_few, lookup
+from starmart.scratch import write_through
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
 
@@ -48,6 +50,25 @@ def prescreen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def prescreen_by_value(warehouse: Warehouse, table: Table, stored: DataFrame, references: Sequence[str]) -> DataFrame:
+    """Look up some references of many stored rows, once per distinct value. Unknown text is left as its key.
+
+    The rows meet only the values that their parent lacks or spells otherwise. Those are usually few enough
+    to broadcast when the parent no longer is. If not, they are hashed, so that no task sorts a hot value.
+    """
+    rows = stored
+    for column in references:
+        known = F.col(known_flag(column))
+        values = stored.select(column).distinct()
+        values = values.select(F.col(column).alias("_given"), comparable(values, column).alias(column))
+        odd = prescreen(warehouse, table, values).where(~known | (F.col(column) != F.col("_given")))
+        odd = write_through(odd.select("_given", column, known).toDF(column, "_resolved", "_known"))
+        resolved = {column: F.coalesce("_resolved", column), known_flag(column): F.coalesce("_known", F.lit(True))}
+        rows = lookup(rows, odd.hint("broadcast" if is_few(odd) else "shuffle_hash"), column)
+        rows = rows.withColumns(resolved).drop("_resolved", "_known")
+    return rows
+
+
 def missing_values(table: Table) -> dict[str, Column]:
     """Violations by name: nulls in required columns and in the key."""
     needed = [field.name for field in table.supplied_fields if field.required or field.name in table.key]

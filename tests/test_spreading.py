@@ -13,7 +13,8 @@ from starmart import Erp
 from starmart.jobs import jobs, sql_for
 from starmart.learning import recommendations
 from starmart.operators import joins, spreading
-from starmart.plans import sales
+from starmart.plans import model, sales
+from starmart.plans.builds import build_staged
 from starmart.plans.restatement import restate_sales, restated_facts
 from starmart.scratch import shared_folder
 from tests.support import assert_matches_sql, line, order, plan_of, rows_of, watching_writes
@@ -213,3 +214,11 @@ def test_staged_lines_are_stored_with_zstandard(spark, warehouse, busy_source):
     sales.stage_sales(warehouse, Erp.at(spark, busy_source))
     files = files_of(spark, "stg_sales") - earlier
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_staged_facts_are_not_shuffled_to_check_references(spark, small_tasks, few_partitions, warehouse, busy_source):
+    build_staged(warehouse, Erp.at(spark, busy_source), [model.SALES], with_facts=False)
+    plan = last_written_plan(spark, lambda: sales.load_staged_sales(warehouse))
+    assert not re.search(r"Exchange hashpartitioning\((coalesce\()?(product_number|customer_id|lower)", plan)
+    reasons = warehouse.rejected(model.FACT_SALES).select("reject_reason").distinct()
+    assert rows_of(reasons) == [("missing:product_number",), ("unknown:customer_id",)]
