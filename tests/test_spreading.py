@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import Erp
+from starmart import Erp, Warehouse
 from starmart.jobs import jobs, sql_for
 from starmart.learning import recommendations
 from starmart.operators import joins, spreading
@@ -222,3 +222,20 @@ def test_staged_facts_are_not_shuffled_to_check_references(spark, small_tasks, f
     assert not re.search(r"Exchange hashpartitioning\((coalesce\()?(product_number|customer_id|lower)", plan)
     reasons = warehouse.rejected(model.FACT_SALES).select("reject_reason").distinct()
     assert rows_of(reasons) == [("missing:product_number",), ("unknown:customer_id",)]
+
+
+def test_a_resumed_load_stores_the_same_when_unknown_values_are_many(spark, erp_of, monkeypatch):
+    too_long = {5: "XY-5", 6: "xy-5 ", 7: "XY-7"}
+    products = [
+        {"product_id": product, "product_number": number, "name": "x" * 51 if product in too_long else None}
+        for product, number in (NUMBERS | too_long).items()
+    ]
+    erp, unbroken, resumed = erp_of(**TABLES | {"product": products}), *map(Warehouse.scratch, (spark, spark))
+    build_staged(unbroken, erp, [model.SALES])
+    build_staged(resumed, erp, [model.SALES], with_facts=False)
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    plan = last_written_plan(spark, lambda: build_staged(resumed, erp, [model.SALES], resume=True))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    for read in (Warehouse.read, Warehouse.rejected):
+        assert rows_of(read(resumed, model.FACT_SALES)) == rows_of(read(unbroken, model.FACT_SALES))
