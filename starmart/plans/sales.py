@@ -30,7 +30,7 @@ from starmart.plans.model import (
     STG_TERRITORY,
 )
 from starmart.session import side_by_side
-from starmart.sources.entities import named_customers, numbered_lines
+from starmart.sources.entities import dealt_by_order, named_customers, numbered_lines
 from starmart.sources.erp import Erp
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.loads import insert, insert_new, replace
@@ -50,12 +50,13 @@ def prescreened_lines(warehouse: Warehouse, erp: Erp, is_whole: bool = True) ->
     """Lines whose header and product exist, ready for ``sales_facts``.
 
     References are looked up once per header and per product, so no line is shuffled to check them.
-    Unless the ERP ``is_whole``, its headers may be few enough to spare the lines any shuffle.
+    Unless the ERP ``is_whole``, its orders may be few enough to spare the lines any shuffle.
     """
     headers = prescreen(warehouse, FACT_SALES, erp.headers.drop("modified_date"))
     numbers = _with_comparable_number(erp.products.select("product_id", "product_number"))
+    dealt = dealt_by_order(erp.with_table("erp_order_header", headers))
     # Spark overestimates the joined headers, and without the hint could broadcast the lines instead.
-    ordered = erp.lines.join(headers.hint("merge") if is_whole else headers, "sales_order_id")
+    ordered = dealt.lines.join(dealt.headers.hint("merge") if is_whole else dealt.headers, "sales_order_id")
     products = prescreen(warehouse, FACT_SALES, numbers)
     return lookup_for_grouping(ordered, products, "product_id", counting=erp.lines, group=_DAILY_GRAIN)
 

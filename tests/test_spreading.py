@@ -13,7 +13,7 @@ from starmart import Erp, Warehouse
 from starmart.jobs import jobs, sql_for
 from starmart.learning import recommendations
 from starmart.operators import joins, spreading
-from starmart.plans import model, sales
+from starmart.plans import model, refresh, sales
 from starmart.plans.builds import build_staged
 from starmart.plans.restatement import restate_sales, restated_facts
 from starmart.scratch import shared_folder
@@ -239,3 +239,8 @@ def test_a_resumed_load_stores_the_same_when_unknown_values_are_many(spark, erp_
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
     for read in (Warehouse.read, Warehouse.rejected):
         assert rows_of(read(resumed, model.FACT_SALES)) == rows_of(read(unbroken, model.FACT_SALES))
+
+
+def test_a_refresh_joins_orders_in_tasks_sized_by_lines(spark, small_tasks, few_partitions, warehouse, busy_source):
+    facts = refresh.prepare_sales_refresh(warehouse, Erp.at(spark, busy_source)).facts
+    assert tasks_of_order_join(plan_of(facts)) >= len(LINES) / spreading.ROWS_PER_TASK
