@@ -20,6 +20,8 @@ SLOT = "_slot"
 # A key is hot if it fills more than this share of a task.
 _HOT_SHARE = 1 / 8
 _SAMPLE_PER_TASK = 400
+# Enough slots to even out the tasks. A whole hash would add eight random bytes to each shuffled row.
+_SLOTS_PER_TASK = 32
 
 
 def fits_one_task(count: float) -> bool:
@@ -115,8 +117,9 @@ def _joined_in_slots(
     values = [name for name in attributes.columns if name != key]
     early = write_through(lookup(early_ids.distinct(), attributes, key).withColumn("_early", F.lit(True)))
     is_early = F.isnotnull("_early")
+    any_slot = F.pmod(F.xxhash64(*by), F.lit(_tasks_for(rows, count) * _SLOTS_PER_TASK))
     slotted = lookup(rows, broadcast_if_few(early), key).withColumn(
-        SLOT, F.when(is_early, F.xxhash64(*by)).otherwise(F.col(key))
+        SLOT, F.when(is_early, any_slot).otherwise(F.col(key))
     )
     late = attributes.select(
         F.col(key).cast("bigint").alias("_late"), *[F.col(name).alias(f"_late_{name}") for name in values]

@@ -244,3 +244,11 @@ def test_a_resumed_load_stores_the_same_when_unknown_values_are_many(spark, erp_
 def test_a_refresh_joins_orders_in_tasks_sized_by_lines(spark, small_tasks, few_partitions, warehouse, busy_source):
     facts = refresh.prepare_sales_refresh(warehouse, Erp.at(spark, busy_source)).facts
     assert tasks_of_order_join(plan_of(facts)) >= len(LINES) / spreading.ROWS_PER_TASK
+
+
+def test_the_rows_of_a_hot_id_share_few_slots(spark, small_tasks):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("0L AS key", "id")
+    attributes = spark.range(100).selectExpr("id AS key", "string(id) AS name")
+    joined = spreading.lookup_for_grouping(rows, attributes, "key", counting=rows, group=["name", "id"])
+    assert joined.select(spreading.SLOT).distinct().count() <= 32 * joined.rdd.getNumPartitions()
+    assert largest_task_share(joined) < 0.2
