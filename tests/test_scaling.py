@@ -143,3 +143,14 @@ def test_rankings_never_sort_a_whole_group_in_one_task(spark, odd_source):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_products_by_territory(spark, odd_source)))
     windows = [row for row in plan_of(product_abc_classes(spark, odd_source)).splitlines() if " Window " in row]
     assert windows and all("_block" in window for window in windows)
+
+
+@pytest.mark.parametrize(("first_id", "step"), [(0, 1), (-(2**62), 2**53)])
+def test_days_with_many_orders_leave_out_the_lines_between_them(erp_of, monkeypatch, first_id, step):
+    monkeypatch.setattr(changes, "BROADCAST_ROWS", 50)
+    ids = [first_id + number * step for number in range(300)]
+    headers = [order(each, f"2013-01-0{1 + number // 100}") for number, each in enumerate(ids)]
+    erp = erp_of(order_header=headers, order_detail=map(line, ids))
+    lines = changes.only_days(erp, ["2013-01-01", "2013-01-03"]).lines
+    kept = {each for (each,) in rows_of(lines, "sales_order_id")}
+    assert kept >= {*ids[:100], *ids[200:]} and len(kept) < 220
