@@ -14,7 +14,7 @@ from starmart.jobs import jobs, sql_for
 from starmart.learning import recommendations
 from starmart.operators import joins, spreading
 from starmart.plans import model, refresh, sales
-from starmart.plans.builds import build_staged
+from starmart.plans.builds import build_direct_sales, build_staged
 from starmart.plans.restatement import restate_sales, restated_facts
 from starmart.scratch import shared_folder
 from tests.support import assert_matches_sql, line, order, plan_of, rows_of, watching_writes
@@ -252,3 +252,11 @@ def test_the_rows_of_a_hot_id_share_few_slots(spark, small_tasks):
     joined = spreading.lookup_for_grouping(rows, attributes, "key", counting=rows, group=["name", "id"])
     assert joined.select(spreading.SLOT).distinct().count() <= 32 * joined.rdd.getNumPartitions()
     assert largest_task_share(joined) < 0.2
+
+
+def test_a_rerun_joins_orders_in_tasks_sized_by_lines(spark, small_tasks, few_partitions, warehouse, busy_source):
+    erp = Erp.at(spark, busy_source)
+    build_direct_sales(warehouse, erp, reset=False)
+    sales.load_dates(warehouse, erp)
+    plan = last_written_plan(spark, lambda: sales.load_sales(warehouse, erp))
+    assert tasks_of_order_join(plan) >= len(LINES) / spreading.ROWS_PER_TASK
