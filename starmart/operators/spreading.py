@@ -66,7 +66,7 @@ def spread_lookup(
     by: Sequence[str],
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner or left join on an id, of which ``attributes`` has one row each, or a few.
+    """An inner, left or left semi join on an id, of which ``attributes`` has one row each, or a few.
 
     Args:
         counting: Rows that are cheap to scan and have the ids about as often as ``rows``. They decide
@@ -79,6 +79,8 @@ def spread_lookup(
         return join(rows, attributes, key, how)
     if is_few(attributes):
         return join(rows, F.broadcast(attributes), key, how)
+    if how == "left_semi":
+        attributes, how = write_through(dealt_out(attributes.select(key), [key], count).distinct()), "inner"
     attributes = attributes if null_safe else attributes.dropna(subset=[key])
     early_ids = _hot_ids(counting, key).union(attributes.select(key).where(F.isnull(key)))
     return _joined_in_slots(rows, attributes, key, how, early_ids, by, count).drop(SLOT)

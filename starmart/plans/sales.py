@@ -14,7 +14,7 @@ from starmart.functions.text import text_key
 from starmart.operators.constraints import REASON, accepted_rows, known_flag
 from starmart.operators.grouping import distinct_rows
 from starmart.operators.joins import broadcast_if_few, lookup, unmatched_rows, within_id_range
-from starmart.operators.spreading import SLOT, dealt_in_ranges, fits_one_task, lookup_for_grouping
+from starmart.operators.spreading import SLOT, dealt_in_ranges, fits_one_task, lookup_for_grouping, spread_lookup
 from starmart.plans import changes
 from starmart.plans.model import (
     DATE_TRIPLE,
@@ -113,13 +113,15 @@ def load_staged_sales(warehouse: Warehouse, match_all_dates: bool = False) -> Lo
     """Fill the fact from the staged lines.
 
     Many lines have their products and customers checked before they are summed. Afterwards that could take
-    two more shuffles, each of which would gather a bestseller or a large customer again.
+    two more shuffles, each of which would gather a bestseller or a large customer again. Their tasks are
+    sized by the facts that they sort and write, which are one per date key of a line's day.
     """
     staged = warehouse.read(STG_SALES)
     if fits_one_task(count := staged.count()):
         lines = _with_comparable_number(staged)
     else:
         lines = prescreen_by_value(warehouse, FACT_SALES, staged, ["product_number", "customer_id"])
+        count *= _date_keys_per_row(warehouse, staged, match_all_dates)
     facts = sales_facts(warehouse, dealt_in_ranges(lines, _DAILY_GRAIN, count), match_all_dates)
     return insert(warehouse, FACT_SALES, facts, unique=True, marks={"census": None})
 
@@ -219,6 +221,15 @@ def _stored_under(warehouse: Warehouse, keys: Column) -> DataFrame:
     return nearby.join(broadcast_if_few(date_keys), "date_id", "left_semi")
 
 
+def _date_keys_per_row(warehouse: Warehouse, dated: DataFrame, match_all_dates: bool) -> float:
+    """Under how many date keys ``sales_facts`` counts one of these rows on average, and at least 1."""
+    if match_all_dates:
+        return 1
+    rows = dated.groupBy("order_date").agg(F.count("*").alias("rows"))
+    keys = warehouse.read(DIM_DATE).groupBy("order_date").agg(F.count("*").alias("keys"))
+    return rows.join(keys, "order_date").agg(F.sum(F.col("rows") * F.col("keys")) / F.sum("rows")).first()[0] or 1
+
+
 def _territories(erp: Erp) -> DataFrame:
     return by_position(erp.territories.drop("modified_date"), DIM_TERRITORY)
 
@@ -229,4 +240,12 @@ def _with_comparable_number(rows: DataFrame) -> DataFrame:
 
 def _of_existing_customers(erp: Erp) -> Erp:
     """The ERP without the orders of unknown customers. Testing headers rather than lines saves the larger shuffle."""
-    return erp.with_table("erp_order_header", lookup(erp.headers, erp.customers, "customer_id", "left_semi"))
+    return _joined_to_customers(erp, erp.customers, "left_semi")
+
+
+def _joined_to_customers(erp: Erp, customers: DataFrame, how: str) -> Erp:
+    """The ERP with its headers joined to ``customers``. The orders of a large customer are shared among tasks."""
+    headers = spread_lookup(
+        erp.headers, customers, "customer_id", how, counting=erp.headers, by=["sales_order_id"], null_safe=True
+    )
+    return erp.with_table("erp_order_header", headers)

@@ -23,7 +23,8 @@ def staffed(history: DataFrame, employees: DataFrame, departments: DataFrame) ->
 
 def named_customers(erp: Erp) -> DataFrame:
     """Customer accounts that have a person, with that person's title and names."""
-    return lookup(erp.customers, erp.persons.drop("modified_date"), "person_id", "inner")
+    customers, persons = erp.customers, erp.persons.drop("modified_date")
+    return spread_lookup(customers, persons, "person_id", counting=customers, by=["customer_id"], null_safe=True)
 
 
 def order_lines(erp: Erp, how: str = "inner") -> DataFrame:

@@ -17,6 +17,7 @@ from starmart.plans import model, refresh, sales
 from starmart.plans.builds import build_direct_sales, build_staged
 from starmart.plans.restatement import restate_sales, restated_facts
 from starmart.scratch import shared_folder
+from starmart.sources import entities
 from tests.support import assert_matches_sql, line, order, plan_of, rows_of, watching_writes
 
 ORDERS = 1000
@@ -51,6 +52,35 @@ def busy_source(source_of):
     return source_of(**TABLES)
 
 
+@pytest.fixture(scope="module")
+def lopsided_source(source_of):
+    """Half of the orders are of customer 1, and each day's orders leave on six days. Customer 2 is listed twice."""
+    headers = [
+        order(number, customer_id=1 if number % 2 else number // 2, ship_date=f"2013-02-0{1 + number % 6}")
+        for number in range(ORDERS)
+    ]
+    return source_of(
+        order_header=headers,
+        order_detail=[line(number, product_id=1 + number // 2) for number in range(ORDERS)],
+        product=[{"product_id": number, "product_number": f"AB-{number}"} for number in range(1, 501)],
+        customer=[{"customer_id": number, "person_id": 1} for number in (2, *range(1, 490))],
+    )
+
+
+@pytest.fixture
+def header_shares(monkeypatch):
+    """The largest task's share of the headers, each time that they are about to meet their lines."""
+    shares, deal = [], entities.dealt_by_order
+
+    def watched(erp):
+        shares.append(largest_task_share(erp.headers))
+        return deal(erp)
+
+    for module in (entities, sales):
+        monkeypatch.setattr(module, "dealt_by_order", watched)
+    return shares
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Scales the bounds down, so that a few thousand rows are treated like many millions."""
@@ -260,3 +290,34 @@ def test_a_rerun_joins_orders_in_tasks_sized_by_lines(spark, small_tasks, few_pa
     sales.load_dates(warehouse, erp)
     plan = last_written_plan(spark, lambda: sales.load_sales(warehouse, erp))
     assert tasks_of_order_join(plan) >= len(LINES) / spreading.ROWS_PER_TASK
+
+
+def test_a_restart_sizes_its_tasks_by_the_facts_they_write(spark, small_tasks, lopsided_source):
+    job, earlier = jobs()["staged_sales_restart"], files_of(spark, "fact_sales")
+    assert rows_of(job(spark, lopsided_source), "fact_rows", "date_keys", "order_qty") == [(987 * 6, 6, 988 * 6)]
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(spark, "fact_sales") - earlier]
+    assert max(sizes) < 1.5 * spreading.ROWS_PER_TASK
+
+
+def test_staging_shares_a_large_customer(spark, small_tasks, few_partitions, header_shares, warehouse, lopsided_source):
+    assert sales.stage_sales(warehouse, Erp.at(spark, lopsided_source)).accepted_rows == 989
+    assert max(header_shares) < 0.4
+
+
+def test_accounts_without_a_person_or_of_one_person_are_shared_among_tasks(small_tasks, few_partitions, erp_of):
+    customers = [{"customer_id": number, "person_id": (None, 1, 1, number)[number % 4]} for number in range(2000)]
+    named = entities.named_customers(erp_of(customer=customers, person=[{"person_id": each} for each in range(1000)]))
+    expected = [(row["customer_id"], row["person_id"]) for row in customers if row["person_id"] in range(1000)]
+    assert rows_of(named, "customer_id", "person_id") == expected
+    assert largest_task_share(named) < 0.25
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_spread_semi_join_keeps_each_matching_row_once(spark, small_tasks, null_safe):
+    key = "CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id % 125 END AS key"
+    rows = spark.range(0, 3000, 1, 1).selectExpr(key, "id")
+    known = spark.range(160).selectExpr("nullif(id % 100, 50) AS key", "id AS value")
+    spread = spreading.spread_lookup(rows, known, "key", "left_semi", counting=rows, by=["id"], null_safe=null_safe)
+    plain = joins.lookup(rows, known, "key", "left_semi") if null_safe else rows.join(known, "key", "left_semi")
+    assert rows_of(spread) == rows_of(plain)
+    assert largest_task_share(spread) < 0.2
