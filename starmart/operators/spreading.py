@@ -6,7 +6,7 @@ memory. These operators count rows instead, and leave inputs that fit one task t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,14 +87,22 @@ def spread_lookup(
 
 
 def lookup_for_grouping(
-    rows: DataFrame, attributes: DataFrame, key: str, *, counting: DataFrame, group: Sequence[str]
+    rows: DataFrame,
+    attributes: DataFrame,
+    key: str,
+    *,
+    counting: DataFrame,
+    group: Sequence[str],
+    fan_out: Callable[[], float] | None = None,
 ) -> DataFrame:
     """An inner ``spread_lookup`` whose one shuffle also serves a grouping by ``group``, columns of either side.
 
     The result may have a ``SLOT``, which is equal within each group. Grouping by it as well needs no shuffle.
+    If the same tasks go on to multiply the groups, ``fan_out`` says by how much. It is asked only for many rows.
     """
     if (count := counting.count()) <= ROWS_PER_TASK:
         return rows.join(attributes, key)
+    count *= fan_out() if fan_out else 1
     attributes = write_through(attributes.dropna(subset=[key]))
     if is_few(attributes):
         return dealt_out(rows.join(F.broadcast(attributes), key), group, count)

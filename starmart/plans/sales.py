@@ -4,6 +4,7 @@ Staging rounds each line to money before it is summed; the direct route rounds t
 therefore differ in their last digit.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +47,14 @@ def date_triples(headers: DataFrame) -> DataFrame:
     return distinct_rows(headers.select(*DATE_TRIPLE))
 
 
-def prescreened_lines(warehouse: Warehouse, erp: Erp, is_whole: bool = True) -> DataFrame:
+def prescreened_lines(
+    warehouse: Warehouse, erp: Erp, is_whole: bool = True, fan_out: Callable[[], float] | None = None
+) -> DataFrame:
     """Lines whose header and product exist, ready for ``sales_facts``.
 
     References are looked up once per header and per product, so no line is shuffled to check them.
     Unless the ERP ``is_whole``, its orders may be few enough to spare the lines any shuffle.
+    ``fan_out`` gives the date keys per line, if there are several, so that tasks are sized by their facts.
     """
     headers = prescreen(warehouse, FACT_SALES, erp.headers.drop("modified_date"))
     numbers = _with_comparable_number(erp.products.select("product_id", "product_number"))
@@ -58,7 +62,7 @@ def prescreened_lines(warehouse: Warehouse, erp: Erp, is_whole: bool = True) ->
     # Spark overestimates the joined headers, and without the hint could broadcast the lines instead.
     ordered = dealt.lines.join(dealt.headers.hint("merge") if is_whole else dealt.headers, "sales_order_id")
     products = prescreen(warehouse, FACT_SALES, numbers)
-    return lookup_for_grouping(ordered, products, "product_id", counting=erp.lines, group=_DAILY_GRAIN)
+    return lookup_for_grouping(ordered, products, "product_id", counting=erp.lines, group=_DAILY_GRAIN, fan_out=fan_out)
 
 
 def sales_facts(warehouse: Warehouse, lines: DataFrame, match_all_dates: bool = False) -> DataFrame:
@@ -170,8 +174,10 @@ def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False, tr
     def facts_of(orders: Erp) -> DataFrame:
         # One row per customer says both that they exist and whether they are loaded, so headers are joined once.
         customers = prescreen(warehouse, FACT_SALES, erp.customers.select("customer_id"))
-        known = orders.with_table("erp_order_header", lookup(orders.headers, customers, "customer_id", "inner"))
-        return sales_facts(warehouse, prescreened_lines(warehouse, known, is_whole=orders is erp), match_all_dates)
+        known = _joined_to_customers(orders, customers, "inner")
+        fan_out = partial(_date_keys_per_row, warehouse, orders.headers, match_all_dates)
+        lines = prescreened_lines(warehouse, known, is_whole=orders is erp, fan_out=fan_out)
+        return sales_facts(warehouse, lines, match_all_dates)
 
     if not track_changes:
         return insert_new(warehouse, FACT_SALES, facts_of(erp), unique=True, marks={"census": None})

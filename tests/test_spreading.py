@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 from hashlib import sha1
 from pathlib import Path
 
@@ -69,15 +70,15 @@ def lopsided_source(source_of):
 
 @pytest.fixture
 def header_shares(monkeypatch):
-    """The largest task's share of the headers, each time that they are about to meet their lines."""
-    shares, deal = [], entities.dealt_by_order
+    """The largest task's share of the headers, each time that a load has joined them to their customers."""
+    shares = []
 
-    def watched(erp):
-        shares.append(largest_task_share(erp.headers))
-        return deal(erp)
+    def watched(next_step, *arguments, **options):
+        shares.append(largest_task_share(arguments[-1].headers))
+        return next_step(*arguments, **options)
 
-    for module in (entities, sales):
-        monkeypatch.setattr(module, "dealt_by_order", watched)
+    for name in ("numbered_lines", "prescreened_lines"):
+        monkeypatch.setattr(sales, name, partial(watched, getattr(sales, name)))
     return shares
 
 
@@ -321,3 +322,17 @@ def test_a_spread_semi_join_keeps_each_matching_row_once(spark, small_tasks, nul
     plain = joins.lookup(rows, known, "key", "left_semi") if null_safe else rows.join(known, "key", "left_semi")
     assert rows_of(spread) == rows_of(plain)
     assert largest_task_share(spread) < 0.2
+
+
+def test_direct_runs_size_their_tasks_by_the_facts_they_write(spark, small_tasks, lopsided_source):
+    job, earlier = jobs()["direct_rerun_growth"], files_of(spark, "fact_sales")
+    assert ("fact_sales", 987 * 6, 987 * 6) in rows_of(job(spark, lopsided_source))
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(spark, "fact_sales") - earlier]
+    assert max(sizes) < 2 * spreading.ROWS_PER_TASK
+
+
+def test_a_direct_load_shares_a_large_customer(spark, small_tasks, few_partitions, header_shares, lopsided_source):
+    warehouse = Warehouse.scratch(spark)
+    build_direct_sales(warehouse, Erp.at(spark, lopsided_source))
+    assert rows_of(warehouse.read(model.FACT_SALES).agg(F.count("*"), F.sum("order_qty"))) == [(987 * 6, 988 * 6)]
+    assert max(header_shares) < 0.4
