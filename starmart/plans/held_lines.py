@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import REASON, reject_where
+from starmart.operators.constraints import REASON, first_that_applies, reject_where
 from starmart.operators.grouping import union_all
 from starmart.operators.joins import lookup, within_id_range
-from starmart.operators.spreading import spread_lookup
+from starmart.operators.spreading import join_and_lookup
 from starmart.plans import changes, model
 from starmart.plans.builds import SOURCES
 from starmart.plans.incremental import CUTOVER
@@ -27,6 +27,7 @@ _LINE = (
     Field("modified_date", "timestamp_ntz"),
 )
 _LINE_COLUMNS = [field.name for field in _LINE]
+_ORDER_REFERENCES = ("customer", "person", "territory")
 
 # The lines still held are this table's rejects, so one commit moves a line from there to here.
 COMPLETE_SALES = Table(
@@ -53,24 +54,25 @@ def load_complete_lines(warehouse: Warehouse, erp: Erp) -> LoadRecord:
     last = warehouse.last_load(COMPLETE_SALES)
     census = changes.take_census(erp, "lines")
     held = warehouse.rejected(COMPLETE_SALES).select(*_LINE_COLUMNS, "held_run", "first_reason")
-    unseen = _unseen_lines(warehouse, erp, census["lines"], last.marks.get("lines", {}))
-    lines = held.unionByName(unseen, allowMissingColumns=True)
+    now, then = census["lines"], last.marks.get("lines", {})
+    lines = held.unionByName(_unseen_lines(warehouse, erp, now, then), allowMissingColumns=True)
 
-    # The header's own references are looked up once per order, before the lines multiply it.
-    persons = erp.persons.selectExpr("person_id", "true AS has_person")
-    customers = erp.customers.selectExpr("customer_id", "person_id", "true AS has_customer")
-    customers = lookup(customers, persons, "person_id")
-    headers = within_id_range(erp.headers.drop("modified_date"), lines, "sales_order_id")
-    headers = lookup(headers, customers, "customer_id")
-    headers = lookup(headers, erp.territories.selectExpr("territory_id", "true AS has_territory"), "territory_id")
-    ordered = lines.join(headers.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
+    # The census bounds the number and the ids of the unseen lines, so they aren't read again for either.
+    days = changes.differing(now, then)
+    count = last.rejected_rows + changes.row_count(now, days)
+    ends = warehouse.spark.range(1).select(F.explode(F.lit(changes.outermost_ids(now, days)).cast("array<bigint>")))
+    ids = held.select("sales_order_id").union(ends)
+    headers = within_id_range(erp.headers.drop("modified_date"), ids, "sales_order_id")
+
+    orders = _checked_orders(erp, headers)
     products = erp.products.selectExpr("product_id", "product_number", "true AS has_product")
-    tried = spread_lookup(
-        ordered, products, "product_id", "left", counting=lines, by=["sales_order_id"], null_safe=True
+    tried = join_and_lookup(
+        lines, orders, "sales_order_id", products, "product_id", count=count, count_parents=headers.count
     )
 
-    references = ("order", "product", "customer", "person", "territory")
-    checked = reject_where(tried, {f"no_{name}": F.isnull(f"has_{name}") for name in references})
+    missing = {"no_order": F.isnull("order_lacks"), "no_product": F.isnull("has_product")}
+    missing |= {f"no_{name}": F.col("order_lacks") == name for name in _ORDER_REFERENCES}
+    checked = reject_where(tried, missing)
     first_try = {
         "held_run": F.coalesce("held_run", F.when(F.isnotnull(REASON), last.run + 1)),
         "first_reason": F.coalesce("first_reason", REASON),
@@ -96,6 +98,21 @@ def sales_rejects_replay(
     return lines_ever_held(warehouse)
 
 
+def _checked_orders(erp: Erp, headers: DataFrame) -> DataFrame:
+    """The headers with ``order_lacks``, which names their first missing reference or is empty.
+
+    The references are looked up once per order, before the lines multiply it. Each task hashes its share of the
+    customers: sorting the headers by customer would scatter their ids and dates, which then compress badly.
+    """
+    persons = erp.persons.selectExpr("person_id", "true AS has_person")
+    customers = erp.customers.selectExpr("customer_id", "person_id", "true AS has_customer")
+    customers = lookup(customers, persons, "person_id")
+    known = lookup(headers, customers.hint("shuffle_hash"), "customer_id")
+    known = lookup(known, erp.territories.selectExpr("territory_id", "true AS has_territory"), "territory_id")
+    lacks = first_that_applies({name: F.isnull(f"has_{name}") for name in _ORDER_REFERENCES})
+    return known.select(*headers.columns, F.coalesce(lacks, F.lit("")).alias("order_lacks"))
+
+
 def _unseen_lines(warehouse: Warehouse, erp: Erp, now: changes.Census, then: changes.Census) -> DataFrame:
     """Lines have no key. All those of a new day are unseen; on a day that has changed, the surplus is."""
     unseen = changes.saved_on(erp.lines, now.keys() - then.keys())

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import Erp
-from starmart.plans import held_lines, model, sales
+from starmart.plans import changes, held_lines, model, sales
 from starmart.plans.builds import build_direct_sales
 from starmart.sources.entities import latest_edits
 from tests.support import MASTER_DATA, line, order, rows_of, sample_data
@@ -90,3 +90,16 @@ def test_held_lines_are_released_once_and_none_is_lost(warehouse, erp_of):
         *[(1, "no_order", 3, None)] * 2,
         (2, "no_person", 3, None),
     ]
+
+
+def test_lines_without_an_order_id_stay_held(warehouse, erp_of):
+    erp = erp_of(order_header=[order(1), order(None)], order_detail=[line(None), line(None)])
+    for _ in range(2):
+        held_lines.load_complete_lines(warehouse, erp)
+    assert rows_of(held_lines.lines_ever_held(warehouse), "held_run", "open_reason") == [(1, "no_order")] * 2
+
+
+def test_a_census_that_was_stored_without_counts_shows_no_change(erp_of):
+    now = changes.take_census(erp_of(order_detail=[line(1), line(1), line(2, modified_date=LATER)]), "lines")["lines"]
+    assert changes.row_count(now, now) == 3
+    assert not changes.differing(now, {day: entry[:3] for day, entry in now.items()})

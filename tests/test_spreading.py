@@ -14,7 +14,7 @@ from starmart import Erp, Warehouse
 from starmart.jobs import jobs, sql_for
 from starmart.learning import recommendations
 from starmart.operators import joins, spreading
-from starmart.plans import model, refresh, sales
+from starmart.plans import held_lines, model, refresh, sales
 from starmart.plans.builds import build_direct_sales, build_staged
 from starmart.plans.restatement import restate_sales, restated_facts
 from starmart.scratch import shared_folder
@@ -336,3 +336,31 @@ def test_a_direct_load_shares_a_large_customer(spark, small_tasks, few_partition
     build_direct_sales(warehouse, Erp.at(spark, lopsided_source))
     assert rows_of(warehouse.read(model.FACT_SALES).agg(F.count("*"), F.sum("order_qty"))) == [(987 * 6, 988 * 6)]
     assert max(header_shares) < 0.4
+
+
+def test_held_lines_are_shuffled_once_although_products_are_many(spark, small_tasks, warehouse, busy_source):
+    frames = []
+    with watching_writes(spark, frames.append):
+        held_lines.load_complete_lines(warehouse, Erp.at(spark, busy_source))
+    plan = spark._jvm.PythonSQLUtils.explainString(frames[-1]._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("line_total" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("count", [0, 3000])
+def test_a_join_with_a_lookup_equals_two_joins_on_hot_null_unknown_and_repeated_ids(spark, small_tasks, count):
+    parent = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 350 END AS parent"
+    key = "CASE id % 17 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 125 END AS key"
+    rows = spark.range(0, 3000, 1, 1).selectExpr(parent, key, "id % 2 AS quantity")
+    parents = spark.range(310).selectExpr("nullif(id % 300, 50) AS parent", "nullif(id, 22) AS owner")
+    attributes = spark.range(110).selectExpr("nullif(id % 100, 50) AS key", "nullif(id, 20) AS value")
+    sizes = {"count": count, "count_parents": parents.count}
+    joined = spreading.join_and_lookup(rows, parents, "parent", attributes, "key", **sizes)
+    assert rows_of(joined) == rows_of(joins.lookup(rows.join(parents, "parent", "left"), attributes, "key"))
+    assert not count or largest_task_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("emptied", ["order_header", "order_detail", "customer", "person", "territory"])
+def test_many_lines_are_held_for_an_empty_table(spark, small_tasks, source_of, emptied):
+    job, source = jobs()["sales_rejects_replay"], source_of(**TABLES | {emptied: []})
+    assert_matches_sql(job(spark, source), sql_for(job), source)
