Stop recomputing unchanged facts and counts in load_new_sales_facts

Symptom: load_new_sales_facts read the order lines twelve times, and one late line had every fact of its order date summed and compared again.
Evidence: At 0.1 GB it read 99.1 million rows for 4.7 million lines. Six of those scans only counted lines, and the second run shuffled 2.9 million stored facts to find a few thousand new ones.
Fix: Under older date keys, only the orders of the same customer and day as a change are summed and compared. A whole day is still redone if its headers were edited or removed. Counts come from the census, or are taken once and passed on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2399 -> 1947 s, shuffle 9.65 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 7.23 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 10222 -> 7417 s, shuffle 63.18 -> 43.46 GB, spill 0.00 -> 0.00 GB, read 46.74 -> 44.01 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 2292 -> 1767 s, shuffle 9.22 -> 6.95 GB, spill 0.34 -> 0.16 GB, read 7.66 -> 7.20 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 2317 -> 1078 MB.

@@ -4,8 +4,9 @@ Staging rounds each line to money before it is summed; the direct route rounds t
 therefore differ in their last digit.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from starmart.plans.model import (
     STG_SALES,
     STG_TERRITORY,
 )
+from starmart.scratch import write_through
 from starmart.session import side_by_side
 from starmart.sources.entities import dealt_by_order, named_customers, numbered_lines
 from starmart.sources.erp import Erp
@@ -40,6 +42,8 @@ from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
 
 _DAILY_GRAIN = ("product_number", "customer_id", "order_date", "territory_id")
+# A purchase is all the orders of one customer on one day. No fact has lines of more than one.
+_PURCHASE = ("customer_id", "order_date")
 
 
 def date_triples(headers: DataFrame) -> DataFrame:
@@ -48,21 +52,29 @@ def date_triples(headers: DataFrame) -> DataFrame:
 
 
 def prescreened_lines(
-    warehouse: Warehouse, erp: Erp, is_whole: bool = True, fan_out: Callable[[], float] | None = None
+    warehouse: Warehouse,
+    erp: Erp,
+    is_whole: bool = True,
+    fan_out: Callable[[], float] | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Lines whose header and product exist, ready for ``sales_facts``.
 
     References are looked up once per header and per product, so no line is shuffled to check them.
     Unless the ERP ``is_whole``, its orders may be few enough to spare the lines any shuffle.
     ``fan_out`` gives the date keys per line, if there are several, so that tasks are sized by their facts.
+    ``count`` is the number of lines, if it is known.
     """
+    count = erp.lines.count() if count is None else count
     headers = prescreen(warehouse, FACT_SALES, erp.headers.drop("modified_date"))
     numbers = _with_comparable_number(erp.products.select("product_id", "product_number"))
-    dealt = dealt_by_order(erp.with_table("erp_order_header", headers))
+    dealt = dealt_by_order(erp.with_table("erp_order_header", headers), count)
     # Spark overestimates the joined headers, and without the hint could broadcast the lines instead.
     ordered = dealt.lines.join(dealt.headers.hint("merge") if is_whole else dealt.headers, "sales_order_id")
     products = prescreen(warehouse, FACT_SALES, numbers)
-    return lookup_for_grouping(ordered, products, "product_id", counting=erp.lines, group=_DAILY_GRAIN, fan_out=fan_out)
+    return lookup_for_grouping(
+        ordered, products, "product_id", counting=erp.lines, group=_DAILY_GRAIN, fan_out=fan_out, count=count
+    )
 
 
 def sales_facts(warehouse: Warehouse, lines: DataFrame, match_all_dates: bool = False) -> DataFrame:
@@ -165,46 +177,56 @@ def load_dates(warehouse: Warehouse, erp: Erp, idempotent: bool = False) -> Load
 def load_sales(warehouse: Warehouse, erp: Erp, match_all_dates: bool = False, track_changes: bool = True) -> LoadRecord:
     """Append the facts whose key isn't stored yet. A late line for a stored key is not added.
 
-    A run remembers a census of the ERP, so that the next one works on two kinds of day only. Facts under
-    a new date key can't be stored yet and are compared with nothing. Under older keys, only days whose
+    A run remembers a census of the ERP, so that the next one works on two kinds of order only. Facts under
+    a new date key can't be stored yet and are compared with nothing. Under older keys, only purchases whose
     orders, lines or dimension rows have changed can gain a fact, and only they meet their stored facts.
     Without ``track_changes`` no census is taken, and this run and the next compare all of history.
     """
 
-    def facts_of(orders: Erp) -> DataFrame:
+    def facts_of(orders: Erp, header_count: int | None = None, line_count: int | None = None) -> DataFrame:
         # One row per customer says both that they exist and whether they are loaded, so headers are joined once.
         customers = prescreen(warehouse, FACT_SALES, erp.customers.select("customer_id"))
-        known = _joined_to_customers(orders, customers, "inner")
+        known = _joined_to_customers(orders, customers, "inner", header_count)
         fan_out = partial(_date_keys_per_row, warehouse, orders.headers, match_all_dates)
-        lines = prescreened_lines(warehouse, known, is_whole=orders is erp, fan_out=fan_out)
+        lines = prescreened_lines(warehouse, known, is_whole=orders is erp, fan_out=fan_out, count=line_count)
         return sales_facts(warehouse, lines, match_all_dates)
 
     if not track_changes:
         return insert_new(warehouse, FACT_SALES, facts_of(erp), unique=True, marks={"census": None})
     then = warehouse.last_load(FACT_SALES).marks
+    census = changes.take_census(erp, "headers", "lines", "products", "customers")
     now = {
-        "census": changes.take_census(erp, "headers", "lines", "products", "customers"),
+        "census": census,
         "dimension_loads": dimension_loads(warehouse),
         "last_date_id": warehouse.last_load(DIM_DATE).last_key,
         "match_all_dates": match_all_dates,
     }
     if not then.get("census") or then["match_all_dates"] != match_all_dates:
-        return insert_new(warehouse, FACT_SALES, facts_of(erp), unique=True, marks=now)
+        counts = [changes.row_count(census[source], census[source]) for source in ("headers", "lines")]
+        return insert_new(warehouse, FACT_SALES, facts_of(erp, *counts), unique=True, marks=now)
 
-    changed = changes.changed_order_dates(erp, now["census"], then["census"])
-    if now["dimension_loads"] != then["dimension_loads"]:
-        changed |= dates_of_loadable_rejects(warehouse, FACT_SALES)
+    changed, of_changed_purchases = _changed_purchases(warehouse, erp, now, then)
     is_new_key = F.col("date_id") > then["last_date_id"]
     reopened = ~is_new_key & changes.is_listed("order_date", changed)
 
-    def facts_under(keys: Column) -> DataFrame:
-        days = changes.order_dates(warehouse.read(DIM_DATE).where(keys))
-        return facts_of(changes.only_days(erp, days)).where(keys)
+    def fresh_facts() -> DataFrame:
+        days = changes.order_dates(warehouse.read(DIM_DATE).where(is_new_key))
+        return facts_of(changes.only_days(erp, days), changes.row_count(census["headers"], days)).where(is_new_key)
 
-    fresh, doubtful, stored = side_by_side(
-        warehouse.spark,
-        [partial(facts_under, is_new_key), partial(facts_under, reopened), partial(_stored_under, warehouse, reopened)],
-    )
+    def doubtful_facts() -> DataFrame:
+        days = changes.order_dates(warehouse.read(DIM_DATE).where(reopened))
+        headers = changes.ordered_on(erp.headers, days).dropna(subset=["sales_order_id"])
+        headers = write_through(of_changed_purchases(headers))
+        orders, count = changes.only_orders(erp, headers), headers.count()
+        if count and fits_one_task(count):
+            # Storing the lines of a few scattered orders costs less than searching all lines for them again.
+            orders = orders.with_table("erp_order_detail", write_through(orders.lines))
+        return facts_of(orders, count).where(reopened)
+
+    def stored_facts() -> DataFrame:
+        return of_changed_purchases(_stored_under(warehouse, reopened)).drop("order_date")
+
+    fresh, doubtful, stored = side_by_side(warehouse.spark, [fresh_facts, doubtful_facts, stored_facts])
     return insert_new(warehouse, FACT_SALES, doubtful, unique=True, among=stored, surely_new=fresh, marks=now)
 
 
@@ -220,11 +242,35 @@ def dates_of_loadable_rejects(warehouse: Warehouse, fact: Table) -> set[str]:
     return changes.order_dates(warehouse.read(DIM_DATE).join(loadable.select("date_id").distinct(), "date_id"))
 
 
+def _changed_purchases(
+    warehouse: Warehouse, erp: Erp, now: Mapping[str, Any], then: Mapping[str, Any]
+) -> tuple[set[str], Callable[[DataFrame], DataFrame]]:
+    """The order dates that may have gained a fact between two runs, and a filter for the headers or facts of those.
+
+    The filter keeps the purchases that have changed, and all those of a day on which they can't be told apart.
+    """
+    censuses = now["census"], then["census"]
+    late, whole_days = changes.changed_headers(erp, *censuses)
+    is_whole_day = changes.is_listed("order_date", whole_days)
+    concerned = changes.concerned_orders(erp, *censuses).unionByName(late)
+    purchases = write_through(concerned.where(~is_whole_day).select(*_PURCHASE).distinct())
+    days = changes.changed_order_dates(erp, *censuses, purchases)
+    if dimensions_grew := now["dimension_loads"] != then["dimension_loads"]:
+        days |= dates_of_loadable_rejects(warehouse, FACT_SALES)
+    if dimensions_grew or warehouse.strict:
+        # A rejected fact may now pass, break another rule or refuse the load, although its orders are the same.
+        dates = warehouse.read(DIM_DATE).where(changes.is_listed("order_date", days - whole_days))
+        rejected = warehouse.rejected(FACT_SALES).join(dates, "date_id").select(*_PURCHASE)
+        purchases = write_through(purchases.union(rejected).distinct())
+    marked = broadcast_if_few(purchases.withColumn("_changed", F.lit(True)))
+    return days, lambda rows: lookup(rows, marked, _PURCHASE).where(F.col("_changed") | is_whole_day).drop("_changed")
+
+
 def _stored_under(warehouse: Warehouse, keys: Column) -> DataFrame:
-    """The stored facts with such date keys. The fact's files are sorted by them, so the scan skips most others."""
-    date_keys = warehouse.read(DIM_DATE).where(keys).select("date_id")
+    """The stored facts with such date keys, and their order dates. Files are sorted by key, so most are skipped."""
+    date_keys = warehouse.read(DIM_DATE).where(keys).select("date_id", "order_date")
     nearby = within_id_range(warehouse.read(FACT_SALES), date_keys, "date_id")
-    return nearby.join(broadcast_if_few(date_keys), "date_id", "left_semi")
+    return nearby.join(broadcast_if_few(date_keys), "date_id")
 
 
 def _date_keys_per_row(warehouse: Warehouse, dated: DataFrame, match_all_dates: bool) -> float:
@@ -249,9 +295,10 @@ def _of_existing_customers(erp: Erp) -> Erp:
     return _joined_to_customers(erp, erp.customers, "left_semi")
 
 
-def _joined_to_customers(erp: Erp, customers: DataFrame, how: str) -> Erp:
+def _joined_to_customers(erp: Erp, customers: DataFrame, how: str, count: int | None = None) -> Erp:
     """The ERP with its headers joined to ``customers``. The orders of a large customer are shared among tasks."""
-    headers = spread_lookup(
-        erp.headers, customers, "customer_id", how, counting=erp.headers, by=["sales_order_id"], null_safe=True
+    headers = erp.headers
+    joined = spread_lookup(
+        headers, customers, "customer_id", how, counting=headers, by=["sales_order_id"], null_safe=True, count=count
     )
-    return erp.with_table("erp_order_header", headers)
+    return erp.with_table("erp_order_header", joined)

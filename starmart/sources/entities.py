@@ -37,9 +37,9 @@ def order_lines(erp: Erp, how: str = "inner") -> DataFrame:
     return joined.withColumn("arrived_at", F.greatest("modified_date", "arrived_at"))
 
 
-def dealt_by_order(erp: Erp) -> Erp:
-    """The ERP with its lines and headers shuffled for their join, in as many tasks as the lines call for."""
-    count = erp.lines.count()
+def dealt_by_order(erp: Erp, count: int | None = None) -> Erp:
+    """The ERP with its lines and headers shuffled for their join, in as many tasks as its ``count`` lines call for."""
+    count = erp.lines.count() if count is None else count
     headers, lines = (dealt_out(rows, ["sales_order_id"], count) for rows in (erp.headers, erp.lines))
     return erp.with_table("erp_order_header", headers).with_table("erp_order_detail", lines)
 

@@ -5,11 +5,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from starmart import Erp
+from starmart import Erp, Warehouse
+from starmart.operators import joins
 from starmart.plans import changes, held_lines, model, sales
 from starmart.plans.builds import build_direct_sales
 from starmart.sources.entities import latest_edits
-from tests.support import MASTER_DATA, line, order, rows_of, sample_data
+from tests.support import MASTER_DATA, line, order, plan_of, rows_of, sample_data
 
 LATER = "2014-05-01"
 
@@ -103,3 +104,70 @@ def test_a_census_that_was_stored_without_counts_shows_no_change(erp_of):
     now = changes.take_census(erp_of(order_detail=[line(1), line(1), line(2, modified_date=LATER)]), "lines")["lines"]
     assert changes.row_count(now, now) == 3
     assert not changes.differing(now, {day: entry[:3] for day, entry in now.items()})
+
+
+def test_a_late_line_or_order_reopens_only_its_customers_facts(warehouse, erp_of, monkeypatch):
+    headers = [shipped(number, f"2013-01-0{1 + number // 2}", customer_id=1 + number % 2) for number in range(4)]
+    lines = [line(number) for number in range(4)]
+    build_direct_sales(warehouse, erp_of(order_header=headers, order_detail=lines), reset=False)
+    headers.append(shipped(4, "2013-01-02", modified_date=LATER))
+    lines += [line(number, product_id=2, modified_date=LATER) for number in (1, 4)]
+    compared, insert_new = {}, sales.insert_new
+
+    def watched(warehouse, table, rows, **options):
+        compared.update(options, offered=rows)
+        return insert_new(warehouse, table, rows, **options)
+
+    monkeypatch.setattr(sales, "insert_new", watched)
+    assert sales.load_sales(warehouse, erp_of(order_header=headers, order_detail=lines)).accepted_rows == 2
+    assert facts(warehouse, compared["among"]) == [("2013-01-01", "AB-1", 2), ("2013-01-02", "AB-1", 1)]
+    assert compared["offered"].count() == 4
+
+
+def test_two_runs_scan_the_lines_only_once_to_count_them(spark, warehouse, erp_of, monkeypatch):
+    frames, counted = type(spark.range(0)), []
+    count = frames.count
+    monkeypatch.setattr(frames, "count", lambda rows: counted.append(plan_of(rows)) or count(rows))
+    headers, lines = [shipped(1, "2013-01-01"), shipped(2, LATER)], [line(1), line(1, modified_date=LATER), line(2)]
+    for seen in (1, 3):
+        build_direct_sales(warehouse, erp_of(order_header=headers[:seen], order_detail=lines[:seen]), reset=False)
+    assert sum("erp_order_detail" in plan for plan in counted) == 1
+
+
+@pytest.mark.parametrize(("broadcast_rows", "last_person"), [(0, 2), (100, 3)])
+def test_changed_purchases_store_what_all_of_history_would(spark, erp_of, monkeypatch, broadcast_rows, last_person):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    customers = [{"customer_id": each, "person_id": each} for each in (1, 2, 2, 3, None)]
+    headers = {
+        10 * day + number: shipped(10 * day + number, f"2013-01-0{day}", customer_id=customer)
+        for day in range(1, 6)
+        for number, customer in enumerate((1, 1, 2, 3, None))
+    }
+    lines = [line(each, modified_date=header["order_date"]) for each, header in headers.items()] + [line(25), line(35)]
+    first = erp_of(order_header=headers.values(), order_detail=lines, customer=customers)
+    # Day 1 gains lines, and days 2 and 3 gain orders. Days 3 and 4 have an edit, and day 5 loses an order.
+    lines += [line(each, None, product_id=2, modified_date=LATER) for each in (10, 10, 11, 13, 14, 99)]
+    late = [shipped(each, f"2013-01-0{each // 10}", territory_id=None, modified_date=LATER) for each in (25, 25, 35)]
+    headers[32] |= {"territory_id": 7}
+    headers[42] |= {"territory_id": 7, "modified_date": LATER}
+    del headers[50]
+    persons = [{"person_id": each + 1} for each in range(last_person)]
+    second = erp_of(order_header=[*headers.values(), *late], order_detail=lines, customer=customers, person=persons)
+
+    tracked, untracked = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    for warehouse in (tracked, untracked):
+        build_direct_sales(warehouse, first, reset=False)
+        sales.load_customers(warehouse, second)
+        for erp in (second, erp_of()):
+            sales.load_sales(warehouse, erp, track_changes=warehouse is tracked)
+    for read in (Warehouse.read, Warehouse.rejected):
+        assert read(tracked, model.FACT_SALES).where("load_run = 2").count()
+        assert rows_of(read(tracked, model.FACT_SALES)) == rows_of(read(untracked, model.FACT_SALES))
+
+
+def test_a_late_order_without_an_id_adds_nothing(warehouse, erp_of):
+    headers = [shipped(1, "2013-01-01"), shipped(None, "2013-01-01", customer_id=2, modified_date=LATER)]
+    lines = [line(1), line(None, modified_date=LATER)]
+    for seen in (1, 2):
+        build_direct_sales(warehouse, erp_of(order_header=headers[:seen], order_detail=lines[:seen]), reset=False)
+    assert facts(warehouse, warehouse.read(model.FACT_SALES)) == [("2013-01-01", "AB-1", 1)]
