Store and merge each batch of stream_sales_fact_upsert only once

Symptom: stream_sales_fact_upsert wrote every batch to scratch twice and read the stored facts of its order dates four times.
Evidence: At 0.1 GB it read 47.2 million rows, and 906 MB of a 642 MB shuffle. Sampling for the range partitioning ran the whole merge a second time.
Fix: A batch is checkpointed once, and the merge works from that copy. Order dates are dealt to the writing tasks by their row counts instead of a sample, and a busy date is still split. The range of stored dates comes from the journal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1479 -> 1398 s, shuffle 6.60 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.75 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9238 -> 5414 s, shuffle 47.18 -> 41.15 GB, spill 6.04 -> 0.00 GB, read 42.22 -> 34.85 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 1964 -> 1232 s, shuffle 6.58 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 5.55 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_few, is_few, lookup
@@ -41,6 +41,20 @@ def dealt_in_ranges(stored: DataFrame, keys: Sequence[str], count: float) -> Dat
     return stored if count <= ROWS_PER_TASK else stored.repartitionByRange(_tasks_for(stored, count), *keys)
 
 
+def dealt_by_size(rows: DataFrame, key: str, by: Column, sizes: DataFrame, count: int) -> DataFrame:
+    """Fill tasks evenly with one key after another. Unlike ``dealt_in_ranges``, this computes ``rows`` only once.
+
+    ``sizes`` has the ``size`` of each of a few thousand keys, ``count`` in all. A key that doesn't fit
+    the rest of a task goes on in the next ones, among which its rows are shared by the hash ``by``.
+    """
+    tasks = _session_tasks_for(rows, count)
+    groups = sizes.groupBy(F.xxhash64(key).alias("_group")).agg(F.sum("size").alias("_size"))
+    groups = groups.withColumn("_start", F.sum("_size").over(Window.orderBy("_group")) - F.col("_size"))
+    placed = rows.join(F.broadcast(groups), F.xxhash64(key) == F.col("_group"), "left")
+    task = F.floor((F.col("_start") + F.pmod(by, "_size")) * tasks / count).cast("int")
+    return placed.select(*rows.columns, task.alias(_TASK)).repartitionById(tasks, _TASK).drop(_TASK)
+
+
 def spread_join(rows: DataFrame, others: DataFrame, key: str, by: str, sizes: DataFrame) -> DataFrame:
     """An inner join that multiplies rows, in tasks that are sized by what they produce.
 
@@ -114,8 +128,7 @@ def join_and_lookup(
     if fits_one_task(count) or is_few(attributes):
         return look_up(rows.join(parents, parent_key, "left"), how="left", counting=rows, by=[parent_key], count=count)
 
-    least_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(_tasks_for(rows, count + count_parents()), least_tasks)
+    tasks = _session_tasks_for(rows, count + count_parents())
     rows, parents = _with_tasks(rows, parents, parent_key, key, tasks)
     asked = rows.groupBy(key).agg(F.collect_set(_TASK).alias("_asked_by"))
     answers = look_up(asked, counting=attributes, by=[key]).withColumnRenamed(key, "_asked")
@@ -195,3 +208,7 @@ def _joined_in_slots(
 
 def _tasks_for(rows: DataFrame, count: float) -> int:
     return max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _session_tasks_for(rows: DataFrame, count: float) -> int:
+    return max(_tasks_for(rows, count), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -10,7 +10,7 @@ from starmart.functions.money import EXACT_AMOUNT, divide_money, to_money
 from starmart.operators.joins import id_range, within_id_range
 from starmart.plans import model
 from starmart.plans.sales import new_date_triples
-from starmart.scratch import write_through
+from starmart.scratch import checkpoint
 from starmart.streaming.sink import Batch, table_sink
 from starmart.warehouse.loads import insert, merge, overwriting, partition_values, regrouping, replace
 from starmart.warehouse.store import Warehouse
@@ -81,10 +81,13 @@ def upsert_sales(warehouse: Warehouse, lines: DataFrame, read_headers: Callable[
     def add_up(facts: DataFrame) -> DataFrame:
         return facts.groupBy(*_GRAIN).agg(*[F.sum(field.name).cast(field.type).alias(field.name) for field in _SUMS])
 
+    combine = regrouping(_GRAIN, add_up, "order_date")
+    has_declared_types = {(field.name, field.type) for field in LINES_WITHOUT_ORDER.fields} <= set(lines.dtypes)
+
     def load(batch: Batch) -> None:
         orders = read_headers().select("sales_order_id", *[field.name for field in _ORDER])
         nearby = within_id_range(orders, batch.rows, "sales_order_id")
-        placed = write_through(batch.rows.join(nearby, "sales_order_id", "left"))
+        placed = checkpoint(batch.rows.join(nearby, "sales_order_id", "left"))
         if batch.is_new_to(LINES_WITHOUT_ORDER):
             insert(warehouse, LINES_WITHOUT_ORDER, placed.where("order_date IS NULL"), marks=batch.marks)
         contributions = placed.where("order_date IS NOT NULL").selectExpr(
@@ -95,7 +98,11 @@ def upsert_sales(warehouse: Warehouse, lines: DataFrame, read_headers: Callable[
             "unit_price AS price_sum",
             "line_total AS exact_total",
         )
-        merge(warehouse, FACT_SALES_LIVE, contributions, regrouping(_GRAIN, add_up, "order_date"), marks=batch.marks)
+        if has_declared_types:
+            # These only widen, so the merge needn't search the batch for values that don't convert.
+            contributions = contributions.withColumns({each.name: F.col(each.name).cast(each.type) for each in _SUMS})
+        options = {"checkpointed": True, "name_partitions": True, "marks": batch.marks}
+        merge(warehouse, FACT_SALES_LIVE, contributions, combine, **options)
 
     return table_sink(warehouse, FACT_SALES_LIVE, lines, load)
 

@@ -6,8 +6,11 @@ it has processed can't get out of step with the data.
 """
 
 import dataclasses
+import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,8 @@ from starmart.operators.constraints import (
 from starmart.operators.grouping import row_hash
 from starmart.operators.joins import broadcast_if_few, lookup, rows_not_in, unmatched_rows, within_id_range
 from starmart.operators.ordering import number_rows
-from starmart.scratch import checkpoint
+from starmart.operators.spreading import dealt_by_size
+from starmart.scratch import checkpoint, write_through
 from starmart.warehouse.journal import LoadRecord
 from starmart.warehouse.screening import screen
 from starmart.warehouse.store import Draft, Warehouse
@@ -33,7 +37,9 @@ from starmart.warehouse.table import LOAD_RUN, NULL_PARTITION, OFFER_HASH, Table
 log = logging.getLogger(__name__)
 
 Marks = Mapping[str, Any] | None
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Combine = Callable[..., DataFrame]
+# Counts how many rows each partition gets at most.
+Sizes = Callable[[], Counter[str]] | None
 
 # A task writes a file for every partition it has rows of. Beyond this many, a shuffle costs less than the files.
 _FILES_PER_TASK = 6
@@ -138,27 +144,49 @@ def replace(
     return _store(warehouse, table, _with_generated_keys(screened, table, before), remaining, marks, replaced)
 
 
-def merge(warehouse: Warehouse, table: Table, rows: DataFrame, combine: Combine, *, marks: Marks = None) -> LoadRecord:
+def merge(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    combine: Combine,
+    *,
+    checkpointed: bool = False,
+    name_partitions: bool = False,
+    marks: Marks = None,
+) -> LoadRecord:
     """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, accepted rows)``.
 
     Keys may repeat in ``rows``; ``combine`` must return each once. Other partitions aren't read, but
     an appended table is rewritten whole, as one load. A bad row that is offered again is set aside once.
+
+    Args:
+        checkpointed: The rows come straight from a checkpoint, so they need no other.
+        name_partitions: Also give ``combine`` the ``partitions`` of the stored rows, one row for each.
     """
     before = _start(warehouse, table, appending=table.is_appended)
     screened = screen(warehouse, table, _with_offer_hash(rows), find_repeats=False)
     screened = _without_stored_rejects(warehouse, table, screened)
     # The batch is read several times. Numbering it, which stored rows don't need, checkpoints it too.
-    screened = _with_generated_keys(screened, table, before) if table.generated_key else checkpoint(screened)
-    if screened.isEmpty():
+    if table.generated_key:
+        screened = _with_generated_keys(screened, table, before)
+    elif not checkpointed:
+        screened = checkpoint(screened)
+    batch, rejects = accepted_rows(screened).select(*table.columns), rejected_rows(screened)
+    is_partitioned = table.partition_by in table.columns
+    offered = partition_values(batch, F.col(table.partition_by)) if is_partitioned else Counter()
+    if not offered and screened.isEmpty():
         return record_idle_run(warehouse, table, marks)
-    batch = accepted_rows(screened).select(*table.columns)
-    if table.partition_by in table.columns:
-        touched = partition_values(batch, F.col(table.partition_by))
-    else:
-        touched = list(before.partitions)
-    merged = combine(warehouse.read(table, touched).select(*table.columns), batch).select(*table.columns)
-    everything = merged.unionByName(rejected_rows(screened), allowMissingColumns=True)
-    return _store(warehouse, table, everything, before, marks, touched)
+    touched = offered if is_partitioned else before.partitions
+    if name_partitions:
+        filled = {value: size for value, size in offered.items() if value in before.partitions}
+        combine = partial(combine, partitions=_partition_rows(warehouse, table, filled))
+    stored = warehouse.read(table, touched).select(*table.columns)
+    everything = combine(stored, batch).select(*table.columns).unionByName(rejects, allowMissingColumns=True)
+
+    def sizes() -> Counter[str]:
+        return offered + partition_values(stored.union(rejects.select(*table.columns)), F.col(table.partition_by))
+
+    return _store(warehouse, table, everything, before, marks, touched, sizes)
 
 
 def overwriting(*key: str) -> Combine:
@@ -174,11 +202,15 @@ def regrouping(key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame],
     """A ``combine`` for ``merge``: only the stored rows whose key a batch has are aggregated with it.
 
     ``rising`` names a key column that is never null and tends to rise from batch to batch. Keys beyond
-    its stored range are then not looked for.
+    its stored range are then not looked for. If the table is partitioned by it, have ``merge`` name the
+    partitions, so that the stored rows aren't read for that range.
     """
 
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = broadcast_if_few((within_id_range(batch, stored, rising) if rising else batch).select(*key))
+    def combine(stored: DataFrame, batch: DataFrame, partitions: DataFrame | None = None) -> DataFrame:
+        keys = batch.select(*key)
+        if rising:
+            keys = write_through(within_id_range(keys, stored if partitions is None else partitions, rising))
+        keys = broadcast_if_few(keys)
         regrouped = aggregate(lookup(stored, keys, key, "left_semi").unionByName(batch))
         return lookup(stored, keys, key, "left_anti").unionByName(regrouped.select(*stored.columns))
 
@@ -203,10 +235,18 @@ def record_idle_run(warehouse: Warehouse, table: Table, marks: Marks = None) ->
     return record
 
 
-def partition_values(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that ``rows`` fall into, as the journal names them."""
-    values = rows.select(partition.alias("value")).distinct()
-    return sorted(name for (name,) in values.selectExpr(f"coalesce(string(value), '{NULL_PARTITION}')").collect())
+def partition_values(rows: DataFrame, partition: Column) -> Counter[str]:
+    """The partitions that ``rows`` fall into, as the journal names them, and how many fall into each."""
+    values = rows.groupBy(partition.alias("value")).count()
+    return Counter(dict(sorted(values.selectExpr(f"coalesce(string(value), '{NULL_PARTITION}')", "count").collect())))
+
+
+def _partition_rows(warehouse: Warehouse, table: Table, sizes: Mapping[str, int]) -> DataFrame:
+    """One row for each named partition, with its value and its ``size``."""
+    listed = F.explode(F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")).alias("name", "size")
+    kind = next(field.type for field in table.fields if field.name == table.partition_by)
+    value = F.nullif("name", F.lit(NULL_PARTITION)).cast(kind)
+    return warehouse.spark.range(0, 1, 1, 1).select(listed).select(value.alias(table.partition_by), "size")
 
 
 def _start(warehouse: Warehouse, table: Table, appending: bool) -> LoadRecord:
@@ -235,9 +275,10 @@ def _store(
     before: LoadRecord,
     marks: Marks,
     replaced: Collection[str] = (),
+    sizes: Sizes = None,
 ) -> LoadRecord:
     if len(replaced) > _FILES_PER_TASK and not table.is_appended:
-        screened = _gathered_by_partition(screened, table, len(replaced))
+        screened = _gathered_by_partition(warehouse, table, screened, len(replaced), sizes)
     draft = warehouse.write(table, screened, before)
     refused = warehouse.strict and draft.rejected_rows > 0
     record = _noted(draft) if refused else _applied(draft, replaced, marks)
@@ -249,10 +290,17 @@ def _store(
     return record
 
 
-def _gathered_by_partition(rows: DataFrame, table: Table, partitions: int) -> DataFrame:
-    """Arrange for few files per partition. Unlike a plain repartition, either way splits one too large for a task."""
+def _gathered_by_partition(
+    warehouse: Warehouse, table: Table, rows: DataFrame, partitions: int, sizes: Sizes
+) -> DataFrame:
+    """Arrange for few files per partition. Unlike a plain repartition, each way splits one too large for a task."""
     if partitions <= _FILES_IN_A_ROW:
         return rows.hint("rebalance", table.partition_by)
+    if sizes and not table.sorted_by:
+        counts = sizes()
+        sized = _partition_rows(warehouse, table, counts)
+        return dealt_by_size(rows, table.partition_by, row_hash(table.columns), sized, counts.total())
+    # To find the ranges, Spark computes the rows an extra time.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionByRange(tasks, table.partition_by, *table.sorted_by, row_hash(table.columns))
 

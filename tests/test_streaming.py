@@ -1,6 +1,8 @@
 """Streams lose and double nothing, even when each batch crashes right after one of its commits."""
 
 import uuid
+from collections import Counter
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -142,3 +144,32 @@ def test_a_batch_over_many_ranges_keeps_the_lines_of_an_order_together(warehouse
     deliver(sales.pair_lines_with_orders, order_header=[order(each) for each in ids], order_detail=lines)
     places = set(rows_of(sales.paired_lines(warehouse).selectExpr("sales_order_id", "input_file_name()")))
     assert len(ids) <= len(places) < len(ids) + len({file for _, file in places})
+
+
+MANY_DAYS = [str(date(2013, 1, 1) + timedelta(offset)) for offset in range(105)]
+
+
+def test_a_batch_over_many_days_is_stored_and_merged_only_once(spark, warehouse, erp_of, deliver):
+    orders = [order(number, day, territory_id=None) for number, day in enumerate(MANY_DAYS)]
+    headers, plans = erp_of(order_header=[*orders, orders[0], order(500, None)]).headers, []
+    job = partial(sales.upsert_sales, read_headers=lambda: headers)
+    lines = [line(number, None) for number in (*range(len(MANY_DAYS)), 500, None)]
+    deliver(job, order_detail=lines)
+    with watching_writes(spark, lambda frame: plans.append(plan_of(frame))):
+        deliver(job, order_detail=lines)
+    deliver(job, order_detail=[])
+    assert "rangepartitioning" not in plans[-1] and plans[-1].count("Scan ExistingRDD") == 1
+    assert sum("price_sum" in plan for plan in plans) == 1
+    facts = rows_of(sales.live_sales(warehouse), "order_date", "territory_id", "line_count", "line_total")
+    assert facts == [(day, None, 4 if day == MANY_DAYS[0] else 2, None) for day in MANY_DAYS]
+    assert rows_of(warehouse.read(sales.LINES_WITHOUT_ORDER), "sales_order_id") == [(None,), (None,), (500,), (500,)]
+
+
+def test_a_busy_day_among_many_is_shared_among_tasks(warehouse, erp_of, deliver):
+    headers = erp_of(order_header=[order(number, day) for number, day in enumerate(MANY_DAYS)]).headers
+    lines = [*map(line, range(1, len(MANY_DAYS))), *(line(0, product_id=each) for each in range(2000))]
+    deliver(partial(sales.upsert_sales, read_headers=lambda: headers), order_detail=lines)
+    files = [file for (file,) in sales.live_sales(warehouse).selectExpr("input_file_name()").collect()]
+    tasks = Counter(file.rpartition("/")[2].partition(".")[0] for file in files)
+    assert len(files) == len(lines) and max(tasks.values()) < len(lines) / 5
+    assert len(set(files)) < len(MANY_DAYS) + len(tasks)

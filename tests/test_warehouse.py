@@ -257,3 +257,10 @@ def test_misuse_is_reported_before_anything_runs(spark, warehouse, rows_for):
         insert(warehouse, NOTE, rows_for(NOTE))
     with pytest.raises(ValueError, match="lack code, tone"):
         insert(warehouse, COLOUR, rows_for(NOTE))
+
+
+def test_a_merge_over_many_partitions_keeps_nulls_and_rejects(warehouse, rows_for):
+    rows = [(item, 1, shelf) for item, shelf in enumerate([None, 'it\'s "a/b"', *map(str, range(100))])]
+    replace(warehouse, STOCK, rows_for(STOCK, (0, 7, None), (500, 7, None)))
+    record = merge(warehouse, STOCK, rows_for(STOCK, *rows, (None, 1, "unused")), overwriting("item"))
+    assert (stored(warehouse, STOCK), record.rejected_rows) == ([*rows, (500, 7, None)], 1)
